@@ -1,0 +1 @@
+"""Column expressions and the small array helpers that run inside tasks."""

@@ -1,0 +1,195 @@
+"""Distances between the two sides of one bounded tile, with numpy."""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+DECIMALS = 6
+
+# Queries handled at a time, which keeps a task's matrices at a few megabytes.
+_STRIP = 128
+# A column joins the dense matrix product if more than this share of all pairs meets in it.
+_DENSE_SHARE = 1 / 256
+# Below this share of |a|^2, the value of |a|^2 + |b|^2 - 2ab has lost too many digits.
+_CANCELLATION = 1e-8
+
+
+@dataclass(frozen=True)
+class Search:
+    """What counts as a neighbour. Distances are rounded before they are compared.
+
+    Attributes:
+        k: Neighbours kept per query; None keeps all within the radius.
+        radius: Greatest distance kept.
+        bonus: Subtracted from the distance of vectors that share a group.
+        additive: Subtract the bonus for each shared group instead of once.
+        cosine: Measure 1 - cosine, for vectors of length 1, instead of Euclidean distance.
+        per_owner: Most places that candidates with the same `owner` may take in a list.
+        larger_id_first: Which of two equally distant candidates comes first.
+    """
+
+    k: int | None = None
+    radius: float = math.inf
+    bonus: float = 0.0
+    additive: bool = False
+    cosine: bool = False
+    per_owner: int | None = None
+    larger_id_first: bool = True
+
+    def __post_init__(self) -> None:
+        if self.k is not None and self.k < 1:
+            raise ValueError("k must be at least 1")
+        if self.bonus < 0:
+            raise ValueError("the bonus must not be negative")
+        if self.per_owner is not None and (self.k is None or self.per_owner < 1):
+            raise ValueError("per_owner must be at least 1 and needs k")
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The concatenation of `arange(start, start + length)`."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+def _occurrence(keys: np.ndarray) -> np.ndarray:
+    """For each key, how many equal keys come before it."""
+    order = np.argsort(keys, kind="stable")
+    result = np.empty(len(keys), np.int64)
+    result[order] = np.arange(len(keys)) - np.searchsorted(keys[order], keys[order])
+    return result
+
+
+class _Matrix:
+    """Sparse rows, the first `n_candidates` of which are multiplied with the later ones."""
+
+    def __init__(self, keys: pa.ListArray, values: pa.ListArray | None, n_candidates: int):
+        encoded = pc.dictionary_encode(keys.flatten())
+        self.columns = encoded.indices.to_numpy()
+        self.values = np.ones(len(encoded)) if values is None else values.flatten().to_numpy()
+        self.lengths = keys.value_lengths().to_numpy()
+        self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
+        self.rows = np.repeat(np.arange(len(keys)), self.lengths)
+        self.squares = np.bincount(self.rows, self.values**2, len(keys))
+
+        split, width = self.starts[n_candidates], len(encoded.dictionary)
+        holders = np.bincount(self.columns[:split], minlength=width)
+        meetings = holders * np.bincount(self.columns[split:], minlength=width)
+        self.dense = meetings > _DENSE_SHARE * n_candidates * (len(keys) - n_candidates)
+        self.dense_column = np.cumsum(self.dense) - 1
+        self.candidates = self._dense_rows(0, n_candidates)
+
+        self.list_lengths = np.where(self.dense | (meetings == 0), 0, holders)
+        self.list_starts = np.cumsum(self.list_lengths) - self.list_lengths
+        listed = np.flatnonzero(self.list_lengths[self.columns[:split]])
+        listed = listed[np.argsort(self.columns[listed], kind="stable")]
+        self.list_rows, self.list_values = self.rows[listed], self.values[listed]
+
+    def _dense_rows(self, first: int, end: int) -> np.ndarray:
+        entries = np.arange(self.starts[first], self.starts[end])
+        entries = entries[self.dense[self.columns[entries]]]
+        result = np.zeros((end - first, np.count_nonzero(self.dense)))
+        columns = self.dense_column[self.columns[entries]]
+        result[self.rows[entries] - first, columns] = self.values[entries]
+        return result
+
+    def products(self, first: int, end: int) -> np.ndarray:
+        """Dot products of rows `first` to `end` with every candidate."""
+        result = self._dense_rows(first, end) @ self.candidates.T
+        entries = slice(self.starts[first], self.starts[end])
+        lengths = self.list_lengths[self.columns[entries]]
+        met = _ranges(self.list_starts[self.columns[entries]], lengths)
+        places = np.repeat((self.rows[entries] - first) * result.shape[1], lengths)
+        amounts = np.repeat(self.values[entries], lengths) * self.list_values[met]
+        np.add.at(result.reshape(-1), places + self.list_rows[met], amounts)
+        return result
+
+    def squared_differences(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Squared distances of the given pairs of rows, summed column by column."""
+        both, width = np.concatenate([left, right]), len(self.dense)
+        lengths = self.lengths[both]
+        entries = _ranges(self.starts[both], lengths)
+        pairs = np.repeat(np.tile(np.arange(len(left)), 2), lengths)
+        signs = np.repeat(np.repeat([1.0, -1.0], len(left)), lengths)
+        cells, cell = np.unique(pairs * width + self.columns[entries], return_inverse=True)
+        differences = np.bincount(cell, signs * self.values[entries])
+        return np.bincount(cells // width, differences**2, len(left))
+
+
+def _closest(distances: np.ndarray, radii: np.ndarray, k: int | None) -> list[np.ndarray]:
+    """Rows, columns and rounded values of each row's `k` smallest entries within its radius."""
+    limits = radii
+    if k is not None and k < distances.shape[1]:
+        limits = np.minimum(radii, np.partition(distances, k - 1, axis=1)[:, k - 1])
+    rows, columns = np.nonzero(distances < (limits * (1 + 1e-15) + 2 * 10.0**-DECIMALS)[:, None])
+    values = np.round(distances[rows, columns], DECIMALS) + 0.0
+    order = np.lexsort((values, rows))
+    order = order[values[order] <= radii[rows[order]]]
+    if k is not None:
+        order = order[_occurrence(rows[order]) < k]
+    return [rows[order], columns[order], values[order]]
+
+
+def _closest_varied(
+    distances: np.ndarray, radii: np.ndarray, owners: np.ndarray, search: Search
+) -> list[np.ndarray]:
+    """Like `_closest`, looking ever further down the lists to replace an owner's surplus."""
+    depth = search.k
+    while True:
+        depth *= 4
+        rows, columns, values = _closest(distances, radii, depth)
+        kept = np.flatnonzero(_occurrence(rows * len(owners) + owners[columns]) < search.per_owner)
+        unfilled = np.bincount(rows[kept], minlength=len(radii)) < search.k
+        if not (unfilled & (np.bincount(rows, minlength=len(radii)) == depth)).any():
+            kept = kept[_occurrence(rows[kept]) < search.k]
+            return [rows[kept], columns[kept], values[kept]]
+
+
+def tile_neighbours(tile: pa.Table, search: Search, space: list[str]) -> Iterator[pa.RecordBatch]:
+    """Yield the neighbours that the tile's queries have among the tile's candidates."""
+    tie_order = "descending" if search.larger_id_first else "ascending"
+    (rows,) = tile.sort_by([("is_query", "ascending"), ("id", tie_order)]).to_batches()
+    n_candidates = rows["is_query"].false_count
+    vectors = _Matrix(rows["terms"], rows["weights"], n_candidates)
+    groups = _Matrix(rows["groups"], None, n_candidates)
+    digests, radii = rows["digest"].to_numpy(), rows["radius"].to_numpy()
+    itself = pc.index_in(rows["id"], rows["id"][:n_candidates]).fill_null(-1).to_numpy()
+    owners = pc.dictionary_encode(rows["owner"], null_encoding="encode").indices.to_numpy()
+
+    for first in range(n_candidates, len(rows), _STRIP):
+        end = min(first + _STRIP, len(rows))
+        own_squares = vectors.squares[first:end, None]
+        squares = vectors.products(first, end)
+        squares *= -2
+        squares += own_squares
+        squares += vectors.squares[:n_candidates]
+
+        left, right = np.nonzero(squares <= _CANCELLATION * own_squares)
+        squares[left, right] = 0
+        differ = digests[left + first] != digests[right]
+        if differ.any():
+            left, right = left[differ], right[differ]
+            squares[left, right] = vectors.squared_differences(left + first, right)
+
+        distances = squares / 2 if search.cosine else np.sqrt(squares, out=squares)
+        shared = groups.products(first, end)
+        if search.bonus:
+            distances -= search.bonus * (shared if search.additive else shared > 0)
+        present = np.flatnonzero(itself[first:end] >= 0)
+        distances[present, itself[first + present]] = np.inf
+
+        if search.per_owner is None:
+            left, right, values = _closest(distances, radii[first:end], search.k)
+        else:
+            left, right, values = _closest_varied(distances, radii[first:end], owners, search)
+        yield pa.record_batch(
+            {
+                **{name: rows[name].take(left + first) for name in [*space, "id"]},
+                "neighbour": rows["id"].take(right),
+                "owner": rows["owner"].take(right),
+                "distance": values,
+                "shared": shared[left, right].astype(np.int32),
+            }
+        )

@@ -1,0 +1,42 @@
+"""Column expressions on text."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def nonempty(column: str) -> Column:
+    """True for text that is neither null nor ''. Blank text is not empty."""
+    return F.col(column).isNotNull() & (F.col(column) != "")
+
+
+def split_at_whitespace(column: str) -> Column:
+    """Lower-case and split at every ASCII white-space character, keeping empty pieces."""
+    return F.split(F.lower(column), r"\s")
+
+
+def split_into_words(column: str) -> Column:
+    """The lower-cased runs of Unicode letters and decimal digits."""
+    return F.regexp_extract_all(F.lower(column), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+
+
+def normal_spelling(column: str) -> Column:
+    """Lower case, with runs of white space and no-break spaces as one blank, and trimmed."""
+    return F.trim(F.regexp_replace(F.lower(column), r"[\s ]+", " "))
+
+
+def renamed(column: str, new_names: Mapping[str, str]) -> Column:
+    """The text with exact matches of `new_names` replaced."""
+    result = F.col(column)
+    for old, new in new_names.items():
+        result = F.when(F.col(column) == old, new).otherwise(result)
+    return result
+
+
+def contains_any(column: str, names: Sequence[str]) -> Column:
+    """True if the text contains one of `names`, in a form that scans can push down."""
+    result = F.lit(False)
+    for name in names:
+        result = result | F.col(column).contains(name)
+    return result

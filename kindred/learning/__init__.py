@@ -1,0 +1 @@
+"""Models learned from the catalogue."""

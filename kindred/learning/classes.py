@@ -1,0 +1,133 @@
+"""Predicting a game's classification: by its neighbours' vote, or by a trained model."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from kindred.operators.projection import MODEL_TERMS
+from kindred.plans.labels import CHANNEL, GAME, distinct_tags, main_classes
+from kindred.plans.model import SimilarityModel
+from kindred.settings import SHOWN
+from kindred.sources.catalogue import Catalogue
+from kindred.sources.workspace import materialize, scratch_folder
+
+log = logging.getLogger(__name__)
+
+TRIED_COUNTS = (1, 3, 5, 10, 20, 50)
+# Games whose id is a multiple of this are kept out of training.
+TEST_EVERY = 5
+
+
+def vote_on_classes(catalogue: Catalogue, counts: Sequence[int]) -> DataFrame:
+    """For each candidate and each `k` of `counts`, the commonest class of its `k` nearest games.
+
+    Distances use tags alone, so that a game's own class cannot leak into its prediction. Of
+    classes with equal votes, the one with the nearest voter wins.
+    """
+    model = SimilarityModel(Catalogue(catalogue.tags, catalogue.games.limit(0)))
+    classes = materialize(main_classes(catalogue.games))
+    each_k = F.explode(F.lit(list(counts)))
+    winners = (
+        model.neighbours(max(counts))
+        .withColumnRenamed("game1", "walletgameid")
+        .join(classes.toDF("game2", "classification"), "game2")
+        .withColumn("k", each_k)
+        .where(F.col("rn") <= F.col("k"))
+        .groupBy(*GAME, "k", "classification")
+        .agg(F.count("*").alias("votes"), F.min("rn").alias("nearest"))
+        .groupBy(*GAME, "k")
+        .agg(
+            F.max_by("classification", F.struct("votes", -F.col("nearest"))).alias("predicted"),
+            F.max("votes").cast("int").alias("votes"),
+            F.sum("votes").cast("int").alias("n_voters"),
+        )
+    )
+    return (
+        model.candidate_ids.join(classes.toDF("walletgameid", "actual"), "walletgameid", "left")
+        .withColumn("k", each_k)
+        .join(winners, [*GAME, "k"], "left")
+        .fillna(0, ["votes", "n_voters"])
+    )
+
+
+def class_examples(catalogue: Catalogue) -> DataFrame:
+    """Each tagged game's `tags`, `actual` class and `split`: 'train', 'test' or 'unlabelled'."""
+    split = F.when(F.col("actual").isNull(), "unlabelled").when(
+        F.col("walletgameid") % TEST_EVERY == 0, "test"
+    )
+    return (
+        distinct_tags(catalogue.tags)
+        .groupBy("walletgameid")
+        .agg(F.collect_list("tagname").alias("tags"))
+        .join(main_classes(catalogue.games).toDF("walletgameid", "actual"), "walletgameid", "left")
+        .withColumn("split", split.otherwise("train"))
+    )
+
+
+def train_classifier(training: DataFrame, path: str) -> None:
+    """Fit a logistic regression from `tags` to `actual` and store it at `path`, which is new."""
+    classes = StringIndexer(inputCol="actual", outputCol="label").fit(training)
+    stages = [
+        CountVectorizer(inputCol="tags", outputCol="features", vocabSize=MODEL_TERMS),
+        LogisticRegression(family="multinomial", regParam=1e-3, standardization=False, maxIter=30),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels),
+    ]
+    Pipeline(stages=stages).fit(classes.transform(training)).save(path)
+
+
+def predict_classes(games: DataFrame, path: str) -> DataFrame:
+    """Add the stored classifier's `predicted` class and its `confidence` to rows with `tags`."""
+    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    return PipelineModel.load(path).transform(games).select(*games.columns, "predicted", confidence)
+
+
+def held_out_accuracy(predictions: DataFrame) -> float | None:
+    """The share of the test games that got their own class; None without test games."""
+    correct = F.col("predicted").eqNullSafe(F.col("actual")).cast("int")
+    return predictions.where(F.col("split") == "test").agg(F.avg(correct)).first()[0]
+
+
+def neighbour_class_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's class as its ten nearest games see it, to fill in blanks and spot mistakes."""
+    return vote_on_classes(Catalogue.read(spark, data_dir), [SHOWN]).drop("k")
+
+
+def neighbour_count_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leave-one-out accuracy of the vote for several numbers of neighbours, and the best."""
+    scores = (
+        vote_on_classes(Catalogue.read(spark, data_dir), TRIED_COUNTS)
+        .where(F.col("actual").isNotNull())
+        .groupBy(*CHANNEL, "k")
+        .agg(
+            F.count("*").alias("n_games"),
+            F.count_if(F.col("predicted") == F.col("actual")).alias("n_correct"),
+        )
+    )
+    place = F.row_number().over(Window.partitionBy(*CHANNEL).orderBy(F.desc("n_correct"), "k"))
+    accuracy = F.col("n_correct") / F.col("n_games")
+    return scores.withColumns({"accuracy": accuracy, "is_best": place == 1})
+
+
+def classification_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store a classifier on tags, apply it to all games and log its test accuracy."""
+    examples = materialize(class_examples(Catalogue.read(spark, data_dir)))
+    training = examples.where(F.col("split") == "train")
+    if training.isEmpty():
+        log.warning("There are no classified games to learn from")
+        nothing = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        return examples.select("walletgameid", "split", "actual").withColumns(nothing)
+
+    path = scratch_folder(spark, "classifier")
+    train_classifier(training, path)
+    predictions = predict_classes(examples, path)
+    predictions = materialize(
+        predictions.select("walletgameid", "split", "actual", "predicted", "confidence")
+    )
+    log.info("Accuracy on the test games: %s", held_out_accuracy(predictions))
+    return predictions

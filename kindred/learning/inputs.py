@@ -1,0 +1,53 @@
+"""Turning long weight tables into what the learners take."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
+
+from kindred.operators.projection import sparse_rows
+from kindred.operators.skew import join_skewed
+from kindred.plans.labels import CHANNEL, GAME
+from kindred.plans.model import SimilarityModel
+from kindred.sources.workspace import materialize
+
+
+def unit_weights(model: SimilarityModel) -> DataFrame:
+    """Per channel, `id`, `term` and `weight` of the candidates that can be scaled to length 1."""
+    weights = materialize(model.weights.where(F.col("weight") > 0).select(*GAME, "term", "weight"))
+    lengths = weights.groupBy(*GAME).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    scaled = join_skewed(weights, lengths.join(model.candidates.select(*GAME), GAME), GAME).select(
+        *CHANNEL,
+        F.col("walletgameid").alias("id"),
+        "term",
+        (F.col("weight") / F.col("length")).alias("weight"),
+    )
+    return materialize(scaled)
+
+
+def of_channel(rows: DataFrame, channel: str) -> DataFrame:
+    """The rows of one channel, without the channel column."""
+    return rows.where(F.col("devicetype") == channel).drop(*CHANNEL)
+
+
+def ml_vectors(weights: DataFrame, columns: DataFrame) -> DataFrame:
+    """A materialized table of `id` and sparse Spark ML `features` over the numbered terms."""
+    stored_form = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(columns.count()).alias("size"),
+        "indices",
+        "values",
+    )
+    rows = sparse_rows(weights, columns).select("id", stored_form.alias("features"))
+    schema = StructType([rows.schema["id"], StructField("features", VectorUDT())])
+    arrow_schema = to_arrow_schema(schema)
+
+    # SQL cannot cast a struct to a vector; an Arrow hand-over can, without touching the rows.
+    def retyped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.cast(arrow_schema) for batch in batches)
+
+    return materialize(rows.mapInArrow(retyped, schema))

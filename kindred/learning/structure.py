@@ -1,0 +1,147 @@
+"""Unsupervised views of each channel's games: clusters, compact vectors and themes."""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kindred.learning.inputs import ml_vectors, of_channel, unit_weights
+from kindred.operators.projection import fit_projection, project, term_columns
+from kindred.plans.labels import CHANNEL, GAME
+from kindred.plans.model import SimilarityModel
+from kindred.sources.tables import OrcTable
+from kindred.sources.workspace import materialize, scratch_table
+
+N_CLUSTERS = 20
+N_COORDINATES = 16
+N_THEMES = 12
+
+_CLUSTER = [*CHANNEL, "cluster_id"]
+_SEED = 7
+
+# Terms on a greater share of the games than this say nothing about a theme.
+_MOST_COMMON_THEME_TERM = 0.3
+
+
+def assign_clusters(weights: DataFrame, n_clusters: int) -> DataFrame:
+    """A k-means `cluster_id` for each `id` of a long weight table."""
+    columns = term_columns(weights)
+    if columns.isEmpty():
+        return weights.select("id", F.lit(0).alias("cluster_id"))
+    vectors = ml_vectors(weights, columns)
+    learner = KMeans(k=n_clusters, predictionCol="cluster_id", maxIter=30, tol=2e-3, seed=_SEED)
+    return learner.fit(vectors).transform(vectors).select("id", "cluster_id")
+
+
+def cluster_centres(weights: DataFrame, members: DataFrame) -> DataFrame:
+    """The mean weight, `centre`, of each term among the members of each channel's clusters."""
+    one_row_per_cluster = members.groupBy(*_CLUSTER).count()
+    return (
+        weights.join(members, [*CHANNEL, "id"])
+        .groupBy(*_CLUSTER, "term")
+        .agg(F.sum("weight").alias("total"))
+        .join(F.broadcast(one_row_per_cluster), _CLUSTER)
+        .select(*_CLUSTER, "term", (F.col("total") / F.col("count")).alias("centre"))
+    )
+
+
+def distances_to_centres(weights: DataFrame, members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add each member's `distance` to the centre of its cluster, over all terms."""
+    one_row_per_cluster = centres.groupBy(*_CLUSTER).agg(F.sum(F.col("centre") ** 2).alias("base"))
+    return (
+        weights.join(members, [*CHANNEL, "id"])
+        .join(centres, [*_CLUSTER, "term"])
+        .groupBy(*CHANNEL, "id", "cluster_id")
+        .agg(F.sum(F.col("weight") * (F.col("weight") - 2 * F.col("centre"))).alias("own"))
+        .join(F.broadcast(one_row_per_cluster), _CLUSTER)
+        .withColumn("distance", F.sqrt(F.greatest(F.col("base") + F.col("own"), F.lit(0.0))))
+        .select(*CHANNEL, "id", "cluster_id", "distance")
+    )
+
+
+def theme_mixes(terms: DataFrame, n_themes: int, least_share: float = 0.05) -> DataFrame:
+    """Learn themes from distinct rows of `id` and `term` with latent Dirichlet allocation.
+
+    Returns each `id`'s themes of at least `least_share`, and always its strongest: the `topic`,
+    its `share` and the five `top_terms` that describe it.
+    """
+    weights = materialize(terms.withColumn("weight", F.lit(1.0)))
+    columns = term_columns(weights)
+    if columns.isEmpty():
+        schema = "id bigint, topic int, share double, top_terms array<string>"
+        return terms.sparkSession.createDataFrame([], schema)
+    vectors = ml_vectors(weights, columns)
+    themes = LDA(k=n_themes, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, seed=_SEED)
+    themes = themes.fit(vectors)
+
+    one_row_per_theme = (
+        themes.describeTopics(5)
+        .select("topic", F.posexplode("termIndices").alias("place", "column"))
+        .join(columns, "column")
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("top_terms"))
+    )
+    shares = vector_to_array(F.col("topicDistribution"))
+    return (
+        themes.transform(vectors)
+        .select("id", shares.alias("shares"))
+        .select("id", F.array_max("shares").alias("best"), F.posexplode("shares"))
+        .withColumnsRenamed({"pos": "topic", "col": "share"})
+        .where((F.col("share") >= F.least("best", F.lit(least_share))) & (F.col("share") > 0))
+        .join(F.broadcast(one_row_per_theme), "topic")
+        .select("id", "topic", "share", "top_terms")
+    )
+
+
+def game_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty shelves of like games per channel, with each game's distance to the stored centre."""
+    model = SimilarityModel.read(spark, data_dir)
+    weights = unit_weights(model)
+    members = _for_each_channel(
+        model.rules.channels,
+        lambda channel: assign_clusters(of_channel(weights, channel), N_CLUSTERS),
+    )
+    members = materialize(members)
+    centres = OrcTable(spark, scratch_table(spark, "cluster_centres"))
+    centres.overwrite(cluster_centres(weights, members))
+    placed = distances_to_centres(weights, members, centres.read())
+    return placed.withColumnRenamed("id", "walletgameid")
+
+
+def compact_game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen principal coordinates per game, from a projection that is stored for later games."""
+    model = SimilarityModel.read(spark, data_dir)
+    weights, channels = unit_weights(model), model.rules.channels
+    stored = OrcTable(spark, scratch_table(spark, "projection"))
+
+    def fitted(channel: str) -> DataFrame:
+        return fit_projection(of_channel(weights, channel), N_COORDINATES)
+
+    def projected(channel: str) -> DataFrame:
+        projection = of_channel(stored.read(), channel)
+        return project(of_channel(weights, channel), projection, N_COORDINATES)
+
+    stored.overwrite(_for_each_channel(channels, fitted))
+    return _for_each_channel(channels, projected).withColumnRenamed("id", "walletgameid")
+
+
+def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's mix of themes. Themes are learned over all channels, so they mean the same."""
+    model = SimilarityModel.read(spark, data_dir)
+    telling = (F.col("term") != "") & (F.col("df") <= _MOST_COMMON_THEME_TERM * F.col("m"))
+    terms = (
+        model.weights.join(model.sizes, CHANNEL)
+        .where(telling)
+        .join(model.candidates.select(*GAME), GAME)
+        .select(F.col("walletgameid").alias("id"), "term")
+        .distinct()
+    )
+    return theme_mixes(terms, N_THEMES).withColumnRenamed("id", "walletgameid")
+
+
+def _for_each_channel(channels: Sequence[str], build: Callable[[str], DataFrame]) -> DataFrame:
+    parts = (build(name).select(F.lit(name).alias("devicetype"), "*") for name in channels)
+    return reduce(DataFrame.unionByName, parts)

@@ -1,0 +1 @@
+"""Reusable DataFrame operators. Nothing here knows about games."""

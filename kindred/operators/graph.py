@@ -1,0 +1,112 @@
+"""Graph algorithms as repeated joins. Links have `space` columns, a `source` and a `target`."""
+
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kindred.sources.workspace import materialize
+
+# Steps after which a growing plan is cut by storing its result.
+_STEPS_PER_PLAN = 5
+
+
+def connected_components(links: DataFrame, space: Sequence[str]) -> DataFrame:
+    """Give each linked `node` a `component`, which is one of the nodes it is connected with.
+
+    `links` must hold both directions. In each step every node joins the neighbour with the least
+    hash and the graph is contracted, so the number of steps is logarithmic even for long chains
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    """
+    steps = []
+    links = materialize(links)
+    while not links.isEmpty():
+        salt = F.lit(len(steps))
+        options = links.select(
+            *space, F.col("source").alias("node"), F.explode(F.array("source", "target"))
+        )
+        leader = F.min_by("col", F.xxhash64("col", salt)).alias("component")
+        leaders = materialize(options.groupBy(*space, "node").agg(leader))
+        steps.append(leaders)
+        for end in ("source", "target"):
+            links = links.join(leaders.withColumnRenamed("node", end), [*space, end])
+            links = links.drop(end).withColumnRenamed("component", end)
+        links = materialize(links.where(F.col("source") != F.col("target")).distinct())
+
+    labels = links.select(*space, F.col("source").alias("node"), F.col("target").alias("component"))
+    for leaders in reversed(steps):
+        later = labels.toDF(*space, "component", "final")
+        labels = leaders.join(later, [*space, "component"], "left").select(
+            *space, "node", F.coalesce("final", "component").alias("component")
+        )
+    return labels
+
+
+def page_rank(links: DataFrame, space: Sequence[str], steps: int, damping: float) -> DataFrame:
+    """Each `node`'s `rank` after `steps` steps, scaled so that the mean rank is 1.
+
+    Every node needs outgoing links, and only a few: they travel with its rank as an array, so
+    that a step is one partially aggregated shuffle without a join.
+    """
+    state = links.groupBy(*space, F.col("source").alias("node")).agg(
+        F.collect_list("target").alias("targets"), F.lit(1.0).alias("rank")
+    )
+    stays = F.col("pos") == 0
+    for step in range(1, steps + 1):
+        sent = state.select(*state.columns, F.posexplode(F.array_prepend("targets", F.col("node"))))
+        share = F.when(stays, 0.0).otherwise(F.col("rank") / F.size("targets"))
+        state = sent.groupBy(*space, F.col("col").alias("node")).agg(
+            F.first(F.when(stays, F.col("targets")), ignorenulls=True).alias("targets"),
+            (1 - damping + damping * F.sum(share)).alias("rank"),
+        )
+        if step % _STEPS_PER_PLAN == 0:
+            state = materialize(state)
+    return state.drop("targets")
+
+
+def fewest_hops(links: DataFrame, starts: DataFrame, space: Sequence[str]) -> DataFrame:
+    """For each `node` that the nodes in `starts` reach: its `hops`, and the least such `start`."""
+    node = [*space, "node"]
+    reached = frontier = materialize(starts.withColumns({"start": F.col("node"), "hops": F.lit(0)}))
+    for hops in count(1):
+        if frontier.isEmpty():
+            break
+        frontier = materialize(
+            links.join(frontier.withColumnRenamed("node", "source"), [*space, "source"])
+            .groupBy(*space, F.col("target").alias("node"))
+            .agg(F.min("start").alias("start"), F.lit(hops).alias("hops"))
+            .join(reached, node, "left_anti")
+        )
+        reached = reached.unionByName(frontier)
+        if hops % _STEPS_PER_PLAN == 0:
+            reached = materialize(reached)
+    return reached
+
+
+def follow_links(links: DataFrame) -> DataFrame:
+    """Where each `source` leads in the end, if no node has more than one link.
+
+    `end` is the first node without a link or, if `in_cycle`, the least node of the cycle that the
+    walk enters. Each step doubles the length of the unfinished walks, until they are longer than
+    any walk without a cycle can be.
+    """
+    walks = materialize(links.withColumns({"least": F.col("target"), "open": F.lit(True)}))
+    length = 1
+    while length <= walks.where("open").count():
+        onward = walks.select(
+            F.col("source").alias("target"), F.struct("target", "least", "open").alias("next")
+        )
+        walks = materialize(
+            walks.join(onward, "target", "left").select(
+                "source",
+                F.coalesce("next.target", "target").alias("target"),
+                F.least("least", "next.least").alias("least"),
+                F.coalesce("next.open", F.lit(False)).alias("open"),
+            )
+        )
+        length *= 2
+    cycles = walks.where("open").select(F.col("source").alias("target"), F.col("least").alias("end"))
+    return walks.join(cycles, "target", "left").select(
+        "source", F.coalesce("end", "target").alias("end"), F.col("open").alias("in_cycle")
+    )

@@ -1,0 +1,34 @@
+"""Counting the points inside intervals without pairing points with intervals."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kindred.operators.skew import running_total
+from kindred.sources.workspace import materialize
+
+# The order of ticks at one instant, which puts both ends inside the interval.
+_START, _POINT, _END = range(3)
+
+
+def count_points(intervals: DataFrame, points: DataFrame, key: str) -> DataFrame:
+    """For each interval `id`, the `n_points` of its `key` from `start` to `end`, and `first_at`.
+
+    Ends and points (`at`) are put on one line per key. The count is the difference of a running
+    total at the two ends, so the work stays linear however many intervals overlap.
+    """
+    line = materialize(
+        points.groupBy(key, "at")
+        .agg(F.lit(_POINT).alias("tick"), F.count("*").alias("n"), F.lit(None).alias("id"))
+        .union(intervals.select(key, "start", F.lit(_START), F.lit(0), "id"))
+        .union(intervals.select(key, "end", F.lit(_END), F.lit(0), "id"))
+    )
+    line = materialize(running_total(line, [key], ["at", "tick", "id"], F.col("n"), "seen"))
+    is_point = F.col("tick") == _POINT
+    next_point = line.where(is_point).select(key, (F.col("seen") - F.col("n")).alias("before"), "at")
+    return (
+        line.where(~is_point)
+        .groupBy(key, "id")
+        .agg(F.min("seen").alias("before"), (F.max("seen") - F.min("seen")).alias("n_points"))
+        .join(next_point, [key, "before"], "left")
+        .select("id", "n_points", F.when(F.col("n_points") > 0, F.col("at")).alias("first_at"))
+    )

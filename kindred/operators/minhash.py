@@ -1,0 +1,96 @@
+"""Finding nearly equal sets with MinHash signatures (Broder, 1997)."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kindred.functions.distances import Search
+from kindred.operators.neighbours import once_each
+from kindred.operators.skew import join_skewed, task_count
+from kindred.operators.tiles import bulk, compare_in_cells
+from kindred.sources.workspace import materialize
+
+# Hashes that must all agree for two sets to meet, and the accepted chance that a pair right at
+# the threshold never does.
+_BAND_HASHES = 5
+_MISS_CHANCE = 1e-4
+# Buckets are tiny, so several are compared together in a cell of about this many sets.
+_CELL_SETS = 256
+# Owners of one set that a task pairs with others at a time.
+_PIECE_OWNERS = 256
+
+_SPACE = ["space"]
+
+
+def nearly_equal_sets(sets: DataFrame, least_jaccard: float) -> DataFrame:
+    """Pairs `id1` < `id2` whose `items`, distinct 64-bit hashes, are at least this similar.
+
+    Equal sets are searched as one and always found. Other pairs are missed with a tiny chance.
+    `n_shared` and `jaccard` are exact.
+    """
+    sets = sets.select("id", F.sort_array("items").alias("terms"))
+    sets = materialize(sets.withColumn("digest", F.sha2(F.to_json("terms"), 256)))
+    kinds = sets.groupBy("digest").agg(
+        F.min("id").alias("kind"), F.ceil(F.count("*") / _PIECE_OWNERS).alias("pieces")
+    )
+    owners = materialize(join_skewed(sets, kinds, ["digest"]).withColumn("space", F.lit(0)))
+    distinct = owners.where(F.col("id") == F.col("kind"))
+
+    same = distinct.select("id", F.col("id").alias("neighbour"), F.lit(0.0).alias("distance"))
+    close = _close_sets(distinct, least_jaccard).select(*same.columns).unionByName(same)
+    first = distinct.select("id", F.size("terms").alias("size1"))
+    second = distinct.select(F.col("id").alias("neighbour"), F.size("terms").alias("size2"), "pieces")
+    both_sizes, differing = F.col("size1") + F.col("size2"), F.rint(F.col("distance") ** 2)
+    matches = (
+        close.join(first, "id")
+        .join(second, "neighbour")
+        .withColumn("n_shared", ((both_sizes - differing) / 2).cast("bigint"))
+        .withColumn("jaccard", F.col("n_shared") / (both_sizes - F.col("n_shared")))
+        .where(F.col("jaccard") >= least_jaccard)
+    )
+    return _pairs_of_owners(matches, owners)
+
+
+def _close_sets(distinct: DataFrame, least_jaccard: float) -> DataFrame:
+    """Euclidean distances, as 0/1 vectors, of the sets that share a bucket and may qualify."""
+    meets = min(least_jaccard**_BAND_HASHES, 1 - _MISS_CHANCE)
+    bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - meets))
+    vectors = distinct.select(
+        *_SPACE,
+        "id",
+        "terms",
+        F.array_repeat(F.lit(1.0), F.size("terms")).alias("weights"),
+        F.sqrt(F.size("terms") * (1 / least_jaccard - 1) + 0.01).alias("radius"),
+    )
+    signature = F.transform(
+        F.sequence(F.lit(1), F.lit(_BAND_HASHES)),
+        lambda row: F.array_min(F.transform("terms", lambda term: F.xxhash64(term, "band", row))),
+    )
+    buckets = materialize(
+        vectors.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).select(
+            *_SPACE, "id", bulk(), F.xxhash64(signature).alias("bucket")
+        )
+    )
+    shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
+    cells = (shared.agg(F.sum("count")).first()[0] or 0) // _CELL_SETS + 1
+    members = materialize(
+        buckets.join(shared, "bucket", "left_semi")
+        .select(*_SPACE, "id", "bulk", F.pmod("bucket", F.lit(cells)).alias("cell"))
+        .distinct()
+    )
+    return once_each(compare_in_cells(vectors, vectors, members, members, Search(), _SPACE), _SPACE)
+
+
+def _pairs_of_owners(matches: DataFrame, owners: DataFrame) -> DataFrame:
+    """Turn matching sets into pairs of their owners, spreading those of a popular set."""
+    piece = F.pmod(F.xxhash64("id"), F.col("pieces"))
+    second = owners.select("kind", piece, "id").toDF("neighbour", "piece", "id2")
+    return (
+        matches.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .join(owners.select("kind", "id").toDF("id", "id1"), "id")
+        .repartition(task_count(owners.sparkSession), "neighbour", "piece")
+        .join(second, ["neighbour", "piece"])
+        .where(F.col("id1") < F.col("id2"))
+        .select("id1", "id2", "n_shared", "jaccard")
+    )

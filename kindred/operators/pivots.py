@@ -1,0 +1,91 @@
+"""Approximate search among dense vectors, in cells around pivot vectors.
+
+Each vector is stored in the cells of its closest few pivots, and a query visits the cells of its
+own closest pivots. How many visits it takes depends on how clustered the data is, so that number
+is measured on a sample of queries instead of being guessed.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kindred.functions.distances import Search
+from kindred.operators.neighbours import best_of, nearest, once_each, without_surplus_copies
+from kindred.operators.tiles import bulk, compare_in_cells
+from kindred.sources.workspace import materialize
+
+# The bound on what is collected and broadcast: this many vectors.
+_MOST_PIVOTS = 16_384
+_CELLS_PER_VECTOR = 3
+_CALIBRATION_QUERIES = 256
+_STRIP = 512
+
+
+def nearest_by_pivots(
+    vectors: DataFrame, k: int, space: Sequence[str], recall: float = 0.9
+) -> DataFrame:
+    """`k` near neighbours per vector, of which about a share of `recall` are the true nearest.
+
+    All vectors must have the same `terms`. Lists are always complete and distances true.
+    """
+    search, item = Search(k), [*space, "id"]
+    candidates = materialize(without_surplus_copies(vectors, search, space))
+    n_pivots = min(math.isqrt(candidates.count()), _MOST_PIVOTS)
+    if n_pivots <= _CELLS_PER_VECTOR:
+        return nearest(vectors, candidates, search, space)
+    chosen = _sample(candidates, n_pivots, seed=1).select("weights").collect()
+    pivots = vectors.sparkSession.sparkContext.broadcast(np.array([row[0] for row in chosen]))
+    members = materialize(_closest_pivots(candidates, pivots, _CELLS_PER_VECTOR, item))
+
+    sample = materialize(_sample(vectors, _CALIBRATION_QUERIES, seed=2))
+    homes = members.select(*item, "cell").withColumnRenamed("id", "neighbour")
+    visits_needed = (
+        nearest(sample, candidates, search, space)
+        .join(homes, [*space, "neighbour"])
+        .join(_closest_pivots(sample, pivots, n_pivots, item), [*item, "cell"])
+        .groupBy(*item, "neighbour")
+        .agg(F.min("visit").alias("visit"))
+    )
+    n_visits = math.ceil(visits_needed.agg(F.percentile("visit", recall)).first()[0] or 1)
+
+    visits = materialize(_closest_pivots(vectors, pivots, n_visits, item))
+    pairs = compare_in_cells(vectors, candidates, visits, members, search, space)
+    found = materialize(best_of(once_each(pairs, space), search, space))
+    complete = found.where(F.col("rn") == k).select(*item)
+    lonely = materialize(vectors.join(complete, item, "left_anti"))
+    rest = nearest(lonely, candidates, search, space)
+    return found.join(complete, item, "left_semi").unionByName(rest)
+
+
+def _sample(vectors: DataFrame, size: int, seed: int) -> DataFrame:
+    """A sample that does not depend on how the rows are partitioned."""
+    return vectors.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(size)
+
+
+def _closest_pivots(
+    vectors: DataFrame, pivots: Broadcast, count: int, item: Sequence[str]
+) -> DataFrame:
+    """The `cell`s of each vector's `count` closest pivots, numbered in `visit`."""
+    kept = [*item, "bulk"]
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        half_squares = (pivots.value**2).sum(axis=1) / 2
+        for batch in batches:
+            for first in range(0, len(batch), _STRIP):
+                strip = batch.slice(first, _STRIP)
+                points = strip["weights"].flatten().to_numpy().reshape(len(strip), -1)
+                scores = half_squares - points @ pivots.value.T
+                best = np.argpartition(scores, count - 1, axis=1)[:, :count]
+                order = np.argsort(np.take_along_axis(scores, best, axis=1), axis=1)
+                cells = pa.array(list(np.take_along_axis(best, order, axis=1)))
+                yield strip.select(kept).append_column("cells", cells)
+
+    rows = vectors.select(*item, bulk(), "weights")
+    schema = rows.select(*kept, F.lit(None).cast("array<bigint>").alias("cells")).schema
+    ranked = rows.mapInArrow(closest, schema).select(*kept, F.posexplode("cells"))
+    return ranked.select(*kept, F.col("col").alias("cell"), (F.col("pos") + 1).alias("visit"))

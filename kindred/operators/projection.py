@@ -1,0 +1,122 @@
+"""Principal components of sparse vectors by subspace iteration (Halko, Martinsson, Tropp, 2011).
+
+Vectors come as long tables of `id`, `term` and `weight`. They are never made dense or centred;
+the mean is subtracted from the small products instead.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from kindred.operators.skew import task_count
+from kindred.sources.workspace import materialize
+
+# The most terms that a dense model has parameters for. This bounds all that is collected and
+# broadcast; rarer terms still count in full in every length and distance.
+MODEL_TERMS = 65_536
+
+_PASSES = 4
+
+
+def term_columns(weights: DataFrame, width: int = MODEL_TERMS) -> DataFrame:
+    """Number the `width` terms with the greatest total squared weight, from 0, in `column`."""
+    order = [F.desc("energy"), "term"]
+    energy = F.round(F.sum(F.col("weight") ** 2), 9).alias("energy")
+    strongest = weights.groupBy("term").agg(energy).orderBy(*order).limit(width)
+    column = F.row_number().over(Window.orderBy(*order)) - 1
+    return materialize(strongest.select("term", column.alias("column")))
+
+
+def sparse_rows(weights: DataFrame, columns: DataFrame) -> DataFrame:
+    """One row per `id` with the ascending `indices` and the `values` of its numbered terms."""
+    entry = F.when(F.col("column").isNotNull(), F.struct("column", "weight"))
+    return (
+        weights.join(columns, "term", "left")
+        .repartition(task_count(weights.sparkSession), "id")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(
+            "id", F.col("entries.column").alias("indices"), F.col("entries.weight").alias("values")
+        )
+    )
+
+
+def fit_projection(weights: DataFrame, dimensions: int, width: int = MODEL_TERMS) -> DataFrame:
+    """Per term, its `mean` weight and its `loadings` on the directions of greatest variance.
+
+    Directions are orthonormal and in order of falling variance; those that the data does not have
+    are zero. `weights` should be materialized.
+    """
+    n_rows = weights.select("id").distinct().count()
+    means = weights.groupBy("term").agg((F.sum("weight") / max(n_rows, 1)).alias("mean"))
+    zeros = F.array_repeat(F.lit(0.0), dimensions)
+    if n_rows == 0:
+        return means.withColumn("loadings", zeros)
+
+    columns = term_columns(weights, width)
+    terms = materialize(means.join(columns, "term", "left"))
+    numbered = terms.select("column", "mean").dropna().toArrow()
+    mean = numbered.sort_by("column")["mean"].to_numpy()
+    rows = materialize(sparse_rows(weights, columns).drop("id"))
+
+    image = np.random.default_rng(0).normal(size=(len(mean), min(3 * dimensions, len(mean))))
+    for _ in range(_PASSES):
+        basis = np.linalg.qr(image).Q
+        image = _gram_product(rows, basis) / n_rows - np.outer(mean, mean @ basis)
+    variances, rotation = np.linalg.eigh(basis.T @ image)
+    leading = np.flatnonzero(variances > 1e-12 * (variances[-1] + mean @ mean))[::-1][:dimensions]
+    loadings = np.pad(basis @ rotation[:, leading], [(0, 0), (0, dimensions - len(leading))])
+
+    learned = pa.table({"column": np.arange(len(mean), dtype=np.int32), "loadings": list(loadings)})
+    return terms.join(weights.sparkSession.createDataFrame(learned), "column", "left").select(
+        "term", "mean", F.coalesce("loadings", zeros).alias("loadings")
+    )
+
+
+def project(weights: DataFrame, projection: DataFrame, dimensions: int) -> DataFrame:
+    """Each `id`'s `coordinates`, and `full_norm`, its whole distance from the mean."""
+
+    def along_directions(value: str) -> list[Column]:
+        products = (F.col(value) * F.col("loadings")[place] for place in range(dimensions))
+        return [F.coalesce(F.sum(product), F.lit(0.0)) for product in products]
+
+    mean_square, *origin = projection.agg(
+        F.coalesce(F.sum(F.col("mean") ** 2), F.lit(0.0)), *along_directions("mean")
+    ).first()
+    coordinates = [value - start for value, start in zip(along_directions("weight"), origin)]
+    own_part = F.col("weight") * (F.col("weight") - 2 * F.coalesce("mean", F.lit(0.0)))
+    return (
+        weights.join(projection, "term", "left")
+        .groupBy("id")
+        .agg(
+            F.array(*coordinates).alias("coordinates"),
+            F.sqrt(F.greatest(F.sum(own_part) + mean_square, F.lit(0.0))).alias("full_norm"),
+        )
+    )
+
+
+def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """X'X times `basis`: each task sums over its rows, and Spark adds up the tasks' sums."""
+    shared = rows.sparkSession.sparkContext.broadcast(basis.T.copy())
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(shared.value)
+        for batch in batches:
+            row = batch["indices"].value_parent_indices().to_numpy()
+            indices, values = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
+            for direction, image in zip(shared.value, total):
+                coordinates = np.bincount(row, values * direction[indices])
+                image += np.bincount(indices, values * coordinates[row], len(image))
+        used = np.flatnonzero(total.any(axis=0))
+        yield pa.record_batch([used, *total[:, used]], ["column", *names])
+
+    names = [f"d{place}" for place in range(basis.shape[1])]
+    schema = ", ".join(["column bigint", *(f"{name} double" for name in names)])
+    sums = rows.mapInArrow(partial_sum, schema).groupBy("column").sum(*names).toArrow()
+    shared.unpersist()
+    product = np.zeros_like(basis)
+    product[sums["column"].to_numpy()] = np.column_stack(sums.columns[1:])
+    return product

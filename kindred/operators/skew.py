@@ -1,0 +1,116 @@
+"""Joins and windows that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from kindred.sources.workspace import materialize
+
+# Rows above which a window group is cut into slices.
+HOT_GROUP_SETTING = "spark.kindred.hotGroupRows"
+HOT_GROUP_ROWS = 1_000_000
+
+_MOST_BROADCAST_DIGESTS = 1_000_000
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for a stage whose work is large compared with its input."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def spread(source: DataFrame, *keys: str) -> DataFrame:
+    """Repartition a source that has too few files to occupy all cores; else leave it alone."""
+    spark = source.sparkSession
+    if len(source.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return source
+    return source.repartition(task_count(spark), *keys)
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, which may have hot keys, to a `lookup` that was aggregated by those keys.
+
+    Adaptive execution broadcasts the lookup if it measures small and otherwise splits the hot
+    partitions of `rows`. It only splits a join that reads straight from two shuffles, so the
+    lookup must not bring along the partitioning of its aggregation.
+    """
+    return rows.join(lookup.hint("rebalance"), list(keys), how)
+
+
+def repeat_for_each(rows: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Give every row of `audiences` its own copy of `rows`.
+
+    The join is on a salt, so it is spread over all tasks even if `audiences` is too large for
+    Spark to broadcast.
+    """
+    salts = task_count(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    copies = audiences.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, "_salt").drop("_salt")
+
+
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amount: Column, name: str
+) -> DataFrame:
+    """Add `name`: the sum of `amount` over the group's rows up to and including this one.
+
+    Ordinary groups take a plain window. A hot group is cut into consecutive slices by range
+    partitioning, and each slice starts from the total of the slices before it. Null is a key like
+    any other. `rows` is read more than once, so it should be cheap to compute.
+    """
+    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+
+    def so_far(*group: str) -> Column:
+        window = Window.partitionBy(*group).orderBy(*order)
+        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    rows = rows.withColumn("_digest", F.xxhash64(*keys))
+    hot = rows.groupBy("_digest").count().where(F.col("count") > limit).select("_digest")
+    hot = materialize(hot)
+    n_hot = hot.count()
+    if n_hot == 0:
+        return rows.drop("_digest").withColumn(name, so_far(*keys))
+    if n_hot <= _MOST_BROADCAST_DIGESTS:
+        hot = F.broadcast(hot)
+
+    # Range bounds come from a sample; storing the result makes both readers see the same slices.
+    sliced = materialize(
+        rows.join(hot, "_digest", "left_semi")
+        .repartitionByRange(task_count(rows.sparkSession), *keys, *order)
+        .withColumns({"_group": F.struct(*keys), "_slice": F.spark_partition_id()})
+    )
+    through = F.sum("_total").over(Window.partitionBy("_group").orderBy("_slice"))
+    starts = (
+        sliced.groupBy("_group", "_slice")
+        .agg(F.sum(amount).alias("_total"))
+        .select("_group", "_slice", (through - F.col("_total")).alias("_start"))
+    )
+    hot_rows = (
+        sliced.withColumn(name, so_far("_group", "_slice"))
+        .join(starts, ["_group", "_slice"])
+        .withColumn(name, F.col(name) + F.col("_start"))
+    )
+    other_rows = rows.join(hot, "_digest", "left_anti").drop("_digest")
+    other_rows = other_rows.withColumn(name, so_far(*keys))
+    return other_rows.unionByName(hot_rows.select(*other_rows.columns))
+
+
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str
+) -> DataFrame:
+    """Add `name`: the row's place in its group from 1, however large the group is."""
+    return running_total(rows, keys, order, F.lit(1), name)
+
+
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int, name: str = "rn"
+) -> DataFrame:
+    """Keep each group's first `k` rows, numbered in `name`.
+
+    Spark applies the limit inside every task before it shuffles, so a hot group is harmless.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= k)

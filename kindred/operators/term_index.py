@@ -1,0 +1,190 @@
+"""An inverted index that tells which candidates a query need not be compared with.
+
+Put all terms in one order, rarest first, and cut a vector at one of its terms into a *head* (the
+rarer terms) and a *tail* (the others). If that term is the first that vectors a and b share, their
+heads have nothing in common, and so
+
+    |a - b|^2  >=  |head a|^2 + |head b|^2 + (|tail a| - |tail b|)^2.
+
+Rare terms carry most of a TF-IDF vector's length. Their lists are short, and on the long lists of
+frequent terms the heads alone rule out nearly every pair. This is prefix filtering with length
+bounds (Bayardo, Ma and Srikant, WWW 2007; Anastasiu and Karypis, ICDE 2014).
+
+Three more lists make sure that every pair is covered:
+
+* `REST` stands for all the commonest terms at once and is the last term of every short vector, so
+  it also holds the pairs that share no term.
+* `ALL_LONG` holds the vectors that are too long to be copied to a list per term, and `ALL_SHORT`
+  lets long queries reach the short ones. Here the head is empty and only lengths are compared.
+
+Each list is sorted by head and cut into cells of growing size.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from kindred.functions.distances import DECIMALS, Search
+from kindred.operators.skew import join_skewed, number_rows
+from kindred.operators.tfidf import vector_length
+from kindred.operators.tiles import Sizes, bulk
+from kindred.sources.workspace import materialize
+
+REST, ALL_SHORT, ALL_LONG = range(-(2**63), -(2**63) + 3)
+
+# Vectors with more terms than this are long.
+_SHORT_TERMS = 96
+# Terms that more than this share of a space's candidates have are merged into `REST`.
+_COMMON_SHARE = 0.05
+# Each cell of a list is this much larger than the one before, so that a list has few cells.
+_CELL_GROWTH = 0.25
+# The first look follows a query's rarest terms up to this share of its squared length.
+_FIRST_LOOK_SHARE = 0.7
+
+
+class TermIndex:
+    """Assigns candidates to cells and queries to the cells they have to visit.
+
+    Attributes:
+        members: One row per candidate and cell.
+    """
+
+    def __init__(
+        self, queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
+    ):
+        self._search = search
+        self._space = list(space)
+        self._item = [*space, "id"]
+        self._list = [*space, "list"]
+        self._cell_rows = max(Sizes.of(queries.sparkSession).cell_rows, (search.k or 0) + 1)
+
+        lists = materialize(self._term_lists(candidates))
+        cuts = materialize(self._cuts(candidates, lists))
+        own_list = F.when(_is_short(), ALL_SHORT).otherwise(ALL_LONG)
+        self.members = materialize(
+            self._into_cells(cuts.unionByName(self._uncut(candidates, F.array(own_list))))
+        )
+
+        if queries is not candidates:
+            cuts = materialize(self._cuts(queries, lists))
+        whole_lists = F.when(_is_short(), F.lit([ALL_LONG])).otherwise(F.lit([ALL_LONG, ALL_SHORT]))
+        self._probes = cuts.unionByName(self._uncut(queries, whole_lists))
+
+    def first_visits(self) -> DataFrame:
+        """A bounded number of promising cells per query, holding at least k other candidates."""
+        routes = self._routes(self._probes, self.members.where(F.col("band") == 0))
+        return routes.where(_in_first_look())
+
+    def needed_visits(self, radii: DataFrame, after_first: bool = False) -> DataFrame:
+        """Every cell that may hold a candidate within the query's `radius`."""
+        probes = self._probes.join(radii.select(*self._item, self._reach(radii)), self._item)
+        probes = probes.where(F.col("head") <= F.col("reach"))
+        tail_gap = F.greatest(
+            F.col("least_tail") - F.col("tail"), F.col("tail") - F.col("most_tail"), F.lit(0.0)
+        )
+        least = F.sqrt(F.col("head") ** 2 + F.col("least_head") ** 2 + tail_gap**2)
+        routes = self._routes(probes, self.members).where(least <= F.col("reach"))
+        return routes.where(~_in_first_look()) if after_first else routes
+
+    def _reach(self, radii: DataFrame) -> Column:
+        """The greatest plain Euclidean distance that the bonus can bring within the radius."""
+        groups = F.size("groups") if "groups" in radii.columns else F.lit(0)
+        if not self._search.additive:
+            groups = F.least(groups, F.lit(1))
+        reach = F.col("radius") + self._search.bonus * groups + 10.0**-DECIMALS
+        if self._search.cosine:
+            reach = F.sqrt(2 * F.greatest(reach, F.lit(0.0)))
+        # Tails are roots of differences, which can lose half of their digits.
+        return (reach * (1 + 1e-6) + 1e-6 * vector_length()).alias("reach")
+
+    def _entries(self, vectors: DataFrame) -> DataFrame:
+        """One row per term of each short vector, and one without weight for `REST`."""
+        closed = vectors.where(_is_short()).select(
+            *self._item,
+            F.array_append("terms", F.lit(REST)).alias("term"),
+            F.array_append("weights", F.lit(0.0)).alias("weight"),
+        )
+        return closed.select(*self._item, F.inline(F.arrays_zip("term", "weight")))
+
+    def _term_lists(self, candidates: DataFrame) -> DataFrame:
+        """For each term, its `list` and that list's size, `uses`."""
+        terms = self._entries(candidates).groupBy(*self._space, "term").count()
+        everyone = terms.where(F.col("term") == REST).select(
+            *self._space, F.col("count").alias("everyone")
+        )
+        common = F.col("count") > F.greatest(
+            _COMMON_SHARE * F.col("everyone"), F.lit(self._cell_rows)
+        )
+        return join_skewed(terms, everyone, self._space).select(
+            *self._space,
+            "term",
+            F.when(common, REST).otherwise(F.col("term")).alias("list"),
+            F.col("count").alias("uses"),
+        )
+
+    def _cuts(self, vectors: DataFrame, lists: DataFrame) -> DataFrame:
+        """The lengths of `head` and `tail` of each short vector at each of its lists."""
+        parts = (
+            self._entries(vectors)
+            .join(lists, [*self._space, "term"], "left")
+            .repartition(*self._item)
+            .groupBy(*self._item, "list")
+            .agg(F.sum(F.col("weight") ** 2).alias("square"), F.max("uses").alias("uses"))
+        )
+        # Terms that no candidate has come first: they have no list and belong to every head.
+        rarest_first = Window.partitionBy(*self._item).orderBy(
+            F.col("list") == REST, "uses", "list"
+        )
+        before = rarest_first.rowsBetween(Window.unboundedPreceding, -1)
+        everything = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        head = F.coalesce(F.sum("square").over(before), F.lit(0.0))
+        tail = F.sum("square").over(everything) - head
+        return parts.select(
+            *self._item,
+            "list",
+            F.sqrt(head).alias("head"),
+            F.sqrt(tail).alias("tail"),
+            F.lit(1.0).alias("bulk"),
+        ).where(F.col("list").isNotNull())
+
+    def _uncut(self, vectors: DataFrame, lists: Column) -> DataFrame:
+        return vectors.select(
+            *self._item,
+            F.explode(lists).alias("list"),
+            F.lit(0.0).alias("head"),
+            vector_length().alias("tail"),
+            bulk(),
+        )
+
+    def _into_cells(self, postings: DataFrame) -> DataFrame:
+        order = ["head", "tail", F.col("id").desc()]
+        numbered = number_rows(postings, self._list, order, "place")
+        grown = 1 + _CELL_GROWTH * (F.col("place") - 1) / self._cell_rows
+        band = F.floor(F.log(grown) / math.log(1 + _CELL_GROWTH))
+        return numbered.withColumn("band", band).withColumn("cell", F.struct("list", "band"))
+
+    def _routes(self, probes: DataFrame, members: DataFrame) -> DataFrame:
+        """Pair each probe with a summary of every cell of its list that holds someone else."""
+        cells = members.groupBy(*self._list, "band").agg(
+            F.min("head").alias("least_head"),
+            F.min("tail").alias("least_tail"),
+            F.max("tail").alias("most_tail"),
+            F.when(F.count("*") == 1, F.min("id")).alias("only_id"),
+        )
+        return (
+            join_skewed(probes, cells, self._list)
+            .where(~F.col("id").eqNullSafe(F.col("only_id")))
+            .withColumn("cell", F.struct("list", "band"))
+        )
+
+
+def _is_short() -> Column:
+    return F.size("terms") <= _SHORT_TERMS
+
+
+def _in_first_look() -> Column:
+    head, tail = F.col("head") ** 2, F.col("tail") ** 2
+    early = head <= _FIRST_LOOK_SHARE * (head + tail)
+    return (F.col("band") == 0) & (early | (F.col("list") == REST))

@@ -1,0 +1,157 @@
+"""Compare queries with the candidates in the same cell, in tiles of bounded size.
+
+A *vector frame* has one or more non-null columns that name a *space*, such as a channel, and:
+
+| column    | meaning                                                             |
+| --------- | ------------------------------------------------------------------- |
+| `id`      | unique within the space; any type with an order                     |
+| `terms`   | `array<bigint>`: the dimensions in use, ascending                   |
+| `weights` | `array<double>`: their values                                       |
+| `groups`  | optional `array<bigint>`: the distinct groups that earn the bonus   |
+| `owner`   | optional string: what `Search.per_owner` limits                     |
+
+A cell may hold any share of the rows. Its candidates are hashed into *slots* and its queries into
+*lanes*; a tile is one lane with one slot, and returns only the pairs that can still matter.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kindred.functions.distances import Search, tile_neighbours
+from kindred.operators.skew import join_skewed, task_count
+
+
+@dataclass(frozen=True)
+class Sizes:
+    """Limits that shape the work of a search. They never change an exact result.
+
+    Attributes:
+        tile_rows: Candidates per tile; a tile takes half as many queries.
+        scan_rows: Up to this many queries or candidates per space, an index costs more than it
+            saves.
+        cell_rows: Candidates in the first cell of an index list.
+    """
+
+    tile_rows: int = 4096
+    scan_rows: int = 32_768
+    cell_rows: int = 512
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Sizes":
+        """The limits set under `spark.kindred.search`, or their defaults."""
+
+        def setting(name: str, default: int) -> int:
+            return int(spark.conf.get(f"spark.kindred.search.{name}", str(default)))
+
+        return cls(
+            setting("tileRows", cls.tile_rows),
+            setting("scanRows", cls.scan_rows),
+            setting("cellRows", cls.cell_rows),
+        )
+
+
+def bulk() -> Column:
+    """How many of a tile's rows a vector takes up: one, or more if it is very long."""
+    return F.greatest(F.size("terms") / 512, F.lit(1.0)).alias("bulk")
+
+
+def compare_all(
+    queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
+) -> DataFrame:
+    """Per-tile neighbours when each space is a single cell."""
+    sides = [side.select("*", F.lit(0).alias("cell"), bulk()) for side in (queries, candidates)]
+    return _run_tiles(*_assign_tiles(*sides, space), search, space)
+
+
+def compare_in_cells(
+    queries: DataFrame,
+    candidates: DataFrame,
+    visits: DataFrame,
+    members: DataFrame,
+    search: Search,
+    space: Sequence[str],
+) -> DataFrame:
+    """Per-tile neighbours of the queries in the cells they visit.
+
+    `visits` and `members` hold the space, `id`, `cell` and `bulk` of queries and candidates.
+    Vectors are joined on last, so those of cells that nobody visits are never shuffled. A pair
+    is returned once for each cell in which it meets.
+    """
+    item = [*space, "id"]
+    visits, members = _assign_tiles(
+        visits.select(*item, "cell", "bulk"), members.select(*item, "cell", "bulk"), space
+    )
+    return _run_tiles(visits.join(queries, item), members.join(candidates, item), search, space)
+
+
+def _assign_tiles(
+    visits: DataFrame, members: DataFrame, space: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add `lane` and `slot` to both sides, with one row for each tile that a row belongs to."""
+    tile_rows = Sizes.of(visits.sparkSession).tile_rows
+    cell = [*space, "cell"]
+    grid = (
+        visits.select(*cell, F.col("bulk").alias("visitors"))
+        .unionByName(members.select(*cell, F.col("bulk").alias("held")), allowMissingColumns=True)
+        .groupBy(*cell)
+        .agg(
+            F.ceil(2 * F.sum("visitors") / tile_rows).alias("lanes"),
+            F.ceil(F.sum("held") / tile_rows).alias("slots"),
+        )
+        .where(F.col("lanes").isNotNull() & F.col("slots").isNotNull())
+    )
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count))
+
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def placed(side: DataFrame, lane: Column, slot: Column) -> DataFrame:
+        joined = join_skewed(side, grid, cell)
+        return joined.select(*side.columns, lane.alias("lane"), slot.alias("slot"))
+
+    return (
+        placed(visits, one_of("lanes"), each_of("slots")),
+        placed(members, each_of("lanes"), one_of("slots")),
+    )
+
+
+def _run_tiles(
+    queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
+) -> DataFrame:
+    """Shuffle both sides by tile and compute each tile's distances."""
+    space = list(space)
+    tile = [*space, "cell", "lane", "slot"]
+    defaults = {
+        "groups": F.array().cast("array<bigint>"),
+        "owner": F.lit(None).cast("string"),
+        "radius": F.lit(float(search.radius)),
+    }
+
+    def payload(side: DataFrame, is_query: bool) -> DataFrame:
+        present = set(side.columns)
+        return side.select(
+            *tile,
+            "id",
+            "terms",
+            "weights",
+            *(name if name in present else value.alias(name) for name, value in defaults.items()),
+            F.xxhash64("terms", "weights").alias("digest"),
+            F.lit(is_query).alias("is_query"),
+        )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from tile_neighbours(pa.Table.from_batches(batches), search, space)
+
+    rows = payload(queries, True).unionByName(payload(candidates, False))
+    kinds = dict(rows.dtypes)
+    schema = ", ".join(f"{name} {kinds[name]}" for name in [*space, "id"])
+    schema += f", neighbour {kinds['id']}, owner string, distance double, shared int"
+    # A fixed task count: tiles are small in bytes but not in work, so they must not be coalesced.
+    rows = rows.repartition(2 * task_count(rows.sparkSession), *tile)
+    return rows.groupBy(*tile).applyInArrow(compare, schema)

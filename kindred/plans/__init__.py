@@ -1,0 +1,5 @@
+"""Batch jobs over the game catalogue.
+
+Functions that take `(spark, data_dir)` run a job on a folder with one Parquet table per source.
+They are thin: the work is done by functions on DataFrames next to them.
+"""

@@ -1,0 +1,67 @@
+"""Which games may be recommended, and how far the special-tag bonus reaches among them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kindred.plans.labels import CHANNEL, GAME, recommendable, tag_markers
+from kindred.settings import PRODUCTION, Rules
+from kindred.sources.catalogue import read_source
+from kindred.sources.workspace import materialize
+
+
+def candidate_flags(tags: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:
+    """The candidates, with a 0/1 column for each special tag and for the excluded tag."""
+    has = {
+        tag: F.array_contains("groups", position) for position, tag in enumerate(rules.special_tags)
+    }
+    has[rules.excluded_tag] = F.col("flagged")
+    flags = [has[tag].cast("int").alias("has_" + tag.lower().replace(" ", "_")) for tag in has]
+    return recommendable(tag_markers(tags, rules), rules).select(*GAME, "n_tag_rows", *flags)
+
+
+def count_partners(tags: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:
+    """Count the other candidates with which each one shares special tags, without pairing games.
+
+    Games are counted once per subset of their special tags. Inclusion-exclusion over a game's own
+    subsets then gives `partners` (sharing one tag or more), `multi_partners` (two or more) and
+    `shared_tags` (summed over all partners).
+    """
+    candidates = materialize(recommendable(tag_markers(tags, rules), rules).select(*GAME, "groups"))
+    power_set = F.aggregate(
+        "groups",
+        F.array(F.array()).cast("array<array<bigint>>"),
+        lambda sets, tag: F.concat(sets, F.transform(sets, lambda s: F.array_append(s, tag))),
+    )
+    subsets = candidates.groupBy(*CHANNEL, "groups").count()
+    subsets = subsets.withColumn("subset", F.explode(power_set))
+    others = subsets.groupBy(*CHANNEL, "subset").agg((F.sum("count") - 1).alias("others"))
+
+    size = F.size("subset")
+    signed = F.when(size == 0, 0).when(size % 2 == 1, F.col("others")).otherwise(-F.col("others"))
+    per_combination = (
+        subsets.join(others, [*CHANNEL, "subset"])
+        .groupBy(*CHANNEL, "groups")
+        .agg(
+            F.sum(signed).alias("partners"),
+            F.sum((1 - size) * signed).alias("multi_partners"),
+            F.sum(F.when(size == 1, signed).otherwise(0)).alias("shared_tags"),
+        )
+    )
+    # At most one row per channel and combination of special tags.
+    return candidates.join(F.broadcast(per_combination), [*CHANNEL, "groups"]).drop("groups")
+
+
+def candidate_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that can appear in each channel's lists, and the special tags they carry."""
+    return candidate_flags(read_source(spark, data_dir, "game_tags"))
+
+
+def special_bonus_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With how many games each candidate earns the bonus, and its total under both rules."""
+    return count_partners(read_source(spark, data_dir, "game_tags")).select(
+        *GAME,
+        "partners",
+        "multi_partners",
+        (-PRODUCTION.bonus * F.col("partners")).cast("bigint").alias("once_total"),
+        (-PRODUCTION.bonus * F.col("shared_tags")).cast("bigint").alias("additive_total"),
+    )

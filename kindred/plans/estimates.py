@@ -1,0 +1,75 @@
+"""Approximate answers about distances, for catalogues on which exact ones cost too much."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kindred.functions.distances import Search
+from kindred.operators.neighbours import nearest_approximately
+from kindred.operators.pivots import nearest_by_pivots
+from kindred.operators.skew import running_total
+from kindred.operators.tiles import bulk, compare_in_cells
+from kindred.plans.content import CORPUS, as_neighbour_rows, embedding_vectors
+from kindred.plans.labels import CHANNEL
+from kindred.plans.model import SimilarityModel, as_games
+from kindred.sources.catalogue import read_source
+from kindred.sources.workspace import materialize
+
+PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
+
+# Smaller cells would spend more on setting up a tile than on its distances.
+_LEAST_CELL_GAMES = 32
+
+
+def distance_percentiles(
+    vectors: DataFrame, percentiles: Sequence[int], sampled_pairs: int = 400_000
+) -> DataFrame:
+    """Percentiles of the plain distance over all pairs of a channel, estimated from some of them.
+
+    All games are hashed into cells and measured against their own cell. Each pair is equally
+    likely to meet, so the rank of an estimate has a standard error of at most
+    `0.5 / sqrt(sampled_pairs)`. A channel with fewer pairs than that is measured exactly.
+    """
+    n = F.count("*")
+    n_pairs = F.call_function("div", n * (n - 1), F.lit(2))
+    n_cells = F.floor(F.least(n_pairs / sampled_pairs, n / _LEAST_CELL_GAMES))
+    per_channel = vectors.groupBy(*CHANNEL).agg(
+        n_pairs.alias("n_pairs"), F.greatest(n_cells, F.lit(1)).alias("n_cells")
+    )
+    cell = F.pmod(F.xxhash64("id", *CHANNEL), F.col("n_cells")).alias("cell")
+    members = vectors.join(F.broadcast(per_channel), CHANNEL).select(*CHANNEL, "id", cell, bulk())
+    members = materialize(members)
+    histogram = materialize(
+        compare_in_cells(vectors, vectors, members, members, Search(), CHANNEL)
+        .where(F.col("id") < F.col("neighbour"))
+        .groupBy(*CHANNEL, "distance")
+        .count()
+    )
+    measured_per_channel = histogram.groupBy(*CHANNEL).agg(F.sum("count").alias("measured"))
+    wanted, through = F.col("pct") * F.col("measured"), 100 * F.col("through")
+    return (
+        running_total(histogram, CHANNEL, ["distance"], F.col("count"), "through")
+        .join(F.broadcast(measured_per_channel.join(per_channel, CHANNEL)), CHANNEL)
+        .withColumn("pct", F.explode(F.lit(list(percentiles))))
+        .where((through - 100 * F.col("count") < wanted) & (wanted <= through))
+        .select(*CHANNEL, "pct", "distance", "n_pairs")
+    )
+
+
+def similar_games_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly the production lists, from comparing each game with a bounded number of others."""
+    model = SimilarityModel.read(spark, data_dir)
+    found = nearest_approximately(model.vectors, model.vectors, model.rules.search, CHANNEL)
+    return as_games(found).select(*CHANNEL, "game1", "game2", "distance", "rn")
+
+
+def embedding_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty near vectors for each ready-made vector, nine in ten of them the true nearest."""
+    vectors = embedding_vectors(read_source(spark, data_dir, "embeddings")).drop("groups", "label")
+    return as_neighbour_rows(nearest_by_pivots(vectors, 20, CORPUS), "vec_id")
+
+
+def distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart games usually are, as a scale for choosing a bonus or a radius."""
+    return distance_percentiles(SimilarityModel.read(spark, data_dir).vectors, PERCENTILES)

@@ -1,0 +1,169 @@
+"""Feature tables: labels, term statistics and weights."""
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kindred.functions.text import split_at_whitespace
+from kindred.operators import tfidf
+from kindred.plans.labels import CHANNEL, GAME, game_labels, games_on_list
+from kindred.plans.model import Damping, SimilarityModel
+from kindred.sources.catalogue import Catalogue, read_source
+from kindred.sources.tables import OrcTable
+from kindred.sources.workspace import materialize, scratch_table
+
+# The default width of a hashed vector, and the widths that the collision report compares.
+HASH_WIDTH = 262_144
+REPORTED_WIDTHS = {"small": 1024, "medium": 16_384, "default": HASH_WIDTH}
+
+
+class StoredStatistics:
+    """Fitted term statistics in a table, for weighing games later without a refit."""
+
+    def __init__(self, spark: SparkSession, table: str):
+        self._table = OrcTable(spark, table)
+
+    def save(self, statistics: DataFrame) -> None:
+        """Replace the stored statistics."""
+        self._table.overwrite(statistics.select(*CHANNEL, "term", "df", "m", "idf"))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def sizes(self) -> DataFrame:
+        """`m`, in one row per channel."""
+        return self.read().select(*CHANNEL, "m").distinct()
+
+    def weigh(self, term_counts: DataFrame) -> DataFrame:
+        """Add `known` and `weight` to term counts."""
+        return tfidf.weigh_unseen(term_counts, self.read(), F.broadcast(self.sizes()), CHANNEL)
+
+
+def term_bucket(width: int | Column) -> Column:
+    """The bucket below `width` into which `term` is hashed."""
+    return F.pmod(F.xxhash64("term"), F.lit(width))
+
+
+def label_texts(labels: DataFrame) -> DataFrame:
+    """Each game's labels in code point order, joined by blanks into one `text`."""
+    counted = labels.groupBy(*GAME, "label").count()
+    repeats = F.repeat(F.concat(F.lit(" "), "label"), F.col("count").cast("int"))
+    pieces = F.sort_array(F.collect_list(F.struct("label", repeats.alias("piece"))))["piece"]
+    return counted.groupBy(*GAME).agg(F.substr(F.array_join(pieces, ""), F.lit(2)).alias("text"))
+
+
+def hashing_stages(width: int = HASH_WIDTH) -> Pipeline:
+    """Spark ML stages from `text` to hashed TF-IDF `features`, for models that need ML vectors."""
+    return Pipeline(
+        stages=[
+            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\s", minTokenLength=0),
+            HashingTF(inputCol="words", outputCol="counts", numFeatures=width),
+            IDF(inputCol="counts", outputCol="features"),
+        ]
+    )
+
+
+def game_label_bags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's distinct labels per channel, and how often it has each."""
+    counted = (
+        game_labels(Catalogue.read(spark, data_dir))
+        .groupBy(*GAME, "label")
+        .agg(F.count("*").alias("uses"), F.count_if(F.col("origin") == "tag").alias("as_tag"))
+    )
+    bags = counted.groupBy(*GAME).agg(
+        F.sort_array(F.collect_list(F.struct("label", "uses"))).alias("bag"),
+        F.sum("uses").alias("n_labels"),
+        F.sum("as_tag").alias("n_tags"),
+    )
+    return bags.select(
+        *GAME,
+        F.col("bag.label").alias("labels"),
+        F.col("bag.uses").alias("label_counts"),
+        "n_labels",
+        "n_tags",
+    )
+
+
+def label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every label in use per channel, as written, with where it comes from and how common it is."""
+    return (
+        game_labels(Catalogue.read(spark, data_dir))
+        .groupBy(*CHANNEL, "origin", "label")
+        .agg(F.count("*").alias("n_uses"), F.count_distinct("walletgameid").alias("n_games"))
+    )
+
+
+def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight of each term of each game per channel, on which all distances rest."""
+    return SimilarityModel.read(spark, data_dir).weights.select(*GAME, "term", "tf", "weight")
+
+
+def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit how rare each term is per channel and store that for later scoring."""
+    stored = StoredStatistics(spark, scratch_table(spark, "term_statistics"))
+    stored.save(SimilarityModel.read(spark, data_dir).statistics)
+    return stored.read()
+
+
+def damped_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term statistics with the hand-picked providers and tags weighted down."""
+    damping = Damping(read_source(spark, data_dir, "damped_labels"))
+    return SimilarityModel(Catalogue.read(spark, data_dir), damping=damping).statistics
+
+
+def hashed_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights over a fixed number of hash buckets, for consumers that keep no vocabulary."""
+    model = SimilarityModel.read(spark, data_dir)
+    buckets = model.term_counts.groupBy(*GAME, term_bucket(HASH_WIDTH).alias("term")).agg(
+        F.sum("tf").alias("tf")
+    )
+    weights = tfidf.weigh(buckets, tfidf.fit_idf(buckets, model.sizes, CHANNEL), CHANNEL)
+    weights = weights.withColumnsRenamed({"term": "bucket", "tf": "bucket_tf"})
+    return (
+        model.term_counts.withColumn("bucket", term_bucket(HASH_WIDTH))
+        .join(weights, [*GAME, "bucket"])
+        .select(*GAME, "term", "tf", F.col("bucket").cast("int"), "bucket_tf", "weight")
+    )
+
+
+def hash_width_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many terms would share a bucket at several widths, to choose one."""
+    labels = game_labels(Catalogue.read(spark, data_dir))
+    labels = materialize(labels.select(*CHANNEL, "label").distinct())
+    fixed = [F.lit(part) for setting in REPORTED_WIDTHS.items() for part in setting]
+    widths_per_channel = labels.groupBy(*CHANNEL).agg(
+        F.create_map(*fixed, F.lit("labels"), F.count("*") + 1).alias("widths")
+    )
+    terms = labels.select(*CHANNEL, F.explode(split_at_whitespace("label")).alias("term"))
+    loads = (
+        terms.distinct()
+        .join(F.broadcast(widths_per_channel), CHANNEL)
+        .select(*CHANNEL, "term", F.explode("widths").alias("setting", "width"))
+        .groupBy(*CHANNEL, "setting", "width", term_bucket(F.col("width")))
+        .agg(F.count("*").alias("load"))
+    )
+    return loads.groupBy(*CHANNEL, "setting", "width").agg(
+        F.sum("load").alias("n_terms"),
+        F.count("*").alias("used_buckets"),
+        (F.sum("load") - F.count_if(F.col("load") == 1)).alias("colliding_terms"),
+    )
+
+
+def sample_game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms and weights of the games on the 'sample' list, for a look by hand."""
+    model = SimilarityModel.read(spark, data_dir)
+    listed = games_on_list(read_source(spark, data_dir, "listed_games"), "sample")
+    vectors = (
+        model.weights.join(listed, "walletgameid", "left_semi")
+        .groupBy(*GAME)
+        .agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("entries"))
+    )
+    wanted = listed.withColumn("devicetype", F.explode(F.lit(list(model.rules.channels))))
+    return wanted.join(vectors, GAME, "left").select(
+        *GAME,
+        F.col("entries").isNotNull().alias("found"),
+        F.col("entries.term").alias("terms"),
+        F.col("entries.weight").alias("weights"),
+        tfidf.vector_length("entries.weight").alias("norm"),
+    )

@@ -1,0 +1,140 @@
+"""From raw tag and listing rows to labels, candidates and other facts about each game."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kindred.functions.text import contains_any, nonempty, renamed, split_at_whitespace
+from kindred.operators.tfidf import count_terms
+from kindred.settings import NOT_A_GAME_ID, PRODUCTION, UNMATCHED_ID, Rules
+from kindred.sources.catalogue import Catalogue
+
+CHANNEL = ["devicetype"]
+GAME = ["devicetype", "walletgameid"]
+
+# The label of a listing that names no provider.
+UNKNOWN_PROVIDER = "null"
+
+
+def per_channel(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """One copy of a row, with `devicetype`, for each of `channels` that its channel contains."""
+    return (
+        rows.where(contains_any("channel", channels))
+        .withColumn("devicetype", F.explode(F.lit(list(channels))))
+        .where(F.col("channel").contains(F.col("devicetype")))
+    )
+
+
+def is_usable_tag() -> Column:
+    """True for tag rows that have a game, a tag and a classification."""
+    return F.col("walletgameid").isNotNull() & nonempty("tagname") & nonempty("classification")
+
+
+def is_real_game() -> Column:
+    """True for ids other than null and the two reserved ones."""
+    return ~F.col("walletgameid").isin(NOT_A_GAME_ID, UNMATCHED_ID)
+
+
+def usable_listings(games: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:
+    """Classified listings of games, with the provider's main name in `providernames`."""
+    usable = (F.col("walletgameid") != NOT_A_GAME_ID) & nonempty("classification")
+    provider = renamed("providername", rules.provider_renames).alias("providernames")
+    return games.where(usable).select("walletgameid", provider, "classification", "channel")
+
+
+def tag_labels(tags: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:
+    """A label for every usable tag row, so a repeated row weighs twice."""
+    return per_channel(tags.where(is_usable_tag()), rules.channels).select(
+        *GAME, F.lit("tag").alias("origin"), F.col("tagname").alias("label")
+    )
+
+
+def provider_classes(games: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:
+    """The distinct pairs of provider and classification of each game, and their listings."""
+    provider = F.coalesce("providernames", F.lit(UNKNOWN_PROVIDER)).alias("provider")
+    return (
+        per_channel(usable_listings(games, rules), rules.channels)
+        .groupBy(*GAME, provider, "classification")
+        .agg(F.count("*").alias("n_listings"))
+    )
+
+
+def listing_labels(games: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:
+    """Two labels for each distinct pair of provider and classification of a game."""
+    pairs = provider_classes(games, rules)
+    return pairs.unpivot(GAME, ["classification", "provider"], "origin", "label")
+
+
+def game_labels(catalogue: Catalogue, rules: Rules = PRODUCTION) -> DataFrame:
+    """Every game's bag of labels per channel: one row per occurrence, with its `origin`."""
+    from_tags = tag_labels(catalogue.tags, rules)
+    from_listings = listing_labels(catalogue.games, rules)
+    if rules.tagged_only:
+        from_listings = from_listings.join(from_tags.select(*GAME).distinct(), GAME)
+    return from_tags.unionByName(from_listings)
+
+
+def label_terms(labels: DataFrame) -> DataFrame:
+    """How often each word of a game's labels occurs."""
+    return count_terms(labels, GAME, split_at_whitespace("label"))
+
+
+def tag_markers(tags: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:
+    """What the tags with a meaning of their own say about each game per channel.
+
+    `groups` holds the positions of the game's special tags in `rules.special_tags`. `flagged` says
+    that it has the excluded tag, and `excluded` that this keeps it out of the lists.
+    """
+    counted = F.col("walletgameid").isNotNull() if rules.unclassified_markers else is_usable_tag()
+    flagged = F.col("tagname").eqNullSafe(rules.excluded_tag)
+    binding = F.lit(rules.exclude_on_shared_channels) | (F.col("channel") == F.col("devicetype"))
+    positions = [
+        F.max(F.when(F.col("tagname") == tag, position))
+        for position, tag in enumerate(rules.special_tags)
+    ]
+    return (
+        per_channel(tags.where(counted), rules.channels)
+        .groupBy(*GAME)
+        .agg(
+            F.count_if(is_usable_tag()).alias("n_tag_rows"),
+            F.array_compact(F.array(*positions).cast("array<bigint>")).alias("groups"),
+            F.bool_or(flagged).alias("flagged"),
+            F.bool_or(flagged & binding).alias("excluded"),
+        )
+    )
+
+
+def recommendable(markers: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:
+    """The rows of `tag_markers` whose tags make the game a candidate."""
+    matched = F.lit(rules.recommend_unmatched) | (F.col("walletgameid") != UNMATCHED_ID)
+    return markers.where(matched & (F.col("n_tag_rows") > 0) & ~F.col("excluded"))
+
+
+def main_providers(games: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:
+    """One `provider` per game that has any: the smallest, if its listings disagree."""
+    return (
+        games.where(nonempty("providername"))
+        .groupBy("walletgameid")
+        .agg(F.min(renamed("providername", rules.provider_renames)).alias("provider"))
+    )
+
+
+def main_classes(games: DataFrame) -> DataFrame:
+    """One `classification` per game that has any: the smallest, if its listings disagree."""
+    return (
+        games.where(nonempty("classification"))
+        .groupBy("walletgameid")
+        .agg(F.min("classification").alias("classification"))
+    )
+
+
+def distinct_tags(tags: DataFrame) -> DataFrame:
+    """Each game's set of tags over all channels, as one row per game and tag."""
+    usable = tags.where(is_usable_tag() & (F.col("walletgameid") != UNMATCHED_ID))
+    return usable.select("walletgameid", "tagname").distinct()
+
+
+def games_on_list(listed_games: DataFrame, listname: str) -> DataFrame:
+    """The distinct games of one hand-kept list."""
+    return listed_games.where(F.col("listname") == listname).select("walletgameid").distinct()

@@ -1,0 +1,159 @@
+"""The similarity model: the chain from a catalogue to each game's nearest games."""
+
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kindred.functions.text import split_at_whitespace
+from kindred.operators import tfidf
+from kindred.operators.neighbours import nearest
+from kindred.plans.labels import (
+    CHANNEL,
+    GAME,
+    game_labels,
+    label_terms,
+    recommendable,
+    tag_markers,
+)
+from kindred.settings import NOT_A_GAME_ID, PRODUCTION, Rules
+from kindred.sources.catalogue import Catalogue
+from kindred.sources.workspace import materialize
+
+
+@dataclass(frozen=True)
+class Damping:
+    """Lowers the weight of chosen labels as if many more games had them.
+
+    Attributes:
+        labels: Rows of `label` and `listname`, which is 'provider' or 'tag'.
+        provider_documents: Pseudo-documents that hold every label of the provider list.
+        tag_documents: Pseudo-documents that hold every label of the tag list.
+    """
+
+    labels: DataFrame
+    provider_documents: int = 200
+    tag_documents: int = 300
+
+    def apply(self, statistics: DataFrame, sizes: DataFrame, rules: Rules) -> DataFrame:
+        """Add the pseudo-documents to the counts, keeping the undamped value in `plain_idf`."""
+        documents = F.when(F.col("listname") == "provider", self.provider_documents).when(
+            F.col("listname") == "tag", self.tag_documents
+        )
+        extra = (
+            self.labels.where(documents > 0)
+            .select("listname", F.explode(split_at_whitespace("label")).alias("term"))
+            .distinct()
+            .groupBy("term")
+            .agg(F.sum(documents).alias("extra"))
+            .withColumn("devicetype", F.explode(F.lit(list(rules.channels))))
+        )
+        df = F.coalesce("df", F.lit(0)) + F.coalesce("extra", F.lit(0))
+        m = F.col("m") + self.provider_documents + self.tag_documents
+        return (
+            statistics.drop("m")
+            .join(extra, [*CHANNEL, "term"], "full")
+            .join(sizes, CHANNEL)
+            .select(
+                *CHANNEL,
+                "term",
+                df.alias("df"),
+                m.alias("m"),
+                tfidf.idf(m, df).alias("idf"),
+                F.col("idf").alias("plain_idf"),
+            )
+        )
+
+
+class SimilarityModel:
+    """The tables between a catalogue and its neighbour lists, each built on first use.
+
+    All channels are handled in one plan, told apart by the `devicetype` column. Tables with
+    several readers are materialized, so the sources are scanned no more than twice.
+    """
+
+    def __init__(
+        self, catalogue: Catalogue, rules: Rules = PRODUCTION, damping: Damping | None = None
+    ):
+        self.catalogue = catalogue
+        self.rules = rules
+        self.damping = damping
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "SimilarityModel":
+        return cls(Catalogue.read(spark, data_dir))
+
+    @cached_property
+    def term_counts(self) -> DataFrame:
+        """`tf` per channel, game and term."""
+        return materialize(label_terms(game_labels(self.catalogue, self.rules)))
+
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """`m`, the number of labelled games. It has one row per channel and is broadcast."""
+        return F.broadcast(tfidf.count_items(self.term_counts, CHANNEL, "walletgameid"))
+
+    @cached_property
+    def statistics(self) -> DataFrame:
+        """`df`, `m` and `idf` per channel and term. Games that are not candidates count too."""
+        plain = tfidf.fit_idf(self.term_counts, self.sizes, CHANNEL)
+        return self.damping.apply(plain, self.sizes, self.rules) if self.damping else plain
+
+    @cached_property
+    def weights(self) -> DataFrame:
+        """`tf` and `weight` per channel, game and term."""
+        return tfidf.weigh(self.term_counts, self.statistics, CHANNEL)
+
+    @cached_property
+    def markers(self) -> DataFrame:
+        """The special and excluded tags of each tagged game."""
+        return tag_markers(self.catalogue.tags, self.rules)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """The rows of `markers` for the games that may be recommended."""
+        candidates = recommendable(self.markers, self.rules)
+        if not self.rules.listed_only:
+            return candidates
+        listed = self.catalogue.games.select("walletgameid").distinct()
+        return candidates.join(listed.where(F.col("walletgameid") != NOT_A_GAME_ID), "walletgameid")
+
+    @cached_property
+    def vectors(self) -> DataFrame:
+        """The candidates as a vector frame."""
+        return game_vectors(self.weights, self.candidates, "inner")
+
+    @cached_property
+    def candidate_ids(self) -> DataFrame:
+        """Channel and id of each candidate, taken from `vectors` to spare the sources a scan."""
+        return self.vectors.select(*CHANNEL, F.col("id").alias("walletgameid"))
+
+    def vectors_of(self, games: DataFrame) -> DataFrame:
+        """Vectors of the given `walletgameid`s wherever they have labels, candidates or not."""
+        return game_vectors(self.weights.join(games, "walletgameid", "left_semi"), self.markers)
+
+    def weigh_unseen(self, term_counts: DataFrame) -> DataFrame:
+        """Weigh games from outside the catalogue without letting them change the statistics."""
+        return tfidf.weigh_unseen(term_counts, self.statistics, self.sizes, CHANNEL)
+
+    def neighbours(self, k: int | None = None, queries: DataFrame | None = None) -> DataFrame:
+        """The exact `k` nearest candidates of the `queries`, by default of all candidates."""
+        search = self.rules.search if k is None else replace(self.rules.search, k=k)
+        found = nearest(self.vectors if queries is None else queries, self.vectors, search, CHANNEL)
+        return as_games(found).select(*CHANNEL, "game1", "game2", "distance", "rn")
+
+
+def game_vectors(weights: DataFrame, markers: DataFrame, how: str = "left") -> DataFrame:
+    """A materialized vector frame of the weighted games, joined to their special tags."""
+    groups = markers.select(*CHANNEL, F.col("walletgameid").alias("id"), "groups")
+    return materialize(
+        tfidf.to_vectors(weights, CHANNEL, "walletgameid")
+        .join(groups, [*CHANNEL, "id"], how)
+        .withColumn("groups", F.coalesce("groups", F.array()))
+    )
+
+
+def as_games(pairs: DataFrame) -> DataFrame:
+    """Name the two sides of a search result `game1` and `game2`."""
+    return pairs.withColumnsRenamed({"id": "game1", "neighbour": "game2"})

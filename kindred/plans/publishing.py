@@ -1,0 +1,209 @@
+"""The entry points that write recommendation tables."""
+
+import logging
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import date, datetime, timezone
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kindred.plans.labels import CHANNEL
+from kindred.plans.model import SimilarityModel
+from kindred.plans.ranking import (
+    CUSTOMER_GROUP,
+    for_customer_groups,
+    in_published_order,
+    rank_all_listings,
+    rank_main_listings,
+)
+from kindred.settings import PRODUCTION, TRIAL, Rules
+from kindred.sources.catalogue import Catalogue, SourceError, check_sources
+from kindred.sources.tables import OrcTable
+from kindred.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
+
+NEEDED_COLUMNS = {
+    "game_tags": ["walletgameid", "tagname", "classification", "channel"],
+    "games": ["walletgameid", "gameid", "providername", "classification", "channel"],
+    "customer_groups": CUSTOMER_GROUP,
+    "listed_games": ["walletgameid"],
+}
+
+
+class ChannelOutcome(NamedTuple):
+    """How publishing one channel went."""
+
+    devicetype: str
+    n_pairs: int
+    started_at: datetime
+    ended_at: datetime
+
+
+def publish_similar_games(
+    tags: DataFrame | None,
+    games: DataFrame | None,
+    customer_groups: DataFrame | None,
+    target: str,
+    run_date: str | None = None,
+    *,
+    rules: Rules = PRODUCTION,
+    keep_other_channels: bool = False,
+    after_channel: Callable[[ChannelOutcome], None] | None = None,
+) -> DataFrame:
+    """Rank similar games for every channel and customer group and publish them.
+
+    A channel's old rows are replaced only once its new ones are fully written, so the site never
+    sees an empty table. A run that stopped for any reason is simply started again.
+
+    Args:
+        target: Name of the ORC table, which is partitioned by channel and created if missing.
+        run_date: 'yyyy-mm-dd' for the `rundate` column; today by default.
+        keep_other_channels: Leave the rows of channels outside `rules.channels` in the table.
+        after_channel: Called as each channel ends. It may raise to stop the run.
+
+    Returns:
+        The run's log, one row per channel. Its counts are only computed if it is read.
+
+    Raises:
+        SourceError: A table or column is missing. The target has not been touched.
+        WriteError: The target could not be written.
+    """
+    run_date = (date.fromisoformat(run_date) if run_date else date.today()).isoformat()
+    log.info("Publishing to %s for %s started", target, run_date)
+    _require(game_tags=tags, games=games, customer_groups=customer_groups)
+
+    model = SimilarityModel(Catalogue(tags, games), rules)
+    neighbours = materialize(model.neighbours())
+    pairs_per_channel = dict(neighbours.groupBy(*CHANNEL).count().collect())
+    if rules.one_listing:
+        ranking = rank_main_listings(neighbours, games, rules)
+        customer_groups = customer_groups.select(*CUSTOMER_GROUP).distinct()
+    else:
+        ranking = rank_all_listings(neighbours, games)
+    rows = for_customer_groups(ranking.withColumn("rundate", F.lit(run_date)), customer_groups)
+
+    table = published_table(tags.sparkSession, target)
+    table.prepare_for(rows)
+    outcomes = []
+    for channel in rules.channels:
+        outcomes.append(_publish_channel(table, rows, channel, pairs_per_channel.get(channel, 0)))
+        if after_channel:
+            after_channel(outcomes[-1])
+    if not keep_other_channels:
+        for channel in set(table.parts()) - set(rules.channels):
+            table.drop_part(channel)
+    log.info("Publishing to %s for %s ended", target, run_date)
+    return _run_log(outcomes, model, table)
+
+
+def republish_channel(
+    catalogue: Catalogue,
+    customer_groups: DataFrame,
+    target: str,
+    channel: str,
+    run_date: str | None = None,
+    rules: Rules = PRODUCTION,
+) -> DataFrame:
+    """Publish one channel again. The other channels are neither computed nor rewritten."""
+    only = replace(rules, channels=(channel,))
+    return publish_similar_games(
+        *catalogue, customer_groups, target, run_date, rules=only, keep_other_channels=True
+    )
+
+
+def add_customer_groups(customer_groups: DataFrame | None, target: str) -> None:
+    """Append the ranking already in `target` for the customer groups that it does not serve yet."""
+    _require(customer_groups=customer_groups)
+    table = published_table(customer_groups.sparkSession, target)
+    stored = table.read()
+    group = F.struct(*CUSTOMER_GROUP)
+    served = materialize(stored.select(*CUSTOMER_GROUP).distinct().select(group.alias("group")))
+    added = materialize(customer_groups.join(served, group == F.col("group"), "left_anti"))
+    template = served.first()
+    if template is None or added.isEmpty():
+        log.info("Nothing to add to %s", target)
+        return
+    for column in CUSTOMER_GROUP:
+        stored = stored.where(F.col(column).eqNullSafe(template.group[column]))
+    # A group that was listed twice holds the ranking twice; `rn` tells its rows apart.
+    table.append(for_customer_groups(stored.drop(*CUSTOMER_GROUP).distinct(), added))
+
+
+def write_trial_list(
+    tags: DataFrame | None,
+    games: DataFrame | None,
+    query_games: DataFrame | None,
+    target: str,
+    rules: Rules = TRIAL,
+) -> None:
+    """Overwrite `target` with the neighbours of a few games, to try out rules before production.
+
+    A trial covers one channel and only the rows that name exactly that channel.
+    """
+    _require(game_tags=tags, games=games, listed_games=query_games)
+    (channel,) = rules.channels
+    named = F.col("channel") == channel
+    model = SimilarityModel(Catalogue(tags.where(named), games.where(named)), rules)
+    lists = model.neighbours(queries=model.vectors_of(query_games))
+    OrcTable(tags.sparkSession, target).overwrite(lists.drop(*CHANNEL))
+
+
+def published_table(spark: SparkSession, name: str) -> OrcTable:
+    """The recommendation table of that name."""
+    return OrcTable(spark, name, part_column="devicetype")
+
+
+def read_published(spark: SparkSession, name: str) -> DataFrame:
+    """The content of a recommendation table."""
+    return in_published_order(published_table(spark, name).read())
+
+
+def _require(**tables: DataFrame | None) -> None:
+    try:
+        check_sources(tables, NEEDED_COLUMNS)
+    except SourceError as error:
+        log.error("Nothing is published: %s", error)
+        raise
+
+
+def _publish_channel(
+    table: OrcTable, rows: DataFrame, channel: str, n_pairs: int
+) -> ChannelOutcome:
+    started_at = datetime.now(timezone.utc)
+    log.info("Channel %s started", channel)
+    if n_pairs:
+        table.replace_parts(rows.where(F.col("devicetype") == channel))
+    else:
+        log.error("Channel %s is skipped: its results are empty", channel)
+        table.drop_part(channel)
+    log.info("Channel %s ended with %d pairs", channel, n_pairs)
+    return ChannelOutcome(channel, n_pairs, started_at, max(started_at, datetime.now(timezone.utc)))
+
+
+def _run_log(outcomes: list[ChannelOutcome], model: SimilarityModel, table: OrcTable) -> DataFrame:
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*CHANNEL).agg(F.count("*").alias(name))
+
+    schema = "devicetype string, n_pairs bigint, started_at timestamp, ended_at timestamp"
+    failed = F.col("n_pairs") == 0
+    return (
+        table.spark.createDataFrame(outcomes, schema)
+        .join(model.sizes.withColumnRenamed("m", "n_labelled"), CHANNEL, "left")
+        .join(counted(model.vectors, "n_candidates"), CHANNEL, "left")
+        .join(counted(table.read(), "n_published"), CHANNEL, "left")
+        .fillna(0)
+        .select(
+            *CHANNEL,
+            F.when(failed, "error").otherwise("ok").alias("status"),
+            "n_labelled",
+            "n_candidates",
+            "n_pairs",
+            "n_published",
+            F.when(failed, "The results are empty").alias("message"),
+            "started_at",
+            "ended_at",
+        )
+    )

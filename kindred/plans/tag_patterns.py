@@ -1,0 +1,121 @@
+"""Patterns in how tags are given, over all channels."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from kindred.functions.times import utc_day
+from kindred.operators.itemsets import frequent_itemsets
+from kindred.operators.minhash import nearly_equal_sets
+from kindred.plans.labels import distinct_tags, is_usable_tag
+from kindred.settings import UNMATCHED_ID
+from kindred.sources.catalogue import read_source
+from kindred.sources.workspace import materialize
+
+# 2^14 registers per sketch, for a standard error below 1%.
+_SKETCH_BITS = 14
+
+
+def tag_pairs(tag_sets: DataFrame, least_games: int) -> DataFrame:
+    """Counts and association measures of the pairs of tags that `least_games` games have.
+
+    `tag_sets` is a materialized table with one row per game and distinct tag.
+    """
+    n_games = _count_games(tag_sets)
+    found = frequent_itemsets(tag_sets, "walletgameid", "tagname", least_games, most_items=2)
+    tag1, tag2 = F.get("items", 0), F.get("items", 1)
+    singles = found.where(F.size("items") == 1).select(tag1, "n_baskets")
+    both, n1, n2 = F.col("n_both"), F.col("n1"), F.col("n2")
+    return (
+        found.where(F.size("items") == 2)
+        .select(tag1.alias("tag1"), tag2.alias("tag2"), F.col("n_baskets").alias("n_both"))
+        .join(singles.toDF("tag1", "n1"), "tag1")
+        .join(singles.toDF("tag2", "n2"), "tag2")
+        .select(
+            "tag1",
+            "tag2",
+            both,
+            n1,
+            n2,
+            (both / (n1 + n2 - both)).alias("jaccard"),
+            (both * float(n_games) / (n1.cast("double") * n2)).alias("lift"),
+        )
+    )
+
+
+def in_both_directions(pairs: DataFrame) -> DataFrame:
+    """Each row of `tag_pairs` and its mirror image."""
+    sides = F.array(
+        F.struct("tag1", "tag2", "n1", "n2"),
+        F.expr("named_struct('tag1', tag2, 'tag2', tag1, 'n1', n2, 'n2', n1)"),
+    )
+    return pairs.select(F.inline(sides), "n_both", "jaccard", "lift")
+
+
+def common_tag_sets(
+    tag_sets: DataFrame, least_games: int, least_percent: int, most_tags: int
+) -> DataFrame:
+    """The combinations of tags that reach both a number and a percentage of the tagged games."""
+    n_games = _count_games(tag_sets)
+    needed = max(least_games, -(-n_games * least_percent // 100))
+    return frequent_itemsets(tag_sets, "walletgameid", "tagname", needed, most_tags).select(
+        F.col("items").alias("tags"),
+        F.size("items").alias("n_tags"),
+        F.col("n_baskets").alias("n_games"),
+        F.try_divide("n_baskets", F.lit(n_games)).alias("support"),
+    )
+
+
+def monthly_reach(tags: DataFrame) -> DataFrame:
+    """Per tag and month, its rows and an estimate of the games that had it by the month's end.
+
+    Only one mergeable sketch per tag and month is shuffled, however many games have the tag.
+    """
+    counted = is_usable_tag() & (F.col("walletgameid") != UNMATCHED_ID)
+    months = (
+        tags.where(counted & F.col("taggedat").isNotNull())
+        .groupBy("tagname", F.trunc(utc_day("taggedat"), "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.hll_sketch_agg("walletgameid", _SKETCH_BITS).alias("games"),
+        )
+    )
+    so_far = F.hll_union_agg("games").over(Window.partitionBy("tagname").orderBy("month_start"))
+    return months.withColumn("games_so_far", F.hll_sketch_estimate(so_far)).drop("games")
+
+
+def find_reskins(tag_sets: DataFrame, least_jaccard: float) -> DataFrame:
+    """Pairs of games whose tag sets overlap at least this much; a rare pair may be missed."""
+    sets = tag_sets.groupBy(F.col("walletgameid").alias("id")).agg(
+        F.collect_list(F.xxhash64("tagname")).alias("items")
+    )
+    return nearly_equal_sets(sets, least_jaccard).toDF("game1", "game2", "n_shared", "jaccard")
+
+
+def read_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A materialized table with one row per game and distinct tag."""
+    return materialize(distinct_tags(read_source(spark, data_dir, "game_tags")))
+
+
+def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly tags go together. Two that nearly always do count twice in a distance."""
+    return tag_pairs(read_tag_sets(spark, data_dir), least_games=5)
+
+
+def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of up to three tags that are common enough to become a special group."""
+    tag_sets = read_tag_sets(spark, data_dir)
+    return common_tag_sets(tag_sets, least_games=10, least_percent=1, most_tags=3)
+
+
+def tag_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each tag has spread over the catalogue month by month, losing weight as it does."""
+    return monthly_reach(read_source(spark, data_dir, "game_tags"))
+
+
+def reskin_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely reskins: pairs of games that have four fifths of their tags in common."""
+    return find_reskins(distinct_tags(read_source(spark, data_dir, "game_tags")), 0.8)
+
+
+def _count_games(tag_sets: DataFrame) -> int:
+    return tag_sets.select("walletgameid").distinct().count()

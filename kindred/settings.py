@@ -1,0 +1,75 @@
+"""The business rules of the recommendation jobs."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from kindred.functions.distances import Search
+
+DESKTOP, MOBILE = "Desktop", "Mobile"
+
+# Reserved game ids: tags that were matched to no game, and listings that are not games.
+UNMATCHED_ID = -1
+NOT_A_GAME_ID = 0
+
+# The site shows this many recommendations next to a game.
+SHOWN = 10
+
+
+@dataclass(frozen=True)
+class Rules:
+    """How games are described, compared and published. The defaults are the production rules.
+
+    Attributes:
+        channels: Each gets its own weights and lists, from the rows whose channel contains it.
+        neighbours: Length of a game's list.
+        special_tags: Game mechanics that players look for; sharing one earns the bonus.
+        bonus: Subtracted from the distance of two games that share a special tag.
+        additive_bonus: Subtract it for each shared special tag instead of once.
+        excluded_tag: Games tagged with this under exactly the channel's name are not recommended.
+        provider_renames: Other names of a provider, replaced before terms are counted.
+        exclude_on_shared_channels: The excluded tag also counts under 'Desktop,Mobile'.
+        unclassified_markers: Special and excluded tags also count on rows without a class.
+        tagged_only: Games without tags do not count in the term statistics.
+        listed_only: Only games with a listing are recommended.
+        recommend_unmatched: The id of unmatched tags is treated as a game.
+        one_listing: Publish one listing per game and one copy per distinct customer group.
+    """
+
+    channels: tuple[str, ...] = (DESKTOP, MOBILE)
+    neighbours: int = 50
+    special_tags: tuple[str, ...] = ("Massive Symbols", "Cascade", "Colossal Reels", "Reel control")
+    bonus: float = 3.0
+    additive_bonus: bool = False
+    excluded_tag: str = "Minigame"
+    provider_renames: Mapping[str, str] = field(default_factory=lambda: {"Nyx": "NyxCasino"})
+    exclude_on_shared_channels: bool = False
+    unclassified_markers: bool = False
+    tagged_only: bool = False
+    listed_only: bool = False
+    recommend_unmatched: bool = False
+    one_listing: bool = False
+
+    def __post_init__(self) -> None:
+        if not self.channels or not all(self.channels):
+            raise ValueError("name at least one channel, and no empty one")
+        for names in (self.channels, self.special_tags):
+            if len(set(names)) < len(names):
+                raise ValueError(f"a name is repeated in {names}")
+
+    @property
+    def search(self) -> Search:
+        """The neighbour search that these rules ask for."""
+        return Search(self.neighbours, bonus=self.bonus, additive=self.additive_bonus)
+
+
+PRODUCTION = Rules()
+STRICT = Rules(
+    exclude_on_shared_channels=True, tagged_only=True, listed_only=True, one_listing=True
+)
+TRIAL = Rules(
+    channels=(DESKTOP,),
+    neighbours=20,
+    additive_bonus=True,
+    unclassified_markers=True,
+    recommend_unmatched=True,
+)

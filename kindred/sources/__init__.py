@@ -1,0 +1 @@
+"""Reading the source tables and writing results."""

@@ -1,0 +1,110 @@
+"""The source tables: their declared schemas, checks against them, and readers."""
+
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+SCHEMAS = {
+    "game_tags": {
+        "gametagid": "bigint",
+        "classification": "string",
+        "tagname": "string",
+        "channel": "string",
+        "walletgameid": "bigint",
+        "taggedat": "timestamp",
+    },
+    "games": {
+        "gameid": "bigint",
+        "walletgameid": "bigint",
+        "providername": "string",
+        "classification": "string",
+        "channel": "string",
+        "gamename": "string",
+        "description": "string",
+        "addedat": "timestamp",
+    },
+    "game_tag_changes": {
+        "changeid": "bigint",
+        "changetype": "string",
+        "walletgameid": "bigint",
+        "tagname": "string",
+        "classification": "string",
+        "channel": "string",
+        "changedat": "timestamp",
+        "receivedat": "timestamp",
+    },
+    "game_changes": {
+        "changeid": "bigint",
+        "changetype": "string",
+        "gameid": "bigint",
+        "walletgameid": "bigint",
+        "providername": "string",
+        "classification": "string",
+        "channel": "string",
+        "changedat": "timestamp",
+        "receivedat": "timestamp",
+    },
+    "customer_groups": {"tablename": "string", "brandid": "bigint", "countrycode": "string"},
+    "listed_games": {"walletgameid": "bigint", "listname": "string"},
+    "damped_labels": {"label": "string", "listname": "string"},
+    "provider_aliases": {"oldname": "string", "newname": "string"},
+}
+
+# Stored types that hold nothing the declared type cannot.
+_WIDENS_TO = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint"}
+
+
+class SourceError(ValueError):
+    """A source table is missing or does not have the columns a job needs."""
+
+
+def declared_schema(table: str) -> str:
+    """Return a table's schema as DDL text."""
+    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[table].items())
+
+
+def check_sources(
+    tables: Mapping[str, DataFrame | None], needed: Mapping[str, Iterable[str]] = SCHEMAS
+) -> None:
+    """Raise one `SourceError` naming every missing table, missing column and wrong type."""
+    problems = []
+    for table, rows in tables.items():
+        if rows is None:
+            problems.append(f"table {table} is missing")
+            continue
+        stored = dict(rows.dtypes)
+        for column in needed[table]:
+            found, declared = stored.get(column), SCHEMAS[table][column]
+            if found is None:
+                problems.append(f"column {table}.{column} is missing")
+            elif _WIDENS_TO.get(found, found) != declared:
+                problems.append(f"column {table}.{column} is {found}, expected {declared}")
+    if problems:
+        raise SourceError("; ".join(problems))
+
+
+def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read `<data_dir>/<table>.parquet`, which may be a file or a folder."""
+    path = f"{data_dir}/{table}.parquet"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        raise SourceError(f"table {table} cannot be read from {path}") from error
+
+
+def find_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """Return a table of the session's catalog, or None if there is none of that name."""
+    return spark.table(name) if spark.catalog.tableExists(name) else None
+
+
+class Catalogue(NamedTuple):
+    """The two tables that describe the games: their tags and their listings."""
+
+    tags: DataFrame
+    games: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "Catalogue":
+        return cls(read_source(spark, data_dir, "game_tags"), read_source(spark, data_dir, "games"))

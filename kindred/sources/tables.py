@@ -1,0 +1,96 @@
+"""ORC tables in the session's catalog."""
+
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from kindred.session import settings_applied
+
+log = logging.getLogger(__name__)
+
+
+class WriteError(RuntimeError):
+    """A table could not be written."""
+
+
+@dataclass(frozen=True)
+class OrcTable:
+    """A named ORC table, optionally with one text column whose values are replaceable parts."""
+
+    spark: SparkSession
+    name: str
+    part_column: str | None = None
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the table, whatever it held, by `rows`."""
+        with self._reporting("overwrite"):
+            self._writer(rows).saveAsTable(self.name, mode="overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` as new files, creating the table if need be."""
+        with self._reporting("append to"):
+            self._writer(rows).saveAsTable(self.name, mode="append")
+
+    def truncate(self) -> None:
+        """Empty the table and keep its definition."""
+        with self._reporting("truncate"):
+            self.spark.sql("TRUNCATE TABLE IDENTIFIER(:name)", {"name": self.name})
+
+    def prepare_for(self, rows: DataFrame) -> None:
+        """Create the table empty if it is missing; fail if it cannot take parts like `rows`."""
+        with self._reporting("prepare"):
+            if not self.exists():
+                self._writer(rows.limit(0)).saveAsTable(self.name)
+                return
+            columns = self.spark.catalog.listColumns(self.name)
+            if {column.name: column.dataType for column in columns} != dict(rows.dtypes):
+                raise ValueError(f"its columns are not {rows.dtypes}")
+            if [column.name for column in columns if column.isPartition] != [self.part_column]:
+                raise ValueError(f"it is not partitioned by {self.part_column}")
+
+    def parts(self) -> list[str]:
+        """The parts that have been written completely."""
+        listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.name})
+        return [unquote(row.partition.partition("=")[2]) for row in listed.collect()]
+
+    def replace_parts(self, rows: DataFrame) -> None:
+        """Replace the parts that occur in `rows`. They keep their content if the job fails."""
+        staged = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+        with self._reporting("write to"), settings_applied(self.spark, staged):
+            rows.select(*self.read().columns).write.insertInto(self.name, overwrite=True)
+
+    def add_part(self, value: str) -> None:
+        """Record a part as written even if it has no rows."""
+        self._alter_part("ADD IF NOT EXISTS", value)
+
+    def drop_part(self, value: str) -> None:
+        """Take a part out of the table."""
+        self._alter_part("DROP IF EXISTS", value)
+
+    def _alter_part(self, action: str, value: str) -> None:
+        quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+        part = f"PARTITION ({self.part_column} = '{quoted}')"
+        with self._reporting("alter"):
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) {action} {part}", {"name": self.name})
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format("orc")
+        return writer.partitionBy(self.part_column) if self.part_column else writer
+
+    @contextmanager
+    def _reporting(self, action: str) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            log.error("Could not %s table %s: %s", action, self.name, error)
+            raise WriteError(f"could not {action} table {self.name}: {error}") from error

@@ -1,0 +1,54 @@
+"""Intermediate tables and scratch space in the shared folder named by `spark.checkpoint.dir`."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return this application's folder on storage that every executor can reach.
+
+    Only a local session, where there is one machine, falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(FOLDER_SETTING, None)
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"Set {FOLDER_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="kindred-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_database(spark: SparkSession) -> str:
+    """Create an empty database in the shared folder and return its name."""
+    name = f"kindred_{uuid.uuid4().hex}"
+    location = scratch_folder(spark, "database").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
+    return name
+
+
+def scratch_table(spark: SparkSession, name: str) -> str:
+    """Return the full name for a table called `name` in a new scratch database."""
+    return f"{scratch_database(spark)}.{name}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table that survives the loss of any executor.
+
+    Unlike `DataFrame.checkpoint`, this gives the optimizer the true size to decide broadcasts by,
+    in place of an estimate that compounds in loops, and lets readers skip columns.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,117 @@
+"""What all streaming jobs share: a file source, a checkpoint, and ways to run them."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from kindred.plans.changes import in_batches
+from kindred.session import settings_applied
+from kindred.sources.catalogue import declared_schema, read_source
+from kindred.sources.upserts import UpsertTable
+from kindred.sources.workspace import scratch_folder
+
+# The column that tells when a row of each streamed table arrived.
+ARRIVAL = {"game_tag_changes": "receivedat", "game_changes": "receivedat", "game_tags": "taggedat"}
+
+# A row counts however late it is, so no watermark may evict state. It lives on disk instead.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class StreamJob(ABC):
+    """Reads Parquet files from `<inbox>/<table>` and keeps its output and state in `folder`.
+
+    A job that is created again on the same folders goes on where the last one stopped.
+    """
+
+    tables: Sequence[str] = ("game_tag_changes",)
+
+    def __init__(self, spark: SparkSession, inbox: str, folder: str):
+        self.spark, self.inbox, self.folder = spark, inbox, folder
+
+    @abstractmethod
+    def writers(self) -> Mapping[str, DataStreamWriter]:
+        """The job's queries by name, not yet started."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The stored result for everything that has been processed."""
+
+    def start(self, every: str | None = None) -> list[StreamingQuery]:
+        """Run a batch `every` so often, such as '1 minute', or else only until caught up."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        with settings_applied(self.spark, _STATE_ON_DISK):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
+                for name, writer in self.writers().items()
+            ]
+
+    def catch_up(self) -> None:
+        """Process the files that have arrived, then stop."""
+        queries = self.start()
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
+    def stream(self, table: str) -> DataFrame:
+        return self.spark.readStream.schema(declared_schema(table)).parquet(f"{self.inbox}/{table}")
+
+    def table(self, name: str, like: DataFrame, key: Sequence[str]) -> UpsertTable:
+        """A table of the job with the columns of `like`, where a later `batch` wins."""
+        schema = with_batch(like, 0).schema
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key, ["batch"])
+
+
+class AggregatingJob(StreamJob):
+    """A streaming aggregation whose changed rows are upserted into a table."""
+
+    key: Sequence[str]
+
+    @abstractmethod
+    def aggregate(self) -> DataFrame:
+        """The streaming aggregation, grouped by `key`."""
+
+    def writers(self) -> Mapping[str, DataStreamWriter]:
+        totals = self.aggregate()
+        table = self.table("totals", totals, self.key)
+        writer = totals.writeStream.outputMode("update")
+        return {"totals": writer.foreachBatch(lambda rows, n: table.upsert(with_batch(rows, n)))}
+
+    def result(self) -> DataFrame:
+        return self.table("totals", self.aggregate(), self.key).read().drop("batch")
+
+
+def with_batch(rows: DataFrame, batch: int) -> DataFrame:
+    """Stamp rows with the number of the batch that produced them."""
+    return rows.withColumn("batch", F.lit(batch).cast("bigint"))
+
+
+def replay(
+    spark: SparkSession, data_dir: str, kind: type[StreamJob], deliveries: int = 2, **arguments
+) -> DataFrame:
+    """Run a job over archived feeds as they once arrived, and return its final result.
+
+    The rows are delivered unchanged, in order of arrival. The job stops after each delivery and
+    resumes from its checkpoint for the next.
+    """
+    root = scratch_folder(spark, "replay")
+    job = kind(spark, f"{root}/inbox", f"{root}/job", **arguments)
+    batches = {
+        table: in_batches(read_source(spark, data_dir, table), ARRIVAL[table], deliveries)
+        for table in job.tables
+    }
+    for delivery in range(deliveries):
+        for table in job.tables:
+            batches[table][delivery].write.parquet(f"{job.inbox}/{table}", mode="append")
+        job.catch_up()
+    return job.result()

@@ -1,0 +1,134 @@
+"""Streaming jobs that keep parts of the similarity model current between full runs."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from kindred.functions.text import split_at_whitespace
+from kindred.operators import tfidf
+from kindred.plans.changes import CHANGE_ORDER, TAG_FEED, TAG_KEY
+from kindred.plans.labels import CHANNEL, GAME, label_terms, listing_labels, tag_labels, tag_markers
+from kindred.plans.model import SimilarityModel, game_vectors
+from kindred.plans.upkeep import known_games
+from kindred.settings import PRODUCTION, SHOWN, Rules
+from kindred.sources.catalogue import declared_schema, read_source
+from kindred.sources.upserts import UpsertTable
+from kindred.sources.workspace import materialize
+from kindred.streaming.job import AggregatingJob, StreamJob, replay, with_batch
+
+# No real term holds a blank. Every label gets this one too, so that its `df` is the channel's `m`.
+_ANY_LABEL = " "
+
+
+class LiveTermStatistics(AggregatingJob):
+    """Keeps each term's statistics current while tag rows arrive; the listings are fixed."""
+
+    tables = ("game_tags",)
+    key = (*CHANNEL, "term")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        folder: str,
+        games: DataFrame,
+        rules: Rules = PRODUCTION,
+    ):
+        super().__init__(spark, inbox, folder)
+        self._rules = rules
+        listed = _occurrences(listing_labels(games, rules))
+        self._listed = materialize(listed.groupBy(*GAME, "term").count())
+
+    def aggregate(self) -> DataFrame:
+        seen = _occurrences(tag_labels(self.stream("game_tags"), self._rules))
+        first_seen = seen.dropDuplicates().join(self._listed, [*GAME, "term"], "left_anti")
+        return (
+            seen.withColumn("is_first", F.lit(False))
+            .unionByName(first_seen.withColumn("is_first", F.lit(True)))
+            .groupBy(*self.key)
+            .agg(
+                F.count_if(~F.col("is_first")).alias("occurrences"),
+                F.count_if("is_first").alias("df"),
+            )
+        )
+
+    def result(self) -> DataFrame:
+        from_tags = super().result()
+        from_listings = self._listed.select(*self.key, "count", F.lit(1)).toDF(*from_tags.columns)
+        totals = (
+            from_tags.unionByName(from_listings)
+            .groupBy(*self.key)
+            .agg(F.sum("occurrences").alias("occurrences"), F.sum("df").alias("df"))
+        )
+        is_size = F.col("term") == _ANY_LABEL
+        size_per_channel = totals.where(is_size).select(*CHANNEL, F.col("df").alias("m"))
+        terms = totals.where(~is_size).join(F.broadcast(size_per_channel), CHANNEL)
+        return terms.withColumn("idf", tfidf.idf(F.col("m"), F.col("df")))
+
+
+class NewGameNeighbours(StreamJob):
+    """Keeps a list for each game that `model` does not know, from the tags it has so far.
+
+    The model never changes. A batch recomputes only the games it touches, and all lists of a game
+    are one stored row, so a new version leaves nothing of the old one.
+    """
+
+    _LISTS = """game1 bigint, batch bigint,
+        entries array<struct<devicetype: string, game2: bigint, distance: double, rn: int>>"""
+
+    def __init__(
+        self, spark: SparkSession, inbox: str, folder: str, model: SimilarityModel, k: int = SHOWN
+    ):
+        super().__init__(spark, inbox, folder)
+        self._model, self._k = model, k
+        self._known = materialize(known_games(model.catalogue))
+        self._statistics = materialize(model.statistics)
+        self._sizes = materialize(model.sizes)
+        changes, lists = map(StructType.fromDDL, (declared_schema(TAG_FEED.name), self._LISTS))
+        self._changes = UpsertTable(spark, f"{folder}/changes", changes, TAG_KEY, CHANGE_ORDER)
+        self._lists = UpsertTable(spark, f"{folder}/lists", lists, ["game1"], ["batch"])
+
+    def writers(self) -> Mapping[str, DataStreamWriter]:
+        changes = TAG_FEED.valid(self.stream(TAG_FEED.name))
+        return {"lists": changes.writeStream.foreachBatch(self.apply_batch)}
+
+    def apply_batch(self, changes: DataFrame, batch: int) -> None:
+        """Store the changes that concern new games and replace those games' lists."""
+        fresh = materialize(TAG_FEED.latest(changes).join(self._known, "walletgameid", "left_anti"))
+        if fresh.isEmpty():
+            return
+        self._changes.upsert(fresh)
+        touched = fresh.select("walletgameid").distinct()
+        tags = materialize(TAG_FEED.written(self._changes.read(matching=touched)))
+
+        rules = self._model.rules
+        terms = label_terms(tag_labels(tags, rules))
+        weights = tfidf.weigh_unseen(terms, self._statistics, self._sizes, CHANNEL)
+        lists = (
+            self._model.neighbours(self._k, game_vectors(weights, tag_markers(tags, rules)))
+            .groupBy("game1")
+            .agg(F.collect_list(F.struct(*CHANNEL, "game2", "distance", "rn")).alias("entries"))
+        )
+        self._lists.upsert(with_batch(touched.toDF("game1").join(lists, "game1", "left"), batch))
+
+    def result(self) -> DataFrame:
+        entries = self._lists.read().select("game1", F.inline("entries"))
+        return entries.select(*CHANNEL, "game1", "game2", "distance", "rn")
+
+
+def stream_term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term statistics kept up to date row by row; in the end they equal those of a full fit."""
+    return replay(spark, data_dir, LiveTermStatistics, games=read_source(spark, data_dir, "games"))
+
+
+def stream_new_game_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten neighbours for each newly released game, without waiting for the next full run."""
+    return replay(spark, data_dir, NewGameNeighbours, model=SimilarityModel.read(spark, data_dir))
+
+
+def _occurrences(labels: DataFrame) -> DataFrame:
+    terms = F.array_append(split_at_whitespace("label"), _ANY_LABEL)
+    return labels.select(*GAME, F.explode(terms).alias("term"))

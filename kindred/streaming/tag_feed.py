@@ -1,0 +1,155 @@
+"""Streaming jobs on the tag feed alone: landing it, and live views of the editing."""
+
+from collections.abc import Mapping
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from kindred.functions.text import nonempty
+from kindred.functions.times import micros, period_number, utc_day
+from kindred.plans.changes import CHANGE_ORDER, TAG_FEED, TAG_KEY
+from kindred.plans.labels import per_channel
+from kindred.settings import PRODUCTION
+from kindred.streaming.job import AggregatingJob, StreamJob, replay
+
+# A change is late if it arrives later than this; a pause longer than this ends a session.
+LATE_AFTER = timedelta(hours=24)
+SESSION_GAP = timedelta(minutes=30)
+
+
+class TagIngest(StreamJob):
+    """Lands each change once: valid ones in a folder per UTC day, the others in a quarantine."""
+
+    def writers(self) -> Mapping[str, DataStreamWriter]:
+        def files(rows: DataFrame, name: str) -> DataStreamWriter:
+            once = rows.dropDuplicates(["changeid"])
+            return once.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+
+        changes, valid = self._judged(), F.col("verdict") == "ok"
+        landed = changes.where(valid).withColumn("change_date", utc_day("changedat"))
+        return {
+            "landed": files(landed, "landed").partitionBy("change_date"),
+            "quarantine": files(changes.where(~valid), "quarantine"),
+        }
+
+    def result(self) -> DataFrame:
+        schema = self._judged().schema
+        landed, quarantined = (
+            self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").select(*schema.names)
+            for name in ("landed", "quarantine")
+        )
+        return landed.unionByName(quarantined)
+
+    def _judged(self) -> DataFrame:
+        marks = {"verdict": TAG_FEED.verdict(), "is_late": _is_late()}
+        return self.stream(TAG_FEED.name).withColumns(marks).drop("receivedat")
+
+
+class TagState(AggregatingJob):
+    """Keeps the latest change and the number of changes of each game, tag and channel."""
+
+    key = TAG_KEY
+
+    def aggregate(self) -> DataFrame:
+        latest = F.max(F.struct(*CHANGE_ORDER, _is_addition().alias("present"), "classification"))
+        return (
+            _valid_once(self)
+            .groupBy(*self.key)
+            .agg(latest.alias("latest"), F.count("*").alias("n_changes"))
+            .select(*self.key, "latest.*", "n_changes")
+            .select(*self.key, "present", "classification", "changeid", "changedat", "n_changes")
+        )
+
+
+class TagActivity(AggregatingJob):
+    """Counts additions, removals and late arrivals per UTC day, channel and tag."""
+
+    key = ("change_date", "devicetype", "tagname")
+
+    def aggregate(self) -> DataFrame:
+        return (
+            per_channel(_valid_once(self).where(nonempty("tagname")), PRODUCTION.channels)
+            .withColumn("change_date", utc_day("changedat"))
+            .groupBy(*self.key)
+            .agg(
+                F.count_if(_is_addition()).alias("n_adds"),
+                F.count_if(~_is_addition()).alias("n_removes"),
+                F.count_if(_is_late()).alias("n_late"),
+            )
+        )
+
+
+class EditSessions(AggregatingJob):
+    """Groups each game's changes into sessions without a pause of more than `SESSION_GAP`.
+
+    The stream keeps totals per game and time slot of that length, within which no pause can be
+    too long. Slots are chained into sessions when they are read, so a late change can bridge two
+    sessions, and the busiest game has no more than 48 rows a day.
+    """
+
+    key = ("walletgameid", "slot")
+
+    def aggregate(self) -> DataFrame:
+        return (
+            _valid_once(self)
+            .withColumn("slot", period_number("changedat", SESSION_GAP))
+            .groupBy(*self.key)
+            .agg(
+                F.min("changedat").alias("first_at"),
+                F.max("changedat").alias("last_at"),
+                F.count("*").alias("n_changes"),
+                F.count_if(_is_addition()).alias("n_adds"),
+            )
+        )
+
+    def result(self) -> DataFrame:
+        in_order = Window.partitionBy("walletgameid").orderBy("slot")
+        pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
+        return (
+            super()
+            .result()
+            .withColumn("starts_anew", pause > micros(SESSION_GAP))
+            .withColumn("session", F.count_if("starts_anew").over(in_order))
+            .groupBy("walletgameid", "session")
+            .agg(
+                F.min("first_at").alias("first_at"),
+                F.max("last_at").alias("last_at"),
+                F.sum("n_changes").alias("n_changes"),
+                F.sum("n_adds").alias("n_adds"),
+            )
+            .drop("session")
+        )
+
+
+def stream_tag_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed and quarantined tag changes, each once, with late ones marked."""
+    return replay(spark, data_dir, TagIngest)
+
+
+def stream_tag_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each edited tag is now on its game, and the change that decided it."""
+    return replay(spark, data_dir, TagState)
+
+
+def stream_tag_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily edits per tag and channel; a spike warns that the lists are about to shift."""
+    return replay(spark, data_dir, TagActivity)
+
+
+def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's bursts of edits; its list needs one refresh per burst."""
+    return replay(spark, data_dir, EditSessions)
+
+
+def _valid_once(job: StreamJob) -> DataFrame:
+    return TAG_FEED.valid(job.stream(TAG_FEED.name)).dropDuplicates(["changeid"])
+
+
+def _is_addition() -> Column:
+    return F.col("changetype") == TAG_FEED.writes
+
+
+def _is_late() -> Column:
+    return F.unix_micros("receivedat") - F.unix_micros("changedat") > micros(LATE_AFTER)

@@ -1,0 +1,90 @@
+"""A streaming join of both feeds: do listings get their tags in time?"""
+
+from collections.abc import Mapping
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from kindred.functions.text import nonempty
+from kindred.functions.times import micros, period_number
+from kindred.operators.intervals import count_points
+from kindred.plans.changes import LISTING_FEED, TAG_FEED
+from kindred.plans.labels import is_real_game
+from kindred.sources.upserts import UpsertTable
+from kindred.sources.workspace import materialize
+from kindred.streaming.job import StreamJob, replay, with_batch
+
+TAGGING_TIME = timedelta(hours=24)
+
+
+class TaggingDelay(StreamJob):
+    """Counts the tags that a game gets within `TAGGING_TIME` of each change to one of its listings.
+
+    Spark's own outer join of streams needs a watermark, which would drop late rows and hold back
+    unmatched ones. Both feeds are stored instead, by game and period of `TAGGING_TIME`, and a batch
+    recomputes the periods that it touches.
+    """
+
+    tables = (LISTING_FEED.name, TAG_FEED.name)
+
+    _LISTING = "changeid bigint, gameid bigint, walletgameid bigint, changedat timestamp"
+
+    def __init__(self, spark: SparkSession, inbox: str, folder: str):
+        super().__init__(spark, inbox, folder)
+        events = StructType.fromDDL(f"{self._LISTING}, is_tag boolean, period bigint")
+        delays = StructType.fromDDL(
+            f"{self._LISTING}, n_adds bigint, first_add_at timestamp, batch bigint"
+        )
+        event_key = ["walletgameid", "period", "is_tag", "changeid"]
+        self._events = UpsertTable(spark, f"{folder}/events", events, event_key, ["changedat"])
+        self._delays = UpsertTable(spark, f"{folder}/delays", delays, ["changeid"], ["batch"])
+
+    def writers(self) -> Mapping[str, DataStreamWriter]:
+        common = ["changeid", "walletgameid", "changedat"]
+        listings = LISTING_FEED.valid(self.stream(LISTING_FEED.name))
+        listings = listings.where(F.col("changetype") == LISTING_FEED.writes)
+        additions = self.stream(TAG_FEED.name).where(F.col("changetype") == TAG_FEED.writes)
+        events = (
+            additions.where(nonempty("tagname"))
+            .select(*common)
+            .unionByName(listings.select(*common, "gameid"), allowMissingColumns=True)
+            .where(is_real_game())
+            .withColumn("is_tag", F.col("gameid").isNull())
+            .withColumn("period", period_number("changedat", TAGGING_TIME))
+        )
+        return {"delays": events.writeStream.foreachBatch(self.apply_batch)}
+
+    def apply_batch(self, events: DataFrame, batch: int) -> None:
+        """Store the events and recount the listing changes of their periods and the ones before."""
+        events = materialize(events)
+        first, last = events.agg(F.min("period"), F.max("period")).first()
+        if first is None:
+            return
+        self._events.upsert(events)
+
+        def periods_up_to(offset: int) -> DataFrame:
+            near = F.sequence(F.col("period") - 1, F.col("period") + offset)
+            return events.select("walletgameid", F.explode(near).alias("period")).distinct()
+
+        nearby = self._events.read(matching=periods_up_to(1))
+        nearby = materialize(nearby.where(F.col("period").between(first - 1, last + 1)))
+        listings = nearby.where(~F.col("is_tag")).join(periods_up_to(0), ["walletgameid", "period"])
+        deadline = F.timestamp_micros(F.unix_micros("changedat") + micros(TAGGING_TIME))
+        intervals = listings.withColumns(
+            {"id": F.col("changeid"), "start": F.col("changedat"), "end": deadline}
+        )
+        additions = nearby.where("is_tag").withColumnRenamed("changedat", "at")
+        counts = count_points(intervals, additions, "walletgameid")
+        delays = listings.join(counts.toDF("changeid", "n_adds", "first_add_at"), "changeid")
+        self._delays.upsert(with_batch(delays, batch))
+
+    def result(self) -> DataFrame:
+        return self._delays.read().drop("batch")
+
+
+def stream_tagging_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each written listing, the tags its game got within a day and when the first came."""
+    return replay(spark, data_dir, TaggingDelay)
