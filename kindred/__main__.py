@@ -1,0 +1,8 @@
+"""Lets the package run as `python -m kindred` or as the main file of `spark-submit`."""
+
+import sys
+
+from kindred.cli import main
+
+if __name__ == "__main__":
+    sys.exit(main())

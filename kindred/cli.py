@@ -1,0 +1,146 @@
+"""The command line: publish from catalog tables, run a job on a folder, or start a stream."""
+
+import argparse
+import inspect
+import logging
+import pkgutil
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kindred import learning, plans, streaming
+from kindred.plans import publishing
+from kindred.plans.labels import games_on_list
+from kindred.session import build_session
+from kindred.settings import PRODUCTION, STRICT
+from kindred.sources.catalogue import SourceError, find_table
+from kindred.sources.tables import WriteError
+from kindred.streaming.tag_feed import EditSessions, TagActivity, TagIngest, TagState
+from kindred.streaming.tagging_delay import TaggingDelay
+
+log = logging.getLogger(__name__)
+
+STREAMS = {
+    "tag-ingest": TagIngest,
+    "tag-state": TagState,
+    "tag-activity": TagActivity,
+    "edit-sessions": EditSessions,
+    "tagging-delay": TaggingDelay,
+}
+
+
+def folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function from `(spark, data_dir)` to a DataFrame, by name."""
+    jobs = {}
+    for package in (plans, streaming, learning):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                signature = inspect.signature(function)
+                takes_folder = list(signature.parameters) == ["spark", "data_dir"]
+                if takes_folder and signature.return_annotation is DataFrame and name[0] != "_":
+                    jobs[name] = function
+    return dict(sorted(jobs.items()))
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("kindred").setLevel(logging.INFO)
+    if options.command is None:
+        for name, job in folder_jobs().items():
+            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+        return 0
+    try:
+        options.command(SparkSession.getActiveSession() or build_session(), options)
+    except (SourceError, WriteError) as error:
+        log.error("Stopped: %s", error)
+        return 1
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="kindred", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable | None, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(command=action)
+        return added
+
+    publish = command("publish", _publish, "publish similar games to an ORC table")
+    trial = command("trial", _trial, "write the trial lists of a hand-kept list of games")
+    groups = command("add-groups", _add_groups, "serve newly enabled customer groups")
+    withdraw = command("withdraw", _withdraw, "empty a published table")
+    for each in (publish, trial, groups, withdraw):
+        each.add_argument("target", help="name of the table")
+    for each in (publish, trial):
+        each.add_argument("--tags", default="game_tags", help="name of the tag table")
+        each.add_argument("--games", default="games", help="name of the listing table")
+    for each in (publish, groups):
+        each.add_argument("--groups", default="customer_groups", help="name of the group table")
+    publish.add_argument("--run-date", help="yyyy-mm-dd; today by default")
+    publish.add_argument("--channels", nargs="+", default=PRODUCTION.channels)
+    publish.add_argument("--keep-other-channels", action="store_true")
+    publish.add_argument("--neighbours", type=int, default=PRODUCTION.neighbours)
+    publish.add_argument("--strict", action="store_true", help="apply the stricter rules")
+    trial.add_argument("--lists", default="listed_games", help="name of the table of lists")
+    trial.add_argument("--list-name", default="top")
+
+    command("jobs", None, "list the jobs that `run` takes")
+    run = command("run", _run, "run a job on a folder of Parquet tables")
+    run.add_argument("job", choices=folder_jobs(), metavar="job")
+    run.add_argument("data_dir")
+    run.add_argument("--output", help="new Parquet folder for the result; else some rows are shown")
+
+    stream = command("stream", _stream, "run a streaming job on the change feeds")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("inbox", help="folder with a subfolder of arriving files per feed")
+    stream.add_argument("folder", help="folder for the job's output and state")
+    stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
+    return parser
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    rules = STRICT if options.strict else PRODUCTION
+    publishing.publish_similar_games(
+        *(find_table(spark, name) for name in (options.tags, options.games, options.groups)),
+        options.target,
+        options.run_date,
+        rules=replace(rules, channels=tuple(options.channels), neighbours=options.neighbours),
+        keep_other_channels=options.keep_other_channels,
+    ).show(truncate=False)
+
+
+def _trial(spark: SparkSession, options: argparse.Namespace) -> None:
+    names = (options.tags, options.games, options.lists)
+    tags, games, lists = (find_table(spark, name) for name in names)
+    query_games = None if lists is None else games_on_list(lists, options.list_name)
+    publishing.write_trial_list(tags, games, query_games, options.target)
+
+
+def _add_groups(spark: SparkSession, options: argparse.Namespace) -> None:
+    publishing.add_customer_groups(find_table(spark, options.groups), options.target)
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    publishing.withdraw_recommendations(spark, options.target)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    result = folder_jobs()[options.job](spark, options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = STREAMS[options.job](spark, options.inbox, options.folder)
+    if options.every:
+        job.start(options.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up()

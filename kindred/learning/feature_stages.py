@@ -1,0 +1,41 @@
+"""Hashed TF-IDF as Spark ML stages, for models that are built from ML pipelines."""
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kindred.learning.inputs import for_each_channel, of_channel
+from kindred.plans.features import HASH_WIDTH, game_label_texts
+from kindred.settings import PRODUCTION
+from kindred.sources.workspace import materialize, scratch_folder
+
+
+def fit_feature_stages(texts: DataFrame, width: int = HASH_WIDTH) -> PipelineModel:
+    """Fit the stages from `text` to `features`. Terms are split exactly as everywhere else."""
+    stages = [
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?<!\S)\S*", gaps=False),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=width),
+        IDF(inputCol="counts", outputCol="features"),
+    ]
+    stages[0].setMinTokenLength(0)
+    return Pipeline(stages=stages).fit(texts)
+
+
+def ml_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's `buckets` and `weights` from ML stages that are fitted and stored per channel."""
+    texts = materialize(game_label_texts(spark, data_dir))
+
+    def transformed(channel: str) -> DataFrame:
+        own, path = of_channel(texts, channel), scratch_folder(spark, "feature-stages")
+        if own.isEmpty():
+            schema = "walletgameid bigint, buckets array<int>, weights array<double>"
+            return spark.createDataFrame([], schema)
+        fit_feature_stages(own).save(path)
+        parts = F.unwrap_udt("features")
+        vectors = PipelineModel.load(path).transform(own)
+        return vectors.select(
+            "walletgameid", parts["indices"].alias("buckets"), parts["values"].alias("weights")
+        )
+
+    return for_each_channel(PRODUCTION.channels, transformed)

@@ -1,6 +1,7 @@
 """Turning long weight tables into what the learners take."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
@@ -34,6 +35,12 @@ def of_channel(rows: DataFrame, channel: str) -> DataFrame:
     return rows.where(F.col("devicetype") == channel).drop(*CHANNEL)
 
 
+def for_each_channel(channels: Sequence[str], build: Callable[[str], DataFrame]) -> DataFrame:
+    """What `build` returns for each channel, together, with the channel as first column."""
+    parts = (build(name).select(F.lit(name).alias("devicetype"), "*") for name in channels)
+    return reduce(DataFrame.unionByName, parts)
+
+
 def ml_vectors(weights: DataFrame, columns: DataFrame) -> DataFrame:
     """A materialized table of `id` and sparse Spark ML `features` over the numbered terms."""
     stored_form = F.struct(

@@ -1,14 +1,11 @@
 """Unsupervised views of each channel's games: clusters, compact vectors and themes."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.learning.inputs import ml_vectors, of_channel, unit_weights
+from kindred.learning.inputs import for_each_channel, ml_vectors, of_channel, unit_weights
 from kindred.operators.projection import fit_projection, project, term_columns
 from kindred.plans.labels import CHANNEL, GAME
 from kindred.plans.model import SimilarityModel
@@ -100,7 +97,7 @@ def game_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty shelves of like games per channel, with each game's distance to the stored centre."""
     model = SimilarityModel.read(spark, data_dir)
     weights = unit_weights(model)
-    members = _for_each_channel(
+    members = for_each_channel(
         model.rules.channels,
         lambda channel: assign_clusters(of_channel(weights, channel), N_CLUSTERS),
     )
@@ -124,8 +121,8 @@ def compact_game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         projection = of_channel(stored.read(), channel)
         return project(of_channel(weights, channel), projection, N_COORDINATES)
 
-    stored.overwrite(_for_each_channel(channels, fitted))
-    return _for_each_channel(channels, projected).withColumnRenamed("id", "walletgameid")
+    stored.overwrite(for_each_channel(channels, fitted))
+    return for_each_channel(channels, projected).withColumnRenamed("id", "walletgameid")
 
 
 def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +137,3 @@ def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     return theme_mixes(terms, N_THEMES).withColumnRenamed("id", "walletgameid")
-
-
-def _for_each_channel(channels: Sequence[str], build: Callable[[str], DataFrame]) -> DataFrame:
-    parts = (build(name).select(F.lit(name).alias("devicetype"), "*") for name in channels)
-    return reduce(DataFrame.unionByName, parts)

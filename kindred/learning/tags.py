@@ -10,7 +10,9 @@ from kindred.operators.projection import fit_projection, project
 from kindred.operators.skew import first_rows, join_skewed, number_rows
 from kindred.operators.tfidf import to_unit_length
 from kindred.plans.content import CORPUS
-from kindred.plans.tag_patterns import in_both_directions, read_tag_sets, tag_pairs
+from kindred.plans.labels import distinct_tags
+from kindred.plans.tag_patterns import in_both_directions, tag_pairs
+from kindred.sources.catalogue import read_source
 from kindred.sources.tables import OrcTable
 from kindred.sources.workspace import materialize, scratch_database
 
@@ -128,7 +130,8 @@ def embed_tags(tag_sets: DataFrame, dimensions: int, n_related: int) -> DataFram
 
 def tag_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten likely missing tags per game. One tag per game is hidden to log how well that works."""
-    marked = materialize(mark_held_out(read_tag_sets(spark, data_dir)))
+    tag_sets = materialize(distinct_tags(read_source(spark, data_dir, "game_tags")))
+    marked = materialize(mark_held_out(tag_sets))
     visible = marked.where(~F.col("held_out")).drop("held_out")
     completer = TagCompleter(spark, scratch_database(spark))
     completer.fit(visible)
@@ -140,4 +143,5 @@ def tag_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector of 32 numbers per tag, close for tags that keep the same company."""
-    return embed_tags(read_tag_sets(spark, data_dir), dimensions=32, n_related=5)
+    tag_sets = materialize(distinct_tags(read_source(spark, data_dir, "game_tags")))
+    return embed_tags(tag_sets, dimensions=32, n_related=5)

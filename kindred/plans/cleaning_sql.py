@@ -1,0 +1,15 @@
+"""What the lists of the cleaned catalogue must be, as DuckDB SQL."""
+
+from kindred.plans.graphs_sql import CANONICAL_PROVIDERS
+from kindred.plans.model_sql import lists_of
+from kindred.plans.quality_sql import TAG_SPELLING_VARIANTS
+
+CLEAN_SOURCES = f"""
+tag_rows AS (
+    SELECT walletgameid, classification, channel, coalesce(preferred, game_tags.tagname) AS tagname
+    FROM game_tags LEFT JOIN ({TAG_SPELLING_VARIANTS}) USING (tagname)),
+game_rows AS (
+    SELECT walletgameid, classification, channel, canonical_name AS providername
+    FROM games LEFT JOIN ({CANONICAL_PROVIDERS}) USING (providername))"""
+
+SIMILAR_GAMES_CLEANED = f"SELECT * FROM {lists_of(CLEAN_SOURCES)}"

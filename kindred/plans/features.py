@@ -1,13 +1,11 @@
 """Feature tables: labels, term statistics and weights."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.text import split_at_whitespace
 from kindred.operators import tfidf
-from kindred.plans.labels import CHANNEL, GAME, game_labels, games_on_list
+from kindred.plans.labels import CHANNEL, GAME, game_labels, games_on_list, provider_classes
 from kindred.plans.model import Damping, SimilarityModel
 from kindred.sources.catalogue import Catalogue, read_source
 from kindred.sources.tables import OrcTable
@@ -53,17 +51,6 @@ def label_texts(labels: DataFrame) -> DataFrame:
     return counted.groupBy(*GAME).agg(F.substr(F.array_join(pieces, ""), F.lit(2)).alias("text"))
 
 
-def hashing_stages(width: int = HASH_WIDTH) -> Pipeline:
-    """Spark ML stages from `text` to hashed TF-IDF `features`, for models that need ML vectors."""
-    return Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\s", minTokenLength=0),
-            HashingTF(inputCol="words", outputCol="counts", numFeatures=width),
-            IDF(inputCol="counts", outputCol="features"),
-        ]
-    )
-
-
 def game_label_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's distinct labels per channel, and how often it has each."""
     counted = (
@@ -85,6 +72,16 @@ def game_label_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def game_label_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's labels per channel as one text, the form that text tools take."""
+    return label_texts(game_labels(Catalogue.read(spark, data_dir)))
+
+
+def provider_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The providers and classifications under which each game is listed on each channel."""
+    return provider_classes(read_source(spark, data_dir, "games"))
+
+
 def label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label in use per channel, as written, with where it comes from and how common it is."""
     return (

@@ -87,9 +87,11 @@ def publish_similar_games(
 
     table = published_table(tags.sparkSession, target)
     table.prepare_for(rows)
+    has_audience = not customer_groups.isEmpty()
     outcomes = []
     for channel in rules.channels:
-        outcomes.append(_publish_channel(table, rows, channel, pairs_per_channel.get(channel, 0)))
+        n_pairs = pairs_per_channel.get(channel, 0)
+        outcomes.append(_publish_channel(table, rows, channel, n_pairs, has_audience))
         if after_channel:
             after_channel(outcomes[-1])
     if not keep_other_channels:
@@ -132,6 +134,12 @@ def add_customer_groups(customer_groups: DataFrame | None, target: str) -> None:
     table.append(for_customer_groups(stored.drop(*CUSTOMER_GROUP).distinct(), added))
 
 
+def withdraw_recommendations(spark: SparkSession, target: str) -> None:
+    """Take all recommendations off the site at once, leaving its table there to be queried."""
+    published_table(spark, target).truncate()
+    log.info("Emptied %s", target)
+
+
 def write_trial_list(
     tags: DataFrame | None,
     games: DataFrame | None,
@@ -170,14 +178,15 @@ def _require(**tables: DataFrame | None) -> None:
 
 
 def _publish_channel(
-    table: OrcTable, rows: DataFrame, channel: str, n_pairs: int
+    table: OrcTable, rows: DataFrame, channel: str, n_pairs: int, has_audience: bool
 ) -> ChannelOutcome:
     started_at = datetime.now(timezone.utc)
     log.info("Channel %s started", channel)
-    if n_pairs:
+    if n_pairs == 0:
+        log.error("Channel %s is skipped: its results are empty", channel)
+    if n_pairs and has_audience:
         table.replace_parts(rows.where(F.col("devicetype") == channel))
     else:
-        log.error("Channel %s is skipped: its results are empty", channel)
         table.drop_part(channel)
     log.info("Channel %s ended with %d pairs", channel, n_pairs)
     return ChannelOutcome(channel, n_pairs, started_at, max(started_at, datetime.now(timezone.utc)))

@@ -91,19 +91,15 @@ def find_reskins(tag_sets: DataFrame, least_jaccard: float) -> DataFrame:
     return nearly_equal_sets(sets, least_jaccard).toDF("game1", "game2", "n_shared", "jaccard")
 
 
-def read_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A materialized table with one row per game and distinct tag."""
-    return materialize(distinct_tags(read_source(spark, data_dir, "game_tags")))
-
-
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly tags go together. Two that nearly always do count twice in a distance."""
-    return tag_pairs(read_tag_sets(spark, data_dir), least_games=5)
+    tag_sets = materialize(distinct_tags(read_source(spark, data_dir, "game_tags")))
+    return tag_pairs(tag_sets, least_games=5)
 
 
 def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of up to three tags that are common enough to become a special group."""
-    tag_sets = read_tag_sets(spark, data_dir)
+    tag_sets = materialize(distinct_tags(read_source(spark, data_dir, "game_tags")))
     return common_tag_sets(tag_sets, least_games=10, least_percent=1, most_tags=3)
 
 

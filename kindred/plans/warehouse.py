@@ -1,0 +1,57 @@
+"""Loading from the source tables with SQL text."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kindred.settings import DESKTOP, PRODUCTION
+from kindred.sources.catalogue import Catalogue, read_source
+
+# Both sides are counted before the join, so a game with many rows on both yields no pairs.
+TAGGED_GAMES = """
+WITH tagged AS (
+    SELECT walletgameid, count(*) AS n_tags FROM game_tags GROUP BY walletgameid
+), listed AS (
+    SELECT walletgameid,
+           if(providername = 'Nyx', 'NyxCasino', providername) AS providernames,
+           classification,
+           count(*) AS n_listings
+    FROM games
+    WHERE contains(channel, :channel) AND walletgameid != 0 AND classification != ''
+    GROUP BY ALL
+)
+SELECT walletgameid, providernames, classification, n_tags * n_listings AS n_rows
+FROM tagged JOIN listed USING (walletgameid)
+"""
+
+GAMES_WITH_TAGS = """
+SELECT tagname, walletgameid, count(*) AS n_rows
+FROM game_tags
+WHERE contains(channel, :channel) AND array_contains(:tags, tagname)
+GROUP BY ALL
+"""
+
+
+def query_sources(
+    spark: SparkSession, text: str, tables: Mapping[str, DataFrame], **parameters: object
+) -> DataFrame:
+    """Run a query over `tables` by name, with values for its `:name` parameters.
+
+    The names exist for this query only; the session's views and tables are left as they are.
+    """
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    escaped = text.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {named} ({escaped}\n)", parameters, **tables)
+
+
+def sql_source_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider and classification of the tagged Desktop games, with tag rows times listings."""
+    tags, games = Catalogue.read(spark, data_dir)
+    return query_sources(spark, TAGGED_GAMES, {"game_tags": tags, "games": games}, channel=DESKTOP)
+
+
+def sql_source_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Desktop games that carry the excluded tag or a special tag, found in a single scan."""
+    tables = {"game_tags": read_source(spark, data_dir, "game_tags")}
+    tags = [PRODUCTION.excluded_tag, *PRODUCTION.special_tags]
+    return query_sources(spark, GAMES_WITH_TAGS, tables, channel=DESKTOP, tags=tags)

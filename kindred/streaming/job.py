@@ -23,6 +23,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A run that only catches up has no next batch to keep its state open for.
+_RELEASE_STATE = "spark.sql.streaming.stateStore.unloadOnCommit"
 
 
 class StreamJob(ABC):
@@ -47,7 +49,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         """Run a batch `every` so often, such as '1 minute', or else only until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with settings_applied(self.spark, _STATE_ON_DISK):
+        with settings_applied(self.spark, {**_STATE_ON_DISK, _RELEASE_STATE: str(not every)}):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
                 for name, writer in self.writers().items()
