@@ -1,0 +1,89 @@
+"""The computation inside one tile, without Spark."""
+
+import math
+
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from kindred.functions.distances import Search, tile_neighbours
+from tests import brute_force
+from tests.brute_force import Item
+
+TILE_SCHEMA = pa.schema(
+    {
+        "space": pa.string(),
+        "id": pa.int64(),
+        "terms": pa.list_(pa.int64()),
+        "weights": pa.list_(pa.float64()),
+        "groups": pa.list_(pa.int64()),
+        "owner": pa.string(),
+        "radius": pa.float64(),
+        "digest": pa.int64(),
+        "is_query": pa.bool_(),
+    }
+)
+
+traits = st.tuples(
+    st.dictionaries(st.integers(0, 400), st.sampled_from([0.0, 0.5, 1.0, -2.0, 3.25]), max_size=6),
+    st.sets(st.integers(0, 3)),
+    st.sampled_from([None, "a", "a", "a", "b", "c"]),
+)
+items = st.lists(traits, min_size=2, max_size=60).map(
+    lambda drawn: [
+        Item("s", number, list(vector), list(vector.values()), list(groups), owner)
+        for number, (vector, groups, owner) in enumerate(drawn)
+    ]
+)
+searches = st.builds(
+    Search,
+    k=st.integers(1, 6),
+    radius=st.sampled_from([math.inf, 2.0, 0.0, -1.0]),
+    bonus=st.sampled_from([0.0, 3.0]),
+    additive=st.booleans(),
+    per_owner=st.sampled_from([None, 1, 2]),
+    larger_id_first=st.booleans(),
+)
+
+
+def run_tile(queries, candidates, search):
+    rows = [
+        {
+            **item._asdict(),
+            "radius": search.radius,
+            "digest": hash(repr((item.terms, item.weights))),
+            "is_query": is_query,
+        }
+        for side, is_query in ((queries, True), (candidates, False))
+        for item in side
+    ]
+    batches = tile_neighbours(pa.Table.from_pylist(rows, TILE_SCHEMA), search, ["space"])
+    found = [row for batch in batches for row in batch.to_pylist()]
+    return sorted((row["space"], row["id"], row["neighbour"], row["distance"]) for row in found)
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(items, searches)
+def test_a_tile_equals_brute_force(everyone, search):
+    queries, candidates = everyone[1:], everyone[:-1]
+    expected = brute_force.neighbours(queries, candidates, search)
+    assert run_tile(queries, candidates, search) == sorted(expected)
+
+
+def test_tiny_differences_between_long_vectors_are_not_lost():
+    weights = [[1e7 / 3, 1e6 / 7, small] for small in (0.0, 0.0, 0.000004)]
+    alike = [Item("s", number, [1, 2, 3], values, [], None) for number, values in enumerate(weights)]
+    assert run_tile(alike[:1], alike, Search(k=2)) == [("s", 0, 1, 0.0), ("s", 0, 2, 0.000004)]
+
+
+def test_distances_that_round_alike_are_a_tie():
+    lengths = {0: 0.0, 1: 1.0000001, 2: 1.0000004}
+    line = [Item("s", number, [1], [length], [], None) for number, length in lengths.items()]
+    assert run_tile(line[:1], line, Search(k=1)) == [("s", 0, 2, 1.0)]
+
+
+@pytest.mark.parametrize("arguments", [{"k": 0}, {"bonus": -1.0}, {"per_owner": 2}])
+def test_senseless_searches_are_refused(arguments):
+    with pytest.raises(ValueError):
+        Search(**arguments)
