@@ -1,0 +1,17 @@
+"""Column expressions on numbers."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Distances and similarities are rounded to this many decimals before they are compared.
+DECIMALS = 6
+
+
+def rounded(value: Column) -> Column:
+    """Round to `DECIMALS` in floating point, without the detour of `round` through decimals."""
+    return F.rint(value * 10**DECIMALS) / 10**DECIMALS + 0.0
+
+
+def vector_length(weights: str | Column = "weights") -> Column:
+    """The Euclidean length of an array of weights."""
+    return F.sqrt(F.aggregate(weights, F.lit(0.0), lambda total, value: total + value * value))

@@ -1,0 +1,94 @@
+"""Sparse rows in flat numpy arrays, for the arithmetic inside one task."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def run_starts(keys: np.ndarray) -> np.ndarray:
+    """The positions at which a run of equal keys begins."""
+    return np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]]))
+
+
+def occurrence(keys: np.ndarray) -> np.ndarray:
+    """For each key, how many equal keys come before it."""
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    result = np.empty(len(keys), np.int64)
+    result[order] = np.arange(len(keys)) - np.repeat(starts, np.diff(starts, append=len(keys)))
+    return result
+
+
+@dataclass
+class SparseRows:
+    """Row after row: `lengths` tells how many of the `columns` and `values` each one has."""
+
+    lengths: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    def __post_init__(self) -> None:
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    @classmethod
+    def from_lists(cls, keys: pa.ListArray, values: pa.ListArray) -> "SparseRows":
+        """Rows with a column for each distinct key."""
+        encoded = pc.dictionary_encode(keys.flatten())
+        lengths = keys.value_lengths().to_numpy().astype(np.int64)
+        width = len(encoded.dictionary)
+        return cls(lengths, encoded.indices.to_numpy(), values.flatten().to_numpy(), width)
+
+    def rows(self) -> np.ndarray:
+        """The row of each entry."""
+        return np.repeat(np.arange(len(self.lengths)), self.lengths)
+
+    def totals(self, amounts: np.ndarray) -> np.ndarray:
+        """The sum per row of an amount per entry."""
+        return np.bincount(self.rows(), amounts, len(self.lengths)).astype(float)
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        lengths = self.lengths[rows]
+        entries = np.repeat(self.starts[rows] - (np.cumsum(lengths) - lengths), lengths)
+        entries += np.arange(len(entries))
+        return SparseRows(lengths, self.columns[entries], self.values[entries], self.width)
+
+    def select(self, wanted: np.ndarray) -> "SparseRows":
+        """Only the columns for which `wanted` is true, numbered anew."""
+        kept = wanted[self.columns]
+        columns = (np.cumsum(wanted) - 1)[self.columns[kept]]
+        lengths = self.totals(kept).astype(np.int64)
+        return SparseRows(lengths, columns, self.values[kept], np.count_nonzero(wanted))
+
+    def transposed(self) -> "SparseRows":
+        order = np.argsort(self.columns * len(self.lengths) + self.rows())
+        lengths = np.bincount(self.columns, minlength=self.width)
+        return SparseRows(lengths, self.rows()[order], self.values[order], len(self.lengths))
+
+    def dense(self) -> np.ndarray:
+        result = np.zeros((len(self.lengths), self.width))
+        result[self.rows(), self.columns] = self.values
+        return result
+
+    def times(self, other: "SparseRows") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, columns and values of the matrix product."""
+        met = other.take(self.columns)
+        amounts = np.repeat(self.values, met.lengths) * met.values
+        # Row, column and position in one integer: a plain sort is far faster than an indirect one.
+        low, middle = len(amounts).bit_length(), int(other.width).bit_length()
+        keys = (np.repeat(self.rows() << middle, met.lengths) | met.columns) << low
+        keys = np.sort(keys | np.arange(len(keys)))
+        places = keys >> low
+        firsts = run_starts(places)
+        sums = np.add.reduceat(amounts[keys & (2**low - 1)], firsts)
+        return places[firsts] >> middle, places[firsts] & (2**middle - 1), sums
+
+    def squared_differences(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Squared distances of the given pairs of rows, summed column by column."""
+        sides = self.take(left), self.take(right)
+        places = np.concatenate([side.rows() * self.width + side.columns for side in sides])
+        places, place = np.unique(places, return_inverse=True)
+        differences = np.bincount(place, np.concatenate([sides[0].values, -sides[1].values]))
+        return np.bincount(places // self.width, differences**2, len(left))

@@ -1,41 +1,70 @@
 """Hashed TF-IDF as Spark ML stages, for models that are built from ML pipelines."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.learning.inputs import for_each_channel, of_channel
-from kindred.plans.features import HASH_WIDTH, game_label_texts
-from kindred.settings import PRODUCTION
+from kindred.learning.inputs import for_each_channel, ml_vectors, of_channel
+from kindred.operators.neighbours import nearest
+from kindred.operators.projection import sparse_rows
+from kindred.plans.features import HASH_WIDTH, label_texts
+from kindred.plans.labels import CHANNEL, GAME, game_labels, recommendable, tag_markers
+from kindred.plans.model import LIST_COLUMNS, SimilarityModel, as_games
 from kindred.sources.workspace import materialize, scratch_folder
 
 
-def fit_feature_stages(texts: DataFrame, width: int = HASH_WIDTH) -> PipelineModel:
-    """Fit the stages from `text` to `features`. Terms are split exactly as everywhere else."""
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?<!\S)\S*", gaps=False),
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=width),
-        IDF(inputCol="counts", outputCol="features"),
-    ]
-    stages[0].setMinTokenLength(0)
-    return Pipeline(stages=stages).fit(texts)
+def fit_feature_stages(texts: DataFrame, path: str, width: int = HASH_WIDTH) -> DataFrame:
+    """Fit the stages from `text` to `features`, store them at `path` and return each `id`'s.
 
+    Terms are split exactly as everywhere else. An `id` may have several texts, whose counts add up.
+    """
+    tokenizer = RegexTokenizer(
+        inputCol="text", outputCol="words", pattern=r"(?<!\S)\S*", gaps=False, minTokenLength=0
+    )
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=width)
+    entries = (
+        hashing.transform(tokenizer.transform(texts))
+        .select("id", F.unwrap_udt("counts").alias("counts"))
+        .select("id", F.inline(F.arrays_zip("counts.indices", "counts.values")))
+        .groupBy("id", F.col("indices").alias("column"))
+        .agg(F.sum("values").alias("weight"))
+    )
+    counts = ml_vectors(sparse_rows(entries), width).withColumnRenamed("features", "counts")
+    weighting = IDF(inputCol="counts", outputCol="features").fit(counts)
+    PipelineModel([tokenizer, hashing, weighting]).save(path)
+    return weighting.transform(counts).select("id", "features")
 
-def ml_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's `buckets` and `weights` from ML stages that are fitted and stored per channel."""
-    texts = materialize(game_label_texts(spark, data_dir))
+
+def staged_vectors(model: SimilarityModel) -> DataFrame:
+    """Each labelled game's `buckets` and `weights` per channel."""
+    texts = label_texts(game_labels(model.catalogue, model.rules))
+    texts = materialize(texts.withColumnRenamed("walletgameid", "id"))
 
     def transformed(channel: str) -> DataFrame:
-        own, path = of_channel(texts, channel), scratch_folder(spark, "feature-stages")
+        own = of_channel(texts, channel)
         if own.isEmpty():
             schema = "walletgameid bigint, buckets array<int>, weights array<double>"
-            return spark.createDataFrame([], schema)
-        fit_feature_stages(own).save(path)
+            return model.spark.createDataFrame([], schema)
+        vectors = fit_feature_stages(own, scratch_folder(model.spark, "feature-stages"))
         parts = F.unwrap_udt("features")
-        vectors = PipelineModel.load(path).transform(own)
-        return vectors.select(
-            "walletgameid", parts["indices"].alias("buckets"), parts["values"].alias("weights")
-        )
+        vectors = vectors.select("id", parts["indices"], parts["values"])
+        return vectors.toDF("walletgameid", "buckets", "weights")
+
+    return for_each_channel(model, transformed)
+
+
+def ml_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's `buckets` and `weights` from ML stages that are fitted and stored per channel."""
+    return staged_vectors(SimilarityModel.read(spark, data_dir))
+
 
-    return for_each_channel(PRODUCTION.channels, transformed)
+def similar_games_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 nearest games by the ML stages' hashed vectors, in which colliding terms are one."""
+    model = SimilarityModel.read(spark, data_dir)
+    vectors = staged_vectors(model).join(recommendable(tag_markers(model.catalogue.tags)), GAME)
+    terms = F.col("buckets").cast("array<bigint>").alias("terms")
+    vectors = materialize(
+        vectors.select(*CHANNEL, F.col("walletgameid").alias("id"), terms, "weights", "groups")
+    )
+    return as_games(nearest(vectors, vectors, model.search(), CHANNEL)).select(*LIST_COLUMNS)

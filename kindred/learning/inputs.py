@@ -1,7 +1,7 @@
 """Turning long weight tables into what the learners take."""
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from kindred.operators.projection import sparse_rows
-from kindred.operators.skew import join_skewed
 from kindred.plans.labels import CHANNEL, GAME
 from kindred.plans.model import SimilarityModel
+from kindred.session import side_by_side
 from kindred.sources.workspace import materialize
 
 
 def unit_weights(model: SimilarityModel) -> DataFrame:
     """Per channel, `id`, `term` and `weight` of the candidates that can be scaled to length 1."""
-    weights = materialize(model.weights.where(F.col("weight") > 0).select(*GAME, "term", "weight"))
+    weights = model.weights.where(F.col("weight") > 0)
     lengths = weights.groupBy(*GAME).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    scaled = join_skewed(weights, lengths.join(model.candidates.select(*GAME), GAME), GAME).select(
+    scaled = weights.join(materialize(lengths.join(model.candidate_ids, GAME)), GAME).select(
         *CHANNEL,
         F.col("walletgameid").alias("id"),
         "term",
@@ -35,21 +34,22 @@ def of_channel(rows: DataFrame, channel: str) -> DataFrame:
     return rows.where(F.col("devicetype") == channel).drop(*CHANNEL)
 
 
-def for_each_channel(channels: Sequence[str], build: Callable[[str], DataFrame]) -> DataFrame:
-    """What `build` returns for each channel, together, with the channel as first column."""
-    parts = (build(name).select(F.lit(name).alias("devicetype"), "*") for name in channels)
-    return reduce(DataFrame.unionByName, parts)
+def for_each_channel(model: SimilarityModel, build: Callable[[str], DataFrame]) -> DataFrame:
+    """Run `build` for all channels side by side; its results together, after a channel column."""
 
+    def labelled(channel: str) -> DataFrame:
+        return build(channel).select(F.lit(channel).alias("devicetype"), "*")
 
-def ml_vectors(weights: DataFrame, columns: DataFrame) -> DataFrame:
-    """A materialized table of `id` and sparse Spark ML `features` over the numbered terms."""
+    steps = (partial(labelled, channel) for channel in model.rules.channels)
+    return reduce(DataFrame.unionByName, side_by_side(model.spark, *steps))
+
+
+def ml_vectors(sparse_rows: DataFrame, width: int) -> DataFrame:
+    """A materialized table of `id` and Spark ML `features`, from `indices` and `values`."""
     stored_form = F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(columns.count()).alias("size"),
-        "indices",
-        "values",
+        F.lit(0).cast("tinyint").alias("type"), F.lit(width).alias("size"), "indices", "values"
     )
-    rows = sparse_rows(weights, columns).select("id", stored_form.alias("features"))
+    rows = sparse_rows.select("id", stored_form.alias("features"))
     schema = StructType([rows.schema["id"], StructField("features", VectorUDT())])
     arrow_schema = to_arrow_schema(schema)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.learning.inputs import for_each_channel, ml_vectors, of_channel, unit_weights
-from kindred.operators.projection import fit_projection, project, term_columns
+from kindred.operators.projection import fit_projection, project, sparse_rows, term_columns
 from kindred.plans.labels import CHANNEL, GAME
 from kindred.plans.model import SimilarityModel
 from kindred.sources.tables import OrcTable
@@ -26,9 +26,10 @@ _MOST_COMMON_THEME_TERM = 0.3
 def assign_clusters(weights: DataFrame, n_clusters: int) -> DataFrame:
     """A k-means `cluster_id` for each `id` of a long weight table."""
     columns = term_columns(weights)
-    if columns.isEmpty():
+    width = columns.count()
+    if width == 0:
         return weights.select("id", F.lit(0).alias("cluster_id"))
-    vectors = ml_vectors(weights, columns)
+    vectors = ml_vectors(sparse_rows(weights.join(columns, "term", "left")), width)
     learner = KMeans(k=n_clusters, predictionCol="cluster_id", maxIter=30, tol=2e-3, seed=_SEED)
     return learner.fit(vectors).transform(vectors).select("id", "cluster_id")
 
@@ -37,7 +38,7 @@ def cluster_centres(weights: DataFrame, members: DataFrame) -> DataFrame:
     """The mean weight, `centre`, of each term among the members of each channel's clusters."""
     one_row_per_cluster = members.groupBy(*_CLUSTER).count()
     return (
-        weights.join(members, [*CHANNEL, "id"])
+        weights.join(members, ["id", *CHANNEL])
         .groupBy(*_CLUSTER, "term")
         .agg(F.sum("weight").alias("total"))
         .join(F.broadcast(one_row_per_cluster), _CLUSTER)
@@ -49,8 +50,8 @@ def distances_to_centres(weights: DataFrame, members: DataFrame, centres: DataFr
     """Add each member's `distance` to the centre of its cluster, over all terms."""
     one_row_per_cluster = centres.groupBy(*_CLUSTER).agg(F.sum(F.col("centre") ** 2).alias("base"))
     return (
-        weights.join(members, [*CHANNEL, "id"])
-        .join(centres, [*_CLUSTER, "term"])
+        weights.join(members, ["id", *CHANNEL])
+        .join(centres, ["term", *_CLUSTER])
         .groupBy(*CHANNEL, "id", "cluster_id")
         .agg(F.sum(F.col("weight") * (F.col("weight") - 2 * F.col("centre"))).alias("own"))
         .join(F.broadcast(one_row_per_cluster), _CLUSTER)
@@ -67,10 +68,11 @@ def theme_mixes(terms: DataFrame, n_themes: int, least_share: float = 0.05) -> D
     """
     weights = materialize(terms.withColumn("weight", F.lit(1.0)))
     columns = term_columns(weights)
-    if columns.isEmpty():
+    width = columns.count()
+    if width == 0:
         schema = "id bigint, topic int, share double, top_terms array<string>"
         return terms.sparkSession.createDataFrame([], schema)
-    vectors = ml_vectors(weights, columns)
+    vectors = ml_vectors(sparse_rows(weights.join(columns, "term", "left")), width)
     themes = LDA(k=n_themes, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, seed=_SEED)
     themes = themes.fit(vectors)
 
@@ -98,8 +100,7 @@ def game_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     model = SimilarityModel.read(spark, data_dir)
     weights = unit_weights(model)
     members = for_each_channel(
-        model.rules.channels,
-        lambda channel: assign_clusters(of_channel(weights, channel), N_CLUSTERS),
+        model, lambda channel: assign_clusters(of_channel(weights, channel), N_CLUSTERS)
     )
     members = materialize(members)
     centres = OrcTable(spark, scratch_table(spark, "cluster_centres"))
@@ -111,7 +112,7 @@ def game_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen principal coordinates per game, from a projection that is stored for later games."""
     model = SimilarityModel.read(spark, data_dir)
-    weights, channels = unit_weights(model), model.rules.channels
+    weights = unit_weights(model)
     stored = OrcTable(spark, scratch_table(spark, "projection"))
 
     def fitted(channel: str) -> DataFrame:
@@ -121,8 +122,8 @@ def compact_game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         projection = of_channel(stored.read(), channel)
         return project(of_channel(weights, channel), projection, N_COORDINATES)
 
-    stored.overwrite(for_each_channel(channels, fitted))
-    return for_each_channel(channels, projected).withColumnRenamed("id", "walletgameid")
+    stored.overwrite(for_each_channel(model, fitted))
+    return for_each_channel(model, projected).withColumnRenamed("id", "walletgameid")
 
 
 def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = (
         model.weights.join(model.sizes, CHANNEL)
         .where(telling)
-        .join(model.candidates.select(*GAME), GAME)
+        .join(model.candidate_ids, GAME)
         .select(F.col("walletgameid").alias("id"), "term")
         .distinct()
     )

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,70 +12,83 @@ from kindred.sources.workspace import materialize
 
 # Steps after which a growing plan is cut by storing its result.
 _STEPS_PER_PLAN = 5
+# Links that one task contracts at a time.
+PIECE_LINKS = 250_000
 
 
-def connected_components(links: DataFrame, space: Sequence[str]) -> DataFrame:
+def connected_components(
+    links: DataFrame, space: Sequence[str], piece_links: int = PIECE_LINKS
+) -> DataFrame:
     """Give each linked `node` a `component`, which is one of the nodes it is connected with.
 
-    `links` must hold both directions. In each step every node joins the neighbour with the least
-    hash and the graph is contracted, so the number of steps is logarithmic even for long chains
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each step the links are hashed into pieces, every node joins the node with the least hash
+    that it reaches within a piece, and the graph is contracted. Hashes are drawn anew each time,
+    so the number of steps is logarithmic even for long chains (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). `links` should be materialized.
     """
-    steps = []
-    links = materialize(links)
-    while not links.isEmpty():
-        salt = F.lit(len(steps))
-        options = links.select(
-            *space, F.col("source").alias("node"), F.explode(F.array("source", "target"))
+    space, ends, steps = list(space), ["source", "target"], []
+    labels = links.select(*space, *ends).toDF(*space, "node", "component").limit(0)
+    schema = labels.withColumn("rank", F.xxhash64("node")).schema
+
+    def contract(piece: pa.Table) -> pa.Table:
+        return _least_connected(piece, space)
+
+    while n_links := links.count():
+        ranks = {f"{end}_rank": F.xxhash64(end, F.lit(len(steps))) for end in ends}
+        piece = F.pmod(F.xxhash64(*ends), F.lit(n_links // piece_links + 1))
+        leaders = materialize(
+            links.withColumns({**ranks, "piece": piece})
+            .groupBy("piece", *space)
+            .applyInArrow(contract, schema)
+            .groupBy("node", *space)
+            .agg(F.min_by("component", "rank").alias("component"))
         )
-        leader = F.min_by("col", F.xxhash64("col", salt)).alias("component")
-        leaders = materialize(options.groupBy(*space, "node").agg(leader))
         steps.append(leaders)
-        for end in ("source", "target"):
-            links = links.join(leaders.withColumnRenamed("node", end), [*space, end])
+        for end in ends:
+            links = links.join(leaders.withColumnRenamed("node", end), [end, *space])
             links = links.drop(end).withColumnRenamed("component", end)
         links = materialize(links.where(F.col("source") != F.col("target")).distinct())
 
-    labels = links.select(*space, F.col("source").alias("node"), F.col("target").alias("component"))
     for leaders in reversed(steps):
         later = labels.toDF(*space, "component", "final")
-        labels = leaders.join(later, [*space, "component"], "left").select(
+        labels = leaders.join(later, ["component", *space], "left").select(
             *space, "node", F.coalesce("final", "component").alias("component")
         )
     return labels
 
 
-def page_rank(links: DataFrame, space: Sequence[str], steps: int, damping: float) -> DataFrame:
-    """Each `node`'s `rank` after `steps` steps, scaled so that the mean rank is 1.
+def page_rank(targets: DataFrame, space: Sequence[str], steps: int, damping: float) -> DataFrame:
+    """Each `node`'s `rank` after `steps` steps, scaled to a mean of 1, and its `n_incoming` links.
 
-    Every node needs outgoing links, and only a few: they travel with its rank as an array, so
-    that a step is one partially aggregated shuffle without a join.
+    `targets` is a materialized table of every `node` with a short, non-empty array of `targets`. A
+    step is one partially aggregated shuffle, so a node that everyone links to costs no more.
     """
-    state = links.groupBy(*space, F.col("source").alias("node")).agg(
-        F.collect_list("target").alias("targets"), F.lit(1.0).alias("rank")
-    )
-    stays = F.col("pos") == 0
+    node = ["node", *space]
+    ranked = targets.withColumn("rank", F.lit(1.0))
     for step in range(1, steps + 1):
-        sent = state.select(*state.columns, F.posexplode(F.array_prepend("targets", F.col("node"))))
-        share = F.when(stays, 0.0).otherwise(F.col("rank") / F.size("targets"))
-        state = sent.groupBy(*space, F.col("col").alias("node")).agg(
-            F.first(F.when(stays, F.col("targets")), ignorenulls=True).alias("targets"),
-            (1 - damping + damping * F.sum(share)).alias("rank"),
+        share = (F.col("rank") / F.size("targets")).alias("share")
+        received = (
+            ranked.select(*space, share, F.explode("targets").alias("node"))
+            .groupBy(*node)
+            .agg(F.sum("share").alias("received"), F.count("*").alias("n_incoming"))
         )
         if step % _STEPS_PER_PLAN == 0:
-            state = materialize(state)
-    return state.drop("targets")
+            received = materialize(received)
+        ranked = targets.join(received.hint("merge"), node, "left").withColumn(
+            "rank", 1 - damping + damping * F.zeroifnull("received")
+        )
+    return ranked.select(*space, "node", "rank", F.zeroifnull("n_incoming").alias("n_incoming"))
 
 
 def fewest_hops(links: DataFrame, starts: DataFrame, space: Sequence[str]) -> DataFrame:
     """For each `node` that the nodes in `starts` reach: its `hops`, and the least such `start`."""
-    node = [*space, "node"]
+    node = ["node", *space]
     reached = frontier = materialize(starts.withColumns({"start": F.col("node"), "hops": F.lit(0)}))
     for hops in count(1):
         if frontier.isEmpty():
             break
         frontier = materialize(
-            links.join(frontier.withColumnRenamed("node", "source"), [*space, "source"])
+            links.join(frontier.withColumnRenamed("node", "source"), ["source", *space])
             .groupBy(*space, F.col("target").alias("node"))
             .agg(F.min("start").alias("start"), F.lit(hops).alias("hops"))
             .join(reached, node, "left_anti")
@@ -110,3 +125,19 @@ def follow_links(links: DataFrame) -> DataFrame:
     return walks.join(cycles, "target", "left").select(
         "source", F.coalesce("end", "target").alias("end"), F.col("open").alias("in_cycle")
     )
+
+
+def _least_connected(piece: pa.Table, space: list[str]) -> pa.Table:
+    """For each node of some links, the node of least rank that these links connect it with."""
+    nodes = pa.chunked_array([*piece["source"].chunks, *piece["target"].chunks])
+    ranks = np.concatenate([piece["source_rank"].to_numpy(), piece["target_rank"].to_numpy()])
+    ranks, first, numbers = np.unique(ranks, return_index=True, return_inverse=True)
+    ends, leader = numbers.reshape(2, -1), np.arange(len(ranks))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+        ends = leader[ends]
+    spaces = {name: piece[name].take(first % len(piece)) for name in space}
+    joined = {"node": nodes.take(first), "component": nodes.take(first[leader])}
+    return pa.table({**spaces, **joined, "rank": ranks[leader]})

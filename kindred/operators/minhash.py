@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.distances import Search
-from kindred.operators.neighbours import once_each
-from kindred.operators.skew import join_skewed, task_count
-from kindred.operators.tiles import bulk, compare_in_cells
+from kindred.operators.lists import as_pairs, once_each
+from kindred.operators.skew import join_skewed
+from kindred.operators.tiles import Grid, bulk
+from kindred.session import task_count
 from kindred.sources.workspace import materialize
 
 # Hashes that must all agree for two sets to meet, and the accepted chance that a pair right at
@@ -79,7 +80,8 @@ def _close_sets(distinct: DataFrame, least_jaccard: float) -> DataFrame:
         .select(*_SPACE, "id", "bulk", F.pmod("bucket", F.lit(cells)).alias("cell"))
         .distinct()
     )
-    return once_each(compare_in_cells(vectors, vectors, members, members, Search(), _SPACE), _SPACE)
+    lists = Grid(members, members, _SPACE).search(Search(), (vectors, vectors))
+    return once_each(as_pairs(lists), _SPACE)
 
 
 def _pairs_of_owners(matches: DataFrame, owners: DataFrame) -> DataFrame:

@@ -1,67 +1,86 @@
 """Nearest-neighbour and radius search on vector frames (see `kindred.operators.tiles`).
 
-Queries meet only candidates of the same space, and never themselves. Results have the space
-columns, `id`, `neighbour`, the neighbour's `owner`, `distance` and `shared`, the number of groups
-that the two have in common. Both inputs are read several times and should be materialized.
+Queries meet only candidates of the same space, and never themselves. If every space has a side of
+bounded size, the other side is scanned against it. Otherwise a `TermIndex` tells who has to meet.
+Both inputs are read several times and should be materialized.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.distances import DECIMALS, Search
+from kindred.functions.distances import Search
+from kindred.functions.numbers import DECIMALS, rounded
+from kindred.operators.lists import as_pairs, merge_lists, once_each
 from kindred.operators.skew import first_rows
 from kindred.operators.term_index import TermIndex
-from kindred.operators.tiles import Sizes, compare_all, compare_in_cells
+from kindred.operators.tiles import Grid, Sizes
 from kindred.sources.workspace import materialize
 
+# Queries per space whose exact lists tell an approximate search how far it has to look.
+_CALIBRATION_QUERIES = 512
 
-def nearest(
-    queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
+
+def nearest_lists(
+    queries: DataFrame,
+    candidates: DataFrame,
+    search: Search,
+    space: Sequence[str],
+    recall: float = 1.0,
 ) -> DataFrame:
-    """The exact `search.k` nearest candidates of each query, numbered in `rn`.
+    """The list of the `search.k` nearest candidates of each query that has any.
+
+    With an index, a query first meets the candidates that are close to everyone, then those that
+    share a rare term with it, and last the bands of others that could still beat what it has found.
 
-    If one side is small, the other is scanned against it. Otherwise a first look at a few cells of
-    an index gives each query k neighbours, and a second visits whichever cells could still hold
-    something closer than the last of them.
+    With a `recall` below 1, that last step ends at the band by which a sample of queries has found
+    this share of its true neighbours. Lists are as long as the exact ones and distances are true.
     """
-    if _scan_is_cheaper(queries, candidates, space):
-        return best_of(compare_all(queries, candidates, search, space), search, space)
-
-    item = [*space, "id"]
-    candidates, index, found = _first_look(queries, candidates, search, space)
-    found = materialize(found)
-    last = found.where(F.col("rn") == search.k).select(*item, F.col("distance").alias("radius"))
-    bounded = materialize(queries.join(last, item, "left").fillna({"radius": search.radius}))
-    visits = materialize(
-        index.needed_visits(bounded, after_first=True).select(*item, "cell", "bulk")
-    )
-    closer = compare_in_cells(bounded, candidates, visits, index.members, search, space)
-    return best_of(once_each(found.drop("rn").unionByName(closer), space), search, space)
+    scan = Grid.of_spaces(queries, candidates, space)
+    if scan.smaller_side <= Sizes.of(queries.sparkSession).scan_rows:
+        return _scanned_lists(scan, search, space)
+
+    index = TermIndex(queries, candidates, search, space, scan.most_slots)
+    visit = partial(_visit, (queries, candidates), search, space)
+    lists = materialize(visit(index.first_band_visits(), index.bands))
+    lists = lists.unionByName(materialize(visit(index.shard_visits(lists), index.shards)))
+    visits = index.later_band_visits(lists)
+    if recall < 1:
+        sample, truth = sampled_truth(queries, candidates, search, space)
+        found = as_pairs(lists.join(sample, ["id", *space], "left_semi"))
+        visits = visits.where(F.col("band") <= index.last_band_needed(truth, found, recall))
+    return merge_lists(lists.unionByName(visit(visits, index.bands)), search, space, scan.most_slots)
 
 
-def nearest_approximately(
-    queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
+def nearest(
+    queries: DataFrame,
+    candidates: DataFrame,
+    search: Search,
+    space: Sequence[str],
+    recall: float = 1.0,
 ) -> DataFrame:
-    """Like `nearest`, from the first look alone, so the work per query is bounded.
-
-    Lists are as long as the exact ones and distances are true; some neighbours may be missed.
-    """
-    return _first_look(queries, candidates, search, space)[2]
+    """Like `nearest_lists`, with one row per `id` and `neighbour`, numbered in `rn`."""
+    return as_pairs(nearest_lists(queries, candidates, search, space, recall))
 
 
 def within_radius(
     queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
 ) -> DataFrame:
-    """Every candidate at most `search.radius` away from each query, however many there are."""
-    if _scan_is_cheaper(queries, candidates, space):
-        return compare_all(queries, candidates, search, space)
-    index = TermIndex(queries, candidates, search, space)
-    visits = index.needed_visits(queries.withColumn("radius", F.lit(float(search.radius))))
-    visits = materialize(visits.select(*space, "id", "cell", "bulk"))
-    pairs = compare_in_cells(queries, candidates, visits, index.members, search, space)
-    return once_each(pairs, space)
+    """A row for every `neighbour` at most `search.radius` from an `id`, however many there are."""
+    scan = Grid.of_spaces(queries, candidates, space)
+    if scan.smaller_side <= Sizes.of(queries.sparkSession).scan_rows:
+        return as_pairs(scan.search(search)).drop("rn")
+
+    index = TermIndex(queries, candidates, search, space, scan.most_slots)
+    visit = partial(_visit, (queries, candidates), search, space)
+    lists = (
+        visit(index.first_band_visits(), index.bands)
+        .unionByName(visit(index.shard_visits(), index.shards))
+        .unionByName(visit(index.later_band_visits(), index.bands))
+    )
+    return once_each(as_pairs(lists), space)
 
 
 def most_similar(
@@ -70,58 +89,30 @@ def most_similar(
     """The `k` candidates with the greatest positive cosine `similarity`, for unit vectors."""
     search = Search(k, radius=round(1 - 10.0**-DECIMALS, DECIMALS), cosine=True)
     found = nearest(queries, candidates, search, space)
-    return found.withColumn("similarity", F.round(1 - F.col("distance"), DECIMALS))
-
-
-def once_each(pairs: DataFrame, space: Sequence[str]) -> DataFrame:
-    """Keep one row of each pair, partitioned so that `best_of` needs no further shuffle."""
-    return (
-        pairs.repartition(*space, "id")
-        .groupBy(*space, "id", "neighbour", "owner", "shared")
-        .agg(F.min("distance").alias("distance"))
-    )
-
+    return found.withColumn("similarity", rounded(1 - F.col("distance")))
 
-def best_of(pairs: DataFrame, search: Search, space: Sequence[str]) -> DataFrame:
-    """Merge the lists that a query got from its tiles into one."""
-    item, order = [*space, "id"], ["distance", _tie_order("neighbour", search)]
-    if search.per_owner is not None:
-        pairs = first_rows(pairs.repartition(*item), [*item, "owner"], order, search.per_owner)
-    return first_rows(pairs, item, order, search.k)
 
-
-def without_surplus_copies(
-    candidates: DataFrame, search: Search, space: Sequence[str]
-) -> DataFrame:
-    """Leave out equal candidates that lose every tie against k + 1 of their copies.
-
-    No list can hold them, so results stay the same while a huge group of copies shrinks.
-    """
-    traits = [name for name in ("terms", "weights", "groups", "owner") if name in candidates.columns]
-    order = [_tie_order("id", search)]
-    return first_rows(candidates, [*space, *traits], order, search.k + 1).drop("rn")
-
-
-def _first_look(
+def sampled_truth(
     queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
-) -> tuple[DataFrame, TermIndex, DataFrame]:
-    candidates = materialize(without_surplus_copies(candidates, search, space))
-    index = TermIndex(queries, candidates, search, space)
-    pairs = compare_in_cells(
-        queries, candidates, index.first_visits(), index.members, search, space
-    )
-    return candidates, index, best_of(once_each(pairs, space), search, space)
-
-
-def _tie_order(column: str, search: Search) -> Column:
-    return F.col(column).desc() if search.larger_id_first else F.col(column).asc()
-
-
-def _scan_is_cheaper(queries: DataFrame, candidates: DataFrame, space: Sequence[str]) -> bool:
-    """True if every space has a side of bounded size, which makes a scan linear in the other."""
-    sides = queries.select(*space, F.lit(True).alias("is_query")).unionByName(
-        candidates.select(*space, F.lit(False).alias("is_query"))
-    )
-    smaller = F.least(F.count_if("is_query"), F.count_if(~F.col("is_query")))
-    sizes = sides.groupBy(*space).agg(smaller.alias("smaller"))
-    return sizes.where(F.col("smaller") > Sizes.of(queries.sparkSession).scan_rows).isEmpty()
+) -> tuple[DataFrame, DataFrame]:
+    """A bounded sample of each space's queries, the same in every run, and its exact neighbours."""
+    sample = first_rows(queries, space, [F.xxhash64("id", F.lit(1)), "id"], _CALIBRATION_QUERIES)
+    sample = materialize(sample.drop("rn"))
+    lists = _scanned_lists(Grid.of_spaces(sample, candidates, space), search, space)
+    return sample, materialize(as_pairs(lists))
+
+
+def _scanned_lists(scan: Grid, search: Search, space: Sequence[str]) -> DataFrame:
+    if scan.most_slots == 1:
+        return scan.search(search).drop("radius")
+    return merge_lists(scan.search(search), search, space, scan.most_slots, overlap=False)
+
+
+def _visit(
+    vectors: tuple[DataFrame, DataFrame],
+    search: Search,
+    space: Sequence[str],
+    visits: DataFrame,
+    members: DataFrame,
+) -> DataFrame:
+    return Grid(materialize(visits), members, space).search(search, vectors)

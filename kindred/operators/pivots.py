@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.distances import Search
-from kindred.operators.neighbours import best_of, nearest, once_each, without_surplus_copies
-from kindred.operators.tiles import bulk, compare_in_cells
+from kindred.operators.lists import as_pairs, merge_lists
+from kindred.operators.neighbours import nearest, nearest_lists, sampled_truth
+from kindred.operators.skew import first_rows
+from kindred.operators.tiles import Grid, Sizes, bulk
 from kindred.sources.workspace import materialize
 
 # The bound on what is collected and broadcast: this many vectors.
 _MOST_PIVOTS = 16_384
 _CELLS_PER_VECTOR = 3
-_CALIBRATION_QUERIES = 256
 _STRIP = 512
 
 
@@ -31,22 +32,25 @@ def nearest_by_pivots(
 ) -> DataFrame:
     """`k` near neighbours per vector, of which about a share of `recall` are the true nearest.
 
-    All vectors must have the same `terms`. Lists are always complete and distances true.
+    All vectors must have the same `terms`. Lists are always complete and distances true. So few
+    vectors that pivots would cost more than they save are searched exactly.
     """
-    search, item = Search(k), [*space, "id"]
-    candidates = materialize(without_surplus_copies(vectors, search, space))
+    search, item = Search(k), ["id", *space]
+    if vectors.count() <= Sizes.of(vectors.sparkSession).scan_rows:
+        return nearest(vectors, vectors, search, space)
+    # A candidate that loses every tie against k + 1 copies of itself is in no list.
+    candidates = first_rows(vectors, ["weights", *space], [F.desc("id")], k + 1)
+    candidates = materialize(candidates.drop("rn"))
     n_pivots = min(math.isqrt(candidates.count()), _MOST_PIVOTS)
-    if n_pivots <= _CELLS_PER_VECTOR:
-        return nearest(vectors, candidates, search, space)
-    chosen = _sample(candidates, n_pivots, seed=1).select("weights").collect()
+    chosen = candidates.orderBy(F.xxhash64("id"), "id").select("weights").take(n_pivots)
     pivots = vectors.sparkSession.sparkContext.broadcast(np.array([row[0] for row in chosen]))
-    members = materialize(_closest_pivots(candidates, pivots, _CELLS_PER_VECTOR, item))
+    n_homes = min(_CELLS_PER_VECTOR, n_pivots)
+    members = materialize(_closest_pivots(candidates, pivots, n_homes, item))
 
-    sample = materialize(_sample(vectors, _CALIBRATION_QUERIES, seed=2))
+    sample, truth = sampled_truth(vectors, candidates, search, space)
     homes = members.select(*item, "cell").withColumnRenamed("id", "neighbour")
     visits_needed = (
-        nearest(sample, candidates, search, space)
-        .join(homes, [*space, "neighbour"])
+        truth.join(homes, [*space, "neighbour"])
         .join(_closest_pivots(sample, pivots, n_pivots, item), [*item, "cell"])
         .groupBy(*item, "neighbour")
         .agg(F.min("visit").alias("visit"))
@@ -54,17 +58,10 @@ def nearest_by_pivots(
     n_visits = math.ceil(visits_needed.agg(F.percentile("visit", recall)).first()[0] or 1)
 
     visits = materialize(_closest_pivots(vectors, pivots, n_visits, item))
-    pairs = compare_in_cells(vectors, candidates, visits, members, search, space)
-    found = materialize(best_of(once_each(pairs, space), search, space))
-    complete = found.where(F.col("rn") == k).select(*item)
+    lists = Grid(visits, members, space).search(search, (vectors, candidates))
+    complete = materialize(merge_lists(lists, search, space, n_visits)).where(F.size("found") == k)
     lonely = materialize(vectors.join(complete, item, "left_anti"))
-    rest = nearest(lonely, candidates, search, space)
-    return found.join(complete, item, "left_semi").unionByName(rest)
-
-
-def _sample(vectors: DataFrame, size: int, seed: int) -> DataFrame:
-    """A sample that does not depend on how the rows are partitioned."""
-    return vectors.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(size)
+    return as_pairs(complete.unionByName(nearest_lists(lonely, candidates, search, space)))
 
 
 def _closest_pivots(

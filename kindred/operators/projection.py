@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kindred.operators.skew import task_count
+from kindred.session import task_count
 from kindred.sources.workspace import materialize
 
 # The most terms that a dense model has parameters for. This bounds all that is collected and
@@ -30,12 +30,11 @@ def term_columns(weights: DataFrame, width: int = MODEL_TERMS) -> DataFrame:
     return materialize(strongest.select("term", column.alias("column")))
 
 
-def sparse_rows(weights: DataFrame, columns: DataFrame) -> DataFrame:
-    """One row per `id` with the ascending `indices` and the `values` of its numbered terms."""
+def sparse_rows(weights: DataFrame) -> DataFrame:
+    """One row per `id` with the ascending `indices` and the `values` of its numbered `column`s."""
     entry = F.when(F.col("column").isNotNull(), F.struct("column", "weight"))
     return (
-        weights.join(columns, "term", "left")
-        .repartition(task_count(weights.sparkSession), "id")
+        weights.repartition(task_count(weights.sparkSession), "id")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(
@@ -60,7 +59,7 @@ def fit_projection(weights: DataFrame, dimensions: int, width: int = MODEL_TERMS
     terms = materialize(means.join(columns, "term", "left"))
     numbered = terms.select("column", "mean").dropna().toArrow()
     mean = numbered.sort_by("column")["mean"].to_numpy()
-    rows = materialize(sparse_rows(weights, columns).drop("id"))
+    rows = materialize(sparse_rows(weights.join(columns, "term", "left")).drop("id"))
 
     image = np.random.default_rng(0).normal(size=(len(mean), min(3 * dimensions, len(mean))))
     for _ in range(_PASSES):

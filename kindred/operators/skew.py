@@ -2,30 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kindred.session import task_count
 from kindred.sources.workspace import materialize
 
 # Rows above which a window group is cut into slices.
 HOT_GROUP_SETTING = "spark.kindred.hotGroupRows"
-HOT_GROUP_ROWS = 1_000_000
+HOT_GROUP_ROWS = 500_000
 
-_MOST_BROADCAST_DIGESTS = 1_000_000
-
-
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks for a stage whose work is large compared with its input."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+# With more hot groups than this, all rows are sliced instead of picking those groups out.
+_MOST_PICKED_GROUPS = 100
 
 
 def spread(source: DataFrame, *keys: str) -> DataFrame:
     """Repartition a source that has too few files to occupy all cores; else leave it alone."""
-    spark = source.sparkSession
-    if len(source.inputFiles()) >= spark.sparkContext.defaultParallelism:
-        return source
-    return source.repartition(task_count(spark), *keys)
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.repartition(cores, *keys) if len(source.inputFiles()) < cores else source
 
 
 def join_skewed(
@@ -57,45 +51,20 @@ def running_total(
 ) -> DataFrame:
     """Add `name`: the sum of `amount` over the group's rows up to and including this one.
 
-    Ordinary groups take a plain window. A hot group is cut into consecutive slices by range
-    partitioning, and each slice starts from the total of the slices before it. Null is a key like
-    any other. `rows` is read more than once, so it should be cheap to compute.
+    Ordinary groups take a plain window, and hot ones are cut into slices. Null is a key like any
+    other. `rows` is read more than once, so it should be cheap to compute.
     """
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-
-    def so_far(*group: str) -> Column:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-    rows = rows.withColumn("_digest", F.xxhash64(*keys))
-    hot = rows.groupBy("_digest").count().where(F.col("count") > limit).select("_digest")
-    hot = materialize(hot)
-    n_hot = hot.count()
-    if n_hot == 0:
-        return rows.drop("_digest").withColumn(name, so_far(*keys))
-    if n_hot <= _MOST_BROADCAST_DIGESTS:
-        hot = F.broadcast(hot)
-
-    # Range bounds come from a sample; storing the result makes both readers see the same slices.
-    sliced = materialize(
-        rows.join(hot, "_digest", "left_semi")
-        .repartitionByRange(task_count(rows.sparkSession), *keys, *order)
-        .withColumns({"_group": F.struct(*keys), "_slice": F.spark_partition_id()})
-    )
-    through = F.sum("_total").over(Window.partitionBy("_group").orderBy("_slice"))
-    starts = (
-        sliced.groupBy("_group", "_slice")
-        .agg(F.sum(amount).alias("_total"))
-        .select("_group", "_slice", (through - F.col("_total")).alias("_start"))
-    )
-    hot_rows = (
-        sliced.withColumn(name, so_far("_group", "_slice"))
-        .join(starts, ["_group", "_slice"])
-        .withColumn(name, F.col(name) + F.col("_start"))
-    )
-    other_rows = rows.join(hot, "_digest", "left_anti").drop("_digest")
-    other_rows = other_rows.withColumn(name, so_far(*keys))
-    return other_rows.unionByName(hot_rows.select(*other_rows.columns))
+    digest = F.xxhash64(*keys)
+    hot = rows.groupBy(digest).count().where(F.col("count") > limit).take(_MOST_PICKED_GROUPS + 1)
+    if len(hot) > _MOST_PICKED_GROUPS:
+        return _total_in_slices(rows, keys, order, amount, name)
+    total = F.sum(amount).over(_so_far(keys, order))
+    if not hot:
+        return rows.withColumn(name, total)
+    is_hot = digest.isin([group[0] for group in hot])
+    sliced = _total_in_slices(rows.where(is_hot), keys, order, amount, name)
+    return rows.where(~is_hot).withColumn(name, total).unionByName(sliced)
 
 
 def number_rows(
@@ -112,5 +81,33 @@ def first_rows(
 
     Spark applies the limit inside every task before it shuffles, so a hot group is harmless.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= k)
+    return rows.withColumn(name, F.row_number().over(_so_far(keys, order))).where(F.col(name) <= k)
+
+
+def _so_far(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
+    # Sorting compares the first key cheaply and the others dearly, so a hash of all goes first.
+    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    return window.rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _total_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amount: Column, name: str
+) -> DataFrame:
+    """Range-partition the rows; a group's slice starts from the total of its earlier slices."""
+    # Range bounds come from a sample; storing the result makes both readers see the same slices.
+    sliced = materialize(
+        rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order).withColumns(
+            {"_group": F.struct(*keys), "_slice": F.spark_partition_id()}
+        )
+    )
+    through = F.sum("_total").over(Window.partitionBy("_group").orderBy("_slice"))
+    # Only the first group of a slice can have begun earlier, so this has a row per slice at most.
+    starts = (
+        sliced.groupBy("_group", "_slice")
+        .agg(F.sum(amount).alias("_total"))
+        .select("_group", "_slice", (through - F.col("_total")).alias("_start"))
+        .where(F.col("_start") != 0)
+    )
+    total = F.sum(amount).over(_so_far([*keys, "_slice"], order)) + F.zeroifnull("_start")
+    started = sliced.join(F.broadcast(starts), ["_group", "_slice"], "left")
+    return started.withColumn(name, total).drop("_group", "_slice", "_start")

@@ -1,23 +1,22 @@
-"""An inverted index that tells which candidates a query need not be compared with.
+"""An index that tells which candidates a query has to meet, so that it can skip all others.
 
-Put all terms in one order, rarest first, and cut a vector at one of its terms into a *head* (the
-rarer terms) and a *tail* (the others). If that term is the first that vectors a and b share, their
-heads have nothing in common, and so
+A space's terms are split into a few common ones and the many rare ones. The length of a vector's
+rare part is its `head`, that of its common part its `tail`. Pairs meet in two kinds of cells:
 
-    |a - b|^2  >=  |head a|^2 + |head b|^2 + (|tail a| - |tail b|)^2.
+* *Shards* hold the pairs that share a rare term. Each such term belongs to one shard, and a vector
+  goes to the shards of its terms. Terms that are used together get the same shard, which keeps the
+  number of copies low.
+* *Bands* hold all others. Without a shared rare term,
 
-Rare terms carry most of a TF-IDF vector's length. Their lists are short, and on the long lists of
-frequent terms the heads alone rule out nearly every pair. This is prefix filtering with length
-bounds (Bayardo, Ma and Srikant, WWW 2007; Anastasiu and Karypis, ICDE 2014).
+      |a - b|^2  >=  head(a)^2 + head(b)^2 + (tail(a) - tail(b))^2,
 
-Three more lists make sure that every pair is covered:
+  and heads carry most of a TF-IDF vector's length. So candidates are sorted by head and cut into
+  bands, and a query visits only the first few. Each bonus group has bands of its own, where its
+  members look further.
 
-* `REST` stands for all the commonest terms at once and is the last term of every short vector, so
-  it also holds the pairs that share no term.
-* `ALL_LONG` holds the vectors that are too long to be copied to a list per term, and `ALL_SHORT`
-  lets long queries reach the short ones. Here the head is empty and only lengths are compared.
-
-Each list is sorted by head and cut into cells of growing size.
+Filtering by rare terms and lengths follows Bayardo, Ma and Srikant (WWW 2007) and Anastasiu and
+Karypis (ICDE 2014). A vector that would go to too many shards goes to none; its pairs are bounded
+by the difference of their whole lengths instead.
 """
 
 import math
@@ -26,165 +25,196 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kindred.functions.distances import DECIMALS, Search
-from kindred.operators.skew import join_skewed, number_rows
-from kindred.operators.tfidf import vector_length
-from kindred.operators.tiles import Sizes, bulk
+from kindred.functions.distances import Search
+from kindred.functions.numbers import DECIMALS, rounded, vector_length
+from kindred.operators.skew import first_rows, join_skewed, number_rows
+from kindred.operators.tiles import Sizes, bulk, kind, with_optional_columns
 from kindred.sources.workspace import materialize
 
-REST, ALL_SHORT, ALL_LONG = range(-(2**63), -(2**63) + 3)
-
-# Vectors with more terms than this are long.
-_SHORT_TERMS = 96
-# Terms that more than this share of a space's candidates have are merged into `REST`.
-_COMMON_SHARE = 0.05
-# Each cell of a list is this much larger than the one before, so that a list has few cells.
-_CELL_GROWTH = 0.25
-# The first look follows a query's rarest terms up to this share of its squared length.
-_FIRST_LOOK_SHARE = 0.7
+# A term is common if more than this share of a space's candidates, and of a tile, have it.
+_COMMON_SHARE = 0.01
+_COMMON_SHARE_OF_TILE = 0.1
+# The usual size of a shard, as a share of a tile.
+_SHARD_SHARE = 0.2
+# A vector may always go to this many shards.
+_FEW_SHARDS = 24
+# The first band is one tile and each later one this much larger, so that there are few.
+_BAND_GROWTH = 0.25
 
 
 class TermIndex:
-    """Assigns candidates to cells and queries to the cells they have to visit.
+    """Assigns candidates to cells, and queries to the cells they have to visit.
+
+    `scan_copies` is how often a query would be copied without an index. Methods take the `radii`
+    found so far, as rows of space, `id` and `radius`, of which a query's smallest counts.
 
     Attributes:
-        members: One row per candidate and cell.
+        shards, bands: The members of both kinds of cells.
     """
 
     def __init__(
-        self, queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
+        self,
+        queries: DataFrame,
+        candidates: DataFrame,
+        search: Search,
+        space: Sequence[str],
+        scan_copies: int,
     ):
-        self._search = search
-        self._space = list(space)
-        self._item = [*space, "id"]
-        self._list = [*space, "list"]
-        self._cell_rows = max(Sizes.of(queries.sparkSession).cell_rows, (search.k or 0) + 1)
-
-        lists = materialize(self._term_lists(candidates))
-        cuts = materialize(self._cuts(candidates, lists))
-        own_list = F.when(_is_short(), ALL_SHORT).otherwise(ALL_LONG)
-        self.members = materialize(
-            self._into_cells(cuts.unionByName(self._uncut(candidates, F.array(own_list))))
+        self._search, self._space = search, list(space)
+        self._item, self._term, self._list = (["id", *space], ["term", *space], ["group", *space])
+        self._tile_rows = max(Sizes.of(queries.sparkSession).tile_rows, (search.k or 0) + 1)
+        self._most_shards = max(_FEW_SHARDS, scan_copies)
+
+        self._common = materialize(self._common_terms(candidates))
+        self._leaders = materialize(self._term_leaders(candidates))
+        members = materialize(self._outlines(candidates))
+        self._queries = members if queries is candidates else materialize(self._outlines(queries))
+        if search.k:
+            # A candidate that loses every tie against k + 1 copies of itself is in no list.
+            ties = [F.desc("id") if search.larger_id_first else F.asc("id")]
+            members = materialize(first_rows(members, ["kind", *space], ties, search.k + 1))
+
+        load = F.sum(F.size("leaders") * F.col("bulk")) / (_SHARD_SHARE * self._tile_rows)
+        counts = members.groupBy(*space).agg((F.floor(load) + 1).alias("n_shards"))
+        self._shard_counts = materialize(counts)
+        self.bands = materialize(self._in_bands(members))
+        met_by_all = self.bands.where((F.col("band") == 0) & (F.size("group") == 0))
+        self.shards = materialize(self._in_shards(members.join(met_by_all, self._item, "left_anti")))
+
+    def first_band_visits(self) -> DataFrame:
+        """Visits to the candidates with the shortest heads, at least k + 1 if there are so many."""
+        probes = _in_lists(self._queries)
+        return probes.select(*self._item, "bulk", _band_cell(F.lit(0)))
+
+    def shard_visits(self, radii: DataFrame | None = None) -> DataFrame:
+        """Visits to all other candidates with which a query shares a rare term."""
+        return self._in_shards(self._with_radius(radii), "radius")
+
+    def later_band_visits(self, radii: DataFrame | None = None) -> DataFrame:
+        """Visits to every further band that may hold a neighbour who is not found in a shard."""
+        extremes = [
+            extreme(name).alias(f"{prefix}_{name}")
+            for name in ("head", "tail", "length")
+            for prefix, extreme in (("least", F.min), ("most", F.max))
+        ]
+        bands = self.bands.where(F.col("band") > 0)
+        bands = bands.groupBy(*self._list, "band", "cell", F.col("sharded").alias("all_sharded"))
+
+        def gap(name: str) -> Column:
+            value = F.col(name)
+            return value - F.greatest(F.col(f"least_{name}"), F.least(value, F.col(f"most_{name}")))
+
+        by_parts = F.sqrt(F.col("head") ** 2 + F.col("least_head") ** 2 + gap("tail") ** 2)
+        least = F.when(F.col("sharded") & F.col("all_sharded"), by_parts)
+        return (
+            join_skewed(_in_lists(self._with_radius(radii)), bands.agg(*extremes), self._list)
+            .where(F.greatest(least, F.abs(gap("length"))) <= self._reach())
+            .select(*self._item, "bulk", "radius", "band", "cell")
+            .distinct()
         )
 
-        if queries is not candidates:
-            cuts = materialize(self._cuts(queries, lists))
-        whole_lists = F.when(_is_short(), F.lit([ALL_LONG])).otherwise(F.lit([ALL_LONG, ALL_SHORT]))
-        self._probes = cuts.unionByName(self._uncut(queries, whole_lists))
-
-    def first_visits(self) -> DataFrame:
-        """A bounded number of promising cells per query, holding at least k other candidates."""
-        routes = self._routes(self._probes, self.members.where(F.col("band") == 0))
-        return routes.where(_in_first_look())
-
-    def needed_visits(self, radii: DataFrame, after_first: bool = False) -> DataFrame:
-        """Every cell that may hold a candidate within the query's `radius`."""
-        probes = self._probes.join(radii.select(*self._item, self._reach(radii)), self._item)
-        probes = probes.where(F.col("head") <= F.col("reach"))
-        tail_gap = F.greatest(
-            F.col("least_tail") - F.col("tail"), F.col("tail") - F.col("most_tail"), F.lit(0.0)
-        )
-        least = F.sqrt(F.col("head") ** 2 + F.col("least_head") ** 2 + tail_gap**2)
-        routes = self._routes(probes, self.members).where(least <= F.col("reach"))
-        return routes.where(~_in_first_look()) if after_first else routes
-
-    def _reach(self, radii: DataFrame) -> Column:
-        """The greatest plain Euclidean distance that the bonus can bring within the radius."""
-        groups = F.size("groups") if "groups" in radii.columns else F.lit(0)
-        if not self._search.additive:
-            groups = F.least(groups, F.lit(1))
-        reach = F.col("radius") + self._search.bonus * groups + 10.0**-DECIMALS
+    def last_band_needed(self, truth: DataFrame, found: DataFrame, recall: float) -> int:
+        """The band by which this share of each space's true pairs is met or already `found`."""
+        pair = ["neighbour", *self._item]
+        homes = self.bands.where(F.size("group") == 0).withColumnRenamed("id", "neighbour")
+        missed = truth.join(found, pair, "left_anti").join(homes, ["neighbour", *self._space])
+        bands = truth.join(missed, pair, "left").select(*self._space, "band").fillna(0, "band")
+        needed = bands.groupBy(*self._space).agg(F.percentile("band", recall).alias("band"))
+        return math.ceil(needed.agg(F.max("band")).first()[0] or 0)
+
+    def _with_radius(self, radii: DataFrame | None) -> DataFrame:
+        greatest = float(self._search.radius)
+        if radii is None:
+            return self._queries.withColumn("radius", F.lit(greatest))
+        smallest = radii.groupBy(*self._item).agg(F.min("radius").alias("radius"))
+        return self._queries.join(smallest, self._item, "left").fillna({"radius": greatest})
+
+    def _reach(self) -> Column:
+        """The greatest plain Euclidean distance that can be within the radius on this list."""
+        bonuses = F.size("group") * (F.size("groups") if self._search.additive else 1)
+        reach = F.col("radius") + self._search.bonus * bonuses + 10.0**-DECIMALS
         if self._search.cosine:
             reach = F.sqrt(2 * F.greatest(reach, F.lit(0.0)))
         # Tails are roots of differences, which can lose half of their digits.
-        return (reach * (1 + 1e-6) + 1e-6 * vector_length()).alias("reach")
+        return reach + 1e-6 * (F.abs(reach) + F.col("length"))
 
     def _entries(self, vectors: DataFrame) -> DataFrame:
-        """One row per term of each short vector, and one without weight for `REST`."""
-        closed = vectors.where(_is_short()).select(
-            *self._item,
-            F.array_append("terms", F.lit(REST)).alias("term"),
-            F.array_append("weights", F.lit(0.0)).alias("weight"),
-        )
-        return closed.select(*self._item, F.inline(F.arrays_zip("term", "weight")))
-
-    def _term_lists(self, candidates: DataFrame) -> DataFrame:
-        """For each term, its `list` and that list's size, `uses`."""
-        terms = self._entries(candidates).groupBy(*self._space, "term").count()
-        everyone = terms.where(F.col("term") == REST).select(
-            *self._space, F.col("count").alias("everyone")
-        )
-        common = F.col("count") > F.greatest(
-            _COMMON_SHARE * F.col("everyone"), F.lit(self._cell_rows)
-        )
-        return join_skewed(terms, everyone, self._space).select(
-            *self._space,
-            "term",
-            F.when(common, REST).otherwise(F.col("term")).alias("list"),
-            F.col("count").alias("uses"),
+        pairs = F.arrays_zip(F.col("terms").alias("term"), F.col("weights").alias("weight"))
+        return vectors.select(*self._item, F.inline(pairs))
+
+    def _rare_entries(self, vectors: DataFrame) -> DataFrame:
+        return self._entries(vectors).join(self._common, self._term, "left_anti")
+
+    def _common_terms(self, candidates: DataFrame) -> DataFrame:
+        most = F.greatest(_COMMON_SHARE * F.count("*"), F.lit(_COMMON_SHARE_OF_TILE * self._tile_rows))
+        limits = candidates.groupBy(*self._space).agg(most.alias("most"))
+        uses = self._entries(candidates).groupBy(*self._term).count()
+        common = join_skewed(uses, limits, self._space).where(F.col("count") > F.col("most"))
+        return common.select(*self._term)
+
+    def _term_leaders(self, candidates: DataFrame) -> DataFrame:
+        """Each rare term's `leader`: the rare term that most often comes first in its vectors."""
+        first = F.min("term").over(Window.partitionBy(*self._item))
+        votes_then_hash = F.col("count") + F.col("leader") / 2.0**65
+        return (
+            self._rare_entries(candidates)
+            .withColumn("leader", first)
+            .groupBy(*self._term, "leader")
+            .count()
+            .groupBy(*self._term)
+            .agg(F.max_by("leader", votes_then_hash).alias("leader"))
         )
 
-    def _cuts(self, vectors: DataFrame, lists: DataFrame) -> DataFrame:
-        """The lengths of `head` and `tail` of each short vector at each of its lists."""
-        parts = (
-            self._entries(vectors)
-            .join(lists, [*self._space, "term"], "left")
+    def _outlines(self, vectors: DataFrame) -> DataFrame:
+        """Per vector: its lengths, whether it is `sharded`, and if so the `leaders` of its terms."""
+        heads = (
+            self._rare_entries(vectors)
+            .join(self._leaders, self._term, "left")
+            .groupBy(*self._item, "leader")
+            .agg(F.sum(F.col("weight") * F.col("weight")).alias("square"))
             .repartition(*self._item)
-            .groupBy(*self._item, "list")
-            .agg(F.sum(F.col("weight") ** 2).alias("square"), F.max("uses").alias("uses"))
+            .groupBy(*self._item)
+            .agg(F.sqrt(F.sum("square")).alias("head"), F.collect_list("leader").alias("leaders"))
         )
-        # Terms that no candidate has come first: they have no list and belong to every head.
-        rarest_first = Window.partitionBy(*self._item).orderBy(
-            F.col("list") == REST, "uses", "list"
-        )
-        before = rarest_first.rowsBetween(Window.unboundedPreceding, -1)
-        everything = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        head = F.coalesce(F.sum("square").over(before), F.lit(0.0))
-        tail = F.sum("square").over(everything) - head
-        return parts.select(
-            *self._item,
-            "list",
-            F.sqrt(head).alias("head"),
-            F.sqrt(tail).alias("tail"),
-            F.lit(1.0).alias("bulk"),
-        ).where(F.col("list").isNotNull())
-
-    def _uncut(self, vectors: DataFrame, lists: Column) -> DataFrame:
-        return vectors.select(
+        facts = with_optional_columns(vectors).select(
             *self._item,
-            F.explode(lists).alias("list"),
-            F.lit(0.0).alias("head"),
-            vector_length().alias("tail"),
+            (F.col("groups") if self._search.bonus else F.slice("groups", 1, 0)).alias("groups"),
             bulk(),
+            kind(),
+            vector_length().alias("length"),
         )
-
-    def _into_cells(self, postings: DataFrame) -> DataFrame:
-        order = ["head", "tail", F.col("id").desc()]
-        numbered = number_rows(postings, self._list, order, "place")
-        grown = 1 + _CELL_GROWTH * (F.col("place") - 1) / self._cell_rows
-        band = F.floor(F.log(grown) / math.log(1 + _CELL_GROWTH))
-        return numbered.withColumn("band", band).withColumn("cell", F.struct("list", "band"))
-
-    def _routes(self, probes: DataFrame, members: DataFrame) -> DataFrame:
-        """Pair each probe with a summary of every cell of its list that holds someone else."""
-        cells = members.groupBy(*self._list, "band").agg(
-            F.min("head").alias("least_head"),
-            F.min("tail").alias("least_tail"),
-            F.max("tail").alias("most_tail"),
-            F.when(F.count("*") == 1, F.min("id")).alias("only_id"),
+        leaders, head = F.coalesce("leaders", F.array()), F.coalesce("head", F.lit(0.0))
+        sharded = F.size(leaders) <= self._most_shards
+        return facts.join(heads, self._item, "left").withColumns(
+            {
+                "head": head,
+                "tail": F.sqrt(F.greatest(F.col("length") ** 2 - head**2, F.lit(0.0))),
+                "sharded": sharded,
+                "leaders": F.when(sharded, leaders).otherwise(F.array()),
+            }
         )
-        return (
-            join_skewed(probes, cells, self._list)
-            .where(~F.col("id").eqNullSafe(F.col("only_id")))
-            .withColumn("cell", F.struct("list", "band"))
+
+    def _in_shards(self, outlines: DataFrame, *kept: str) -> DataFrame:
+        shards = F.transform("leaders", lambda leader: F.pmod(F.xxhash64(leader), F.col("n_shards")))
+        return outlines.join(self._shard_counts, self._space).select(
+            *self._item, "bulk", *kept, F.explode(F.array_distinct(shards)).alias("cell")
         )
 
+    def _in_bands(self, outlines: DataFrame) -> DataFrame:
+        lengths = [F.when(F.col("sharded"), F.col("head")).otherwise(F.col("length")), F.col("length")]
+        order = [*map(rounded, lengths), "id"]
+        placed = number_rows(_in_lists(outlines), self._list, order, "place")
+        grown = 1 + _BAND_GROWTH * (F.col("place") - 0.5) / self._tile_rows
+        band = F.floor(F.log(grown) / math.log(1 + _BAND_GROWTH))
+        kept = ["id", *self._list, "bulk", "sharded", "head", "tail", "length"]
+        return placed.select(*kept, band.alias("band"), _band_cell(band))
+
 
-def _is_short() -> Column:
-    return F.size("terms") <= _SHORT_TERMS
+def _in_lists(outlines: DataFrame) -> DataFrame:
+    """A row for the list of everyone, where `group` is empty, and for that of each own group."""
+    lists = F.array_prepend(F.transform("groups", lambda one: F.array(one)), F.slice("groups", 1, 0))
+    return outlines.withColumn("group", F.explode(lists))
 
 
-def _in_first_look() -> Column:
-    head, tail = F.col("head") ** 2, F.col("tail") ** 2
-    early = head <= _FIRST_LOOK_SHARE * (head + tail)
-    return (F.col("band") == 0) & (early | (F.col("list") == REST))
+def _band_cell(band: Column) -> Column:
+    return F.xxhash64("group", band.cast("bigint")).alias("cell")

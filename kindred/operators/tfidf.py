@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.skew import join_skewed
+from kindred.functions.numbers import vector_length
 
 
 def idf(m: Column, df: Column) -> Column:
@@ -19,21 +19,20 @@ def count_terms(texts: DataFrame, item: Sequence[str], terms: Column) -> DataFra
     return occurrences.groupBy(*item, "term").agg(F.count("*").alias("tf"))
 
 
-def count_items(rows: DataFrame, space: Sequence[str], id_column: str) -> DataFrame:
-    """`m`: the number of distinct items in each space."""
-    return rows.groupBy(*space).agg(F.count_distinct(id_column).alias("m"))
-
-
 def fit_idf(term_counts: DataFrame, sizes: DataFrame, space: Sequence[str]) -> DataFrame:
-    """`df`, `m` and `idf` of every term in each space."""
+    """`df`, `m` and `idf` of every term, given the number of items `m` in each space."""
     holders = term_counts.groupBy(*space, "term").agg(F.count("*").alias("df"))
     return holders.join(sizes, list(space)).withColumn("idf", idf(F.col("m"), F.col("df")))
 
 
 def weigh(term_counts: DataFrame, statistics: DataFrame, space: Sequence[str]) -> DataFrame:
-    """Add `df` and `weight` to the term counts from which `statistics` were fitted."""
-    term = [*space, "term"]
-    joined = join_skewed(term_counts, statistics.select(*term, "df", "idf"), term)
+    """Add `df` and `weight` to the term counts from which the stored `statistics` were fitted.
+
+    Spark broadcasts stored statistics while they are small. Beyond that, adaptive execution splits
+    the partitions of the common terms.
+    """
+    term = ["term", *space]
+    joined = term_counts.join(statistics.select(*term, "df", "idf"), term, "left")
     return joined.select(*term_counts.columns, "df", (F.col("tf") * F.col("idf")).alias("weight"))
 
 
@@ -41,9 +40,9 @@ def weigh_unseen(
     term_counts: DataFrame, statistics: DataFrame, sizes: DataFrame, space: Sequence[str]
 ) -> DataFrame:
     """Add `known` and `weight` to other items' term counts; an unknown term has a `df` of 0."""
-    holders = statistics.select(*space, "term", "df")
-    joined = join_skewed(term_counts, holders, [*space, "term"], "left")
-    rarity = idf(F.coalesce("m", F.lit(0)), F.coalesce("df", F.lit(0)))
+    term = ["term", *space]
+    joined = term_counts.join(statistics.select(*term, "df"), term, "left")
+    rarity = idf(F.zeroifnull("m"), F.zeroifnull("df"))
     return joined.join(sizes, list(space), "left").select(
         *term_counts.columns,
         F.col("df").isNotNull().alias("known"),
@@ -51,31 +50,26 @@ def weigh_unseen(
     )
 
 
-def fold_private_terms(
-    weights: DataFrame, space: Sequence[str], id_column: str, is_private: Column
+def to_vectors(
+    weights: DataFrame, space: Sequence[str], id_column: str, is_private: Column | None = None
 ) -> DataFrame:
-    """Replace the terms that no other item has by one term of the same total length.
+    """Gather each item's weights into a row of a vector frame; terms become 64-bit hashes.
 
-    Such terms never enter a dot product, so distances stay the same while vectors get shorter.
-    The stand-in starts with a blank, which no real term can contain.
+    Terms for which `is_private` holds must be shared with nothing that the item is compared to.
+    They are replaced by one term of the same total length, which leaves all distances as they are.
     """
-    term = F.when(is_private, F.concat(F.lit(" "), F.col(id_column))).otherwise(F.col("term"))
-    return (
-        weights.select(*space, id_column, term.alias("term"), "weight")
-        .repartition(*space, id_column)
-        .groupBy(*space, id_column, "term")
-        .agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("weight"))
-    )
-
-
-def to_vectors(weights: DataFrame, space: Sequence[str], id_column: str) -> DataFrame:
-    """Gather each item's weights into a row of a vector frame; terms become 64-bit hashes."""
-    entry = F.struct(F.xxhash64("term").alias("term"), "weight").alias("entry")
+    entry = F.struct(F.xxhash64("term").alias("term"), "weight")
+    entries = F.collect_list(entry)
+    if is_private is not None:
+        length = F.sqrt(F.sum(F.when(is_private, F.col("weight") * F.col("weight"))))
+        stand_in = F.struct(F.xxhash64("id", F.lit(0)).alias("term"), length.alias("weight"))
+        shared = F.collect_list(F.when(~is_private, entry))
+        entries = F.when(length > 0, F.array_append(shared, stand_in)).otherwise(shared)
     return (
-        weights.select(*space, F.col(id_column).alias("id"), entry)
-        .repartition(*space, "id")
-        .groupBy(*space, "id")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        weights.withColumnRenamed(id_column, "id")
+        .repartition("id", *space)
+        .groupBy("id", *space)
+        .agg(F.sort_array(entries).alias("entries"))
         .select(
             *space,
             "id",
@@ -85,17 +79,11 @@ def to_vectors(weights: DataFrame, space: Sequence[str], id_column: str) -> Data
     )
 
 
-def vector_length(weights: str | Column = "weights") -> Column:
-    """The Euclidean length of an array of weights."""
-    return F.sqrt(F.aggregate(weights, F.lit(0.0), lambda total, value: total + value * value))
-
-
 def to_unit_length(vectors: DataFrame) -> DataFrame:
     """Scale vectors to length 1. Those without any weight have no direction and are left out."""
     return (
-        vectors.withColumn("_length", vector_length())
-        .where(F.col("_length") > 0)
-        .withColumn("_lengths", F.array_repeat("_length", F.size("weights")))
+        vectors.where(F.exists("weights", lambda weight: weight != 0))
+        .withColumn("_lengths", F.array_repeat(vector_length(), F.size("weights")))
         .withColumn("weights", F.zip_with("weights", "_lengths", F.try_divide))
-        .select(*vectors.columns)
+        .drop("_lengths")
     )

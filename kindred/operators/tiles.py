@@ -1,4 +1,4 @@
-"""Compare queries with the candidates in the same cell, in tiles of bounded size.
+"""Search among the candidates in the same cell as a query, in tiles of bounded size.
 
 A *vector frame* has one or more non-null columns that name a *space*, such as a channel, and:
 
@@ -11,18 +11,28 @@ A *vector frame* has one or more non-null columns that name a *space*, such as a
 | `owner`   | optional string: what `Search.per_owner` limits                     |
 
 A cell may hold any share of the rows. Its candidates are hashed into *slots* and its queries into
-*lanes*; a tile is one lane with one slot, and returns only the pairs that can still matter.
+*lanes*; a tile is one lane with one slot, and gives each query one list (see `lists`).
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.distances import Search, tile_neighbours
-from kindred.operators.skew import join_skewed, task_count
+
+# Cells are measured in this many bins, which bounds what is collected and broadcast.
+_BINS = 2**18
+# Small tiles share a task of about this many rows.
+_TASK_ROWS = 40_000
+_MOST_TASKS = 100_000
+# A vector with more terms than this takes up more than one row of a tile.
+_TERMS_PER_ROW = 48
+# To occupy idle cores, lanes may shrink to this share of a tile.
+_NARROWEST_LANE = 1 / 40
 
 
 @dataclass(frozen=True)
@@ -30,15 +40,13 @@ class Sizes:
     """Limits that shape the work of a search. They never change an exact result.
 
     Attributes:
-        tile_rows: Candidates per tile; a tile takes half as many queries.
+        tile_rows: Most queries, and most candidates, per tile.
         scan_rows: Up to this many queries or candidates per space, an index costs more than it
             saves.
-        cell_rows: Candidates in the first cell of an index list.
     """
 
-    tile_rows: int = 4096
-    scan_rows: int = 32_768
-    cell_rows: int = 512
+    tile_rows: int = 40_000
+    scan_rows: int = 160_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Sizes":
@@ -47,111 +55,116 @@ class Sizes:
         def setting(name: str, default: int) -> int:
             return int(spark.conf.get(f"spark.kindred.search.{name}", str(default)))
 
-        return cls(
-            setting("tileRows", cls.tile_rows),
-            setting("scanRows", cls.scan_rows),
-            setting("cellRows", cls.cell_rows),
-        )
+        return cls(setting("tileRows", cls.tile_rows), setting("scanRows", cls.scan_rows))
 
 
 def bulk() -> Column:
-    """How many of a tile's rows a vector takes up: one, or more if it is very long."""
-    return F.greatest(F.size("terms") / 512, F.lit(1.0)).alias("bulk")
-
-
-def compare_all(
-    queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
-) -> DataFrame:
-    """Per-tile neighbours when each space is a single cell."""
-    sides = [side.select("*", F.lit(0).alias("cell"), bulk()) for side in (queries, candidates)]
-    return _run_tiles(*_assign_tiles(*sides, space), search, space)
-
-
-def compare_in_cells(
-    queries: DataFrame,
-    candidates: DataFrame,
-    visits: DataFrame,
-    members: DataFrame,
-    search: Search,
-    space: Sequence[str],
-) -> DataFrame:
-    """Per-tile neighbours of the queries in the cells they visit.
-
-    `visits` and `members` hold the space, `id`, `cell` and `bulk` of queries and candidates.
-    Vectors are joined on last, so those of cells that nobody visits are never shuffled. A pair
-    is returned once for each cell in which it meets.
+    """How many of a tile's rows a vector takes up."""
+    return F.greatest(F.size("terms") / _TERMS_PER_ROW, F.lit(1.0)).alias("bulk")
+
+
+def with_optional_columns(vectors: DataFrame) -> DataFrame:
+    """A vector frame with `groups` and `owner`, empty where it had none."""
+    defaults = {"groups": F.array().cast("array<bigint>"), "owner": F.lit(None).cast("string")}
+    present = vectors.columns
+    return vectors.withColumns({name: defaults[name] for name in defaults if name not in present})
+
+
+def kind() -> Column:
+    """A hash that is equal for candidates that differ in nothing but their id."""
+    return F.xxhash64("terms", "weights", "groups", "owner").alias("kind")
+
+
+class Grid:
+    """The tiles into which some cells are cut, from one measurement of their sizes.
+
+    `visits` and `members` hold the space, `id`, `cell` and `bulk` of queries and candidates, and
+    are read twice. A visit may have a `radius` of its own.
+
+    Attributes:
+        most_slots: The greatest number of tiles that one visit takes.
+        smaller_side: Every cell has at most this many queries or at most this many candidates.
     """
-    item = [*space, "id"]
-    visits, members = _assign_tiles(
-        visits.select(*item, "cell", "bulk"), members.select(*item, "cell", "bulk"), space
-    )
-    return _run_tiles(visits.join(queries, item), members.join(candidates, item), search, space)
-
-
-def _assign_tiles(
-    visits: DataFrame, members: DataFrame, space: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add `lane` and `slot` to both sides, with one row for each tile that a row belongs to."""
-    tile_rows = Sizes.of(visits.sparkSession).tile_rows
-    cell = [*space, "cell"]
-    grid = (
-        visits.select(*cell, F.col("bulk").alias("visitors"))
-        .unionByName(members.select(*cell, F.col("bulk").alias("held")), allowMissingColumns=True)
-        .groupBy(*cell)
-        .agg(
-            F.ceil(2 * F.sum("visitors") / tile_rows).alias("lanes"),
-            F.ceil(F.sum("held") / tile_rows).alias("slots"),
-        )
-        .where(F.col("lanes").isNotNull() & F.col("slots").isNotNull())
-    )
-
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.col(count))
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def placed(side: DataFrame, lane: Column, slot: Column) -> DataFrame:
-        joined = join_skewed(side, grid, cell)
-        return joined.select(*side.columns, lane.alias("lane"), slot.alias("slot"))
-
-    return (
-        placed(visits, one_of("lanes"), each_of("slots")),
-        placed(members, each_of("lanes"), one_of("slots")),
-    )
-
-
-def _run_tiles(
-    queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
-) -> DataFrame:
-    """Shuffle both sides by tile and compute each tile's distances."""
-    space = list(space)
-    tile = [*space, "cell", "lane", "slot"]
-    defaults = {
-        "groups": F.array().cast("array<bigint>"),
-        "owner": F.lit(None).cast("string"),
-        "radius": F.lit(float(search.radius)),
-    }
-
-    def payload(side: DataFrame, is_query: bool) -> DataFrame:
-        present = set(side.columns)
-        return side.select(
-            *tile,
-            "id",
-            "terms",
-            "weights",
-            *(name if name in present else value.alias(name) for name, value in defaults.items()),
-            F.xxhash64("terms", "weights").alias("digest"),
-            F.lit(is_query).alias("is_query"),
+
+    def __init__(self, visits: DataFrame, members: DataFrame, space: Sequence[str]):
+        spark, self._space = visits.sparkSession, list(space)
+        bin_of_cell = F.pmod(F.xxhash64(*space, "cell"), F.lit(_BINS))
+        visits, members = (side.withColumn("bin", bin_of_cell) for side in (visits, members))
+        loads = (
+            visits.select("bin", F.col("bulk").alias("visiting"), F.lit(None).alias("held"))
+            .union(members.select("bin", F.lit(None), "bulk"))
+            .groupBy("bin")
+            .agg(
+                F.sum("visiting").alias("visiting"),
+                F.sum("held").alias("held"),
+                F.least(F.count("visiting"), F.count("held")).alias("smaller_side"),
+            )
+            .where(F.col("smaller_side") > 0)
+            .toArrow()
         )
+        bins, visiting, held, smaller_side = (column.to_numpy() for column in loads.columns)
+
+        tile_rows, cores = Sizes.of(spark).tile_rows, spark.sparkContext.defaultParallelism
+        slots = np.ceil(held / tile_rows).astype(int)
+        lane_rows = max(visiting @ slots / cores, _NARROWEST_LANE * tile_rows)
+        lanes = np.maximum(np.ceil(visiting / tile_rows), np.rint(visiting / lane_rows)).astype(int)
+        tiles, copies = lanes * slots, visiting @ slots + held @ lanes
+        self.most_slots = int(slots.max(initial=1))
+        self.smaller_side = int(smaller_side.max(initial=0))
+        self._n_tasks = int(min(tiles.sum(), max(cores, copies / _TASK_ROWS), _MOST_TASKS)) or 1
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from tile_neighbours(pa.Table.from_batches(batches), search, space)
+        layout = pa.table({"bin": bins, "lanes": lanes, "slots": slots, "tasks_end": tiles.cumsum()})
+        layout = F.broadcast(spark.createDataFrame(layout))
+        self._visits, self._members = visits.join(layout, "bin"), members.join(layout, "bin")
 
-    rows = payload(queries, True).unionByName(payload(candidates, False))
-    kinds = dict(rows.dtypes)
-    schema = ", ".join(f"{name} {kinds[name]}" for name in [*space, "id"])
-    schema += f", neighbour {kinds['id']}, owner string, distance double, shared int"
-    # A fixed task count: tiles are small in bytes but not in work, so they must not be coalesced.
-    rows = rows.repartition(2 * task_count(rows.sparkSession), *tile)
-    return rows.groupBy(*tile).applyInArrow(compare, schema)
+    @classmethod
+    def of_spaces(cls, queries: DataFrame, candidates: DataFrame, space: Sequence[str]) -> "Grid":
+        """The grid in which each space of two vector frames is a single cell."""
+        whole = ["*", F.lit(0).alias("cell"), bulk()]
+        return cls(queries.select(*whole), candidates.select(*whole), space)
+
+    def search(self, search: Search, vectors: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+        """Each query's list from each of its tiles, with the `radius` left for a further search.
+
+        Unless visits and members carry their vectors, the `vectors` of queries and of candidates
+        are joined on here, so those in cells that nobody visits never reach a task.
+        """
+        visits, members, item = self._visits, self._members, ["id", *self._space]
+        if vectors:
+            visits, members = visits.join(vectors[0], item), members.join(vectors[1], item)
+        radius = F.col("radius") if "radius" in visits.columns else F.lit(float(search.radius))
+        rows = self._placed(visits, radius, True).unionByName(self._placed(members, F.lit(0.0), False))
+
+        space, types = self._space, dict(rows.dtypes)
+        entry = f"distance: double, neighbour: {types['id']}, shared: int"
+        entry += ", owner: string" if search.per_owner else ""
+        schema = [f"{name} {types[name]}" for name in [*space, "id"]]
+        schema += ["radius double", f"found array<struct<{entry}>>"]
+
+        def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from tile_neighbours(pa.Table.from_batches(batches), search, space)
+
+        # Tiles are dealt out in turn: hashing would leave some cores with two and others with none.
+        tiles = rows.repartitionById(self._n_tasks, "task").groupBy("tile", "task", *space)
+        return tiles.applyInArrow(search_tile, ", ".join(schema))
+
+    def _placed(self, side: DataFrame, radius: Column, is_query: bool) -> DataFrame:
+        """One row for each tile that a row of this side belongs to."""
+        own, other = ("lanes", "slots") if is_query else ("slots", "lanes")
+        hashed, each = F.pmod(F.xxhash64("id"), F.col(own)), F.col("each")
+        lane, slot = (hashed, each) if is_query else (each, hashed)
+        number = lane * F.col("slots") + slot
+        turn = F.pmod(number + F.hash(*self._space, "cell"), F.col("lanes") * F.col("slots"))
+        return (
+            with_optional_columns(side)
+            .select("*", F.xxhash64("terms", "weights").alias("digest"), kind())
+            .withColumn("each", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select(
+                F.xxhash64("cell", number).alias("tile"),
+                ((F.col("tasks_end") - turn) % self._n_tasks).cast("int").alias("task"),
+                *self._space,
+                *("id", "terms", "weights", "groups", "owner", "digest", "kind"),
+                radius.alias("radius"),
+                F.lit(is_query).alias("is_query"),
+            )
+        )

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.functions.distances import Search
-from kindred.operators.neighbours import nearest_approximately
+from kindred.operators.lists import as_pairs
+from kindred.operators.neighbours import nearest
 from kindred.operators.pivots import nearest_by_pivots
 from kindred.operators.skew import running_total
-from kindred.operators.tiles import bulk, compare_in_cells
+from kindred.operators.tiles import Grid, bulk
 from kindred.plans.content import CORPUS, as_neighbour_rows, embedding_vectors
 from kindred.plans.labels import CHANNEL
-from kindred.plans.model import SimilarityModel, as_games
+from kindred.plans.model import LIST_COLUMNS, SimilarityModel, as_games
 from kindred.sources.catalogue import read_source
 from kindred.sources.workspace import materialize
 
@@ -38,10 +39,9 @@ def distance_percentiles(
         n_pairs.alias("n_pairs"), F.greatest(n_cells, F.lit(1)).alias("n_cells")
     )
     cell = F.pmod(F.xxhash64("id", *CHANNEL), F.col("n_cells")).alias("cell")
-    members = vectors.join(F.broadcast(per_channel), CHANNEL).select(*CHANNEL, "id", cell, bulk())
-    members = materialize(members)
+    members = vectors.join(F.broadcast(per_channel), CHANNEL).select(*vectors.columns, cell, bulk())
     histogram = materialize(
-        compare_in_cells(vectors, vectors, members, members, Search(), CHANNEL)
+        as_pairs(Grid(members, members, CHANNEL).search(Search()))
         .where(F.col("id") < F.col("neighbour"))
         .groupBy(*CHANNEL, "distance")
         .count()
@@ -58,10 +58,10 @@ def distance_percentiles(
 
 
 def similar_games_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the production lists, from comparing each game with a bounded number of others."""
+    """Nearly the production lists: on a large catalogue, 19 in 20 entries are the true nearest."""
     model = SimilarityModel.read(spark, data_dir)
-    found = nearest_approximately(model.vectors, model.vectors, model.rules.search, CHANNEL)
-    return as_games(found).select(*CHANNEL, "game1", "game2", "distance", "rn")
+    found = nearest(model.vectors, model.vectors, model.search(), CHANNEL, recall=0.95)
+    return as_games(found).select(*LIST_COLUMNS)
 
 
 def embedding_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Feature tables: labels, term statistics and weights."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kindred.functions.numbers import vector_length
 from kindred.functions.text import split_at_whitespace
 from kindred.operators import tfidf
+from kindred.operators.skew import number_rows
 from kindred.plans.labels import CHANNEL, GAME, game_labels, games_on_list, provider_classes
 from kindred.plans.model import Damping, SimilarityModel
 from kindred.sources.catalogue import Catalogue, read_source
@@ -43,12 +45,33 @@ def term_bucket(width: int | Column) -> Column:
     return F.pmod(F.xxhash64("term"), F.lit(width))
 
 
-def label_texts(labels: DataFrame) -> DataFrame:
-    """Each game's labels in code point order, joined by blanks into one `text`."""
-    counted = labels.groupBy(*GAME, "label").count()
-    repeats = F.repeat(F.concat(F.lit(" "), "label"), F.col("count").cast("int"))
-    pieces = F.sort_array(F.collect_list(F.struct("label", repeats.alias("piece"))))["piece"]
-    return counted.groupBy(*GAME).agg(F.substr(F.array_join(pieces, ""), F.lit(2)).alias("text"))
+def label_texts(labels: DataFrame, labels_per_part: int = 10_000) -> DataFrame:
+    """Each game's labels in code point order, joined by blanks into a `text`.
+
+    A game has one `part`, numbered 1. Only a catch-all id has so many labels that it needs more.
+    """
+    placed = number_rows(labels.select(*GAME, "label"), GAME, ["label"], "place")
+    part = F.ceil(F.col("place") / labels_per_part).alias("part")
+    text = F.array_join(F.sort_array(F.collect_list("label")), " ").alias("text")
+    return placed.groupBy("walletgameid", *CHANNEL, part).agg(text).select(*GAME, "part", "text")
+
+
+def hashed_weights(model: SimilarityModel, width: int = HASH_WIDTH) -> DataFrame:
+    """Each term of each game with its `bucket`, and the `bucket_tf` and `weight` of that bucket."""
+    same_bucket = Window.partitionBy("walletgameid", "bucket", *CHANNEL)
+    counts = materialize(
+        model.term_counts.withColumn("bucket", term_bucket(width).cast("int")).withColumns(
+            {
+                "bucket_tf": F.sum("tf").over(same_bucket),
+                "is_first": F.col("term") == F.min("term").over(same_bucket),
+            }
+        )
+    )
+    holders = counts.groupBy(*CHANNEL, "bucket").agg(F.count_if("is_first").alias("df"))
+    rarity = holders.join(model.sizes, CHANNEL).withColumn("idf", tfidf.idf(F.col("m"), F.col("df")))
+    return counts.join(materialize(rarity), ["bucket", *CHANNEL], "left").select(
+        *GAME, "term", "tf", "bucket", "bucket_tf", (F.col("bucket_tf") * F.col("idf")).alias("weight")
+    )
 
 
 def game_label_bags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,17 +134,7 @@ def damped_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights over a fixed number of hash buckets, for consumers that keep no vocabulary."""
-    model = SimilarityModel.read(spark, data_dir)
-    buckets = model.term_counts.groupBy(*GAME, term_bucket(HASH_WIDTH).alias("term")).agg(
-        F.sum("tf").alias("tf")
-    )
-    weights = tfidf.weigh(buckets, tfidf.fit_idf(buckets, model.sizes, CHANNEL), CHANNEL)
-    weights = weights.withColumnsRenamed({"term": "bucket", "tf": "bucket_tf"})
-    return (
-        model.term_counts.withColumn("bucket", term_bucket(HASH_WIDTH))
-        .join(weights, [*GAME, "bucket"])
-        .select(*GAME, "term", "tf", F.col("bucket").cast("int"), "bucket_tf", "weight")
-    )
+    return hashed_weights(SimilarityModel.read(spark, data_dir))
 
 
 def hash_width_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,5 +175,5 @@ def sample_game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("entries").isNotNull().alias("found"),
         F.col("entries.term").alias("terms"),
         F.col("entries.weight").alias("weights"),
-        tfidf.vector_length("entries.weight").alias("norm"),
+        vector_length("entries.weight").alias("norm"),
     )

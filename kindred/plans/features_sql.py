@@ -27,8 +27,12 @@ FROM (
 GROUP BY ALL"""
 
 GAME_LABEL_TEXTS = f"""{WITH_FEATURES}
-SELECT devicetype, walletgameid, string_agg(label, ' ' ORDER BY label) AS text
-FROM bag GROUP BY ALL"""
+SELECT devicetype, walletgameid, (place - 1) // 10000 + 1 AS part,
+       string_agg(label, ' ' ORDER BY label) AS text
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY devicetype, walletgameid ORDER BY label) AS place
+    FROM bag)
+GROUP BY ALL"""
 
 PROVIDER_CLASS_COUNTS = f"{WITH_FEATURES} SELECT * FROM used_games"
 

@@ -12,6 +12,7 @@ from kindred.sources.catalogue import Catalogue
 
 CHANNEL = ["devicetype"]
 GAME = ["devicetype", "walletgameid"]
+TERM = ["devicetype", "term"]
 
 # The label of a listing that names no provider.
 UNKNOWN_PROVIDER = "null"
@@ -105,6 +106,20 @@ def tag_markers(tags: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:
     )
 
 
+def game_roster(catalogue: Catalogue, rules: Rules = PRODUCTION) -> DataFrame:
+    """The `tag_markers` of every game with labels, also of those that have only listings."""
+    markers = tag_markers(catalogue.tags, rules)
+    if rules.tagged_only:
+        return markers.where(F.col("n_tag_rows") > 0)
+    listings = per_channel(usable_listings(catalogue.games, rules), rules.channels)
+    return (
+        markers.join(listings.groupBy(*GAME).count(), GAME, "full")
+        .where((F.col("n_tag_rows") > 0) | (F.col("count") > 0))
+        .withColumn("groups", F.coalesce("groups", F.array()))
+        .select(*markers.columns)
+    )
+
+
 def recommendable(markers: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:
     """The rows of `tag_markers` whose tags make the game a candidate."""
     matched = F.lit(rules.recommend_unmatched) | (F.col("walletgameid") != UNMATCHED_ID)

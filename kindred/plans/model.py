@@ -3,23 +3,28 @@
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kindred.functions.distances import Search
 from kindred.functions.text import split_at_whitespace
 from kindred.operators import tfidf
-from kindred.operators.neighbours import nearest
+from kindred.operators.neighbours import nearest, nearest_lists
+from kindred.operators.skew import spread
 from kindred.plans.labels import (
     CHANNEL,
     GAME,
+    TERM,
     game_labels,
+    game_roster,
     label_terms,
     recommendable,
-    tag_markers,
 )
 from kindred.settings import NOT_A_GAME_ID, PRODUCTION, Rules
 from kindred.sources.catalogue import Catalogue
-from kindred.sources.workspace import materialize
+from kindred.sources.workspace import materialize, materialize_all
+
+LIST_COLUMNS = [*CHANNEL, "game1", "game2", "distance", "rn"]
 
 
 @dataclass(frozen=True)
@@ -53,11 +58,10 @@ class Damping:
         m = F.col("m") + self.provider_documents + self.tag_documents
         return (
             statistics.drop("m")
-            .join(extra, [*CHANNEL, "term"], "full")
+            .join(extra, TERM, "full")
             .join(sizes, CHANNEL)
             .select(
-                *CHANNEL,
-                "term",
+                *TERM,
                 df.alias("df"),
                 m.alias("m"),
                 tfidf.idf(m, df).alias("idf"),
@@ -67,93 +71,132 @@ class Damping:
 
 
 class SimilarityModel:
-    """The tables between a catalogue and its neighbour lists, each built on first use.
+    """The tables between a catalogue and its neighbour lists.
 
-    All channels are handled in one plan, told apart by the `devicetype` column. Tables with
-    several readers are materialized, so the sources are scanned no more than twice.
+    All channels are handled in one plan, told apart by the `devicetype` column. Each table is built
+    on first use, and stored if it has several readers.
     """
 
     def __init__(
         self, catalogue: Catalogue, rules: Rules = PRODUCTION, damping: Damping | None = None
     ):
-        self.catalogue = catalogue
-        self.rules = rules
-        self.damping = damping
+        self.catalogue, self.rules, self.damping = catalogue, rules, damping
+        self.spark = catalogue.tags.sparkSession
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "SimilarityModel":
         return cls(Catalogue.read(spark, data_dir))
 
     @cached_property
+    def _counted(self) -> list[DataFrame]:
+        tags = spread(self.catalogue.tags, "walletgameid", "tagname")
+        labels = game_labels(Catalogue(tags, self.catalogue.games), self.rules)
+        return materialize_all(label_terms(labels), game_roster(self.catalogue, self.rules))
+
+    @property
     def term_counts(self) -> DataFrame:
         """`tf` per channel, game and term."""
-        return materialize(label_terms(game_labels(self.catalogue, self.rules)))
+        return self._counted[0]
+
+    @property
+    def roster(self) -> DataFrame:
+        """A row per channel and labelled game, with what its tags say about it."""
+        return self._counted[1]
 
     @cached_property
     def sizes(self) -> DataFrame:
         """`m`, the number of labelled games. It has one row per channel and is broadcast."""
-        return F.broadcast(tfidf.count_items(self.term_counts, CHANNEL, "walletgameid"))
+        return F.broadcast(self.roster.groupBy(*CHANNEL).agg(F.count("*").alias("m")))
 
     @cached_property
     def statistics(self) -> DataFrame:
         """`df`, `m` and `idf` per channel and term. Games that are not candidates count too."""
-        plain = tfidf.fit_idf(self.term_counts, self.sizes, CHANNEL)
-        return self.damping.apply(plain, self.sizes, self.rules) if self.damping else plain
+        fitted = tfidf.fit_idf(self.term_counts, self.sizes, CHANNEL)
+        if self.damping:
+            fitted = self.damping.apply(fitted, self.sizes, self.rules)
+        return materialize(fitted)
 
     @cached_property
     def weights(self) -> DataFrame:
-        """`tf` and `weight` per channel, game and term."""
+        """`tf`, `df` and `weight` per channel, game and term."""
         return tfidf.weigh(self.term_counts, self.statistics, CHANNEL)
 
-    @cached_property
-    def markers(self) -> DataFrame:
-        """The special and excluded tags of each tagged game."""
-        return tag_markers(self.catalogue.tags, self.rules)
-
     @cached_property
     def candidates(self) -> DataFrame:
-        """The rows of `markers` for the games that may be recommended."""
-        candidates = recommendable(self.markers, self.rules)
+        """The rows of `roster` for the games that may be recommended."""
+        candidates = recommendable(self.roster, self.rules)
         if not self.rules.listed_only:
             return candidates
-        listed = self.catalogue.games.select("walletgameid").distinct()
-        return candidates.join(listed.where(F.col("walletgameid") != NOT_A_GAME_ID), "walletgameid")
+        listed = self.catalogue.games.where(F.col("walletgameid") != NOT_A_GAME_ID)
+        return candidates.join(listed.select("walletgameid").distinct(), "walletgameid")
 
     @cached_property
-    def vectors(self) -> DataFrame:
-        """The candidates as a vector frame."""
-        return game_vectors(self.weights, self.candidates, "inner")
+    def candidate_ids(self) -> DataFrame:
+        """Channel and id of each candidate."""
+        return self.candidates.select(*GAME)
 
     @cached_property
-    def candidate_ids(self) -> DataFrame:
-        """Channel and id of each candidate, taken from `vectors` to spare the sources a scan."""
-        return self.vectors.select(*CHANNEL, F.col("id").alias("walletgameid"))
+    def vectors(self) -> DataFrame:
+        """The candidates as a vector frame."""
+        return self.vectors_of(self.candidates.select(*GAME, "groups"))
 
     def vectors_of(self, games: DataFrame) -> DataFrame:
-        """Vectors of the given `walletgameid`s wherever they have labels, candidates or not."""
-        return game_vectors(self.weights.join(games, "walletgameid", "left_semi"), self.markers)
+        """A materialized vector frame of rows per channel and game, which keep their columns."""
+        return materialize(game_vectors(self.weights, games))
+
+    def sides_for(self, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Queries and candidates for a search from a few `walletgameid`s, candidates or not.
+
+        Vectors spell out only the terms of these games, so even a catch-all id that has most of
+        the vocabulary stays short.
+        """
+        asked = asked.select("walletgameid").distinct().withColumn("is_query", F.lit(True))
+        terms = self.term_counts.join(asked, "walletgameid").select(*TERM, "is_query").distinct()
+        weights = self.weights.join(materialize(terms), TERM, "left")
+        games = (
+            self.roster.select(*GAME, "groups")
+            .join(asked, "walletgameid", "left")
+            .join(self.candidate_ids.withColumn("is_candidate", F.lit(True)), GAME, "left")
+        )
+        vectors = materialize(game_vectors(weights, games, is_private=F.col("is_query").isNull()))
+        roles = ("is_query", "is_candidate")
+        return tuple(vectors.where(F.col(role)).drop(*roles) for role in roles)
 
     def weigh_unseen(self, term_counts: DataFrame) -> DataFrame:
         """Weigh games from outside the catalogue without letting them change the statistics."""
-        return tfidf.weigh_unseen(term_counts, self.statistics, self.sizes, CHANNEL)
+        sizes = F.broadcast(self.statistics.select(*CHANNEL, "m").distinct())
+        return tfidf.weigh_unseen(term_counts, self.statistics, sizes, CHANNEL)
+
+    def search(self, k: int | None = None) -> Search:
+        """The search that the rules ask for, optionally with another length of the lists."""
+        return self.rules.search if k is None else replace(self.rules.search, k=k)
+
+    def lists(self, k: int | None = None) -> DataFrame:
+        """Every candidate's exact list as one row (see `kindred.operators.lists`)."""
+        return nearest_lists(self.vectors, self.vectors, self.search(k), CHANNEL)
 
     def neighbours(self, k: int | None = None, queries: DataFrame | None = None) -> DataFrame:
-        """The exact `k` nearest candidates of the `queries`, by default of all candidates."""
-        search = self.rules.search if k is None else replace(self.rules.search, k=k)
-        found = nearest(self.vectors if queries is None else queries, self.vectors, search, CHANNEL)
-        return as_games(found).select(*CHANNEL, "game1", "game2", "distance", "rn")
+        """The exact `k` nearest candidates of the vectors `queries`, or else of all candidates."""
+        queries = self.vectors if queries is None else queries
+        return _list_rows(nearest(queries, self.vectors, self.search(k), CHANNEL))
+
+    def neighbours_of(self, asked: DataFrame, k: int | None = None) -> DataFrame:
+        """The exact `k` nearest candidates of a few `walletgameid`s wherever they have labels."""
+        return _list_rows(nearest(*self.sides_for(asked), self.search(k), CHANNEL))
 
 
-def game_vectors(weights: DataFrame, markers: DataFrame, how: str = "left") -> DataFrame:
-    """A materialized vector frame of the weighted games, joined to their special tags."""
-    groups = markers.select(*CHANNEL, F.col("walletgameid").alias("id"), "groups")
-    return materialize(
-        tfidf.to_vectors(weights, CHANNEL, "walletgameid")
-        .join(groups, [*CHANNEL, "id"], how)
-        .withColumn("groups", F.coalesce("groups", F.array()))
-    )
+def game_vectors(
+    weights: DataFrame, games: DataFrame, is_private: Column | None = None
+) -> DataFrame:
+    """The vector frame of those `games`, rows per channel and game, that have `weights`."""
+    vectors = tfidf.to_vectors(weights, CHANNEL, "walletgameid", is_private)
+    return vectors.join(games.withColumnRenamed("walletgameid", "id"), ["id", *CHANNEL])
 
 
 def as_games(pairs: DataFrame) -> DataFrame:
     """Name the two sides of a search result `game1` and `game2`."""
     return pairs.withColumnsRenamed({"id": "game1", "neighbour": "game2"})
+
+
+def _list_rows(pairs: DataFrame) -> DataFrame:
+    return as_games(pairs).select(*LIST_COLUMNS)

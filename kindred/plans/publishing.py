@@ -1,9 +1,10 @@
 """The entry points that write recommendation tables."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from datetime import date, datetime, timezone
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from kindred.plans.ranking import (
     rank_all_listings,
     rank_main_listings,
 )
+from kindred.session import side_by_side
 from kindred.settings import PRODUCTION, TRIAL, Rules
 from kindred.sources.catalogue import Catalogue, SourceError, check_sources
 from kindred.sources.tables import OrcTable
@@ -51,6 +53,7 @@ def publish_similar_games(
     *,
     rules: Rules = PRODUCTION,
     keep_other_channels: bool = False,
+    resume: bool = False,
     after_channel: Callable[[ChannelOutcome], None] | None = None,
 ) -> DataFrame:
     """Rank similar games for every channel and customer group and publish them.
@@ -62,10 +65,11 @@ def publish_similar_games(
         target: Name of the ORC table, which is partitioned by channel and created if missing.
         run_date: 'yyyy-mm-dd' for the `rundate` column; today by default.
         keep_other_channels: Leave the rows of channels outside `rules.channels` in the table.
+        resume: Keep the channels that already hold this run date instead of computing them again.
         after_channel: Called as each channel ends. It may raise to stop the run.
 
     Returns:
-        The run's log, one row per channel. Its counts are only computed if it is read.
+        The run's log, one row per computed channel. It is only counted if it is read.
 
     Raises:
         SourceError: A table or column is missing. The target has not been touched.
@@ -75,25 +79,16 @@ def publish_similar_games(
     log.info("Publishing to %s for %s started", target, run_date)
     _require(game_tags=tags, games=games, customer_groups=customer_groups)
 
-    model = SimilarityModel(Catalogue(tags, games), rules)
-    neighbours = materialize(model.neighbours())
-    pairs_per_channel = dict(neighbours.groupBy(*CHANNEL).count().collect())
-    if rules.one_listing:
-        ranking = rank_main_listings(neighbours, games, rules)
-        customer_groups = customer_groups.select(*CUSTOMER_GROUP).distinct()
-    else:
-        ranking = rank_all_listings(neighbours, games)
-    rows = for_customer_groups(ranking.withColumn("rundate", F.lit(run_date)), customer_groups)
-
     table = published_table(tags.sparkSession, target)
-    table.prepare_for(rows)
-    has_audience = not customer_groups.isEmpty()
+    finished = _channels_dated(table, run_date) if resume else []
+    pending = tuple(channel for channel in rules.channels if channel not in finished)
+    model = SimilarityModel(Catalogue(tags, games), replace(rules, channels=pending or rules.channels))
     outcomes = []
-    for channel in rules.channels:
-        n_pairs = pairs_per_channel.get(channel, 0)
-        outcomes.append(_publish_channel(table, rows, channel, n_pairs, has_audience))
-        if after_channel:
-            after_channel(outcomes[-1])
+    if pending:
+        for outcome in _publish_channels(model, customer_groups, table, run_date):
+            outcomes.append(outcome)
+            if after_channel:
+                after_channel(outcome)
     if not keep_other_channels:
         for channel in set(table.parts()) - set(rules.channels):
             table.drop_part(channel)
@@ -155,7 +150,7 @@ def write_trial_list(
     (channel,) = rules.channels
     named = F.col("channel") == channel
     model = SimilarityModel(Catalogue(tags.where(named), games.where(named)), rules)
-    lists = model.neighbours(queries=model.vectors_of(query_games))
+    lists = model.neighbours_of(query_games)
     OrcTable(tags.sparkSession, target).overwrite(lists.drop(*CHANNEL))
 
 
@@ -177,19 +172,48 @@ def _require(**tables: DataFrame | None) -> None:
         raise
 
 
-def _publish_channel(
-    table: OrcTable, rows: DataFrame, channel: str, n_pairs: int, has_audience: bool
-) -> ChannelOutcome:
+def _channels_dated(table: OrcTable, run_date: str) -> list[str]:
+    """The channels last published for `run_date`. One row tells, as they are replaced whole."""
+
+    def is_current(channel: str) -> bool:
+        rows = table.read().where(F.col("devicetype") == channel).take(1)
+        return any(row.rundate == run_date for row in rows)
+
+    return list(filter(is_current, table.parts())) if table.exists() else []
+
+
+def _publish_channels(
+    model: SimilarityModel, customer_groups: DataFrame, table: OrcTable, run_date: str
+) -> Iterator[ChannelOutcome]:
+    """Search all of the model's channels at once, then write them one by one."""
+    rules, games = model.rules, model.catalogue.games
     started_at = datetime.now(timezone.utc)
-    log.info("Channel %s started", channel)
-    if n_pairs == 0:
-        log.error("Channel %s is skipped: its results are empty", channel)
-    if n_pairs and has_audience:
-        table.replace_parts(rows.where(F.col("devicetype") == channel))
+    for channel in rules.channels:
+        log.info("Channel %s started", channel)
+    lists = materialize(model.lists())
+    if rules.one_listing:
+        rank = partial(rank_main_listings, lists, games, rules)
+        customer_groups = customer_groups.select(*CUSTOMER_GROUP).distinct()
     else:
-        table.drop_part(channel)
-    log.info("Channel %s ended with %d pairs", channel, n_pairs)
-    return ChannelOutcome(channel, n_pairs, started_at, max(started_at, datetime.now(timezone.utc)))
+        rank = partial(rank_all_listings, lists, games)
+    pairs_per_channel = lists.groupBy(*CHANNEL).agg(F.sum(F.size("found.shared")))
+    ranking, pairs_per_channel, no_audience = side_by_side(
+        table.spark, rank, pairs_per_channel.collect, customer_groups.isEmpty
+    )
+    rows = for_customer_groups(ranking.withColumn("rundate", F.lit(run_date)), customer_groups)
+
+    table.prepare_for(rows)
+    for channel in rules.channels:
+        n_pairs = dict(pairs_per_channel).get(channel, 0)
+        if n_pairs == 0:
+            log.error("Channel %s is skipped: its results are empty", channel)
+        if n_pairs == 0 or no_audience:
+            table.drop_part(channel)
+        else:
+            table.replace_parts(rows.where(F.col("devicetype") == channel))
+        log.info("Channel %s ended with %d pairs", channel, n_pairs)
+        ended_at = max(started_at, datetime.now(timezone.utc))
+        yield ChannelOutcome(channel, n_pairs, started_at, ended_at)
 
 
 def _run_log(outcomes: list[ChannelOutcome], model: SimilarityModel, table: OrcTable) -> DataFrame:
@@ -201,7 +225,7 @@ def _run_log(outcomes: list[ChannelOutcome], model: SimilarityModel, table: OrcT
     return (
         table.spark.createDataFrame(outcomes, schema)
         .join(model.sizes.withColumnRenamed("m", "n_labelled"), CHANNEL, "left")
-        .join(counted(model.vectors, "n_candidates"), CHANNEL, "left")
+        .join(counted(model.candidates, "n_candidates"), CHANNEL, "left")
         .join(counted(table.read(), "n_published"), CHANNEL, "left")
         .fillna(0)
         .select(

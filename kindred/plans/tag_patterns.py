@@ -1,5 +1,7 @@
 """Patterns in how tags are given, over all channels."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from kindred.functions.times import utc_day
 from kindred.operators.itemsets import frequent_itemsets
 from kindred.operators.minhash import nearly_equal_sets
 from kindred.plans.labels import distinct_tags, is_usable_tag
+from kindred.session import side_by_side
 from kindred.settings import UNMATCHED_ID
 from kindred.sources.catalogue import read_source
 from kindred.sources.workspace import materialize
@@ -20,16 +23,16 @@ def tag_pairs(tag_sets: DataFrame, least_games: int) -> DataFrame:
 
     `tag_sets` is a materialized table with one row per game and distinct tag.
     """
-    n_games = _count_games(tag_sets)
-    found = frequent_itemsets(tag_sets, "walletgameid", "tagname", least_games, most_items=2)
-    tag1, tag2 = F.get("items", 0), F.get("items", 1)
-    singles = found.where(F.size("items") == 1).select(tag1, "n_baskets")
+    n_games, (singles, pairs) = side_by_side(
+        tag_sets.sparkSession,
+        partial(_count_games, tag_sets),
+        partial(frequent_itemsets, _as_baskets(tag_sets), least_games, most_items=2),
+    )
     both, n1, n2 = F.col("n_both"), F.col("n1"), F.col("n2")
     return (
-        found.where(F.size("items") == 2)
-        .select(tag1.alias("tag1"), tag2.alias("tag2"), F.col("n_baskets").alias("n_both"))
-        .join(singles.toDF("tag1", "n1"), "tag1")
-        .join(singles.toDF("tag2", "n2"), "tag2")
+        pairs.toDF("tag1", "tag2", "n_both")
+        .join(singles.toDF("tag1", "n1"), "tag1", "left")
+        .join(singles.toDF("tag2", "n2"), "tag2", "left")
         .select(
             "tag1",
             "tag2",
@@ -57,12 +60,16 @@ def common_tag_sets(
     """The combinations of tags that reach both a number and a percentage of the tagged games."""
     n_games = _count_games(tag_sets)
     needed = max(least_games, -(-n_games * least_percent // 100))
-    return frequent_itemsets(tag_sets, "walletgameid", "tagname", needed, most_tags).select(
-        F.col("items").alias("tags"),
-        F.size("items").alias("n_tags"),
-        F.col("n_baskets").alias("n_games"),
-        F.try_divide("n_baskets", F.lit(n_games)).alias("support"),
+    levels = (
+        level.select(
+            F.array(*level.columns[:size]).alias("tags"),
+            F.lit(size).alias("n_tags"),
+            F.col("n_baskets").alias("n_games"),
+            F.try_divide("n_baskets", F.lit(n_games)).alias("support"),
+        )
+        for size, level in enumerate(frequent_itemsets(_as_baskets(tag_sets), needed, most_tags), 1)
     )
+    return reduce(DataFrame.unionByName, levels)
 
 
 def monthly_reach(tags: DataFrame) -> DataFrame:
@@ -113,5 +120,9 @@ def reskin_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_reskins(distinct_tags(read_source(spark, data_dir, "game_tags")), 0.8)
 
 
+def _as_baskets(tag_sets: DataFrame) -> DataFrame:
+    return tag_sets.select(F.col("walletgameid").alias("basket"), F.col("tagname").alias("item"))
+
+
 def _count_games(tag_sets: DataFrame) -> int:
     return tag_sets.select("walletgameid").distinct().count()

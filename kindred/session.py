@@ -1,8 +1,11 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -27,6 +30,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True if the session runs in a single process, without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for a stage whose work is large compared with its input."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "1" if is_local(spark) else "200")
+    return max(int(configured), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a running session for the length of a `with` block."""
@@ -41,3 +55,10 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps at once, so that the cluster need not idle between their stages."""
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -84,7 +84,8 @@ class OrcTable:
             self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) {action} {part}", {"name": self.name})
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.format("orc")
+        # Repeated texts compress as well without ORC's dictionaries, which are slow to build.
+        writer = rows.write.format("orc").option("orc.dictionary.key.threshold", "0")
         return writer.partitionBy(self.part_column) if self.part_column else writer
 
     @contextmanager

@@ -1,27 +1,31 @@
 """Intermediate tables and scratch space in the shared folder named by `spark.checkpoint.dir`."""
 
-import tempfile
+import threading
 import uuid
+from functools import cache, partial
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kindred.session import is_local, side_by_side
+
 FOLDER_SETTING = "spark.checkpoint.dir"
 
+_making_local_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder on storage that every executor can reach.
 
     Only a local session, where there is one machine, falls back to a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(FOLDER_SETTING, None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"Set {FOLDER_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="kindred-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    folder = spark.conf.get(FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not is_local(spark):
+            raise RuntimeError(f"Set {FOLDER_SETTING} to a folder that all executors share")
+        with _making_local_folder:
+            folder = _local_folder().name
+    return f"{folder.rstrip('/')}/kindred-{spark.sparkContext.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -52,3 +56,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """A folder that lasts until the process ends."""
+    return TemporaryDirectory(prefix="kindred-", ignore_cleanup_errors=True)

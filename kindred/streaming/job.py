@@ -2,13 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kindred.plans.changes import in_batches
-from kindred.session import settings_applied
+from kindred.session import settings_applied, task_count
 from kindred.sources.catalogue import declared_schema, read_source
 from kindred.sources.upserts import UpsertTable
 from kindred.sources.workspace import scratch_folder
@@ -16,6 +17,9 @@ from kindred.sources.workspace import scratch_folder
 # The column that tells when a row of each streamed table arrived.
 ARRIVAL = {"game_tag_changes": "receivedat", "game_changes": "receivedat", "game_tags": "taggedat"}
 
+# Batches after which a job's tables are rewritten without their outdated rows.
+COMPACT_EVERY = 100
+
 # A row counts however late it is, so no watermark may evict state. It lives on disk instead.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,7 +53,12 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         """Run a batch `every` so often, such as '1 minute', or else only until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with settings_applied(self.spark, {**_STATE_ON_DISK, _RELEASE_STATE: str(not every)}):
+        settings = {
+            **_STATE_ON_DISK,
+            _RELEASE_STATE: str(not every),
+            "spark.sql.shuffle.partitions": str(task_count(self.spark)),
+        }
+        with settings_applied(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
                 for name, writer in self.writers().items()
@@ -70,7 +79,7 @@ class StreamJob(ABC):
 
     def table(self, name: str, like: DataFrame, key: Sequence[str]) -> UpsertTable:
         """A table of the job with the columns of `like`, where a later `batch` wins."""
-        schema = with_batch(like, 0).schema
+        schema = _with_batch(like, 0).schema
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key, ["batch"])
 
 
@@ -87,15 +96,17 @@ class AggregatingJob(StreamJob):
         totals = self.aggregate()
         table = self.table("totals", totals, self.key)
         writer = totals.writeStream.outputMode("update")
-        return {"totals": writer.foreachBatch(lambda rows, n: table.upsert(with_batch(rows, n)))}
+        return {"totals": writer.foreachBatch(partial(store_batch, table))}
 
     def result(self) -> DataFrame:
         return self.table("totals", self.aggregate(), self.key).read().drop("batch")
 
 
-def with_batch(rows: DataFrame, batch: int) -> DataFrame:
-    """Stamp rows with the number of the batch that produced them."""
-    return rows.withColumn("batch", F.lit(batch).cast("bigint"))
+def store_batch(table: UpsertTable, rows: DataFrame, batch: int) -> None:
+    """Upsert a batch's rows, stamped with its number, and now and then compact the table."""
+    table.upsert(_with_batch(rows, batch))
+    if batch % COMPACT_EVERY == COMPACT_EVERY - 1:
+        table.compact()
 
 
 def replay(
@@ -117,3 +128,7 @@ def replay(
             batches[table][delivery].write.parquet(f"{job.inbox}/{table}", mode="append")
         job.catch_up()
     return job.result()
+
+
+def _with_batch(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(batch).cast("bigint"))

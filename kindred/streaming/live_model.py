@@ -17,7 +17,7 @@ from kindred.settings import PRODUCTION, SHOWN, Rules
 from kindred.sources.catalogue import declared_schema, read_source
 from kindred.sources.upserts import UpsertTable
 from kindred.sources.workspace import materialize
-from kindred.streaming.job import AggregatingJob, StreamJob, replay, with_batch
+from kindred.streaming.job import AggregatingJob, StreamJob, replay, store_batch
 
 # No real term holds a blank. Every label gets this one too, so that its `df` is the channel's `m`.
 _ANY_LABEL = " "
@@ -85,8 +85,6 @@ class NewGameNeighbours(StreamJob):
         super().__init__(spark, inbox, folder)
         self._model, self._k = model, k
         self._known = materialize(known_games(model.catalogue))
-        self._statistics = materialize(model.statistics)
-        self._sizes = materialize(model.sizes)
         changes, lists = map(StructType.fromDDL, (declared_schema(TAG_FEED.name), self._LISTS))
         self._changes = UpsertTable(spark, f"{folder}/changes", changes, TAG_KEY, CHANGE_ORDER)
         self._lists = UpsertTable(spark, f"{folder}/lists", lists, ["game1"], ["batch"])
@@ -100,19 +98,19 @@ class NewGameNeighbours(StreamJob):
         fresh = materialize(TAG_FEED.latest(changes).join(self._known, "walletgameid", "left_anti"))
         if fresh.isEmpty():
             return
-        self._changes.upsert(fresh)
+        store_batch(self._changes, fresh, batch)
         touched = fresh.select("walletgameid").distinct()
         tags = materialize(TAG_FEED.written(self._changes.read(matching=touched)))
 
         rules = self._model.rules
-        terms = label_terms(tag_labels(tags, rules))
-        weights = tfidf.weigh_unseen(terms, self._statistics, self._sizes, CHANNEL)
+        weights = self._model.weigh_unseen(label_terms(tag_labels(tags, rules)))
+        queries = materialize(game_vectors(weights, tag_markers(tags, rules).select(*GAME, "groups")))
         lists = (
-            self._model.neighbours(self._k, game_vectors(weights, tag_markers(tags, rules)))
+            self._model.neighbours(self._k, queries)
             .groupBy("game1")
             .agg(F.collect_list(F.struct(*CHANNEL, "game2", "distance", "rn")).alias("entries"))
         )
-        self._lists.upsert(with_batch(touched.toDF("game1").join(lists, "game1", "left"), batch))
+        store_batch(self._lists, touched.toDF("game1").join(lists, "game1", "left"), batch)
 
     def result(self) -> DataFrame:
         entries = self._lists.read().select("game1", F.inline("entries"))

@@ -15,7 +15,7 @@ from kindred.plans.changes import LISTING_FEED, TAG_FEED
 from kindred.plans.labels import is_real_game
 from kindred.sources.upserts import UpsertTable
 from kindred.sources.workspace import materialize
-from kindred.streaming.job import StreamJob, replay, with_batch
+from kindred.streaming.job import StreamJob, replay, store_batch
 
 TAGGING_TIME = timedelta(hours=24)
 
@@ -63,7 +63,7 @@ class TaggingDelay(StreamJob):
         first, last = events.agg(F.min("period"), F.max("period")).first()
         if first is None:
             return
-        self._events.upsert(events)
+        store_batch(self._events, events, batch)
 
         def periods_up_to(offset: int) -> DataFrame:
             near = F.sequence(F.col("period") - 1, F.col("period") + offset)
@@ -79,7 +79,7 @@ class TaggingDelay(StreamJob):
         additions = nearby.where("is_tag").withColumnRenamed("changedat", "at")
         counts = count_points(intervals, additions, "walletgameid")
         delays = listings.join(counts.toDF("changeid", "n_adds", "first_add_at"), "changeid")
-        self._delays.upsert(with_batch(delays, batch))
+        store_batch(self._delays, delays, batch)
 
     def result(self) -> DataFrame:
         return self._delays.read().drop("batch")

@@ -2,20 +2,6 @@
 
 import math
 from collections import Counter
-from typing import NamedTuple
-
-
-class Item(NamedTuple):
-    space: str
-    id: int
-    terms: list[int]
-    weights: list[float]
-    groups: list[int]
-    owner: str | None
-
-
-ITEM_SCHEMA = """space string, id bigint, terms array<bigint>, weights array<double>,
-    groups array<bigint>, owner string"""
 
 
 def distance(first, second, search):

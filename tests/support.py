@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections import Counter
+from contextlib import suppress
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -29,7 +31,6 @@ ARROW_SCHEMAS = {
 LARGE_DATA_SETTINGS = {
     "spark.kindred.search.scanRows": "0",
     "spark.kindred.search.tileRows": "48",
-    "spark.kindred.search.cellRows": "8",
     "spark.kindred.hotGroupRows": "20",
 }
 
@@ -75,8 +76,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     if not isinstance(expected, list):
         assert actual.schema.names == expected.schema.names
         expected = rows_of(expected)
-    found, wanted = sorted(rows_of(actual), key=_sort_key), sorted(expected, key=_sort_key)
-    for row, other in zip(found, wanted):
+    found, wanted = rows_of(actual), expected
+    for row, other in zip(_unmatched(found, wanted), _unmatched(wanted, found)):
         assert row == other or _close(row, other), f"got {row}, expected {other}"
     assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
 
@@ -87,6 +88,13 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def _unmatched(rows: list[tuple], others: list[tuple]) -> list[tuple]:
+    """In order, the rows without an exact copy among the others; all, if they hold lists."""
+    with suppress(TypeError):
+        rows = (Counter(rows) - Counter(others)).elements()
+    return sorted(rows, key=_sort_key)
+
+
 def _is_float(value) -> bool:
     return isinstance(value, float) or (isinstance(value, list) and any(map(_is_float, value)))
 

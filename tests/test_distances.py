@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from kindred.functions.distances import Search, tile_neighbours
 from tests import brute_force
-from tests.brute_force import Item
+from tests.vectors import SEARCHES, Item, themed_items, unit_length
 
 TILE_SCHEMA = pa.schema(
     {
@@ -21,6 +21,7 @@ TILE_SCHEMA = pa.schema(
         "owner": pa.string(),
         "radius": pa.float64(),
         "digest": pa.int64(),
+        "kind": pa.int64(),
         "is_query": pa.bool_(),
     }
 )
@@ -53,14 +54,19 @@ def run_tile(queries, candidates, search):
             **item._asdict(),
             "radius": search.radius,
             "digest": hash(repr((item.terms, item.weights))),
+            "kind": hash(repr(item[2:])),
             "is_query": is_query,
         }
         for side, is_query in ((queries, True), (candidates, False))
         for item in side
     ]
     batches = tile_neighbours(pa.Table.from_pylist(rows, TILE_SCHEMA), search, ["space"])
-    found = [row for batch in batches for row in batch.to_pylist()]
-    return sorted((row["space"], row["id"], row["neighbour"], row["distance"]) for row in found)
+    return sorted(
+        (row["space"], row["id"], entry["neighbour"], entry["distance"])
+        for batch in batches
+        for row in batch.to_pylist()
+        for entry in row["found"]
+    )
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -71,6 +77,20 @@ def test_a_tile_equals_brute_force(everyone, search):
     assert run_tile(queries, candidates, search) == sorted(expected)
 
 
+@pytest.mark.parametrize("kind", SEARCHES)
+def test_skipping_most_of_a_large_tile_loses_no_neighbour(kind):
+    search, everyone = SEARCHES[kind], themed_items(3000, seed=kind)
+    everyone = unit_length(everyone) if search.cosine else everyone
+    queries = everyone[:140]
+    expected = brute_force.neighbours(queries, everyone, search)
+    assert run_tile(queries, everyone, search) == sorted(expected)
+
+
+def test_a_tile_with_one_side_empty_gives_nothing():
+    some = themed_items(3, seed=1)
+    assert run_tile(some, [], Search(k=1)) == run_tile([], some, Search(k=1)) == []
+
+
 def test_tiny_differences_between_long_vectors_are_not_lost():
     weights = [[1e7 / 3, 1e6 / 7, small] for small in (0.0, 0.0, 0.000004)]
     alike = [Item("s", number, [1, 2, 3], values, [], None) for number, values in enumerate(weights)]

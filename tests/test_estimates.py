@@ -17,9 +17,14 @@ from kindred.plans.estimates import (
 from kindred.plans.features import HASH_WIDTH, hash_width_report, hashed_tfidf_vectors
 from kindred.plans.model import SimilarityModel
 from kindred.plans.tag_patterns import reskin_pairs_approx, tag_reach_approx
+from kindred.session import settings_applied
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
 GAME = ["devicetype", "walletgameid"]
+APPROXIMATE_EVEN_IF_SMALL = {
+    "spark.kindred.search.scanRows": "0",
+    "spark.kindred.search.tileRows": "200",
+}
 
 
 def exact(data_dir, text):
@@ -40,11 +45,13 @@ def hits(found, pairs, query, neighbour, k):
 
 def test_approximate_games(spark, data_dir):
     pairs = exact(data_dir, f"{model_sql.WITH_LISTS} SELECT * FROM pairs")
-    found = similar_games_approx(spark, data_dir).toArrow().to_pandas()
+    with settings_applied(spark, APPROXIMATE_EVEN_IF_SMALL):
+        found = similar_games_approx(spark, data_dir).toArrow().to_pandas()
     marked = hits(found, pairs, ["devicetype", "game1"], "game2", 50)
     assert marked.groupby("devicetype").hit.mean().min() >= 0.9
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_approximate_embeddings(spark, data_dir):
     text = "SELECT vec_id, neighbour_id, round(plain, 6) AS distance FROM pairs"
     pairs = exact(data_dir, f"{content_sql.WITH_EMBEDDING_PAIRS} {text}")

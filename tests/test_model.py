@@ -87,7 +87,7 @@ def test_strict_rules_drop_shared_channel_minigames_and_unlisted_games(catalogue
 
 
 def test_ranking_fans_out_over_listings_and_keeps_unlisted_games(model):
-    ranking = rank_all_listings(model.neighbours(), model.catalogue.games)
+    ranking = rank_all_listings(model.lists(), model.catalogue.games)
     desktop = ranking.where(F.col("devicetype") == "Desktop").orderBy("rn").collect()
     assert len(desktop) == 40
     assert [row.g2 for row in desktop if row.g1 == 101] == [102, 103, 1030, 107, None, 104]

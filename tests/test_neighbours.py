@@ -1,80 +1,54 @@
 """The distributed search equals brute force, whichever way it goes."""
 
-import math
-import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from kindred.functions.distances import Search
-from kindred.operators.neighbours import (
-    nearest,
-    nearest_approximately,
-    within_radius,
-    without_surplus_copies,
-)
+from kindred.operators.lists import FAN_IN
+from kindred.operators.neighbours import nearest, within_radius
 from kindred.operators.term_index import TermIndex
+from kindred.operators.tiles import Grid
 from kindred.session import settings_applied
 from kindred.sources.workspace import materialize
 from tests import brute_force
-from tests.brute_force import ITEM_SCHEMA, Item
 from tests.support import LARGE_DATA_SETTINGS, rows_of
+from tests.vectors import ITEM_SCHEMA, SEARCHES, Item, random_items, themed_items, unit_length
 
 SPACE = ["space"]
 ROUTES = {"scan": {"spark.kindred.search.tileRows": "48"}, "index": LARGE_DATA_SETTINGS}
-SEARCHES = {
-    "plain": Search(5),
-    "bonus": Search(5, bonus=3.0),
-    "additive": Search(3, bonus=2.0, additive=True, larger_id_first=False),
-    "varied": Search(5, bonus=3.0, per_owner=2),
-    "cosine": Search(5, radius=0.999999, cosine=True),
-    "radius": Search(radius=4.0, bonus=3.0),
-}
-
-
-def random_items(count, seed):
-    """Sparse vectors with a third of copies, some very long or empty, and two tiny spaces."""
-    rng = random.Random(seed)
-    items = []
-    for number in range(count):
-        size = rng.choice([0, 1, 2, 5, 5, 8, 8, 12])
-        terms = sorted({int(200 ** rng.random()) for _ in range(size)})
-        if number % 40 == 1:
-            terms = sorted(rng.sample(range(1, 400), 150))
-        weights = [rng.choice([1, 1, 2]) * math.log(term) / (1 + len(terms) // 30) for term in terms]
-        groups = sorted(rng.sample(range(4), rng.choice([0, 0, 1, 3])))
-        if number % 3 == 0:
-            terms, weights, groups = [2, 7, 90], [0.7, 1.9, 4.5], [1]
-        space = "alone" if number == 2 else "few" if number % 50 == 4 else "many"
-        items.append(Item(space, number, terms, weights, groups, rng.choice([None, "a", "a", "b"])))
-    return items
-
-
-def unit_length(items):
-    return [
-        item._replace(weights=[weight / math.hypot(*item.weights) for weight in item.weights])
-        for item in items
-        if any(item.weights)
-    ]
 
 
 def frame(spark, items):
     return materialize(spark.createDataFrame(items, ITEM_SCHEMA))
 
 
+def assert_exact(spark, queries, candidates, search):
+    run = nearest if search.k else within_radius
+    found = run(frame(spark, queries), frame(spark, candidates), search, SPACE)
+    order = ["rn"] if search.k else ["distance", F.desc("neighbour")]
+    found = found.repartition(1).sortWithinPartitions("id", *order)
+    expected = brute_force.neighbours(queries, candidates, search)
+    assert rows_of(found.select("space", "id", "neighbour", "distance")) == expected
+
+
 @pytest.mark.parametrize("route", ROUTES)
 @pytest.mark.parametrize("kind", SEARCHES)
 def test_search_is_exact(spark, kind, route):
     search, items = SEARCHES[kind], random_items(200, seed=kind)
+    items += [item._replace(id=200 + item.id) for item in themed_items(200, seed=kind)]
     items = unit_length(items) if search.cosine else items
-    queries, candidates = items[:-30], items[20:]
     with settings_applied(spark, ROUTES[route]):
-        run = nearest if search.k else within_radius
-        found = run(frame(spark, queries), frame(spark, candidates), search, SPACE)
-        order = ["rn"] if search.k else ["distance", F.desc("neighbour")]
-        found = rows_of(found.orderBy("id", *order).select("space", "id", "neighbour", "distance"))
-    assert found == brute_force.neighbours(queries, candidates, search)
+        assert_exact(spark, items[:170] + items[200:], items[20:], search)
+
+
+def test_the_lists_from_very_many_tiles_are_merged_in_steps(spark):
+    items = themed_items(600, seed=2)
+    with settings_applied(spark, {"spark.kindred.search.tileRows": "4"}):
+        grid = Grid.of_spaces(frame(spark, items[:3]), frame(spark, items), SPACE)
+        assert grid.most_slots > 2 * FAN_IN
+        assert_exact(spark, items[:3], items, SEARCHES["varied"])
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -87,7 +61,7 @@ def test_the_index_finds_neighbours_that_share_no_term(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_approximate_lists_are_complete_and_their_distances_true(spark):
     search, items = SEARCHES["bonus"], random_items(200, seed=1)
-    found = nearest_approximately(frame(spark, items), frame(spark, items), search, SPACE).collect()
+    found = nearest(frame(spark, items), frame(spark, items), search, SPACE, recall=0.5).collect()
     exact = brute_force.neighbours(items, items, search)
     assert Counter(row.id for row in found) == Counter(row[1] for row in exact)
     for row in found:
@@ -96,8 +70,9 @@ def test_approximate_lists_are_complete_and_their_distances_true(spark):
 
 def test_a_huge_group_of_copies_shrinks_to_the_ones_that_can_win(spark):
     copies = [Item("s", number, [1], [1.0], [], None) for number in range(500)]
-    kept = without_surplus_copies(frame(spark, copies), Search(3), SPACE)
-    assert sorted(row.id for row in kept.collect()) == [496, 497, 498, 499]
+    vectors = frame(spark, copies)
+    index = TermIndex(vectors, vectors, Search(3), SPACE, scan_copies=1)
+    assert sorted(row.id for row in index.bands.collect()) == [496, 497, 498, 499]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -108,8 +83,10 @@ def test_work_per_query_does_not_grow_with_unrelated_items(spark):
             for number in range(5 * n_series)
         ]
         vectors = frame(spark, items)
-        index = TermIndex(vectors, vectors, Search(radius=5.0), SPACE)
-        visits = index.needed_visits(vectors.withColumn("radius", F.lit(5.0)))
-        return visits.select("cell").join(index.members, "cell").count() / len(items)
+        index = TermIndex(vectors, vectors, Search(radius=5.0), SPACE, scan_copies=1)
+        in_bands = index.first_band_visits().select("cell")
+        in_bands = in_bands.union(index.later_band_visits().select("cell")).join(index.bands, "cell")
+        in_shards = index.shard_visits().select("cell").join(index.shards, "cell")
+        return (in_bands.count() + in_shards.count()) / len(items)
 
-    assert comparisons_per_query(20) == comparisons_per_query(400) == 5
+    assert comparisons_per_query(4000) == pytest.approx(comparisons_per_query(200), abs=2)

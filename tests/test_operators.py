@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from kindred.operators.graph import connected_components, fewest_hops, follow_links
 from kindred.operators.intervals import count_points
@@ -15,12 +16,13 @@ from tests.support import assert_same_rows, rows_of
 LINKS = "space string, source bigint, target bigint"
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("piece_links", [25, 1000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, piece_links):
     pairs = [("a", n, n + 1) for n in range(300)] + [("a", 1000, n) for n in range(1001, 1100)]
     pairs += [("b", 0, 1000)]
-    links = spark.createDataFrame(pairs + [(space, b, a) for space, a, b in pairs], LINKS)
+    links = spark.createDataFrame(pairs, LINKS)
     components = {}
-    for space, node, component in rows_of(connected_components(links, ["space"])):
+    for space, node, component in rows_of(connected_components(links, ["space"], piece_links)):
         components.setdefault((space, component), set()).add(node)
     expected = [{0, 1000}, set(range(1000, 1100)), set(range(301))]
     assert sorted(components.values(), key=len) == expected
@@ -60,10 +62,17 @@ def test_itemsets_are_whole_when_baskets_are_split_in_pieces(spark):
     )
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     rows = spark.createDataFrame(rows, "basket int, item int")
-    found = frequent_itemsets(rows, "basket", "item", 8, most_items=3, piece_items=4)
-    expected = [(list(items), count) for items, count in counts.items() if count >= 8]
-    assert {len(items) for items, _ in expected} == {1, 2, 3}
-    assert_same_rows(found, expected)
+    levels = frequent_itemsets(rows, 8, most_items=3, piece_items=4)
+    expected = [(*items, count) for items, count in counts.items() if count >= 8]
+    assert {len(row) - 1 for row in expected} == {1, 2, 3}
+    assert sorted(row for level in levels for row in rows_of(level)) == sorted(expected)
+
+
+def test_the_pairs_of_a_giant_basket_are_never_listed(spark):
+    items = spark.range(200_000).select(F.col("id").alias("item"))
+    rows = items.withColumn("basket", F.explode(F.array(F.lit(-1), F.floor(F.col("item") / 2))))
+    _, pairs = frequent_itemsets(rows, 2, most_items=2)
+    assert_same_rows(pairs, [(item, item + 1, 2) for item in range(0, 200_000, 2)])
 
 
 @pytest.mark.usefixtures("as_if_large")
