@@ -1,4 +1,4 @@
-"""The command line: publish from catalog tables, run a job on a folder, or start a stream."""
+"""The command line: work on catalog tables, run a job on a folder, or start a stream."""
 
 import argparse
 import inspect
@@ -13,21 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from kindred import learning, plans, streaming
 from kindred.plans import publishing
 from kindred.plans.labels import games_on_list
+from kindred.plans.model import SimilarityModel
+from kindred.plans.quality import sort_out_sources
+from kindred.plans.upkeep import backfill_lists
 from kindred.session import build_session
 from kindred.settings import PRODUCTION, STRICT
-from kindred.sources.catalogue import SourceError, find_table
+from kindred.sources.catalogue import Catalogue, SourceError, check_sources, find_table
 from kindred.sources.tables import WriteError
+from kindred.streaming.live_model import LiveTermStatistics, NewGameNeighbours
 from kindred.streaming.tag_feed import EditSessions, TagActivity, TagIngest, TagState
 from kindred.streaming.tagging_delay import TaggingDelay
 
 log = logging.getLogger(__name__)
 
+# The options that name a source table, and their defaults.
+SOURCES = {
+    "tags": "game_tags",
+    "games": "games",
+    "groups": "customer_groups",
+    "lists": "listed_games",
+}
 STREAMS = {
     "tag-ingest": TagIngest,
     "tag-state": TagState,
     "tag-activity": TagActivity,
     "edit-sessions": EditSessions,
     "tagging-delay": TaggingDelay,
+    "term-statistics": LiveTermStatistics,
+    "new-game-neighbours": NewGameNeighbours,
 }
 
 
@@ -36,7 +49,8 @@ def folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     jobs = {}
     for package in (plans, streaming, learning):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
                 signature = inspect.signature(function)
                 takes_folder = list(signature.parameters) == ["spark", "data_dir"]
                 if takes_folder and signature.return_annotation is DataFrame and name[0] != "_":
@@ -65,37 +79,45 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kindred", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: Callable | None, purpose: str) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable | None, purpose: str, *sources: str, target: str | None = None
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(command=action)
+        if target:
+            added.add_argument("target", help=f"name of the {target}")
+        for source in sources:
+            added.add_argument(f"--{source}", default=SOURCES[source], help="default: %(default)s")
         return added
 
-    publish = command("publish", _publish, "publish similar games to an ORC table")
-    trial = command("trial", _trial, "write the trial lists of a hand-kept list of games")
-    groups = command("add-groups", _add_groups, "serve newly enabled customer groups")
-    withdraw = command("withdraw", _withdraw, "empty a published table")
-    for each in (publish, trial, groups, withdraw):
-        each.add_argument("target", help="name of the table")
-    for each in (publish, trial):
-        each.add_argument("--tags", default="game_tags", help="name of the tag table")
-        each.add_argument("--games", default="games", help="name of the listing table")
-    for each in (publish, groups):
-        each.add_argument("--groups", default="customer_groups", help="name of the group table")
+    both = "tags", "games"
+    publish = command("publish", _publish, "publish similar games", *both, "groups", target="table")
     publish.add_argument("--run-date", help="yyyy-mm-dd; today by default")
     publish.add_argument("--channels", nargs="+", default=PRODUCTION.channels)
     publish.add_argument("--keep-other-channels", action="store_true")
     publish.add_argument("--neighbours", type=int, default=PRODUCTION.neighbours)
     publish.add_argument("--strict", action="store_true", help="apply the stricter rules")
-    trial.add_argument("--lists", default="listed_games", help="name of the table of lists")
+    publish.add_argument("--resume", action="store_true", help="keep channels that have this date")
+    publish.add_argument("--log-table", help="table to which the run's log is appended")
+
+    trial = command("trial", _trial, "write a few games' lists", *both, "lists", target="table")
     trial.add_argument("--list-name", default="top")
 
+    backfill = command("backfill", _backfill, "rebuild past dates' lists", *both, target="table")
+    backfill.add_argument("run_dates", nargs="+", metavar="yyyy-mm-dd")
+    backfill.add_argument("--redo", action="store_true", help="also replace finished dates")
+
+    command("add-groups", _add_groups, "serve new customer groups", "groups", target="table")
+    command("withdraw", _withdraw, "empty a published table", target="table")
+    command("validate", _validate, "set unusable source rows aside", *both, target="database")
+
     command("jobs", None, "list the jobs that `run` takes")
     run = command("run", _run, "run a job on a folder of Parquet tables")
     run.add_argument("job", choices=folder_jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output", help="new Parquet folder for the result; else some rows are shown")
 
-    stream = command("stream", _stream, "run a streaming job on the change feeds")
+    stream = command("stream", _stream, "run a streaming job", *both)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="folder with a subfolder of arriving files per feed")
     stream.add_argument("folder", help="folder for the job's output and state")
@@ -111,6 +133,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
         options.run_date,
         rules=replace(rules, channels=tuple(options.channels), neighbours=options.neighbours),
         keep_other_channels=options.keep_other_channels,
+        resume=options.resume,
+        log_table=options.log_table,
     ).show(truncate=False)
 
 
@@ -121,6 +145,10 @@ def _trial(spark: SparkSession, options: argparse.Namespace) -> None:
     publishing.write_trial_list(tags, games, query_games, options.target)
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    backfill_lists(_catalogue(spark, options), options.target, options.run_dates, redo=options.redo)
+
+
 def _add_groups(spark: SparkSession, options: argparse.Namespace) -> None:
     publishing.add_customer_groups(find_table(spark, options.groups), options.target)
 
@@ -129,6 +157,10 @@ def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
     publishing.withdraw_recommendations(spark, options.target)
 
 
+def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
+    sort_out_sources(*_catalogue(spark, options), options.target).show()
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     result = folder_jobs()[options.job](spark, options.data_dir)
     if options.output:
@@ -138,9 +170,20 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = STREAMS[options.job](spark, options.inbox, options.folder)
+    kind, fixed = STREAMS[options.job], []
+    if kind is LiveTermStatistics:
+        fixed = [_catalogue(spark, options).games]
+    elif kind is NewGameNeighbours:
+        fixed = [SimilarityModel(_catalogue(spark, options))]
+    job = kind(spark, options.inbox, options.folder, *fixed)
     if options.every:
         job.start(options.every)
         spark.streams.awaitAnyTermination()
     else:
         job.catch_up()
+
+
+def _catalogue(spark: SparkSession, options: argparse.Namespace) -> Catalogue:
+    tags, games = find_table(spark, options.tags), find_table(spark, options.games)
+    check_sources({"game_tags": tags, "games": games})
+    return Catalogue(tags, games)

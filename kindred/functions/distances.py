@@ -1,34 +1,9 @@
-"""The exact neighbours within one bounded tile of queries and candidates.
-
-Terms are split into the tile's few *common* ones, which go through a dense matrix product, and the
-*rare* ones, which go through inverted lists. Two vectors are at least as far apart as their rare
-parts. So with the candidates sorted by the length of that part, a query is measured only against
-the first few of them and against the later ones with which it shares enough rare terms.
-"""
+"""How far apart two vectors are, and which of them count as neighbours."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from kindred.functions.numbers import DECIMALS
-from kindred.functions.sparse import SparseRows, occurrence, run_starts
-
-# Numbers in the dense matrix of common terms, and pairs of rare entries multiplied at a time.
-_MOST_DENSE = 2**24
-_MOST_MEETINGS = 2**19
-# Queries measured at a time, and shortlisted pairs ranked at a time.
-_STRIP = 128
-_RANKED = 2**16
-# Candidates that are measured first, to see how many of the others can be skipped.
-_PROBED = 384
-# Measuring a single pair costs as much as this many pairs of a matrix product.
-_PAIR_COST = 48
-# Below this share of |a|^2, the value of |a|^2 + |b|^2 - 2ab has lost too many digits.
-_CANCELLATION = 1e-8
 
 
 @dataclass(frozen=True)
@@ -61,174 +36,15 @@ class Search:
         if self.per_owner is not None and (self.k is None or self.per_owner < 1):
             raise ValueError("per_owner must be at least 1 and needs k")
 
+    def distances(self, squares: np.ndarray, shared: np.ndarray | int = 0) -> np.ndarray:
+        """Unrounded distances, from squared Euclidean ones and the numbers of shared groups."""
+        squares = np.maximum(squares, 0)
+        return (squares / 2 if self.cosine else np.sqrt(squares)) - self._bonuses(shared)
 
-def tile_neighbours(table: pa.Table, search: Search, space: list[str]) -> Iterator[pa.RecordBatch]:
-    """Yield a row for each query that has neighbours among the tile's candidates.
-
-    `found` lists them, nearest first. `radius` is the query's own, or less if the list is full.
-    """
-    tie_order = "descending" if search.larger_id_first else "ascending"
-    (rows,) = table.sort_by([("is_query", "ascending"), ("id", tie_order)]).to_batches()
-    if rows["is_query"].true_count in (0, len(rows)):
-        return
-    tile = _Tile(rows, search)
-    for shortlist in tile.shortlists():
-        query, candidate, distance, shared = tile.ranked(*shortlist)
-        firsts = run_starts(query)
-        offsets = np.append(firsts, len(query))
-        is_full = np.diff(offsets) == search.k
-        entries = {"distance": distance, "neighbour": rows["id"].take(candidate), "shared": shared}
-        if search.per_owner:
-            entries["owner"] = rows["owner"].take(candidate)
-        found = pa.ListArray.from_arrays(offsets, pa.record_batch(entries).to_struct_array())
-        radius = np.where(is_full, distance[offsets[1:] - 1], tile.radii[query[firsts]])
-        askers = rows.select([*space, "id"]).take(query[firsts])
-        yield askers.append_column("radius", pa.array(radius)).append_column("found", found)
-
-
-class _Tile:
-    """A tile's vectors. They are known by their row number, and the lower number wins a tie."""
-
-    def __init__(self, rows: pa.RecordBatch, search: Search):
-        self.search = search
-        n_candidates = rows["is_query"].false_count
-        self.queries = np.arange(n_candidates, len(rows))
-        self.digests, self.radii = rows["digest"].to_numpy(), rows["radius"].to_numpy()
-        self.itself = pc.index_in(rows["id"], rows["id"][:n_candidates]).fill_null(-1).to_numpy()
-        owners = pc.dictionary_encode(rows["owner"], null_encoding="encode").indices
-        self.owners = owners.to_numpy().astype(np.int64)
-
-        groups = SparseRows.from_lists(rows["groups"], rows["groups"])
-        self.n_groups = groups.lengths
-        self.groups = np.full((groups.lengths.max(), len(rows)), -1, np.int32)
-        self.groups[:, n_candidates:] = -2
-        self.groups[occurrence(groups.rows()), groups.rows()] = groups.columns
-
-        self.vectors = SparseRows.from_lists(rows["terms"], rows["weights"])
-        is_common = self._common_terms(n_candidates)
-        self.common, self.rare = self.vectors.select(is_common), self.vectors.select(~is_common)
-        self.rare_squares = self.rare.totals(self.rare.values**2)
-        self.squares = self.rare_squares + self.common.totals(self.common.values**2)
-
-        # A candidate that loses every tie against k + 1 copies of itself is in no list.
-        copies = occurrence(rows["kind"][:n_candidates].to_numpy())
-        candidates = np.flatnonzero(copies <= (search.k or n_candidates))
-        self.candidates = candidates[np.argsort(self.rare_squares[candidates], kind="stable")]
-        self.least_squares = self.rare_squares[self.candidates]
-        self.dense = self.common.take(self.candidates).dense()
-        self.holders = self.rare.take(self.candidates).transposed()
-
-    def shortlists(self) -> Iterator[Iterator[np.ndarray]]:
-        """Query, candidate and squared distance of the pairs that may belong to a list."""
-        from_origin = self._distances(self.squares[self.queries])
-        queries = self.queries[np.argsort(self._room(self.queries, from_origin))]
-        meetings = self.rare.totals(self.holders.lengths[self.rare.columns])[queries]
-        work = np.cumsum(np.maximum(meetings / _MOST_MEETINGS, 1 / _STRIP))
-        strips, gathered = np.split(queries, run_starts(work // 1)[1:]), []
-        for strip in strips:
-            gathered.append(self._shortlist(strip))
-            if strip is strips[-1] or sum(len(part[0]) for part in gathered) > _RANKED:
-                yield map(np.concatenate, zip(*gathered))
-                gathered = []
-
-    def ranked(
-        self, query: np.ndarray, candidate: np.ndarray, squares: np.ndarray
-    ) -> list[np.ndarray]:
-        """Query, candidate, rounded distance and shared groups of the list entries, in order."""
-        unsure = np.flatnonzero(squares < _CANCELLATION * self.squares[query])
-        squares[unsure] = 0
-        unsure = unsure[self.digests[query[unsure]] != self.digests[candidate[unsure]]]
-        if len(unsure):
-            squares[unsure] = self.vectors.squared_differences(query[unsure], candidate[unsure])
-        shared = self._shared_groups(query, candidate)
-        distance = np.round(self._distances(squares, shared), DECIMALS) + 0.0
-
-        kept = np.flatnonzero((distance <= self.radii[query]) & (candidate != self.itself[query]))
-        levels, level = np.unique(distance[kept], return_inverse=True)
-        bounds = len(self.radii), len(levels) + 1, len(self.radii)
-        kept = kept[np.argsort(np.ravel_multi_index((query[kept], level, candidate[kept]), bounds))]
-        if self.search.per_owner:
-            owners = query[kept] * len(self.owners) + self.owners[candidate[kept]]
-            kept = kept[occurrence(owners) < self.search.per_owner]
-        if self.search.k:
-            kept = kept[occurrence(query[kept]) < self.search.k]
-        return [query[kept], candidate[kept], distance[kept], shared[kept]]
-
-    def _common_terms(self, n_candidates: int) -> np.ndarray:
-        sides = np.split(self.vectors.columns, [self.vectors.lengths[:n_candidates].sum()])
-        holders, askers = (np.bincount(side, minlength=self.vectors.width) for side in sides)
-        common = np.flatnonzero((holders > 2.5 * math.sqrt(n_candidates)) & (askers > 0))
-        busiest = np.argsort(-holders[common] * askers[common])[: _MOST_DENSE // len(self.radii)]
-        return np.bincount(common[busiest], minlength=self.vectors.width) > 0
-
-    def _shortlist(self, strip: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows, places, products = self.rare.take(strip).times(self.holders)
-        common = self.common.take(strip).dense()
-
-        def measure_first(count: int) -> np.ndarray:
-            squares = (-2 * common) @ self.dense[:count].T
-            met = np.flatnonzero(places < count)
-            squares[rows[met], places[met]] -= 2 * products[met]
-            squares += self.squares[self.candidates[:count]]
-            squares += self.squares[strip, None]
-            return squares
-
-        def within_limits(row: np.ndarray, place: np.ndarray, squares: np.ndarray) -> np.ndarray:
-            shared = self._shared_groups(strip[row], self.candidates[place])
-            return self._distances(squares, shared) <= limits[row]
-
-        block = measure_first(_PROBED + (self.search.k or 0))
-        limits = self._limits(strip, block)
-        room = self._room(strip, limits)
-        count = max(block.shape[1], np.searchsorted(self.least_squares, room.max(), "right"))
-
-        added = self.least_squares[places] - 2 * products
-        later = np.flatnonzero((added <= room[rows]) & (places >= count))
-        least = self.rare_squares[strip][rows[later]] + added[later]
-        later = later[within_limits(rows[later], places[later], least)]
-        if len(later) * _PAIR_COST > len(strip) * (len(self.candidates) - count):
-            count, later = len(self.candidates), later[:0]
-        if count > block.shape[1]:
-            block = measure_first(count)
-            limits = self._limits(strip, block)
-
-        reach = self.rare_squares[strip] + self._room(strip, limits)
-        near = np.flatnonzero(block <= reach[:, None])
-        row, place = rows[later], places[later]
-        dots = products[later] + np.vecdot(common[row], self.dense[place])
-        squares = self.squares[strip[row]] + self.squares[self.candidates[place]] - 2 * dots
-        row, place = np.append(near // count, row), np.append(near % count, place)
-        squares = np.append(block.take(near), squares)
-        kept = within_limits(row, place, squares)
-        return strip[row[kept]], self.candidates[place[kept]], squares[kept]
-
-    def _limits(self, query: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        """Distances that fill the queries' lists, with a margin for rounding and lost digits."""
-        k, per_owner, limits = self.search.k, self.search.per_owner, self.radii[query]
-        if per_owner:
-            owners = self.owners[self.candidates[: squares.shape[1]]]
-            seats = owners * per_owner + occurrence(owners) % per_owner
-            order = np.argsort(seats)
-            squares = np.minimum.reduceat(squares[:, order], run_starts(seats[order]), axis=1)
-        # One place more than k, since a query may be among the candidates.
-        if k and k < squares.shape[1]:
-            limits = np.minimum(limits, self._distances(np.partition(squares, k)[:, k]))
-        return limits + 10.0**-DECIMALS * (2 + np.sqrt(self.squares[query]) + np.abs(limits))
-
-    def _room(self, query: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """What a neighbour within `limits` can add at most to the query's own rare square."""
-        reach = np.maximum(limits + self._bonuses(self.n_groups[query]), 0)
-        return (2 * reach if self.search.cosine else reach**2) - self.rare_squares[query]
-
-    def _shared_groups(self, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
-        shared, theirs = np.zeros(len(query), np.int32), self.groups.take(candidate, axis=1)
-        for own in self.groups[: self.n_groups[query].max(initial=0)]:
-            shared += (own[query] == theirs).any(axis=0)
-        return shared
+    def squares(self, distances: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """The inverse of `distances`."""
+        plain = np.maximum(distances + self._bonuses(shared), 0)
+        return 2 * plain if self.cosine else plain**2
 
     def _bonuses(self, shared: np.ndarray | int) -> np.ndarray:
-        return self.search.bonus * (shared if self.search.additive else shared > 0)
-
-    def _distances(self, squares: np.ndarray, shared: np.ndarray | int = 0) -> np.ndarray:
-        squares = np.maximum(squares, 0)
-        return (squares / 2 if self.search.cosine else np.sqrt(squares)) - self._bonuses(shared)
+        return self.bonus * (shared if self.additive else shared > 0)

@@ -74,21 +74,28 @@ class SparseRows:
 
     def times(self, other: "SparseRows") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, columns and values of the matrix product."""
-        met = other.take(self.columns)
-        amounts = np.repeat(self.values, met.lengths) * met.values
-        # Row, column and position in one integer: a plain sort is far faster than an indirect one.
-        low, middle = len(amounts).bit_length(), int(other.width).bit_length()
-        keys = (np.repeat(self.rows() << middle, met.lengths) | met.columns) << low
-        keys = np.sort(keys | np.arange(len(keys)))
-        places = keys >> low
-        firsts = run_starts(places)
-        sums = np.add.reduceat(amounts[keys & (2**low - 1)], firsts)
-        return places[firsts] >> middle, places[firsts] & (2**middle - 1), sums
+        met, bits = other.take(self.columns), int(other.width).bit_length()
+        places = np.repeat(self.rows() << bits, met.lengths) | met.columns
+        places, sums = _sums_by_key(places, np.repeat(self.values, met.lengths) * met.values)
+        return places >> bits, places & (2**bits - 1), sums
 
     def squared_differences(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Squared distances of the given pairs of rows, summed column by column."""
         sides = self.take(left), self.take(right)
         places = np.concatenate([side.rows() * self.width + side.columns for side in sides])
+        signed = np.concatenate([sides[0].values, -sides[1].values])
         places, place = np.unique(places, return_inverse=True)
-        differences = np.bincount(place, np.concatenate([sides[0].values, -sides[1].values]))
-        return np.bincount(places // self.width, differences**2, len(left))
+        return np.bincount(places // self.width, np.bincount(place, signed) ** 2, len(left))
+
+
+def _sums_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, which are small and not negative, and the sum of each one's amounts."""
+    if keys.max(initial=0) < 4 * len(keys):
+        sums = np.bincount(keys, amounts)
+        distinct = np.flatnonzero(sums != 0)
+        return distinct, sums[distinct]
+    # Key and position in one integer: a plain sort is far faster than an indirect one.
+    bits = len(keys).bit_length()
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    firsts = run_starts(packed >> bits)
+    return packed[firsts] >> bits, np.add.reduceat(amounts[packed & (2**bits - 1)], firsts)

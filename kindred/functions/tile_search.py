@@ -1,0 +1,233 @@
+"""The exact neighbours within one bounded tile of queries and candidates.
+
+Terms are split into the tile's few *common* ones, which go through a dense matrix product, and the
+*rare* ones, which go through a sparse one. Two vectors are at least as far apart as their rare
+parts. So with the candidates sorted by the length of that part, a query is measured only against
+the first few of them and against the later ones with which it shares enough rare terms.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from kindred.functions.distances import Search
+from kindred.functions.numbers import DECIMALS
+from kindred.functions.sparse import SparseRows, occurrence, run_starts
+
+# What a task holds at a time: numbers in the dense matrix, queries in a strip, products of rare
+# entries in a strip, and pairs that wait to be ranked.
+_MOST_DENSE = 2**24
+_MOST_QUERIES = 128
+_MOST_PRODUCTS = 2**19
+_MOST_WAITING = 2**17
+# Candidates that are measured first, to see how many of the others can be skipped.
+_PROBED = 384
+# Measuring a single pair costs as much as this many pairs of a matrix product.
+_PAIR_COST = 64
+# Below this share of |a|^2, the value of |a|^2 + |b|^2 - 2ab has lost too many digits.
+_CANCELLATION = 1e-8
+
+
+def tile_neighbours(table: pa.Table, search: Search, space: list[str]) -> Iterator[pa.RecordBatch]:
+    """Yield a row for each query that has neighbours among the tile's candidates.
+
+    `found` lists them, nearest first. `radius` is the query's own, or less if the list is full.
+    """
+    tie_order = "descending" if search.larger_id_first else "ascending"
+    (rows,) = table.sort_by([("is_query", "ascending"), ("id", tie_order)]).to_batches()
+    if rows["is_query"].true_count in (0, len(rows)):
+        return
+    tile = _Tile(rows, search)
+    for shortlist in tile.shortlists():
+        query, candidate, distance = tile.ranked(shortlist)
+        shared = tile.shared_groups(query, candidate)
+        entries = {"distance": distance, "neighbour": rows["id"].take(candidate), "shared": shared}
+        if search.per_owner:
+            entries["owner"] = rows["owner"].take(candidate)
+
+        offsets = np.append(run_starts(query), len(query))
+        found = pa.ListArray.from_arrays(offsets, pa.record_batch(entries).to_struct_array())
+        askers, is_full = query[offsets[:-1]], np.diff(offsets) == search.k
+        radius = pa.array(np.where(is_full, distance[offsets[1:] - 1], tile.radii[askers]))
+        lists = rows.select([*space, "id"]).take(askers)
+        yield lists.append_column("radius", radius).append_column("found", found)
+
+
+class _Pairs(NamedTuple):
+    """Row numbers of queries and candidates, with a distance or its square."""
+
+    query: np.ndarray
+    candidate: np.ndarray
+    value: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Pairs":
+        return self._make(column[chosen] for column in self)
+
+
+def _together(parts: Iterable[_Pairs]) -> _Pairs:
+    return _Pairs(*map(np.concatenate, zip(*parts)))
+
+
+class _Tile:
+    """A tile's vectors, known by their row number. Candidates come first, in the order of ties.
+
+    Attributes:
+        candidates: Their rows, by growing rare part. A position in this array is a *place*.
+        limits: Per row, a distance beyond which nothing gets into its list. It only ever falls.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, search: Search):
+        self.search, n_candidates = search, rows["is_query"].false_count
+        self.queries = np.arange(n_candidates, len(rows))
+        self.digests, self.radii = rows["digest"].to_numpy(), rows["radius"].to_numpy()
+        self.limits = np.full(len(rows), np.inf)
+        self.itself = pc.index_in(rows["id"], rows["id"][:n_candidates]).fill_null(-1).to_numpy()
+        owners = pc.dictionary_encode(rows["owner"], null_encoding="encode").indices
+        self.owners = owners.to_numpy().astype(np.int64)
+
+        # A column of groups per row, filled up with a value that differs between the two sides.
+        groups = SparseRows.from_lists(rows["groups"], rows["groups"])
+        self.n_groups = groups.lengths
+        self.groups = np.full((groups.lengths.max(), len(rows)), -1, np.int32)
+        self.groups[:, n_candidates:] = -2
+        self.groups[occurrence(groups.rows()), groups.rows()] = groups.columns
+
+        self.vectors = SparseRows.from_lists(rows["terms"], rows["weights"])
+        is_common = self._common_terms(n_candidates)
+        self.common, self.rare = self.vectors.select(is_common), self.vectors.select(~is_common)
+        self.rare_squares = self.rare.totals(self.rare.values**2)
+        self.squares = self.rare_squares + self.common.totals(self.common.values**2)
+
+        # A candidate that loses every tie against k + 1 copies of itself is in no list.
+        copies = occurrence(rows["kind"][:n_candidates].to_numpy())
+        candidates = np.flatnonzero(copies <= (search.k or n_candidates))
+        self.candidates = candidates[np.argsort(self.rare_squares[candidates], kind="stable")]
+        self.rare_squares_by_place = self.rare_squares[self.candidates]
+        self.common_by_place = self.common.take(self.candidates).dense()
+        self.places_by_term = self.rare.take(self.candidates).transposed()
+
+    def shortlists(self) -> Iterator[_Pairs]:
+        """The pairs that may belong to a list, with squared distances, some queries at a time."""
+        # Queries that are likely to look equally far go into the same strip.
+        from_origin = self.search.distances(self.squares[self.queries])
+        queries = self.queries[np.argsort(self.room(self.queries, from_origin))]
+        products = self.rare.totals(self.places_by_term.lengths[self.rare.columns])[queries]
+        work = np.cumsum(np.maximum(products / _MOST_PRODUCTS, 1 / _MOST_QUERIES))
+        strips, waiting = np.split(queries, run_starts(work // 1)[1:]), []
+        for strip in strips:
+            waiting += _Strip(self, strip).shortlist()
+            if strip is strips[-1] or sum(len(pairs.query) for pairs in waiting) > _MOST_WAITING:
+                yield _together(waiting)
+                waiting = []
+
+    def ranked(self, shortlist: _Pairs) -> _Pairs:
+        """The entries of the lists, in order, with their rounded distance."""
+        query, candidate, squares = shortlist
+        unsure = np.flatnonzero(squares < _CANCELLATION * self.squares[query])
+        squares[unsure] = 0
+        unsure = unsure[self.digests[query[unsure]] != self.digests[candidate[unsure]]]
+        if len(unsure):
+            squares[unsure] = self.vectors.squared_differences(query[unsure], candidate[unsure])
+        distance = self.search.distances(squares, self.shared_groups(query, candidate))
+        distance = np.round(distance, DECIMALS) + 0.0
+        near = distance <= np.minimum(self.radii, self.limits)[query]
+        pairs = _Pairs(query, candidate, distance).take(near & (candidate != self.itself[query]))
+
+        levels, level = np.unique(pairs.value, return_inverse=True)
+        bounds = len(self.radii), len(levels) + 1, len(self.radii)
+        order = np.argsort(np.ravel_multi_index((pairs.query, level, pairs.candidate), bounds))
+        pairs = pairs.take(order)
+        if self.search.per_owner:
+            owners = pairs.query * len(self.owners) + self.owners[pairs.candidate]
+            pairs = pairs.take(occurrence(owners) < self.search.per_owner)
+        return pairs.take(occurrence(pairs.query) < self.search.k) if self.search.k else pairs
+
+    def room(self, query: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """What a neighbour within `limits` can add at most to the query's own rare square."""
+        return self.search.squares(limits, self.n_groups[query]) - self.rare_squares[query]
+
+    def shared_groups(self, query: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+        shared, theirs = np.zeros(len(query), np.int32), self.groups.take(candidate, axis=1)
+        for own in self.groups[: self.n_groups[query].max(initial=0)]:
+            shared += (own[query] == theirs).any(axis=0)
+        return shared
+
+    def _common_terms(self, n_candidates: int) -> np.ndarray:
+        sides = np.split(self.vectors.columns, [self.vectors.lengths[:n_candidates].sum()])
+        holders, askers = (np.bincount(side, minlength=self.vectors.width) for side in sides)
+        common = np.flatnonzero((holders > 2.5 * math.sqrt(n_candidates)) & (askers > 0))
+        busiest = np.argsort(-holders[common] * askers[common])[: _MOST_DENSE // len(self.radii)]
+        return np.bincount(common[busiest], minlength=self.vectors.width) > 0
+
+
+class _Strip:
+    """A few of a tile's queries that are measured together."""
+
+    def __init__(self, tile: _Tile, queries: np.ndarray):
+        self.tile, self.search, self.queries = tile, tile.search, queries
+        self.common = tile.common.take(queries).dense()
+        self.rows, self.places, self.products = tile.rare.take(queries).times(tile.places_by_term)
+
+    def shortlist(self) -> list[_Pairs]:
+        tile, n_places = self.tile, len(self.tile.candidates)
+        block = self._measure_first(_PROBED + (self.search.k or 0))
+        reachable = np.searchsorted(tile.rare_squares_by_place, self._room().max(), "right")
+        count = max(block.shape[1], reachable)
+        later = self._promising_after(count)
+        if len(later) * _PAIR_COST > len(self.queries) * (n_places - count):
+            count, later = n_places, later[:0]
+        if count > block.shape[1]:
+            block = self._measure_first(count)
+
+        near = np.flatnonzero(block <= (tile.rare_squares[self.queries] + self._room())[:, None])
+        first = _Pairs(self.queries[near // count], tile.candidates[near % count], block.take(near))
+        return [first, self._measure_each(later)]
+
+    def _room(self) -> np.ndarray:
+        return self.tile.room(self.queries, self.tile.limits[self.queries])
+
+    def _promising_after(self, count: int) -> np.ndarray:
+        """The rare products that bring a candidate beyond the first `count` near enough."""
+        tile = self.tile
+        added = tile.rare_squares_by_place[self.places] - 2 * self.products
+        met = np.flatnonzero((added <= self._room()[self.rows]) & (self.places >= count))
+        query, candidate = self.queries[self.rows[met]], tile.candidates[self.places[met]]
+        shared = tile.shared_groups(query, candidate)
+        least = self.search.distances(tile.rare_squares[query] + added[met], shared)
+        return met[least <= tile.limits[query]]
+
+    def _measure_each(self, met: np.ndarray) -> _Pairs:
+        tile, rows, places = self.tile, self.rows[met], self.places[met]
+        dots = self.products[met] + np.vecdot(self.common[rows], tile.common_by_place[places])
+        query, candidate = self.queries[rows], tile.candidates[places]
+        return _Pairs(query, candidate, tile.squares[query] + tile.squares[candidate] - 2 * dots)
+
+    def _measure_first(self, count: int) -> np.ndarray:
+        """Squared distances to the first `count` candidates, which lower the queries' limits."""
+        tile, met = self.tile, np.flatnonzero(self.places < count)
+        squares = (-2 * self.common) @ tile.common_by_place[:count].T
+        squares[self.rows[met], self.places[met]] -= 2 * self.products[met]
+        squares += tile.squares[tile.candidates[:count]]
+        squares += tile.squares[self.queries, None]
+
+        limits = np.minimum(tile.radii[self.queries], self._filling_distances(squares))
+        # The margin is more than rounding and lost digits can move a distance.
+        margin = 10.0**-DECIMALS * (2 + np.sqrt(tile.squares[self.queries]) + np.abs(limits))
+        tile.limits[self.queries] = limits + margin
+        return squares
+
+    def _filling_distances(self, squares: np.ndarray) -> np.ndarray | float:
+        """Distances within which these candidates fill each list, even if one is the query."""
+        k, per_owner = self.search.k, self.search.per_owner
+        if per_owner:
+            owners = self.tile.owners[self.tile.candidates[: squares.shape[1]]]
+            seats = owners * per_owner + occurrence(owners) % per_owner
+            order = np.argsort(seats)
+            squares = np.minimum.reduceat(squares[:, order], run_starts(seats[order]), axis=1)
+        if k is None or k >= squares.shape[1]:
+            return math.inf
+        return self.search.distances(np.partition(squares, k)[:, k])

@@ -120,8 +120,8 @@ def classification_model(spark: SparkSession, data_dir: str) -> DataFrame:
     training = examples.where(F.col("split") == "train")
     if training.isEmpty():
         log.warning("There are no classified games to learn from")
-        nothing = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return examples.select("walletgameid", "split", "actual").withColumns(nothing)
+        nothing = ["string(NULL) AS predicted", "double(NULL) AS confidence"]
+        return examples.selectExpr("walletgameid", "split", "actual", *nothing)
 
     path = scratch_folder(spark, "classifier")
     train_classifier(training, path)

@@ -21,6 +21,9 @@ _SEED = 7
 
 # Terms on a greater share of the games than this say nothing about a theme.
 _MOST_COMMON_THEME_TERM = 0.3
+# Themes are learned in this many steps of this many games, or of enough for one whole pass.
+_THEME_STEPS = 20
+_THEME_BATCH_GAMES = 2048
 
 
 def assign_clusters(weights: DataFrame, n_clusters: int) -> DataFrame:
@@ -73,8 +76,9 @@ def theme_mixes(terms: DataFrame, n_themes: int, least_share: float = 0.05) -> D
         schema = "id bigint, topic int, share double, top_terms array<string>"
         return terms.sparkSession.createDataFrame([], schema)
     vectors = ml_vectors(sparse_rows(weights.join(columns, "term", "left")), width)
-    themes = LDA(k=n_themes, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, seed=_SEED)
-    themes = themes.fit(vectors)
+    batch_share = max(1 / _THEME_STEPS, min(0.5, _THEME_BATCH_GAMES / vectors.count()))
+    learner = LDA(k=n_themes, maxIter=_THEME_STEPS, learningOffset=1.0, seed=_SEED)
+    themes = learner.setSubsamplingRate(batch_share).fit(vectors)
 
     one_row_per_theme = (
         themes.describeTopics(5)

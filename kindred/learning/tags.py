@@ -109,11 +109,9 @@ def embed_tags(tag_sets: DataFrame, dimensions: int, n_related: int) -> DataFram
         F.col("coordinates").alias("weights"),
     )
     vectors = to_unit_length(materialize(points))
-    related = (
-        most_similar(vectors, vectors, n_related, CORPUS)
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("rn", "neighbour")))["neighbour"].alias("related"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("rn", "neighbour")))["neighbour"]
+    closest = most_similar(vectors, vectors, n_related, CORPUS)
+    related = closest.groupBy("id").agg(in_order.alias("related"))
     return (
         tag_sets.groupBy(F.col("tagname").alias("id"))
         .agg(F.count("*").alias("n_games"))

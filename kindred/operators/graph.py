@@ -80,22 +80,26 @@ def page_rank(targets: DataFrame, space: Sequence[str], steps: int, damping: flo
     return ranked.select(*space, "node", "rank", F.zeroifnull("n_incoming").alias("n_incoming"))
 
 
-def fewest_hops(links: DataFrame, starts: DataFrame, space: Sequence[str]) -> DataFrame:
-    """For each `node` that the nodes in `starts` reach: its `hops`, and the least such `start`."""
+def fewest_hops(targets: DataFrame, starts: DataFrame, space: Sequence[str]) -> DataFrame:
+    """For each `node` that the nodes in `starts` reach: its `hops`, and the least such `start`.
+
+    `targets` is a materialized table of nodes, each with a short array of `targets`.
+    """
     node = ["node", *space]
     reached = frontier = materialize(starts.withColumns({"start": F.col("node"), "hops": F.lit(0)}))
     for hops in count(1):
         if frontier.isEmpty():
             break
         frontier = materialize(
-            links.join(frontier.withColumnRenamed("node", "source"), ["source", *space])
-            .groupBy(*space, F.col("target").alias("node"))
+            targets.join(frontier, node)
+            .select(*space, "start", F.explode("targets").alias("node"))
+            .groupBy(*node)
             .agg(F.min("start").alias("start"), F.lit(hops).alias("hops"))
             .join(reached, node, "left_anti")
         )
         reached = reached.unionByName(frontier)
         if hops % _STEPS_PER_PLAN == 0:
-            reached = materialize(reached)
+            reached = materialize(reached.hint("rebalance"))
     return reached
 
 
@@ -121,7 +125,7 @@ def follow_links(links: DataFrame) -> DataFrame:
             )
         )
         length *= 2
-    cycles = walks.where("open").select(F.col("source").alias("target"), F.col("least").alias("end"))
+    cycles = walks.where("open").select("source", "least").toDF("target", "end")
     return walks.join(cycles, "target", "left").select(
         "source", F.coalesce("end", "target").alias("end"), F.col("open").alias("in_cycle")
     )

@@ -24,7 +24,8 @@ def count_points(intervals: DataFrame, points: DataFrame, key: str) -> DataFrame
     )
     line = materialize(running_total(line, [key], ["at", "tick", "id"], F.col("n"), "seen"))
     is_point = F.col("tick") == _POINT
-    next_point = line.where(is_point).select(key, (F.col("seen") - F.col("n")).alias("before"), "at")
+    points_before = (F.col("seen") - F.col("n")).alias("before")
+    next_point = line.where(is_point).select(key, points_before, "at")
     return (
         line.where(~is_point)
         .groupBy(key, "id")

@@ -47,8 +47,11 @@ def once_each(pairs: DataFrame, space: Sequence[str]) -> DataFrame:
 
 
 def _merged(lists: DataFrame, keys: Sequence[str], search: Search, overlap: bool) -> DataFrame:
-    everything = F.flatten(F.collect_list("found")).alias("found")
-    merged = lists.repartition(*keys).groupBy(*keys).agg(everything, F.min("radius").alias("radius"))
+    merged = (
+        lists.repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.flatten(F.collect_list("found")).alias("found"), F.min("radius").alias("radius"))
+    )
     if overlap:
         near = F.filter("found", lambda entry: entry["distance"] <= F.col("radius"))
         merged = merged.withColumn("found", near)

@@ -41,7 +41,7 @@ def nearly_equal_sets(sets: DataFrame, least_jaccard: float) -> DataFrame:
     same = distinct.select("id", F.col("id").alias("neighbour"), F.lit(0.0).alias("distance"))
     close = _close_sets(distinct, least_jaccard).select(*same.columns).unionByName(same)
     first = distinct.select("id", F.size("terms").alias("size1"))
-    second = distinct.select(F.col("id").alias("neighbour"), F.size("terms").alias("size2"), "pieces")
+    second = distinct.select("id", F.size("terms"), "pieces").toDF("neighbour", "size2", "pieces")
     both_sizes, differing = F.col("size1") + F.col("size2"), F.rint(F.col("distance") ** 2)
     matches = (
         close.join(first, "id")
@@ -64,14 +64,13 @@ def _close_sets(distinct: DataFrame, least_jaccard: float) -> DataFrame:
         F.array_repeat(F.lit(1.0), F.size("terms")).alias("weights"),
         F.sqrt(F.size("terms") * (1 / least_jaccard - 1) + 0.01).alias("radius"),
     )
-    signature = F.transform(
-        F.sequence(F.lit(1), F.lit(_BAND_HASHES)),
-        lambda row: F.array_min(F.transform("terms", lambda term: F.xxhash64(term, "band", row))),
-    )
+    least_hashes = [F.min(F.xxhash64("term", "band", F.lit(row))) for row in range(_BAND_HASHES)]
     buckets = materialize(
-        vectors.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).select(
-            *_SPACE, "id", bulk(), F.xxhash64(signature).alias("bucket")
-        )
+        vectors.repartition(task_count(distinct.sparkSession), "id")
+        .select(*_SPACE, "id", bulk(), F.explode("terms").alias("term"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy(*_SPACE, "id", "bulk", "band")
+        .agg(F.xxhash64(*least_hashes).alias("bucket"))
     )
     shared = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
     cells = (shared.agg(F.sum("count")).first()[0] or 0) // _CELL_SETS + 1

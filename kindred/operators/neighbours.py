@@ -51,7 +51,8 @@ def nearest_lists(
         sample, truth = sampled_truth(queries, candidates, search, space)
         found = as_pairs(lists.join(sample, ["id", *space], "left_semi"))
         visits = visits.where(F.col("band") <= index.last_band_needed(truth, found, recall))
-    return merge_lists(lists.unionByName(visit(visits, index.bands)), search, space, scan.most_slots)
+    lists = lists.unionByName(visit(visits, index.bands))
+    return merge_lists(lists, search, space, scan.most_slots)
 
 
 def nearest(

@@ -12,8 +12,10 @@ from kindred.sources.workspace import materialize
 HOT_GROUP_SETTING = "spark.kindred.hotGroupRows"
 HOT_GROUP_ROWS = 500_000
 
-# With more hot groups than this, all rows are sliced instead of picking those groups out.
+# At most this many hot keys are collected to be treated apart.
 _MOST_PICKED_GROUPS = 100
+# A row that others are joined to counts as this many rows of a window group.
+_FAN_OUT_COST = 100
 
 
 def spread(source: DataFrame, *keys: str) -> DataFrame:
@@ -34,15 +36,35 @@ def join_skewed(
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 
 
+def crowded_keys(rows: DataFrame, key: str) -> list:
+    """The few values of `key` with so many rows that one task should not join them all."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    crowded = counts.where(F.col("count") * _FAN_OUT_COST > _hot_group_rows(rows))
+    return [row[key] for row in crowded.orderBy(F.desc("count")).take(_MOST_PICKED_GROUPS)]
+
+
+def join_fanning_out(rows: DataFrame, matches: DataFrame, key: str, crowded: list) -> DataFrame:
+    """A left join in which the `matches` of the `crowded` keys are salted over all tasks.
+
+    Adaptive execution cannot help here: it never splits the right side of a left join.
+    """
+    if not crowded:
+        return rows.join(matches, key, "left")
+    is_crowded = F.coalesce(F.col(key).isin(crowded), F.lit(False))
+    salted, copies = _salted(matches.where(is_crowded), rows.where(is_crowded))
+    copies = copies.repartition(task_count(rows.sparkSession), key, "_salt")
+    spread_out = copies.join(salted.hint("merge"), [key, "_salt"]).drop("_salt")
+    others = rows.where(~is_crowded).join(matches.where(~is_crowded), key, "left")
+    return others.unionByName(spread_out)
+
+
 def repeat_for_each(rows: DataFrame, audiences: DataFrame) -> DataFrame:
     """Give every row of `audiences` its own copy of `rows`.
 
     The join is on a salt, so it is spread over all tasks even if `audiences` is too large for
     Spark to broadcast.
     """
-    salts = task_count(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    copies = audiences.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted, copies = _salted(rows, audiences)
     return salted.join(copies, "_salt").drop("_salt")
 
 
@@ -54,12 +76,11 @@ def running_total(
     Ordinary groups take a plain window, and hot ones are cut into slices. Null is a key like any
     other. `rows` is read more than once, so it should be cheap to compute.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    digest = F.xxhash64(*keys)
+    digest, limit = F.xxhash64(*keys), _hot_group_rows(rows)
     hot = rows.groupBy(digest).count().where(F.col("count") > limit).take(_MOST_PICKED_GROUPS + 1)
     if len(hot) > _MOST_PICKED_GROUPS:
         return _total_in_slices(rows, keys, order, amount, name)
-    total = F.sum(amount).over(_so_far(keys, order))
+    total = F.sum(amount).over(_so_far(rows, keys, order))
     if not hot:
         return rows.withColumn(name, total)
     is_hot = digest.isin([group[0] for group in hot])
@@ -81,13 +102,28 @@ def first_rows(
 
     Spark applies the limit inside every task before it shuffles, so a hot group is harmless.
     """
-    return rows.withColumn(name, F.row_number().over(_so_far(keys, order))).where(F.col(name) <= k)
+    place = F.row_number().over(_so_far(rows, keys, order))
+    return rows.withColumn(name, place).where(F.col(name) <= k)
+
+
+def _hot_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+
+
+def _salted(many: DataFrame, few: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each of `many` rows with one `_salt`, and each of `few` once with every salt."""
+    salts = task_count(many.sparkSession)
+    return (
+        many.withColumn("_salt", F.pmod(F.hash(*many.columns), F.lit(salts))),
+        few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))),
+    )
 
 
-def _so_far(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
-    # Sorting compares the first key cheaply and the others dearly, so a hash of all goes first.
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
-    return window.rowsBetween(Window.unboundedPreceding, 0)
+def _so_far(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
+    # A sort compares its first key far more cheaply than the others, so ids go before names.
+    types = dict(rows.dtypes)
+    window = Window.partitionBy(*sorted(keys, key=lambda key: types[key] != "bigint"))
+    return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _total_in_slices(
@@ -108,6 +144,6 @@ def _total_in_slices(
         .select("_group", "_slice", (through - F.col("_total")).alias("_start"))
         .where(F.col("_start") != 0)
     )
-    total = F.sum(amount).over(_so_far([*keys, "_slice"], order)) + F.zeroifnull("_start")
+    total = F.sum(amount).over(_so_far(sliced, [*keys, "_slice"], order)) + F.zeroifnull("_start")
     started = sliced.join(F.broadcast(starts), ["_group", "_slice"], "left")
     return started.withColumn(name, total).drop("_group", "_slice", "_start")

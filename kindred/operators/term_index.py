@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from kindred.functions.distances import Search
 from kindred.functions.numbers import DECIMALS, rounded, vector_length
 from kindred.operators.skew import first_rows, join_skewed, number_rows
-from kindred.operators.tiles import Sizes, bulk, kind, with_optional_columns
+from kindred.operators.tiles import KIND, Sizes, bulk, no_groups, with_optional_columns
 from kindred.sources.workspace import materialize
 
 # A term is common if more than this share of a space's candidates, and of a tile, have it.
@@ -79,7 +79,8 @@ class TermIndex:
         self._shard_counts = materialize(counts)
         self.bands = materialize(self._in_bands(members))
         met_by_all = self.bands.where((F.col("band") == 0) & (F.size("group") == 0))
-        self.shards = materialize(self._in_shards(members.join(met_by_all, self._item, "left_anti")))
+        others = members.join(met_by_all, self._item, "left_anti")
+        self.shards = materialize(self._in_shards(others))
 
     def first_band_visits(self) -> DataFrame:
         """Visits to the candidates with the shortest heads, at least k + 1 if there are so many."""
@@ -146,7 +147,8 @@ class TermIndex:
         return self._entries(vectors).join(self._common, self._term, "left_anti")
 
     def _common_terms(self, candidates: DataFrame) -> DataFrame:
-        most = F.greatest(_COMMON_SHARE * F.count("*"), F.lit(_COMMON_SHARE_OF_TILE * self._tile_rows))
+        always_rare = F.lit(_COMMON_SHARE_OF_TILE * self._tile_rows)
+        most = F.greatest(_COMMON_SHARE * F.count("*"), always_rare)
         limits = candidates.groupBy(*self._space).agg(most.alias("most"))
         uses = self._entries(candidates).groupBy(*self._term).count()
         common = join_skewed(uses, limits, self._space).where(F.col("count") > F.col("most"))
@@ -166,7 +168,7 @@ class TermIndex:
         )
 
     def _outlines(self, vectors: DataFrame) -> DataFrame:
-        """Per vector: its lengths, whether it is `sharded`, and if so the `leaders` of its terms."""
+        """Per vector: its lengths, whether it is `sharded`, and if so its terms' `leaders`."""
         heads = (
             self._rare_entries(vectors)
             .join(self._leaders, self._term, "left")
@@ -178,9 +180,9 @@ class TermIndex:
         )
         facts = with_optional_columns(vectors).select(
             *self._item,
-            (F.col("groups") if self._search.bonus else F.slice("groups", 1, 0)).alias("groups"),
+            (F.col("groups") if self._search.bonus else no_groups()).alias("groups"),
             bulk(),
-            kind(),
+            F.expr(KIND),
             vector_length().alias("length"),
         )
         leaders, head = F.coalesce("leaders", F.array()), F.coalesce("head", F.lit(0.0))
@@ -195,14 +197,14 @@ class TermIndex:
         )
 
     def _in_shards(self, outlines: DataFrame, *kept: str) -> DataFrame:
-        shards = F.transform("leaders", lambda leader: F.pmod(F.xxhash64(leader), F.col("n_shards")))
+        shards = F.transform("leaders", lambda term: F.pmod(F.xxhash64(term), F.col("n_shards")))
         return outlines.join(self._shard_counts, self._space).select(
             *self._item, "bulk", *kept, F.explode(F.array_distinct(shards)).alias("cell")
         )
 
     def _in_bands(self, outlines: DataFrame) -> DataFrame:
-        lengths = [F.when(F.col("sharded"), F.col("head")).otherwise(F.col("length")), F.col("length")]
-        order = [*map(rounded, lengths), "id"]
+        head, length = rounded(F.col("head")), rounded(F.col("length"))
+        order = [F.when(F.col("sharded"), head).otherwise(length), length, "id"]
         placed = number_rows(_in_lists(outlines), self._list, order, "place")
         grown = 1 + _BAND_GROWTH * (F.col("place") - 0.5) / self._tile_rows
         band = F.floor(F.log(grown) / math.log(1 + _BAND_GROWTH))
@@ -212,8 +214,8 @@ class TermIndex:
 
 def _in_lists(outlines: DataFrame) -> DataFrame:
     """A row for the list of everyone, where `group` is empty, and for that of each own group."""
-    lists = F.array_prepend(F.transform("groups", lambda one: F.array(one)), F.slice("groups", 1, 0))
-    return outlines.withColumn("group", F.explode(lists))
+    own_lists = F.transform("groups", lambda group: F.array(group))
+    return outlines.withColumn("group", F.explode(F.array_prepend(own_lists, no_groups())))
 
 
 def _band_cell(band: Column) -> Column:

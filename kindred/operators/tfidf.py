@@ -67,7 +67,7 @@ def to_vectors(
         entries = F.when(length > 0, F.array_append(shared, stand_in)).otherwise(shared)
     return (
         weights.withColumnRenamed(id_column, "id")
-        .repartition("id", *space)
+        .repartition("id")
         .groupBy("id", *space)
         .agg(F.sort_array(entries).alias("entries"))
         .select(

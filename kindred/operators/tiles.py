@@ -22,7 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.functions.distances import Search, tile_neighbours
+from kindred.functions.distances import Search
+from kindred.functions.tile_search import tile_neighbours
+
+# A hash that is equal for candidates that differ in nothing but their id.
+KIND = "xxhash64(terms, weights, groups, owner) AS kind"
 
 # Cells are measured in this many bins, which bounds what is collected and broadcast.
 _BINS = 2**18
@@ -34,6 +38,8 @@ _TERMS_PER_ROW = 48
 # To occupy idle cores, lanes may shrink to this share of a tile.
 _NARROWEST_LANE = 1 / 40
 
+_LAYOUT = ["bin", "lanes", "slots", "tasks_end"]
+
 
 @dataclass(frozen=True)
 class Sizes:
@@ -63,18 +69,17 @@ def bulk() -> Column:
     return F.greatest(F.size("terms") / _TERMS_PER_ROW, F.lit(1.0)).alias("bulk")
 
 
+def no_groups() -> Column:
+    return F.array().cast("array<bigint>")
+
+
 def with_optional_columns(vectors: DataFrame) -> DataFrame:
     """A vector frame with `groups` and `owner`, empty where it had none."""
-    defaults = {"groups": F.array().cast("array<bigint>"), "owner": F.lit(None).cast("string")}
+    defaults = {"groups": no_groups(), "owner": F.lit(None).cast("string")}
     present = vectors.columns
     return vectors.withColumns({name: defaults[name] for name in defaults if name not in present})
 
 
-def kind() -> Column:
-    """A hash that is equal for candidates that differ in nothing but their id."""
-    return F.xxhash64("terms", "weights", "groups", "owner").alias("kind")
-
-
 class Grid:
     """The tiles into which some cells are cut, from one measurement of their sizes.
 
@@ -113,7 +118,7 @@ class Grid:
         self.smaller_side = int(smaller_side.max(initial=0))
         self._n_tasks = int(min(tiles.sum(), max(cores, copies / _TASK_ROWS), _MOST_TASKS)) or 1
 
-        layout = pa.table({"bin": bins, "lanes": lanes, "slots": slots, "tasks_end": tiles.cumsum()})
+        layout = pa.table([bins, lanes, slots, tiles.cumsum()], _LAYOUT)
         layout = F.broadcast(spark.createDataFrame(layout))
         self._visits, self._members = visits.join(layout, "bin"), members.join(layout, "bin")
 
@@ -123,19 +128,24 @@ class Grid:
         whole = ["*", F.lit(0).alias("cell"), bulk()]
         return cls(queries.select(*whole), candidates.select(*whole), space)
 
-    def search(self, search: Search, vectors: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    def search(
+        self, search: Search, vectors: tuple[DataFrame, DataFrame] | None = None
+    ) -> DataFrame:
         """Each query's list from each of its tiles, with the `radius` left for a further search.
 
         Unless visits and members carry their vectors, the `vectors` of queries and of candidates
         are joined on here, so those in cells that nobody visits never reach a task.
         """
-        visits, members, item = self._visits, self._members, ["id", *self._space]
+        visits, members, space = self._visits, self._members, self._space
         if vectors:
-            visits, members = visits.join(vectors[0], item), members.join(vectors[1], item)
-        radius = F.col("radius") if "radius" in visits.columns else F.lit(float(search.radius))
-        rows = self._placed(visits, radius, True).unionByName(self._placed(members, F.lit(0.0), False))
-
-        space, types = self._space, dict(rows.dtypes)
+            visits = visits.join(vectors[0], ["id", *space])
+            members = members.join(vectors[1], ["id", *space])
+        if "radius" not in visits.columns:
+            visits = visits.withColumn("radius", F.lit(float(search.radius)))
+        members = members.withColumn("radius", F.lit(0.0))
+        rows = self._placed(visits, is_query=True).union(self._placed(members, is_query=False))
+
+        types = dict(rows.dtypes)
         entry = f"distance: double, neighbour: {types['id']}, shared: int"
         entry += ", owner: string" if search.per_owner else ""
         schema = [f"{name} {types[name]}" for name in [*space, "id"]]
@@ -144,27 +154,28 @@ class Grid:
         def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from tile_neighbours(pa.Table.from_batches(batches), search, space)
 
-        # Tiles are dealt out in turn: hashing would leave some cores with two and others with none.
+        # Tiles are dealt out in turn: hashing would give some cores two and others none.
         tiles = rows.repartitionById(self._n_tasks, "task").groupBy("tile", "task", *space)
         return tiles.applyInArrow(search_tile, ", ".join(schema))
 
-    def _placed(self, side: DataFrame, radius: Column, is_query: bool) -> DataFrame:
-        """One row for each tile that a row of this side belongs to."""
-        own, other = ("lanes", "slots") if is_query else ("slots", "lanes")
-        hashed, each = F.pmod(F.xxhash64("id"), F.col(own)), F.col("each")
-        lane, slot = (hashed, each) if is_query else (each, hashed)
-        number = lane * F.col("slots") + slot
-        turn = F.pmod(number + F.hash(*self._space, "cell"), F.col("lanes") * F.col("slots"))
+    def _placed(self, side: DataFrame, is_query: bool) -> DataFrame:
+        """One row for each tile that a query or a candidate belongs to."""
+        own, other = ("lane", "slot") if is_query else ("slot", "lane")
+        number = "lane * slots + slot"
+        turn = f"pmod({number} + hash(cell, {', '.join(self._space)}), lanes * slots)"
         return (
             with_optional_columns(side)
-            .select("*", F.xxhash64("terms", "weights").alias("digest"), kind())
-            .withColumn("each", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .select(
-                F.xxhash64("cell", number).alias("tile"),
-                ((F.col("tasks_end") - turn) % self._n_tasks).cast("int").alias("task"),
+            .selectExpr("*", "xxhash64(terms, weights) AS digest", KIND)
+            .selectExpr(
+                "*",
+                f"pmod(xxhash64(id), {own}s) AS {own}",
+                f"explode(sequence(0, {other}s - 1)) AS {other}",
+            )
+            .selectExpr(
+                f"xxhash64(cell, {number}) AS tile",
+                f"int((tasks_end - {turn}) % {self._n_tasks}) AS task",
+                f"{is_query} AS is_query",
                 *self._space,
-                *("id", "terms", "weights", "groups", "owner", "digest", "kind"),
-                radius.alias("radius"),
-                F.lit(is_query).alias("is_query"),
+                *("id", "terms", "weights", "groups", "owner", "digest", "kind", "radius"),
             )
         )

@@ -5,10 +5,11 @@ from kindred.plans.model_sql import WHITESPACE
 # From `texts(id, terms)` to the squared lengths and the dot product of every pair.
 TEXT_PAIRS = """
 counts AS (
-    SELECT id, term, count(*) AS tf FROM (SELECT id, unnest(terms) AS term FROM texts) GROUP BY ALL),
+    SELECT id, term, count(*) AS tf
+    FROM (SELECT id, unnest(terms) AS term FROM texts) GROUP BY ALL),
 weights AS (
-    SELECT id, term, tf,
-           tf * ln(((SELECT count(*) FROM texts) + 1) / (count(*) OVER (PARTITION BY term) + 1)) AS w
+    SELECT id, term, tf, count(*) OVER (PARTITION BY term) AS df,
+           tf * ln(((SELECT count(*) FROM texts) + 1) / (df + 1)) AS w
     FROM counts),
 squares AS (
     SELECT id, fsum(w * w) AS square, md5(string_agg(term || ' ' || tf, ' ' ORDER BY term)) AS bag
@@ -27,7 +28,8 @@ WITH texts AS (
     WHERE label IS NOT NULL GROUP BY ALL),
 {TEXT_PAIRS}
 SELECT id1 AS doc_id, id2 AS neighbour_id,
-       if(bag1 = bag2, 0, round(sqrt(abs(square1 + square2 - 2 * coalesce(dot, 0))), 6)) AS distance,
+       if(bag1 = bag2, 0,
+          round(sqrt(abs(square1 + square2 - 2 * coalesce(dot, 0))), 6)) AS distance,
        row_number() OVER (PARTITION BY id1 ORDER BY distance, id2 DESC)::INT AS rn
 FROM pairs QUALIFY rn <= 20"""
 

@@ -68,9 +68,10 @@ def hashed_weights(model: SimilarityModel, width: int = HASH_WIDTH) -> DataFrame
         )
     )
     holders = counts.groupBy(*CHANNEL, "bucket").agg(F.count_if("is_first").alias("df"))
-    rarity = holders.join(model.sizes, CHANNEL).withColumn("idf", tfidf.idf(F.col("m"), F.col("df")))
-    return counts.join(materialize(rarity), ["bucket", *CHANNEL], "left").select(
-        *GAME, "term", "tf", "bucket", "bucket_tf", (F.col("bucket_tf") * F.col("idf")).alias("weight")
+    statistics = materialize(holders.join(model.sizes, CHANNEL))
+    weight = F.col("bucket_tf") * tfidf.idf(F.col("m"), F.col("df"))
+    return counts.join(statistics, ["bucket", *CHANNEL], "left").select(
+        *GAME, "term", "tf", "bucket", "bucket_tf", weight.alias("weight")
     )
 
 

@@ -8,7 +8,8 @@ nodes AS MATERIALIZED ({WITH_FEATURES} FROM candidates),
 links AS MATERIALIZED ({WITH_LISTS} SELECT devicetype, game1, game2 FROM lists WHERE rn <= 10)"""
 
 GAME_FAMILIES = f"""{WITH_LINKS},
-mutual AS (FROM links SEMI JOIN links back(devicetype, game2, game1) USING (devicetype, game1, game2)),
+mutual AS (
+    FROM links SEMI JOIN links back(devicetype, game2, game1) USING (devicetype, game1, game2)),
 connected(devicetype, game1, relative) AS (
     SELECT devicetype, walletgameid, walletgameid FROM nodes
     UNION
@@ -16,7 +17,8 @@ connected(devicetype, game1, relative) AS (
     WHERE relative < game2),
 families AS (SELECT devicetype, game1, min(relative) AS family_id FROM connected GROUP BY ALL)
 SELECT devicetype, game1 AS walletgameid, family_id,
-       count(*) OVER (PARTITION BY devicetype, family_id) AS family_size, count(game2)::INT AS n_links
+       count(*) OVER (PARTITION BY devicetype, family_id) AS family_size,
+       count(game2)::INT AS n_links
 FROM families LEFT JOIN mutual USING (devicetype, game1) GROUP BY devicetype, game1, family_id"""
 
 GAME_INFLUENCE = f"""{WITH_LINKS},

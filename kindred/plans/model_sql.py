@@ -98,7 +98,8 @@ def top(k: int, pairs: str = "pairs", order: str = "distance") -> str:
     """The first `k` pairs of each `game1`, numbered in `rn`, as a subquery."""
     return f"""(
     SELECT *,
-           row_number() OVER (PARTITION BY devicetype, game1 ORDER BY {order}, game2 DESC)::INT AS rn
+           row_number() OVER (
+               PARTITION BY devicetype, game1 ORDER BY {order}, game2 DESC)::INT AS rn
     FROM {pairs} QUALIFY rn <= {k})"""
 
 

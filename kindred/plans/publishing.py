@@ -22,7 +22,7 @@ from kindred.plans.ranking import (
 from kindred.session import side_by_side
 from kindred.settings import PRODUCTION, TRIAL, Rules
 from kindred.sources.catalogue import Catalogue, SourceError, check_sources
-from kindred.sources.tables import OrcTable
+from kindred.sources.tables import OrcTable, UnpartitionedOrcTable
 from kindred.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -54,6 +54,7 @@ def publish_similar_games(
     rules: Rules = PRODUCTION,
     keep_other_channels: bool = False,
     resume: bool = False,
+    log_table: str | None = None,
     after_channel: Callable[[ChannelOutcome], None] | None = None,
 ) -> DataFrame:
     """Rank similar games for every channel and customer group and publish them.
@@ -62,10 +63,11 @@ def publish_similar_games(
     sees an empty table. A run that stopped for any reason is simply started again.
 
     Args:
-        target: Name of the ORC table, which is partitioned by channel and created if missing.
+        target: Name of the ORC table. If missing, it is created with a partition per channel.
         run_date: 'yyyy-mm-dd' for the `rundate` column; today by default.
         keep_other_channels: Leave the rows of channels outside `rules.channels` in the table.
         resume: Keep the channels that already hold this run date instead of computing them again.
+        log_table: Name of a table to which the log of a completed run is appended.
         after_channel: Called as each channel ends. It may raise to stop the run.
 
     Returns:
@@ -82,7 +84,8 @@ def publish_similar_games(
     table = published_table(tags.sparkSession, target)
     finished = _channels_dated(table, run_date) if resume else []
     pending = tuple(channel for channel in rules.channels if channel not in finished)
-    model = SimilarityModel(Catalogue(tags, games), replace(rules, channels=pending or rules.channels))
+    pending_rules = replace(rules, channels=pending) if pending else rules
+    model = SimilarityModel(Catalogue(tags, games), pending_rules)
     outcomes = []
     if pending:
         for outcome in _publish_channels(model, customer_groups, table, run_date):
@@ -93,7 +96,10 @@ def publish_similar_games(
         for channel in set(table.parts()) - set(rules.channels):
             table.drop_part(channel)
     log.info("Publishing to %s for %s ended", target, run_date)
-    return _run_log(outcomes, model, table)
+    run_log = _run_log(outcomes, model, table)
+    if log_table:
+        OrcTable(table.spark, log_table).append(run_log.withColumn("rundate", F.lit(run_date)))
+    return run_log
 
 
 def republish_channel(
@@ -117,16 +123,23 @@ def add_customer_groups(customer_groups: DataFrame | None, target: str) -> None:
     table = published_table(customer_groups.sparkSession, target)
     stored = table.read()
     group = F.struct(*CUSTOMER_GROUP)
-    served = materialize(stored.select(*CUSTOMER_GROUP).distinct().select(group.alias("group")))
-    added = materialize(customer_groups.join(served, group == F.col("group"), "left_anti"))
-    template = served.first()
+    # A group that was listed twice holds every list twice.
+    served = materialize(
+        stored.where(F.col("rn") == 1)
+        .groupBy(*stored.columns)
+        .count()
+        .groupBy(group.alias("group"))
+        .agg(F.max("count").alias("copies"))
+    )
+    added = customer_groups.join(served, group == F.col("group"), "left_anti")
+    template = served.orderBy("copies").first()
     if template is None or added.isEmpty():
         log.info("Nothing to add to %s", target)
         return
     for column in CUSTOMER_GROUP:
         stored = stored.where(F.col(column).eqNullSafe(template.group[column]))
-    # A group that was listed twice holds the ranking twice; `rn` tells its rows apart.
-    table.append(for_customer_groups(stored.drop(*CUSTOMER_GROUP).distinct(), added))
+    ranking = stored.drop(*CUSTOMER_GROUP)
+    table.append(for_customer_groups(ranking.distinct() if template.copies > 1 else ranking, added))
 
 
 def withdraw_recommendations(spark: SparkSession, target: str) -> None:
@@ -155,13 +168,16 @@ def write_trial_list(
 
 
 def published_table(spark: SparkSession, name: str) -> OrcTable:
-    """The recommendation table of that name."""
-    return OrcTable(spark, name, part_column="devicetype")
+    """The recommendation table of that name. One that exists without partitions stays that way."""
+    table = OrcTable(spark, name, part_column="devicetype")
+    if table.exists() and not table.partition_columns():
+        return UnpartitionedOrcTable(spark, name, part_column="devicetype")
+    return table
 
 
 def read_published(spark: SparkSession, name: str) -> DataFrame:
     """The content of a recommendation table."""
-    return in_published_order(published_table(spark, name).read())
+    return in_published_order(spark.table(name))
 
 
 def _require(**tables: DataFrame | None) -> None:

@@ -81,7 +81,8 @@ candidates AS (
 additive AS (SELECT * REPLACE (round(plain - 3 * shared, 6) AS distance) FROM pairs)
 SELECT game1, game2, distance, rn FROM {top(20, "additive")}"""
 
-LISTING_RANKING = f"{WITH_LISTS}, {RANKING} SELECT g1, g2, providername, rn, devicetype FROM ranking"
+LISTING_RANKING = f"""{WITH_LISTS}, {RANKING}
+SELECT g1, g2, providername, rn, devicetype FROM ranking"""
 
 SERVING_LISTS = f"""{WITH_LISTS}, {RANKING}
 SELECT devicetype, g1, coalesce(list(g2 ORDER BY rn) FILTER (g2 <> g1), [])[:50] AS g2_list,

@@ -76,14 +76,16 @@ profiles AS (
     FROM ranges JOIN weights USING (devicetype, walletgameid)
     GROUP BY devicetype, provider, n_games, term),
 squares AS (
-    SELECT devicetype, provider, n_games, sum(weight * weight) AS square FROM profiles GROUP BY ALL),
+    SELECT devicetype, provider, n_games, sum(weight * weight) AS square
+    FROM profiles GROUP BY ALL),
 dots AS (
     SELECT devicetype, a.provider AS provider1, b.provider AS provider2,
            sum(a.weight * b.weight) AS dot
     FROM profiles a JOIN profiles b USING (devicetype, term) GROUP BY ALL)
 SELECT devicetype, provider1, provider2, n_games1, n_games2,
        round(sqrt(abs(round(square1 + square2 - 2 * coalesce(dot, 0), 10))), 6) AS distance,
-       row_number() OVER (PARTITION BY devicetype, provider1 ORDER BY distance, provider2)::INT AS rn
+       row_number() OVER (
+           PARTITION BY devicetype, provider1 ORDER BY distance, provider2)::INT AS rn
 FROM squares a(devicetype, provider1, n_games1, square1)
 JOIN squares b(devicetype, provider2, n_games2, square2) USING (devicetype)
 LEFT JOIN dots USING (devicetype, provider1, provider2)

@@ -34,7 +34,8 @@ HAVING 5 * count(*) >= 4 * (size1 + size2 - count(*))"""
 
 EXACT_TAG_REACH = """
 WITH dated AS (
-    SELECT tagname, walletgameid, date_trunc('month', taggedat AT TIME ZONE 'UTC')::DATE AS month_start
+    SELECT tagname, walletgameid,
+           date_trunc('month', taggedat AT TIME ZONE 'UTC')::DATE AS month_start
     FROM game_tags
     WHERE walletgameid <> -1 AND tagname <> '' AND classification <> '' AND taggedat IS NOT NULL)
 SELECT DISTINCT tagname, month_start,

@@ -1,11 +1,14 @@
 """The source tables: their declared schemas, checks against them, and readers."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "game_tags": {
         "gametagid": "bigint",
@@ -91,6 +94,7 @@ def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
+        log.error("Table %s cannot be read from %s", table, path)
         raise SourceError(f"table {table} cannot be read from {path}") from error
 
 

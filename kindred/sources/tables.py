@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from kindred.session import settings_applied
+from kindred.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +54,15 @@ class OrcTable:
             if not self.exists():
                 self._writer(rows.limit(0)).saveAsTable(self.name)
                 return
-            columns = self.spark.catalog.listColumns(self.name)
-            if {column.name: column.dataType for column in columns} != dict(rows.dtypes):
+            if dict(self.read().dtypes) != dict(rows.dtypes):
                 raise ValueError(f"its columns are not {rows.dtypes}")
-            if [column.name for column in columns if column.isPartition] != [self.part_column]:
+            if self.partition_columns() != self._wanted_partition_columns():
                 raise ValueError(f"it is not partitioned by {self.part_column}")
 
+    def partition_columns(self) -> list[str]:
+        columns = self.spark.catalog.listColumns(self.name)
+        return [column.name for column in columns if column.isPartition]
+
     def parts(self) -> list[str]:
         """The parts that have been written completely."""
         listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.name})
@@ -77,6 +82,9 @@ class OrcTable:
         """Take a part out of the table."""
         self._alter_part("DROP IF EXISTS", value)
 
+    def _wanted_partition_columns(self) -> list[str]:
+        return [self.part_column] if self.part_column else []
+
     def _alter_part(self, action: str, value: str) -> None:
         quoted = value.replace("\\", "\\\\").replace("'", "\\'")
         part = f"PARTITION ({self.part_column} = '{quoted}')"
@@ -86,7 +94,8 @@ class OrcTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Repeated texts compress as well without ORC's dictionaries, which are slow to build.
         writer = rows.write.format("orc").option("orc.dictionary.key.threshold", "0")
-        return writer.partitionBy(self.part_column) if self.part_column else writer
+        columns = self._wanted_partition_columns()
+        return writer.partitionBy(columns) if columns else writer
 
     @contextmanager
     def _reporting(self, action: str) -> Iterator[None]:
@@ -95,3 +104,25 @@ class OrcTable:
         except Exception as error:
             log.error("Could not %s table %s: %s", action, self.name, error)
             raise WriteError(f"could not {action} table {self.name}: {error}") from error
+
+
+class UnpartitionedOrcTable(OrcTable):
+    """A table that keeps `part_column` as an ordinary column, so that any change rewrites it."""
+
+    def parts(self) -> list[str]:
+        return [row[0] for row in self.read().select(self.part_column).distinct().collect()]
+
+    def replace_parts(self, rows: DataFrame) -> None:
+        new_parts = rows.select(self.part_column).distinct()
+        self._rewrite(self.read().join(new_parts, self.part_column, "left_anti").unionByName(rows))
+
+    def drop_part(self, value: str) -> None:
+        self._rewrite(self.read().where(~F.col(self.part_column).eqNullSafe(value)))
+
+    def _wanted_partition_columns(self) -> list[str]:
+        return []
+
+    def _rewrite(self, rows: DataFrame) -> None:
+        with self._reporting("write to"):
+            staged = materialize(rows.select(*self.read().columns))
+            staged.write.insertInto(self.name, overwrite=True)

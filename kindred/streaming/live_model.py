@@ -10,24 +10,37 @@ from pyspark.sql.types import StructType
 from kindred.functions.text import split_at_whitespace
 from kindred.operators import tfidf
 from kindred.plans.changes import CHANGE_ORDER, TAG_FEED, TAG_KEY
-from kindred.plans.labels import CHANNEL, GAME, label_terms, listing_labels, tag_labels, tag_markers
+from kindred.plans.labels import (
+    CHANNEL,
+    GAME,
+    TERM,
+    label_terms,
+    listing_labels,
+    tag_labels,
+    tag_markers,
+)
 from kindred.plans.model import SimilarityModel, game_vectors
 from kindred.plans.upkeep import known_games
 from kindred.settings import PRODUCTION, SHOWN, Rules
 from kindred.sources.catalogue import declared_schema, read_source
 from kindred.sources.upserts import UpsertTable
 from kindred.sources.workspace import materialize
-from kindred.streaming.job import AggregatingJob, StreamJob, replay, store_batch
+from kindred.streaming.job import StreamJob, replay, store_batch
 
 # No real term holds a blank. Every label gets this one too, so that its `df` is the channel's `m`.
 _ANY_LABEL = " "
 
 
-class LiveTermStatistics(AggregatingJob):
-    """Keeps each term's statistics current while tag rows arrive; the listings are fixed."""
+class LiveTermStatistics(StreamJob):
+    """Keeps each term's statistics current while tag rows arrive; the listings are fixed.
+
+    The state counts each term per game, and once more over all games. It is an aggregation instead
+    of `dropDuplicates` so that the many rows of a catch-all id are combined before the shuffle.
+    """
 
     tables = ("game_tags",)
-    key = (*CHANNEL, "term")
+
+    _TOTALS = "devicetype string, term string, occurrences bigint, df bigint, batch bigint"
 
     def __init__(
         self,
@@ -41,26 +54,41 @@ class LiveTermStatistics(AggregatingJob):
         self._rules = rules
         listed = _occurrences(listing_labels(games, rules))
         self._listed = materialize(listed.groupBy(*GAME, "term").count())
+        totals = StructType.fromDDL(self._TOTALS)
+        self._totals = UpsertTable(spark, f"{folder}/totals", totals, TERM, ["batch"])
 
-    def aggregate(self) -> DataFrame:
-        seen = _occurrences(tag_labels(self.stream("game_tags"), self._rules))
-        first_seen = seen.dropDuplicates().join(self._listed, [*GAME, "term"], "left_anti")
-        return (
-            seen.withColumn("is_first", F.lit(False))
-            .unionByName(first_seen.withColumn("is_first", F.lit(True)))
-            .groupBy(*self.key)
+    def writers(self) -> Mapping[str, DataStreamWriter]:
+        counts = (
+            _occurrences(tag_labels(self.stream("game_tags"), self._rules))
+            .withColumn("walletgameid", F.explode(F.array("walletgameid", F.lit(None))))
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*GAME, "term")
             .agg(
-                F.count_if(~F.col("is_first")).alias("occurrences"),
-                F.count_if("is_first").alias("df"),
+                F.count("*").alias("occurrences"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             )
         )
+        return {"totals": counts.writeStream.outputMode("update").foreachBatch(self.apply_batch)}
 
-    def result(self) -> DataFrame:
-        from_tags = super().result()
-        from_listings = self._listed.select(*self.key, "count", F.lit(1)).toDF(*from_tags.columns)
+    def apply_batch(self, counts: DataFrame, batch: int) -> None:
+        """Add the games that are new to a term to its stored `df`, once per batch."""
+        is_new_holder = F.col("is_new") & F.col("walletgameid").isNotNull()
         totals = (
+            counts.join(self._listed, ["walletgameid", *TERM], "left_anti")
+            .groupBy(*TERM)
+            .agg(F.max("occurrences").alias("occurrences"), F.count_if(is_new_holder).alias("new"))
+            .join(self._totals.read().drop("occurrences"), TERM, "left")
+            .where(~F.col("batch").eqNullSafe(batch))
+            .withColumn("df", F.zeroifnull("df") + F.col("new"))
+        )
+        store_batch(self._totals, totals, batch)
+
+    def result(self) -> DataFrame:
+        from_tags = self._totals.read().drop("batch")
+        from_listings = self._listed.select(*TERM, "count", F.lit(1)).toDF(*from_tags.columns)
+        totals = materialize(
             from_tags.unionByName(from_listings)
-            .groupBy(*self.key)
+            .groupBy(*TERM)
             .agg(F.sum("occurrences").alias("occurrences"), F.sum("df").alias("df"))
         )
         is_size = F.col("term") == _ANY_LABEL
@@ -104,7 +132,8 @@ class NewGameNeighbours(StreamJob):
 
         rules = self._model.rules
         weights = self._model.weigh_unseen(label_terms(tag_labels(tags, rules)))
-        queries = materialize(game_vectors(weights, tag_markers(tags, rules).select(*GAME, "groups")))
+        games = tag_markers(tags, rules).select(*GAME, "groups")
+        queries = materialize(game_vectors(weights, games))
         lists = (
             self._model.neighbours(self._k, queries)
             .groupBy("game1")

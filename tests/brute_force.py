@@ -17,9 +17,9 @@ def neighbours(queries, candidates, search):
     rows, direction = [], -1 if search.larger_id_first else 1
     for query in queries:
         others = [item for item in candidates if item.space == query.space and item.id != query.id]
-        scored = sorted((distance(query, item, search), direction * item.id, item) for item in others)
+        scored = [(distance(query, item, search), direction * item.id, item) for item in others]
         taken, kept = Counter(), []
-        for value, _, item in scored:
+        for value, _, item in sorted(scored):
             taken[item.owner] += 1
             if value <= search.radius and taken[item.owner] <= (search.per_owner or math.inf):
                 kept.append((query.space, query.id, item.id, value))

@@ -4,6 +4,7 @@ import pytest
 
 from kindred.cli import main
 from kindred.sources.workspace import scratch_database
+from kindred.streaming.live_model import LiveTermStatistics
 from tests.support import source
 
 
@@ -43,6 +44,23 @@ def test_a_missing_table_gives_a_failing_status(spark):
     assert not spark.catalog.tableExists("shown")
 
 
+@pytest.mark.usefixtures("warehouse")
+def test_sources_are_validated_and_a_past_date_is_rebuilt(spark):
+    assert main(["validate", spark.catalog.currentDatabase()]) == 0
+    assert spark.table("quarantined_game_tags").count() == 3
+    assert main(["backfill", "past", "2023-01-01", "--tags", "usable_game_tags"]) == 0
+    assert spark.table("past").count() == 36
+
+
+@pytest.mark.usefixtures("warehouse")
+def test_a_stream_catches_up_and_stops(spark, catalogue, tmp_path):
+    inbox, folder = f"{tmp_path}/inbox", f"{tmp_path}/job"
+    catalogue.tags.write.parquet(f"{inbox}/game_tags")
+    assert main(["stream", "term-statistics", inbox, folder]) == 0
+    statistics = LiveTermStatistics(spark, inbox, folder, catalogue.games).result()
+    assert dict(statistics.select("devicetype", "m").collect()) == {"Desktop": 10, "Mobile": 4}
+
+
 def test_jobs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "source_preview" in capsys.readouterr().out

@@ -5,8 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from kindred.learning.feature_stages import ml_feature_vectors
-from kindred.plans import content_sql, features_sql, model_sql, tag_patterns_sql
+from kindred.learning.feature_stages import ml_feature_vectors, similar_games_hashed
+from kindred.plans import content_sql, features_sql, model_sql, similar_sql, tag_patterns_sql
 from kindred.plans.estimates import (
     PERCENTILES,
     distance_percentiles,
@@ -14,7 +14,7 @@ from kindred.plans.estimates import (
     embedding_neighbours_approx,
     similar_games_approx,
 )
-from kindred.plans.features import HASH_WIDTH, hash_width_report, hashed_tfidf_vectors
+from kindred.plans.features import HASH_WIDTH, hash_width_report, hashed_tfidf_vectors, label_texts
 from kindred.plans.model import SimilarityModel
 from kindred.plans.tag_patterns import reskin_pairs_approx, tag_reach_approx
 from kindred.session import settings_applied
@@ -32,7 +32,7 @@ def exact(data_dir, text):
 
 
 def hits(found, pairs, query, neighbour, k):
-    """Check that lists are complete, ordered and truthful; mark the entries that are near enough."""
+    """Check that lists are complete, ordered and truthful; mark the near enough entries."""
     best = pairs.sort_values("distance").groupby(query).head(k).groupby(query)["distance"]
     assert found.groupby(query)[neighbour].nunique().to_dict() == best.size().to_dict()
     ordered = found.sort_values(["distance", neighbour], ascending=[True, False])
@@ -136,3 +136,15 @@ def test_ml_stages_give_the_same_weights_as_the_long_tables(spark, awkward_dir):
     assert len(found) == plain.ngroups
     for channel, game, _, weights in found:
         assert sorted(weights) == pytest.approx(sorted(plain.get_group((channel, game))))
+
+
+def test_hashed_lists_equal_the_exact_ones_if_no_terms_collide(spark, awkward_dir):
+    expected = run_sql(awkward_dir, similar_sql.SIMILAR_GAMES_TOP50)
+    assert_same_rows(similar_games_hashed(spark, awkward_dir), expected)
+
+
+def test_the_text_of_a_game_with_very_many_labels_comes_in_parts(spark):
+    rows = [("Desktop", -1, label) for label in "cabba"] + [("Desktop", 1, "z")]
+    labels = spark.createDataFrame(rows, "devicetype string, walletgameid bigint, label string")
+    texts = label_texts(labels, labels_per_part=3).drop("devicetype")
+    assert_same_rows(texts, [(-1, 1, "a a b"), (-1, 2, "b c"), (1, 1, "z")])

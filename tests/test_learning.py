@@ -57,7 +57,8 @@ def test_clusters_are_tight_and_distances_are_to_the_mean(spark, data_dir):
         centres = matrix.groupby(rows.cluster_id).mean()
         own = np.linalg.norm(matrix.values - centres.loc[rows.cluster_id].values, axis=1)
         np.testing.assert_allclose(rows.distance, own, atol=1e-7)
-        closest = np.min([np.linalg.norm(matrix.values - c, axis=1) for c in centres.values], axis=0)
+        to_each = [np.linalg.norm(matrix.values - centre, axis=1) for centre in centres.values]
+        closest = np.min(to_each, axis=0)
         assert (own <= closest + 1e-9).mean() >= 0.95
         assert rows.cluster_id.between(0, 19).all()
         assert len(centres) >= 15 or len(matrix.drop_duplicates()) < 100

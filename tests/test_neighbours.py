@@ -84,8 +84,8 @@ def test_work_per_query_does_not_grow_with_unrelated_items(spark):
         ]
         vectors = frame(spark, items)
         index = TermIndex(vectors, vectors, Search(radius=5.0), SPACE, scan_copies=1)
-        in_bands = index.first_band_visits().select("cell")
-        in_bands = in_bands.union(index.later_band_visits().select("cell")).join(index.bands, "cell")
+        first, later = index.first_band_visits(), index.later_band_visits()
+        in_bands = first.select("cell").union(later.select("cell")).join(index.bands, "cell")
         in_shards = index.shard_visits().select("cell").join(index.shards, "cell")
         return (in_bands.count() + in_shards.count()) / len(items)
 

@@ -31,7 +31,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, piece_links):
 
 def test_hops_follow_links_one_way_and_prefer_the_least_start(spark):
     pairs = [(n, n + 1) for n in range(2, 9)] + [(1, 3), (50, 1), (9, 2)]
-    links = spark.createDataFrame([("s", *pair) for pair in pairs], LINKS)
+    rows = [("s", source, [target]) for source, target in pairs]
+    links = spark.createDataFrame(rows, "space string, node bigint, targets array<bigint>")
     starts = spark.createDataFrame([("s", 1), ("s", 2)], "space string, node bigint")
     reached = fewest_hops(links, starts, ["space"]).select("node", "hops", "start")
     assert_same_rows(reached, [(1, 0, 1), (2, 0, 2)] + [(n, n - 2, 1) for n in range(3, 10)])

@@ -91,15 +91,24 @@ def test_a_failed_write_is_reported_and_keeps_the_old_rows(spark, old_rows, targ
     assert "Could not write to table" in caplog.text
 
 
-def test_a_stopped_run_is_completed_by_the_next(spark, catalogue, groups, old_rows, target):
+@pytest.mark.parametrize("resume", [False, True])
+def test_a_stopped_run_is_completed_by_the_next(spark, catalogue, groups, old_rows, target, resume):
     def stop(outcome):
         raise RunStopped(outcome.devicetype)
 
     with pytest.raises(RunStopped):
         publish_similar_games(*catalogue, groups, target, NEW, after_channel=stop)
     assert content(spark, target) == {("Desktop", NEW): 40, ("Mobile", OLD): 6}
-    publish_similar_games(*catalogue, groups, target, NEW)
+    desktop = files(spark, target, "=Desktop")
+    publish_similar_games(*catalogue, groups, target, NEW, resume=resume)
     assert_same_rows(read_published(spark, target), old_rows.withColumn("rundate", F.lit(NEW)))
+    assert (files(spark, target, "=Desktop") == desktop) == resume
+
+
+def test_resuming_a_finished_run_does_nothing(spark, catalogue, groups, target):
+    before = files(spark, target)
+    assert publish_similar_games(*catalogue, groups, target, OLD, resume=True).isEmpty()
+    assert files(spark, target) == before
 
 
 def test_republishing_a_channel_does_not_touch_the_other(spark, catalogue, groups, target):
@@ -125,14 +134,29 @@ def test_added_groups_are_appended_once(spark, target):
     assert dict(spark.table(target).groupBy("brandid").count().collect()) == {1: 46, 2: 92}
 
 
+def test_a_group_added_after_one_that_is_listed_twice_gets_one_copy(spark, old_rows, target):
+    published_table(spark, target).append(old_rows)
+    add_customer_groups(customer_groups(spark, (None, 2, "XA")), target)
+    assert dict(spark.table(target).groupBy("brandid").count().collect()) == {1: 92, 2: 46}
+
+
 def test_a_table_of_another_layout_is_refused(spark, catalogue, groups, old_rows):
-    name = scratch_table(spark, "unpartitioned")
-    old_rows.write.saveAsTable(name, format="orc")
+    name = scratch_table(spark, "by_date")
+    old_rows.write.saveAsTable(name, format="orc", partitionBy="rundate")
     with pytest.raises(WriteError, match="not partitioned by devicetype"):
         publish_similar_games(*catalogue, groups, name, NEW)
     assert_same_rows(spark.table(name), old_rows)
 
 
+def test_an_unpartitioned_table_gets_new_content_and_keeps_its_layout(
+    spark, catalogue, groups, old_rows
+):
+    name = scratch_table(spark, "unpartitioned")
+    old_rows.replace("Mobile", "Retail").write.saveAsTable(name, format="orc")
+    publish_similar_games(*catalogue, groups, name, NEW)
+    assert_same_rows(spark.table(name), old_rows.withColumn("rundate", F.lit(NEW)))
+
+
 def test_withdrawing_empties_the_table_and_keeps_it(spark, target):
     withdraw_recommendations(spark, target)
     assert read_published(spark, target).isEmpty()

@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kindred.operators.skew import first_rows, join_skewed, repeat_for_each, running_total
+from kindred.operators.skew import (
+    crowded_keys,
+    first_rows,
+    join_fanning_out,
+    join_skewed,
+    number_rows,
+    repeat_for_each,
+    running_total,
+)
 from kindred.session import settings_applied
 from tests.support import assert_same_rows, executed_plan
 
@@ -29,6 +37,23 @@ def test_running_totals_of_sliced_groups_equal_a_plain_window(skewed):
     assert "_slice" in executed_plan(totals)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_more_hot_groups_than_can_be_picked_out_are_all_sliced(spark):
+    rows = spark.range(150 * 30).withColumn("key", F.col("id") % 150)
+    expected = [(n, n % 150, n // 150 + 1) for n in range(150 * 30)]
+    assert_same_rows(number_rows(rows, ["key"], ["id"], "place"), expected)
+
+
+def test_the_many_matches_of_one_key_are_joined_in_several_tasks(spark, skewed):
+    rows = spark.createDataFrame([(0,), (0,), (1,), (999,), (None,)], "key bigint")
+    with settings_applied(spark, {"spark.kindred.hotGroupRows": "10000"}):
+        crowded = crowded_keys(skewed, "key")
+    joined = join_fanning_out(rows, skewed, "key", crowded)
+    assert crowded == [0]
+    assert_same_rows(joined, rows.join(skewed, "key", "left"))
+    assert joined.where("key = 0").groupBy(F.spark_partition_id()).count().count() > 1
+
+
 def test_a_hot_key_is_split_when_the_lookup_cannot_be_broadcast(spark, skewed):
     tiny_limits = {
         "spark.sql.shuffle.partitions": "16",

@@ -9,6 +9,7 @@ from kindred.plans.quality import sort_out_sources
 from kindred.plans.warehouse import query_sources
 from kindred.sources.catalogue import SourceError, check_sources, read_source
 from kindred.sources.tables import OrcTable
+from kindred.sources.upserts import UpsertTable
 from kindred.sources.workspace import materialize, scratch_database, scratch_table, shared_folder
 from tests.support import assert_same_rows, rows_of
 
@@ -61,6 +62,23 @@ def test_parts_may_have_any_name(spark):
     assert table.read().isEmpty()
 
 
+def test_compaction_keeps_the_content_and_survives_a_failed_attempt(spark, tmp_path):
+    def versions(*rows):
+        return spark.createDataFrame(list(rows), "key string, version int")
+
+    def opened():
+        return UpsertTable(spark, str(tmp_path), versions().schema, ["key"], ["version"])
+
+    opened().upsert(versions(("a", 1), ("a", 3), (None, 1)))
+    versions(("half written", 9)).write.parquet(f"{tmp_path}/00000001-unsealed/rows")
+    reading = opened().read()
+    opened().compact()
+    assert spark.read.parquet(*opened().read().inputFiles()).count() == 2
+    opened().upsert(versions(("a", 2), (None, 2)))
+    assert_same_rows(opened().read(), [("a", 3), (None, 2)])
+    assert_same_rows(reading, [("a", 3), (None, 1)])
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kindred.functions.distances import Search, tile_neighbours
+from kindred.functions.distances import Search
+from kindred.functions.tile_search import tile_neighbours
 from tests import brute_force
 from tests.vectors import SEARCHES, Item, themed_items, unit_length
 
@@ -93,7 +94,7 @@ def test_a_tile_with_one_side_empty_gives_nothing():
 
 def test_tiny_differences_between_long_vectors_are_not_lost():
     weights = [[1e7 / 3, 1e6 / 7, small] for small in (0.0, 0.0, 0.000004)]
-    alike = [Item("s", number, [1, 2, 3], values, [], None) for number, values in enumerate(weights)]
+    alike = [Item("s", n, [1, 2, 3], values, [], None) for n, values in enumerate(weights)]
     assert run_tile(alike[:1], alike, Search(k=2)) == [("s", 0, 1, 0.0), ("s", 0, 2, 0.000004)]
 
 

@@ -37,7 +37,8 @@ def random_items(count, seed):
         terms = sorted({int(200 ** rng.random()) for _ in range(size)})
         if number % 40 == 1:
             terms = sorted(rng.sample(range(1, 400), 150))
-        weights = [rng.choice([1, 1, 2]) * math.log(term) / (1 + len(terms) // 30) for term in terms]
+        scale = 1 + len(terms) // 30
+        weights = [rng.choice([1, 1, 2]) * math.log(term) / scale for term in terms]
         groups = sorted(rng.sample(range(4), rng.choice([0, 0, 1, 3])))
         if number % 3 == 0:
             terms, weights, groups = [2, 7, 90], [0.7, 1.9, 4.5], [1]
