@@ -36,6 +36,10 @@ class Search:
         if self.per_owner is not None and (self.k is None or self.per_owner < 1):
             raise ValueError("per_owner must be at least 1 and needs k")
 
+    @property
+    def tie_order(self) -> str:
+        return "descending" if self.larger_id_first else "ascending"
+
     def distances(self, squares: np.ndarray, shared: np.ndarray | int = 0) -> np.ndarray:
         """Unrounded distances, from squared Euclidean ones and the numbers of shared groups."""
         squares = np.maximum(squares, 0)

@@ -1,0 +1,43 @@
+"""Choosing the entries of neighbour lists from the pairs on offer."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from kindred.functions.distances import Search
+from kindred.functions.sparse import occurrence
+
+
+def numbered(values: pa.Array) -> np.ndarray:
+    """A small number for each value, equal for equal ones. Null is a value."""
+    return pc.dictionary_encode(values, null_encoding="encode").indices.to_numpy().astype(np.int64)
+
+
+def list_order(lists: np.ndarray, distances: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """The order of entries by the number of their list, their distance and their rank in ties."""
+    keys = lists, np.unique(distances, return_inverse=True)[1], ties
+    return np.argsort(np.ravel_multi_index(keys, [key.max(initial=0) + 1 for key in keys]))
+
+
+def within_quotas(
+    order: np.ndarray, lists: np.ndarray, owners: np.ndarray | None, search: Search
+) -> np.ndarray:
+    """Those of the ordered entries for which their owner and their list still have a place."""
+    if search.per_owner:
+        seats = lists[order] * (owners.max(initial=0) + 1) + owners[order]
+        order = order[occurrence(seats) < search.per_owner]
+    return order[occurrence(lists[order]) < search.k] if search.k else order
+
+
+def best_entries(offers: pa.ListArray, search: Search) -> pa.ListArray:
+    """Turn each row of entries into a list. Of a repeated neighbour the nearest entry counts."""
+    entries, lists = offers.flatten(), offers.value_parent_indices().to_numpy()
+    neighbours = pc.dictionary_encode(entries.field("neighbour"))
+    ranks = pc.rank(neighbours.dictionary, search.tie_order).to_numpy().astype(np.int64)
+    ties = ranks[neighbours.indices.to_numpy()]
+    order = list_order(lists, entries.field("distance").to_numpy(), ties)
+    order = order[occurrence(lists[order] * (len(ranks) + 1) + ties[order]) == 0]
+    owners = numbered(entries.field("owner")) if search.per_owner else None
+    order = within_quotas(order, lists, owners, search)
+    offsets = np.searchsorted(lists[order], np.arange(len(offers) + 1))
+    return pa.ListArray.from_arrays(offsets, entries.take(order))

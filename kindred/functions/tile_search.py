@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 from kindred.functions.distances import Search
 from kindred.functions.numbers import DECIMALS
+from kindred.functions.selection import list_order, numbered, within_quotas
 from kindred.functions.sparse import SparseRows, occurrence, run_starts
 
 # What a task holds at a time: numbers in the dense matrix, queries in a strip, products of rare
@@ -37,8 +38,7 @@ def tile_neighbours(table: pa.Table, search: Search, space: list[str]) -> Iterat
 
     `found` lists them, nearest first. `radius` is the query's own, or less if the list is full.
     """
-    tie_order = "descending" if search.larger_id_first else "ascending"
-    (rows,) = table.sort_by([("is_query", "ascending"), ("id", tie_order)]).to_batches()
+    (rows,) = table.sort_by([("is_query", "ascending"), ("id", search.tie_order)]).to_batches()
     if rows["is_query"].true_count in (0, len(rows)):
         return
     tile = _Tile(rows, search)
@@ -86,8 +86,7 @@ class _Tile:
         self.digests, self.radii = rows["digest"].to_numpy(), rows["radius"].to_numpy()
         self.limits = np.full(len(rows), np.inf)
         self.itself = pc.index_in(rows["id"], rows["id"][:n_candidates]).fill_null(-1).to_numpy()
-        owners = pc.dictionary_encode(rows["owner"], null_encoding="encode").indices
-        self.owners = owners.to_numpy().astype(np.int64)
+        self.owners = numbered(rows["owner"])
 
         # A column of groups per row, filled up with a value that differs between the two sides.
         groups = SparseRows.from_lists(rows["groups"], rows["groups"])
@@ -95,6 +94,8 @@ class _Tile:
         self.groups = np.full((groups.lengths.max(), len(rows)), -1, np.int32)
         self.groups[:, n_candidates:] = -2
         self.groups[occurrence(groups.rows()), groups.rows()] = groups.columns
+        members = np.bincount(groups.columns, groups.rows() < n_candidates)
+        self.shared_with_all = groups.totals(members[groups.columns] == n_candidates)
 
         self.vectors = SparseRows.from_lists(rows["terms"], rows["weights"])
         is_common = self._common_terms(n_candidates)
@@ -136,15 +137,9 @@ class _Tile:
         distance = np.round(distance, DECIMALS) + 0.0
         near = distance <= np.minimum(self.radii, self.limits)[query]
         pairs = _Pairs(query, candidate, distance).take(near & (candidate != self.itself[query]))
-
-        levels, level = np.unique(pairs.value, return_inverse=True)
-        bounds = len(self.radii), len(levels) + 1, len(self.radii)
-        order = np.argsort(np.ravel_multi_index((pairs.query, level, pairs.candidate), bounds))
-        pairs = pairs.take(order)
-        if self.search.per_owner:
-            owners = pairs.query * len(self.owners) + self.owners[pairs.candidate]
-            pairs = pairs.take(occurrence(owners) < self.search.per_owner)
-        return pairs.take(occurrence(pairs.query) < self.search.k) if self.search.k else pairs
+        order = list_order(pairs.query, pairs.value, pairs.candidate)
+        owners = self.owners[pairs.candidate]
+        return pairs.take(within_quotas(order, pairs.query, owners, self.search))
 
     def room(self, query: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """What a neighbour within `limits` can add at most to the query's own rare square."""
@@ -201,9 +196,11 @@ class _Strip:
         return met[least <= tile.limits[query]]
 
     def _measure_each(self, met: np.ndarray) -> _Pairs:
-        tile, rows, places = self.tile, self.rows[met], self.places[met]
-        dots = self.products[met] + np.vecdot(self.common[rows], tile.common_by_place[places])
-        query, candidate = self.queries[rows], tile.candidates[places]
+        tile, rows = self.tile, self.rows[met]
+        query, candidate = self.queries[rows], tile.candidates[self.places[met]]
+        theirs = tile.common.take(candidate)
+        own = self.common.take(np.repeat(rows * theirs.width, theirs.lengths) + theirs.columns)
+        dots = self.products[met] + theirs.totals(own * theirs.values)
         return _Pairs(query, candidate, tile.squares[query] + tile.squares[candidate] - 2 * dots)
 
     def _measure_first(self, count: int) -> np.ndarray:
@@ -230,4 +227,9 @@ class _Strip:
             squares = np.minimum.reduceat(squares[:, order], run_starts(seats[order]), axis=1)
         if k is None or k >= squares.shape[1]:
             return math.inf
-        return self.search.distances(np.partition(squares, k)[:, k])
+        # The best of each of many buckets give nearly the same answer at a fraction of the cost.
+        buckets = min(squares.shape[1], _PROBED + 4 * k)
+        whole = squares[:, : squares.shape[1] // buckets * buckets]
+        best = whole.reshape(len(squares), -1, buckets).min(axis=1)
+        last = np.partition(best, k)[:, k]
+        return self.search.distances(last, self.tile.shared_with_all[self.queries])

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kindred.learning.inputs import for_each_channel, ml_vectors, of_channel, unit_weights
@@ -14,13 +14,11 @@ from kindred.sources.workspace import materialize, scratch_table
 
 N_CLUSTERS = 20
 N_COORDINATES = 16
-N_THEMES = 12
+N_THEMES = 24
 
 _CLUSTER = [*CHANNEL, "cluster_id"]
 _SEED = 7
 
-# Terms on a greater share of the games than this say nothing about a theme.
-_MOST_COMMON_THEME_TERM = 0.3
 # Themes are learned in this many steps of this many games, or of enough for one whole pass.
 _THEME_STEPS = 20
 _THEME_BATCH_GAMES = 2048
@@ -63,29 +61,31 @@ def distances_to_centres(weights: DataFrame, members: DataFrame, centres: DataFr
     )
 
 
-def theme_mixes(terms: DataFrame, n_themes: int, least_share: float = 0.05) -> DataFrame:
-    """Learn themes from distinct rows of `id` and `term` with latent Dirichlet allocation.
+def theme_mixes(weights: DataFrame, n_themes: int, least_share: float = 0.05) -> DataFrame:
+    """Learn themes from a materialized long weight table with latent Dirichlet allocation.
 
     Returns each `id`'s themes of at least `least_share`, and always its strongest: the `topic`,
-    its `share` and the five `top_terms` that describe it.
+    its `share` and the five `top_terms` that set it apart from the others.
     """
-    weights = materialize(terms.withColumn("weight", F.lit(1.0)))
     columns = term_columns(weights)
     width = columns.count()
     if width == 0:
         schema = "id bigint, topic int, share double, top_terms array<string>"
-        return terms.sparkSession.createDataFrame([], schema)
+        return weights.sparkSession.createDataFrame([], schema)
     vectors = ml_vectors(sparse_rows(weights.join(columns, "term", "left")), width)
     batch_share = max(1 / _THEME_STEPS, min(0.5, _THEME_BATCH_GAMES / vectors.count()))
     learner = LDA(k=n_themes, maxIter=_THEME_STEPS, learningOffset=1.0, seed=_SEED)
     themes = learner.setSubsamplingRate(batch_share).fit(vectors)
 
+    in_all_themes = F.sum("termWeights").over(Window.partitionBy("termIndices"))
     one_row_per_theme = (
-        themes.describeTopics(5)
-        .select("topic", F.posexplode("termIndices").alias("place", "column"))
-        .join(columns, "column")
+        themes.describeTopics(200)
+        .select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
+        .withColumn("place", -F.pow("termWeights", 3) / in_all_themes**2)
+        .join(columns, F.col("termIndices") == F.col("column"))
         .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("top_terms"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "term"))).alias("ranked"))
+        .select("topic", F.slice("ranked.term", 1, 5).alias("top_terms"))
     )
     shares = vector_to_array(F.col("topicDistribution"))
     return (
@@ -133,12 +133,10 @@ def compact_game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's mix of themes. Themes are learned over all channels, so they mean the same."""
     model = SimilarityModel.read(spark, data_dir)
-    telling = (F.col("term") != "") & (F.col("df") <= _MOST_COMMON_THEME_TERM * F.col("m"))
-    terms = (
-        model.weights.join(model.sizes, CHANNEL)
-        .where(telling)
+    rarities = (
+        model.weights.where((F.col("term") != "") & (F.col("weight") > 0))
         .join(model.candidate_ids, GAME)
-        .select(F.col("walletgameid").alias("id"), "term")
-        .distinct()
+        .groupBy(F.col("walletgameid").alias("id"), "term")
+        .agg(F.max(F.col("weight") / F.col("tf")).alias("weight"))
     )
-    return theme_mixes(terms, N_THEMES).withColumnRenamed("id", "walletgameid")
+    return theme_mixes(materialize(rarities), N_THEMES).withColumnRenamed("id", "walletgameid")

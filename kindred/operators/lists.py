@@ -8,27 +8,36 @@ list travels as one row, which is many times cheaper to shuffle and sort than a
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.functions.distances import Search
+from kindred.functions.selection import best_entries
 
 # About this many lists of a query are merged in one step.
 FAN_IN = 64
 
 
 def merge_lists(
-    lists: DataFrame, search: Search, space: Sequence[str], per_query: int, overlap: bool = True
+    lists: DataFrame, search: Search, space: Sequence[str], per_query: int
 ) -> DataFrame:
-    """Merge each query's lists, of which it has up to about `per_query`, into its best `k`.
+    """Merge each query's lists, of which it has up to about `per_query`, into its best `k`."""
+
+    # SQL can state this with lambda functions, but interprets them at several times the cost.
+    @F.arrow_udf(lists.schema["found"].dataType)
+    def best(offers: pa.Array) -> pa.Array:
+        return best_entries(offers, search)
+
+    def merged(rows: DataFrame, *keys: str) -> DataFrame:
+        offers = F.flatten(F.collect_list("found")).alias("found")
+        gathered = rows.repartition(*keys).groupBy(*keys).agg(offers)
+        return gathered.withColumn("found", best("found"))
 
-    Without `overlap`, no two lists of a query may hold the same neighbour.
-    """
-    item = ["id", *space]
     while (per_query := math.ceil(per_query / FAN_IN)) > 1:
-        pieces = lists.withColumn("piece", F.pmod(F.xxhash64("found"), F.lit(per_query)))
-        lists = _merged(pieces, [*item, "piece"], search, overlap)
-    return _merged(lists, item, search, overlap).select(*space, "id", "found")
+        piece = F.pmod(F.xxhash64("found"), F.lit(per_query))
+        lists = merged(lists.withColumn("piece", piece), "id", "piece", *space)
+    return merged(lists, "id", *space).select(*space, "id", "found")
 
 
 def as_pairs(lists: DataFrame) -> DataFrame:
@@ -44,39 +53,3 @@ def once_each(pairs: DataFrame, space: Sequence[str]) -> DataFrame:
     return pairs.groupBy("id", "neighbour", *space).agg(
         F.min("distance").alias("distance"), F.max("shared").alias("shared")
     )
-
-
-def _merged(lists: DataFrame, keys: Sequence[str], search: Search, overlap: bool) -> DataFrame:
-    merged = (
-        lists.repartition(*keys)
-        .groupBy(*keys)
-        .agg(F.flatten(F.collect_list("found")).alias("found"), F.min("radius").alias("radius"))
-    )
-    if overlap:
-        near = F.filter("found", lambda entry: entry["distance"] <= F.col("radius"))
-        merged = merged.withColumn("found", near)
-        merged = _best_of_each(merged, "neighbour", 1, search)
-    if search.per_owner:
-        merged = _best_of_each(merged, "owner", search.per_owner, search)
-    return merged.withColumn("found", F.slice(_in_order(search), 1, search.k))
-
-
-def _best_of_each(lists: DataFrame, field: str, count: int, search: Search) -> DataFrame:
-    """Keep the best `count` entries for each value of `field`."""
-
-    def is_early(entry: Column, place: Column) -> Column:
-        return (place < count) | ~entry[field].eqNullSafe(F.get("found", place - count)[field])
-
-    grouped = lists.withColumn("found", _in_order(search, field))
-    return grouped.withColumn("found", F.filter("found", is_early))
-
-
-def _in_order(search: Search, *together: str) -> Column:
-    """`found` with the best entries first, within each value of the fields `together`."""
-    sign = -1 if search.larger_id_first else 1
-
-    def keyed(entry: Column) -> Column:
-        keys = [entry[field] for field in together]
-        return F.struct(*keys, sign * entry["distance"], entry["neighbour"], entry.alias("entry"))
-
-    return F.sort_array(F.transform("found", keyed), asc=sign > 0)["entry"]

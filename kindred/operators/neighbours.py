@@ -106,7 +106,7 @@ def sampled_truth(
 def _scanned_lists(scan: Grid, search: Search, space: Sequence[str]) -> DataFrame:
     if scan.most_slots == 1:
         return scan.search(search).drop("radius")
-    return merge_lists(scan.search(search), search, space, scan.most_slots, overlap=False)
+    return merge_lists(scan.search(search), search, space, scan.most_slots)
 
 
 def _visit(

@@ -85,7 +85,7 @@ class TermIndex:
     def first_band_visits(self) -> DataFrame:
         """Visits to the candidates with the shortest heads, at least k + 1 if there are so many."""
         probes = _in_lists(self._queries)
-        return probes.select(*self._item, "bulk", _band_cell(F.lit(0)))
+        return probes.select(*self._item, "bulk", "groups", _band_cell(F.lit(0)))
 
     def shard_visits(self, radii: DataFrame | None = None) -> DataFrame:
         """Visits to all other candidates with which a query shares a rare term."""
@@ -110,7 +110,7 @@ class TermIndex:
         return (
             join_skewed(_in_lists(self._with_radius(radii)), bands.agg(*extremes), self._list)
             .where(F.greatest(least, F.abs(gap("length"))) <= self._reach())
-            .select(*self._item, "bulk", "radius", "band", "cell")
+            .select(*self._item, "bulk", "groups", "radius", "band", "cell")
             .distinct()
         )
 
@@ -132,7 +132,7 @@ class TermIndex:
 
     def _reach(self) -> Column:
         """The greatest plain Euclidean distance that can be within the radius on this list."""
-        bonuses = F.size("group") * (F.size("groups") if self._search.additive else 1)
+        bonuses = F.size("groups" if self._search.additive else "group")
         reach = F.col("radius") + self._search.bonus * bonuses + 10.0**-DECIMALS
         if self._search.cosine:
             reach = F.sqrt(2 * F.greatest(reach, F.lit(0.0)))
@@ -213,9 +213,14 @@ class TermIndex:
 
 
 def _in_lists(outlines: DataFrame) -> DataFrame:
-    """A row for the list of everyone, where `group` is empty, and for that of each own group."""
+    """A row for the list of each own `group`, and one for that of everyone, where it is empty.
+
+    There a query does without its bonus: a pair that earns one also meets on the group's list.
+    """
     own_lists = F.transform("groups", lambda group: F.array(group))
-    return outlines.withColumn("group", F.explode(F.array_prepend(own_lists, no_groups())))
+    listed = outlines.withColumn("group", F.explode(F.array_prepend(own_lists, no_groups())))
+    in_effect = F.when(F.size("group") > 0, F.col("groups")).otherwise(no_groups())
+    return listed.withColumn("groups", in_effect)
 
 
 def _band_cell(band: Column) -> Column:

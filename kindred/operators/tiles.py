@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions.distances import Search
 from kindred.functions.tile_search import tile_neighbours
+from kindred.session import task_count
 
 # A hash that is equal for candidates that differ in nothing but their id.
 KIND = "xxhash64(terms, weights, groups, owner) AS kind"
@@ -52,7 +53,7 @@ class Sizes:
     """
 
     tile_rows: int = 40_000
-    scan_rows: int = 160_000
+    scan_rows: int = 320_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Sizes":
@@ -84,7 +85,7 @@ class Grid:
     """The tiles into which some cells are cut, from one measurement of their sizes.
 
     `visits` and `members` hold the space, `id`, `cell` and `bulk` of queries and candidates, and
-    are read twice. A visit may have a `radius` of its own.
+    are read twice. A visit may have a `radius` and `groups` of its own.
 
     Attributes:
         most_slots: The greatest number of tiles that one visit takes.
@@ -138,8 +139,7 @@ class Grid:
         """
         visits, members, space = self._visits, self._members, self._space
         if vectors:
-            visits = visits.join(vectors[0], ["id", *space])
-            members = members.join(vectors[1], ["id", *space])
+            visits, members = map(self._with_vectors, (visits, members), vectors)
         if "radius" not in visits.columns:
             visits = visits.withColumn("radius", F.lit(float(search.radius)))
         members = members.withColumn("radius", F.lit(0.0))
@@ -158,6 +158,12 @@ class Grid:
         tiles = rows.repartitionById(self._n_tasks, "task").groupBy("tile", "task", *space)
         return tiles.applyInArrow(search_tile, ", ".join(schema))
 
+    def _with_vectors(self, side: DataFrame, vectors: DataFrame) -> DataFrame:
+        item = ["id", *self._space]
+        vectors = vectors.drop(*set(side.columns) - set(item))
+        # The join multiplies its input, so its tasks must not be merged by the size of that.
+        return side.join(vectors.repartition(task_count(side.sparkSession), *item), item)
+
     def _placed(self, side: DataFrame, is_query: bool) -> DataFrame:
         """One row for each tile that a query or a candidate belongs to."""
         own, other = ("lane", "slot") if is_query else ("slot", "lane")
