@@ -10,19 +10,19 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred import learning, plans, streaming
-from kindred.plans import publishing
-from kindred.plans.labels import games_on_list
-from kindred.plans.model import SimilarityModel
-from kindred.plans.quality import sort_out_sources
-from kindred.plans.upkeep import backfill_lists
-from kindred.session import build_session
-from kindred.settings import PRODUCTION, STRICT
-from kindred.sources.catalogue import Catalogue, SourceError, check_sources, find_table
-from kindred.sources.tables import WriteError
-from kindred.streaming.live_model import LiveTermStatistics, NewGameNeighbours
-from kindred.streaming.tag_feed import EditSessions, TagActivity, TagIngest, TagState
-from kindred.streaming.tagging_delay import TaggingDelay
+from gamekin import learning, plans, streaming
+from gamekin.plans import publishing
+from gamekin.plans.labels import games_on_list
+from gamekin.plans.model import SimilarityModel
+from gamekin.plans.quality import sort_out_sources
+from gamekin.plans.upkeep import backfill_lists
+from gamekin.session import build_session
+from gamekin.settings import PRODUCTION, STRICT
+from gamekin.sources.catalogue import Catalogue, SourceError, check_sources, find_table
+from gamekin.sources.tables import WriteError
+from gamekin.streaming.live_model import LiveTermStatistics, NewGameNeighbours
+from gamekin.streaming.tag_feed import EditSessions, TagActivity, TagIngest, TagState
+from gamekin.streaming.tagging_delay import TaggingDelay
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("kindred").setLevel(logging.INFO)
+    logging.getLogger("gamekin").setLevel(logging.INFO)
     if options.command is None:
         for name, job in folder_jobs().items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
@@ -76,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="kindred", description=__doc__)
+    parser = argparse.ArgumentParser(prog="gamekin", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     def command(

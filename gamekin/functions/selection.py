@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kindred.functions.distances import Search
-from kindred.functions.sparse import occurrence
+from gamekin.functions.distances import Search
+from gamekin.functions.sparse import occurrence
 
 
 def numbered(values: pa.Array) -> np.ndarray:

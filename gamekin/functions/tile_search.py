@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kindred.functions.distances import Search
-from kindred.functions.numbers import DECIMALS
-from kindred.functions.selection import list_order, numbered, within_quotas
-from kindred.functions.sparse import SparseRows, occurrence, run_starts
+from gamekin.functions.distances import Search
+from gamekin.functions.numbers import DECIMALS
+from gamekin.functions.selection import list_order, numbered, within_quotas
+from gamekin.functions.sparse import SparseRows, occurrence, run_starts
 
 # What a task holds at a time: numbers in the dense matrix, queries in a strip, products of rare
 # entries in a strip, and pairs that wait to be ranked.

@@ -10,12 +10,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kindred.operators.projection import MODEL_TERMS
-from kindred.plans.labels import CHANNEL, GAME, distinct_tags, main_classes
-from kindred.plans.model import SimilarityModel
-from kindred.settings import SHOWN
-from kindred.sources.catalogue import Catalogue
-from kindred.sources.workspace import materialize, scratch_folder
+from gamekin.operators.projection import MODEL_TERMS
+from gamekin.plans.labels import CHANNEL, GAME, distinct_tags, main_classes
+from gamekin.plans.model import SimilarityModel
+from gamekin.settings import SHOWN
+from gamekin.sources.catalogue import Catalogue
+from gamekin.sources.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 

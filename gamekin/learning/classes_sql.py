@@ -1,6 +1,6 @@
 """What the neighbour votes must return, as DuckDB SQL."""
 
-from kindred.plans.model_sql import CHANNELS, CLASSES, FEATURES, NEAREST
+from gamekin.plans.model_sql import CHANNELS, CLASSES, FEATURES, NEAREST
 
 WITH_VOTES = f"""
 WITH {CHANNELS}, tag_rows AS (FROM game_tags), game_rows AS (FROM games WHERE false),

@@ -5,13 +5,13 @@ from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.learning.inputs import for_each_channel, ml_vectors, of_channel
-from kindred.operators.neighbours import nearest
-from kindred.operators.projection import sparse_rows
-from kindred.plans.features import HASH_WIDTH, label_texts
-from kindred.plans.labels import CHANNEL, GAME, game_labels, recommendable, tag_markers
-from kindred.plans.model import LIST_COLUMNS, SimilarityModel, as_games
-from kindred.sources.workspace import materialize, scratch_folder
+from gamekin.learning.inputs import for_each_channel, ml_vectors, of_channel
+from gamekin.operators.neighbours import nearest
+from gamekin.operators.projection import sparse_rows
+from gamekin.plans.features import HASH_WIDTH, label_texts
+from gamekin.plans.labels import CHANNEL, GAME, game_labels, recommendable, tag_markers
+from gamekin.plans.model import LIST_COLUMNS, SimilarityModel, as_games
+from gamekin.sources.workspace import materialize, scratch_folder
 
 
 def fit_feature_stages(texts: DataFrame, path: str, width: int = HASH_WIDTH) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from kindred.plans.labels import CHANNEL, GAME
-from kindred.plans.model import SimilarityModel
-from kindred.session import side_by_side
-from kindred.sources.workspace import materialize
+from gamekin.plans.labels import CHANNEL, GAME
+from gamekin.plans.model import SimilarityModel
+from gamekin.session import side_by_side
+from gamekin.sources.workspace import materialize
 
 
 def unit_weights(model: SimilarityModel) -> DataFrame:

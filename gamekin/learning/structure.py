@@ -5,12 +5,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kindred.learning.inputs import for_each_channel, ml_vectors, of_channel, unit_weights
-from kindred.operators.projection import fit_projection, project, sparse_rows, term_columns
-from kindred.plans.labels import CHANNEL, GAME
-from kindred.plans.model import SimilarityModel
-from kindred.sources.tables import OrcTable
-from kindred.sources.workspace import materialize, scratch_table
+from gamekin.learning.inputs import for_each_channel, ml_vectors, of_channel, unit_weights
+from gamekin.operators.projection import fit_projection, project, sparse_rows, term_columns
+from gamekin.operators.tfidf import to_length
+from gamekin.plans.labels import CHANNEL, GAME
+from gamekin.plans.model import SimilarityModel
+from gamekin.sources.tables import OrcTable
+from gamekin.sources.workspace import materialize, scratch_table
 
 N_CLUSTERS = 20
 N_COORDINATES = 16
@@ -22,6 +23,8 @@ _SEED = 7
 # Themes are learned in this many steps of this many games, or of enough for one whole pass.
 _THEME_STEPS = 20
 _THEME_BATCH_GAMES = 2048
+# Games are scaled to this length, that of 36 words, so that none can dominate a theme.
+_THEME_GAME_LENGTH = 6.0
 
 
 def assign_clusters(weights: DataFrame, n_clusters: int) -> DataFrame:
@@ -72,7 +75,9 @@ def theme_mixes(weights: DataFrame, n_themes: int, least_share: float = 0.05) ->
     if width == 0:
         schema = "id bigint, topic int, share double, top_terms array<string>"
         return weights.sparkSession.createDataFrame([], schema)
-    vectors = ml_vectors(sparse_rows(weights.join(columns, "term", "left")), width)
+    rows = sparse_rows(weights.join(columns, "term"))
+    rows = to_length(rows.withColumnRenamed("values", "weights"), _THEME_GAME_LENGTH)
+    vectors = ml_vectors(rows.withColumnRenamed("weights", "values"), width)
     batch_share = max(1 / _THEME_STEPS, min(0.5, _THEME_BATCH_GAMES / vectors.count()))
     learner = LDA(k=n_themes, maxIter=_THEME_STEPS, learningOffset=1.0, seed=_SEED)
     themes = learner.setSubsamplingRate(batch_share).fit(vectors)
@@ -134,7 +139,7 @@ def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's mix of themes. Themes are learned over all channels, so they mean the same."""
     model = SimilarityModel.read(spark, data_dir)
     rarities = (
-        model.weights.where((F.col("term") != "") & (F.col("weight") > 0))
+        model.weights.where((F.col("term") != "") & (F.col("df") > 1) & (F.col("weight") > 0))
         .join(model.candidate_ids, GAME)
         .groupBy(F.col("walletgameid").alias("id"), "term")
         .agg(F.max(F.col("weight") / F.col("tf")).alias("weight"))

@@ -5,16 +5,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.operators.neighbours import most_similar
-from kindred.operators.projection import fit_projection, project
-from kindred.operators.skew import first_rows, join_skewed, number_rows
-from kindred.operators.tfidf import to_unit_length
-from kindred.plans.content import CORPUS
-from kindred.plans.labels import distinct_tags
-from kindred.plans.tag_patterns import in_both_directions, tag_pairs
-from kindred.sources.catalogue import read_source
-from kindred.sources.tables import OrcTable
-from kindred.sources.workspace import materialize, scratch_database
+from gamekin.operators.neighbours import most_similar
+from gamekin.operators.projection import fit_projection, project
+from gamekin.operators.skew import first_rows, join_skewed, number_rows
+from gamekin.operators.tfidf import to_length
+from gamekin.plans.content import CORPUS
+from gamekin.plans.labels import distinct_tags
+from gamekin.plans.tag_patterns import in_both_directions, tag_pairs
+from gamekin.sources.catalogue import read_source
+from gamekin.sources.tables import OrcTable
+from gamekin.sources.workspace import materialize, scratch_database
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +108,7 @@ def embed_tags(tag_sets: DataFrame, dimensions: int, n_related: int) -> DataFram
         F.sequence(F.lit(1), F.lit(dimensions)).cast("array<bigint>").alias("terms"),
         F.col("coordinates").alias("weights"),
     )
-    vectors = to_unit_length(materialize(points))
+    vectors = to_length(materialize(points))
     in_order = F.sort_array(F.collect_list(F.struct("rn", "neighbour")))["neighbour"]
     closest = most_similar(vectors, vectors, n_related, CORPUS)
     related = closest.groupBy("id").agg(in_order.alias("related"))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.sources.workspace import materialize
+from gamekin.sources.workspace import materialize
 
 # Steps after which a growing plan is cut by storing its result.
 _STEPS_PER_PLAN = 5

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.operators.skew import running_total
-from kindred.sources.workspace import materialize
+from gamekin.operators.skew import running_total
+from gamekin.sources.workspace import materialize
 
 # The order of ticks at one instant, which puts both ends inside the interval.
 _START, _POINT, _END = range(3)

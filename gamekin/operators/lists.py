@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.distances import Search
-from kindred.functions.selection import best_entries
+from gamekin.functions.distances import Search
+from gamekin.functions.selection import best_entries
 
 # About this many lists of a query are merged in one step.
 FAN_IN = 64

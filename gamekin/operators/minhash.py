@@ -5,12 +5,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.distances import Search
-from kindred.operators.lists import as_pairs, once_each
-from kindred.operators.skew import join_skewed
-from kindred.operators.tiles import Grid, bulk
-from kindred.session import task_count
-from kindred.sources.workspace import materialize
+from gamekin.functions.distances import Search
+from gamekin.operators.lists import as_pairs, once_each
+from gamekin.operators.skew import join_skewed
+from gamekin.operators.tiles import Grid, bulk
+from gamekin.session import task_count
+from gamekin.sources.workspace import materialize
 
 # Hashes that must all agree for two sets to meet, and the accepted chance that a pair right at
 # the threshold never does.

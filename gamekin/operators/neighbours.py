@@ -1,4 +1,4 @@
-"""Nearest-neighbour and radius search on vector frames (see `kindred.operators.tiles`).
+"""Nearest-neighbour and radius search on vector frames (see `gamekin.operators.tiles`).
 
 Queries meet only candidates of the same space, and never themselves. If every space has a side of
 bounded size, the other side is scanned against it. Otherwise a `TermIndex` tells who has to meet.
@@ -11,13 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.distances import Search
-from kindred.functions.numbers import DECIMALS, rounded
-from kindred.operators.lists import as_pairs, merge_lists, once_each
-from kindred.operators.skew import first_rows
-from kindred.operators.term_index import TermIndex
-from kindred.operators.tiles import Grid, Sizes
-from kindred.sources.workspace import materialize
+from gamekin.functions.distances import Search
+from gamekin.functions.numbers import DECIMALS, rounded
+from gamekin.operators.lists import as_pairs, merge_lists, once_each
+from gamekin.operators.skew import first_rows
+from gamekin.operators.term_index import TermIndex
+from gamekin.operators.tiles import Grid, Sizes
+from gamekin.sources.workspace import materialize
 
 # Queries per space whose exact lists tell an approximate search how far it has to look.
 _CALIBRATION_QUERIES = 512

@@ -14,12 +14,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.distances import Search
-from kindred.operators.lists import as_pairs, merge_lists
-from kindred.operators.neighbours import nearest, nearest_lists, sampled_truth
-from kindred.operators.skew import first_rows
-from kindred.operators.tiles import Grid, Sizes, bulk
-from kindred.sources.workspace import materialize
+from gamekin.functions.distances import Search
+from gamekin.operators.lists import as_pairs, merge_lists
+from gamekin.operators.neighbours import nearest, nearest_lists, sampled_truth
+from gamekin.operators.skew import first_rows
+from gamekin.operators.tiles import Grid, Sizes, bulk
+from gamekin.sources.workspace import materialize
 
 # The bound on what is collected and broadcast: this many vectors.
 _MOST_PIVOTS = 16_384

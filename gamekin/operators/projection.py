@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kindred.session import task_count
-from kindred.sources.workspace import materialize
+from gamekin.session import task_count
+from gamekin.sources.workspace import materialize
 
 # The most terms that a dense model has parameters for. This bounds all that is collected and
 # broadcast; rarer terms still count in full in every length and distance.

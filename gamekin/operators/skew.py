@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kindred.session import task_count
-from kindred.sources.workspace import materialize
+from gamekin.session import task_count
+from gamekin.sources.workspace import materialize
 
 # Rows above which a window group is cut into slices.
-HOT_GROUP_SETTING = "spark.kindred.hotGroupRows"
+HOT_GROUP_SETTING = "spark.gamekin.hotGroupRows"
 HOT_GROUP_ROWS = 500_000
 
 # At most this many hot keys are collected to be treated apart.

@@ -25,11 +25,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kindred.functions.distances import Search
-from kindred.functions.numbers import DECIMALS, rounded, vector_length
-from kindred.operators.skew import first_rows, join_skewed, number_rows
-from kindred.operators.tiles import KIND, Sizes, bulk, no_groups, with_optional_columns
-from kindred.sources.workspace import materialize
+from gamekin.functions.distances import Search
+from gamekin.functions.numbers import DECIMALS, rounded, vector_length
+from gamekin.operators.skew import first_rows, join_skewed, number_rows
+from gamekin.operators.tiles import KIND, Sizes, bulk, no_groups, with_optional_columns
+from gamekin.sources.workspace import materialize
 
 # A term is common if more than this share of a space's candidates, and of a tile, have it.
 _COMMON_SHARE = 0.01

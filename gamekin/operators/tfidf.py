@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.numbers import vector_length
+from gamekin.functions.numbers import vector_length
 
 
 def idf(m: Column, df: Column) -> Column:
@@ -79,11 +79,11 @@ def to_vectors(
     )
 
 
-def to_unit_length(vectors: DataFrame) -> DataFrame:
-    """Scale vectors to length 1. Those without any weight have no direction and are left out."""
+def to_length(vectors: DataFrame, length: float = 1.0) -> DataFrame:
+    """Scale vectors to one length. Those without any weight have no direction and are left out."""
     return (
         vectors.where(F.exists("weights", lambda weight: weight != 0))
-        .withColumn("_lengths", F.array_repeat(vector_length(), F.size("weights")))
-        .withColumn("weights", F.zip_with("weights", "_lengths", F.try_divide))
-        .drop("_lengths")
+        .withColumn("_divisors", F.array_repeat(vector_length() / length, F.size("weights")))
+        .withColumn("weights", F.zip_with("weights", "_divisors", F.try_divide))
+        .drop("_divisors")
     )

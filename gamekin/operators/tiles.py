@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.functions.distances import Search
-from kindred.functions.tile_search import tile_neighbours
-from kindred.session import task_count
+from gamekin.functions.distances import Search
+from gamekin.functions.tile_search import tile_neighbours
+from gamekin.session import task_count
 
 # A hash that is equal for candidates that differ in nothing but their id.
 KIND = "xxhash64(terms, weights, groups, owner) AS kind"
@@ -57,10 +57,10 @@ class Sizes:
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Sizes":
-        """The limits set under `spark.kindred.search`, or their defaults."""
+        """The limits set under `spark.gamekin.search`, or their defaults."""
 
         def setting(name: str, default: int) -> int:
-            return int(spark.conf.get(f"spark.kindred.search.{name}", str(default)))
+            return int(spark.conf.get(f"spark.gamekin.search.{name}", str(default)))
 
         return cls(setting("tileRows", cls.tile_rows), setting("scanRows", cls.scan_rows))
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.plans.labels import CHANNEL, GAME, recommendable, tag_markers
-from kindred.settings import PRODUCTION, Rules
-from kindred.sources.catalogue import read_source
-from kindred.sources.workspace import materialize
+from gamekin.plans.labels import CHANNEL, GAME, recommendable, tag_markers
+from gamekin.settings import PRODUCTION, Rules
+from gamekin.sources.catalogue import read_source
+from gamekin.sources.workspace import materialize
 
 
 def candidate_flags(tags: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the candidate jobs must return, as DuckDB SQL."""
 
-from kindred.plans.model_sql import WITH_FEATURES
+from gamekin.plans.model_sql import WITH_FEATURES
 
 CANDIDATE_GAMES = f"""{WITH_FEATURES}
 SELECT devicetype, walletgameid, count(*) AS n_tag_rows,

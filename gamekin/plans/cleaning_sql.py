@@ -1,8 +1,8 @@
 """What the lists of the cleaned catalogue must be, as DuckDB SQL."""
 
-from kindred.plans.graphs_sql import CANONICAL_PROVIDERS
-from kindred.plans.model_sql import lists_of
-from kindred.plans.quality_sql import TAG_SPELLING_VARIANTS
+from gamekin.plans.graphs_sql import CANONICAL_PROVIDERS
+from gamekin.plans.model_sql import lists_of
+from gamekin.plans.quality_sql import TAG_SPELLING_VARIANTS
 
 CLEAN_SOURCES = f"""
 tag_rows AS (

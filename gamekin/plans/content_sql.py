@@ -1,6 +1,6 @@
 """What the searches on texts and embeddings must return, as DuckDB SQL."""
 
-from kindred.plans.model_sql import WHITESPACE
+from gamekin.plans.model_sql import WHITESPACE
 
 # From `texts(id, terms)` to the squared lengths and the dot product of every pair.
 TEXT_PAIRS = """

@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.functions.distances import Search
-from kindred.operators.lists import as_pairs
-from kindred.operators.neighbours import nearest
-from kindred.operators.pivots import nearest_by_pivots
-from kindred.operators.skew import running_total
-from kindred.operators.tiles import Grid, bulk
-from kindred.plans.content import CORPUS, as_neighbour_rows, embedding_vectors
-from kindred.plans.labels import CHANNEL
-from kindred.plans.model import LIST_COLUMNS, SimilarityModel, as_games
-from kindred.sources.catalogue import read_source
-from kindred.sources.workspace import materialize
+from gamekin.functions.distances import Search
+from gamekin.operators.lists import as_pairs
+from gamekin.operators.neighbours import nearest
+from gamekin.operators.pivots import nearest_by_pivots
+from gamekin.operators.skew import running_total
+from gamekin.operators.tiles import Grid, bulk
+from gamekin.plans.content import CORPUS, as_neighbour_rows, embedding_vectors
+from gamekin.plans.labels import CHANNEL
+from gamekin.plans.model import LIST_COLUMNS, SimilarityModel, as_games
+from gamekin.sources.catalogue import read_source
+from gamekin.sources.workspace import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kindred.functions.numbers import vector_length
-from kindred.functions.text import split_at_whitespace
-from kindred.operators import tfidf
-from kindred.operators.skew import number_rows
-from kindred.plans.labels import CHANNEL, GAME, game_labels, games_on_list, provider_classes
-from kindred.plans.model import Damping, SimilarityModel
-from kindred.sources.catalogue import Catalogue, read_source
-from kindred.sources.tables import OrcTable
-from kindred.sources.workspace import materialize, scratch_table
+from gamekin.functions.numbers import vector_length
+from gamekin.functions.text import split_at_whitespace
+from gamekin.operators import tfidf
+from gamekin.operators.skew import number_rows
+from gamekin.plans.labels import CHANNEL, GAME, game_labels, games_on_list, provider_classes
+from gamekin.plans.model import Damping, SimilarityModel
+from gamekin.sources.catalogue import Catalogue, read_source
+from gamekin.sources.tables import OrcTable
+from gamekin.sources.workspace import materialize, scratch_table
 
 # The default width of a hashed vector, and the widths that the collision report compares.
 HASH_WIDTH = 262_144

@@ -1,6 +1,6 @@
 """What the feature jobs must return, as DuckDB SQL."""
 
-from kindred.plans.model_sql import WHITESPACE, WITH_FEATURES, on_list
+from gamekin.plans.model_sql import WHITESPACE, WITH_FEATURES, on_list
 
 DAMPED_STATISTICS = f"""
 pseudo_documents AS (

@@ -1,6 +1,6 @@
 """What the link-following jobs must return, as DuckDB SQL."""
 
-from kindred.plans.model_sql import WITH_FEATURES, WITH_LISTS
+from gamekin.plans.model_sql import WITH_FEATURES, WITH_LISTS
 
 WITH_LINKS = f"""
 WITH RECURSIVE

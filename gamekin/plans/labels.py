@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kindred.functions.text import contains_any, nonempty, renamed, split_at_whitespace
-from kindred.operators.tfidf import count_terms
-from kindred.settings import NOT_A_GAME_ID, PRODUCTION, UNMATCHED_ID, Rules
-from kindred.sources.catalogue import Catalogue
+from gamekin.functions.text import contains_any, nonempty, renamed, split_at_whitespace
+from gamekin.operators.tfidf import count_terms
+from gamekin.settings import NOT_A_GAME_ID, PRODUCTION, UNMATCHED_ID, Rules
+from gamekin.sources.catalogue import Catalogue
 
 CHANNEL = ["devicetype"]
 GAME = ["devicetype", "walletgameid"]

@@ -6,12 +6,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.functions.distances import Search
-from kindred.functions.text import split_at_whitespace
-from kindred.operators import tfidf
-from kindred.operators.neighbours import nearest, nearest_lists
-from kindred.operators.skew import spread
-from kindred.plans.labels import (
+from gamekin.functions.distances import Search
+from gamekin.functions.text import split_at_whitespace
+from gamekin.operators import tfidf
+from gamekin.operators.neighbours import nearest, nearest_lists
+from gamekin.operators.skew import spread
+from gamekin.plans.labels import (
     CHANNEL,
     GAME,
     TERM,
@@ -20,9 +20,9 @@ from kindred.plans.labels import (
     label_terms,
     recommendable,
 )
-from kindred.settings import NOT_A_GAME_ID, PRODUCTION, Rules
-from kindred.sources.catalogue import Catalogue
-from kindred.sources.workspace import materialize, materialize_all
+from gamekin.settings import NOT_A_GAME_ID, PRODUCTION, Rules
+from gamekin.sources.catalogue import Catalogue
+from gamekin.sources.workspace import materialize, materialize_all
 
 LIST_COLUMNS = [*CHANNEL, "game1", "game2", "distance", "rn"]
 
@@ -172,7 +172,7 @@ class SimilarityModel:
         return self.rules.search if k is None else replace(self.rules.search, k=k)
 
     def lists(self, k: int | None = None) -> DataFrame:
-        """Every candidate's exact list as one row (see `kindred.operators.lists`)."""
+        """Every candidate's exact list as one row (see `gamekin.operators.lists`)."""
         return nearest_lists(self.vectors, self.vectors, self.search(k), CHANNEL)
 
     def neighbours(self, k: int | None = None, queries: DataFrame | None = None) -> DataFrame:

@@ -10,20 +10,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.plans.labels import CHANNEL
-from kindred.plans.model import SimilarityModel
-from kindred.plans.ranking import (
+from gamekin.plans.labels import CHANNEL
+from gamekin.plans.model import SimilarityModel
+from gamekin.plans.ranking import (
     CUSTOMER_GROUP,
     for_customer_groups,
     in_published_order,
     rank_all_listings,
     rank_main_listings,
 )
-from kindred.session import side_by_side
-from kindred.settings import PRODUCTION, TRIAL, Rules
-from kindred.sources.catalogue import Catalogue, SourceError, check_sources
-from kindred.sources.tables import OrcTable, UnpartitionedOrcTable
-from kindred.sources.workspace import materialize
+from gamekin.session import side_by_side
+from gamekin.settings import PRODUCTION, TRIAL, Rules
+from gamekin.sources.catalogue import Catalogue, SourceError, check_sources
+from gamekin.sources.tables import OrcTable, UnpartitionedOrcTable
+from gamekin.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

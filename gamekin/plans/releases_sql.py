@@ -1,7 +1,7 @@
 """What the publishing runs must return, as DuckDB SQL."""
 
-from kindred.plans.changes_sql import MERGED_SOURCES
-from kindred.plans.model_sql import (
+from gamekin.plans.changes_sql import MERGED_SOURCES
+from gamekin.plans.model_sql import (
     CHANNELS,
     FEATURES,
     LABELS,

@@ -1,7 +1,7 @@
 """What the reports must return, as DuckDB SQL."""
 
-from kindred.plans.model_sql import CLASSES, PROVIDERS, WITH_FEATURES, WITH_LISTS
-from kindred.plans.releases_sql import RANKING
+from gamekin.plans.model_sql import CLASSES, PROVIDERS, WITH_FEATURES, WITH_LISTS
+from gamekin.plans.releases_sql import RANKING
 
 NEIGHBOUR_EXPLANATIONS = f"""{WITH_LISTS},
 common_terms AS (

@@ -1,7 +1,7 @@
 """What the exact list jobs must return, as DuckDB SQL."""
 
-from kindred.plans.features_sql import DAMPED_STATISTICS
-from kindred.plans.model_sql import (
+from gamekin.plans.features_sql import DAMPED_STATISTICS
+from gamekin.plans.model_sql import (
     CANDIDATES,
     CHANNELS,
     CLASSES,

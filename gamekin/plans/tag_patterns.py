@@ -5,14 +5,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kindred.functions.times import utc_day
-from kindred.operators.itemsets import frequent_itemsets
-from kindred.operators.minhash import nearly_equal_sets
-from kindred.plans.labels import distinct_tags, is_usable_tag
-from kindred.session import side_by_side
-from kindred.settings import UNMATCHED_ID
-from kindred.sources.catalogue import read_source
-from kindred.sources.workspace import materialize
+from gamekin.functions.times import utc_day
+from gamekin.operators.itemsets import frequent_itemsets
+from gamekin.operators.minhash import nearly_equal_sets
+from gamekin.plans.labels import distinct_tags, is_usable_tag
+from gamekin.session import side_by_side
+from gamekin.settings import UNMATCHED_ID
+from gamekin.sources.catalogue import read_source
+from gamekin.sources.workspace import materialize
 
 # 2^14 registers per sketch, for a standard error below 1%.
 _SKETCH_BITS = 14

@@ -14,13 +14,14 @@ FROM counted a(game, tag1, n1) JOIN counted b(game, tag2, n2) USING (game)
 WHERE tag1 < tag2 GROUP BY tag1, tag2, n1, n2 HAVING count(*) >= 5"""
 
 FREQUENT_TAG_SETS = f"""{WITH_TAG_SETS},
-ones AS (SELECT walletgameid, [tagname] AS tags FROM tag_sets),
+usual AS (FROM tag_sets QUALIFY count(*) OVER (PARTITION BY tagname) >= 10),
+ones AS (SELECT walletgameid, [tagname] AS tags FROM usual),
 twos AS (
     SELECT walletgameid, tags || [tagname] AS tags
-    FROM ones JOIN tag_sets USING (walletgameid) WHERE tagname > tags[1]),
+    FROM ones JOIN usual USING (walletgameid) WHERE tagname > tags[1]),
 threes AS (
     SELECT walletgameid, tags || [tagname] AS tags
-    FROM twos JOIN tag_sets USING (walletgameid) WHERE tagname > tags[2])
+    FROM twos JOIN usual USING (walletgameid) WHERE tagname > tags[2])
 SELECT tags, len(tags)::INT AS n_tags, count(*) AS n_games, count(*) / (FROM total) AS support
 FROM (FROM ones UNION ALL FROM twos UNION ALL FROM threes)
 GROUP BY tags HAVING count(*) >= 10 AND 100 * count(*) >= (FROM total)"""

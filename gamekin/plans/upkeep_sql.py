@@ -1,8 +1,8 @@
 """What the upkeep jobs must return, as DuckDB SQL."""
 
-from kindred.plans.changes_sql import MERGED_SOURCES
-from kindred.plans.features_sql import TERM_IDF
-from kindred.plans.model_sql import CHANNELS, FEATURES, SNAPSHOTS, lists_of
+from gamekin.plans.changes_sql import MERGED_SOURCES
+from gamekin.plans.features_sql import TERM_IDF
+from gamekin.plans.model_sql import CHANNELS, FEATURES, SNAPSHOTS, lists_of
 
 WITH_BOTH_MODELS = f"WITH fitted AS ({TERM_IDF}), {CHANNELS}, {MERGED_SOURCES}, {FEATURES}"
 

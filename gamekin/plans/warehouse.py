@@ -4,8 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred.settings import DESKTOP, PRODUCTION
-from kindred.sources.catalogue import Catalogue, read_source
+from gamekin.settings import DESKTOP, PRODUCTION
+from gamekin.sources.catalogue import Catalogue, read_source
 
 # Both sides are counted before the join, so a game with many rows on both yields no pairs.
 TAGGED_GAMES = """

@@ -1,6 +1,6 @@
 """What the SQL loads must return, as DuckDB SQL."""
 
-from kindred.plans.model_sql import SPECIAL_TAGS
+from gamekin.plans.model_sql import SPECIAL_TAGS
 
 SQL_SOURCE_GAMES = """
 SELECT walletgameid, if(providername = 'Nyx', 'NyxCasino', providername) AS providernames,

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from kindred.functions.distances import Search
+from gamekin.functions.distances import Search
 
 DESKTOP, MOBILE = "Desktop", "Mobile"
 

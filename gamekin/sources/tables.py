@@ -9,8 +9,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.session import settings_applied
-from kindred.sources.workspace import materialize
+from gamekin.session import settings_applied
+from gamekin.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

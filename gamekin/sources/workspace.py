@@ -7,7 +7,7 @@ from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred.session import is_local, side_by_side
+from gamekin.session import is_local, side_by_side
 
 FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {FOLDER_SETTING} to a folder that all executors share")
         with _making_local_folder:
             folder = _local_folder().name
-    return f"{folder.rstrip('/')}/kindred-{spark.sparkContext.applicationId}"
+    return f"{folder.rstrip('/')}/gamekin-{spark.sparkContext.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -35,7 +35,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_database(spark: SparkSession) -> str:
     """Create an empty database in the shared folder and return its name."""
-    name = f"kindred_{uuid.uuid4().hex}"
+    name = f"gamekin_{uuid.uuid4().hex}"
     location = scratch_folder(spark, "database").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
     return name
@@ -66,4 +66,4 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 @cache
 def _local_folder() -> TemporaryDirectory:
     """A folder that lasts until the process ends."""
-    return TemporaryDirectory(prefix="kindred-", ignore_cleanup_errors=True)
+    return TemporaryDirectory(prefix="gamekin-", ignore_cleanup_errors=True)

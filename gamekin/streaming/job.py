@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kindred.plans.changes import in_batches
-from kindred.session import settings_applied, task_count
-from kindred.sources.catalogue import declared_schema, read_source
-from kindred.sources.upserts import UpsertTable
-from kindred.sources.workspace import scratch_folder
+from gamekin.plans.changes import in_batches
+from gamekin.session import settings_applied, task_count
+from gamekin.sources.catalogue import declared_schema, read_source
+from gamekin.sources.upserts import UpsertTable
+from gamekin.sources.workspace import scratch_folder
 
 # The column that tells when a row of each streamed table arrived.
 ARRIVAL = {"game_tag_changes": "receivedat", "game_changes": "receivedat", "game_tags": "taggedat"}

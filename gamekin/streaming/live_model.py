@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from kindred.functions.text import split_at_whitespace
-from kindred.operators import tfidf
-from kindred.plans.changes import CHANGE_ORDER, TAG_FEED, TAG_KEY
-from kindred.plans.labels import (
+from gamekin.functions.text import split_at_whitespace
+from gamekin.operators import tfidf
+from gamekin.plans.changes import CHANGE_ORDER, TAG_FEED, TAG_KEY
+from gamekin.plans.labels import (
     CHANNEL,
     GAME,
     TERM,
@@ -19,13 +19,13 @@ from kindred.plans.labels import (
     tag_labels,
     tag_markers,
 )
-from kindred.plans.model import SimilarityModel, game_vectors
-from kindred.plans.upkeep import known_games
-from kindred.settings import PRODUCTION, SHOWN, Rules
-from kindred.sources.catalogue import declared_schema, read_source
-from kindred.sources.upserts import UpsertTable
-from kindred.sources.workspace import materialize
-from kindred.streaming.job import StreamJob, replay, store_batch
+from gamekin.plans.model import SimilarityModel, game_vectors
+from gamekin.plans.upkeep import known_games
+from gamekin.settings import PRODUCTION, SHOWN, Rules
+from gamekin.sources.catalogue import declared_schema, read_source
+from gamekin.sources.upserts import UpsertTable
+from gamekin.sources.workspace import materialize
+from gamekin.streaming.job import StreamJob, replay, store_batch
 
 # No real term holds a blank. Every label gets this one too, so that its `df` is the channel's `m`.
 _ANY_LABEL = " "

@@ -1,7 +1,7 @@
 """The final results of the streams that keep the model current, as DuckDB SQL."""
 
-from kindred.plans.changes_sql import MERGE_TAG_CHANGES
-from kindred.plans.model_sql import CHANNELS, FEATURES, WITH_FEATURES, pair_distances, top
+from gamekin.plans.changes_sql import MERGE_TAG_CHANGES
+from gamekin.plans.model_sql import CHANNELS, FEATURES, WITH_FEATURES, pair_distances, top
 
 STREAM_TERM_IDF = f"""{WITH_FEATURES}
 SELECT devicetype, term, sum(tf)::BIGINT AS occurrences, df, m, idf

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kindred.functions.text import nonempty
-from kindred.functions.times import micros, period_number, utc_day
-from kindred.plans.changes import CHANGE_ORDER, TAG_FEED, TAG_KEY
-from kindred.plans.labels import per_channel
-from kindred.settings import PRODUCTION
-from kindred.streaming.job import AggregatingJob, StreamJob, replay
+from gamekin.functions.text import nonempty
+from gamekin.functions.times import micros, period_number, utc_day
+from gamekin.plans.changes import CHANGE_ORDER, TAG_FEED, TAG_KEY
+from gamekin.plans.labels import per_channel
+from gamekin.settings import PRODUCTION
+from gamekin.streaming.job import AggregatingJob, StreamJob, replay
 
 # A change is late if it arrives later than this; a pause longer than this ends a session.
 LATE_AFTER = timedelta(hours=24)

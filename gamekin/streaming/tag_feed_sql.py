@@ -1,7 +1,7 @@
 """The final results of the streams on the tag feed, as DuckDB SQL."""
 
-from kindred.plans.changes_sql import VALID_TAG_CHANGES
-from kindred.plans.model_sql import CHANNELS
+from gamekin.plans.changes_sql import VALID_TAG_CHANGES
+from gamekin.plans.model_sql import CHANNELS
 
 IS_LATE = "receivedat > changedat + INTERVAL 24 HOURS"
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from kindred.functions.text import nonempty
-from kindred.functions.times import micros, period_number
-from kindred.operators.intervals import count_points
-from kindred.plans.changes import LISTING_FEED, TAG_FEED
-from kindred.plans.labels import is_real_game
-from kindred.sources.upserts import UpsertTable
-from kindred.sources.workspace import materialize
-from kindred.streaming.job import StreamJob, replay, store_batch
+from gamekin.functions.text import nonempty
+from gamekin.functions.times import micros, period_number
+from gamekin.operators.intervals import count_points
+from gamekin.plans.changes import LISTING_FEED, TAG_FEED
+from gamekin.plans.labels import is_real_game
+from gamekin.sources.upserts import UpsertTable
+from gamekin.sources.workspace import materialize
+from gamekin.streaming.job import StreamJob, replay, store_batch
 
 TAGGING_TIME = timedelta(hours=24)
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from kindred.session import build_session, settings_applied
+from gamekin.session import build_session, settings_applied
 from tests.awkward import awkward_tables
 from tests.support import LARGE_DATA_SETTINGS, write_tables
 from tests.worked_example import worked_catalogue

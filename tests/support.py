@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from kindred.sources.catalogue import SCHEMAS
+from gamekin.sources.catalogue import SCHEMAS
 
 ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
 ARROW_SCHEMAS = {
@@ -29,9 +29,9 @@ ARROW_SCHEMAS = {
 
 # Limits so low that a hundred rows take the routes meant for billions.
 LARGE_DATA_SETTINGS = {
-    "spark.kindred.search.scanRows": "0",
-    "spark.kindred.search.tileRows": "48",
-    "spark.kindred.hotGroupRows": "20",
+    "spark.gamekin.search.scanRows": "0",
+    "spark.gamekin.search.tileRows": "48",
+    "spark.gamekin.hotGroupRows": "20",
 }
 
 

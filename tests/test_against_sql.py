@@ -5,7 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from kindred.cli import folder_jobs
+from gamekin.cli import folder_jobs
 from tests.support import assert_same_rows, run_sql
 
 JOBS = folder_jobs()

@@ -2,9 +2,9 @@
 
 import pytest
 
-from kindred.cli import main
-from kindred.sources.workspace import scratch_database
-from kindred.streaming.live_model import LiveTermStatistics
+from gamekin.cli import main
+from gamekin.sources.workspace import scratch_database
+from gamekin.streaming.live_model import LiveTermStatistics
 from tests.support import source
 
 

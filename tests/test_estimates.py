@@ -5,25 +5,25 @@ import math
 import numpy as np
 import pytest
 
-from kindred.learning.feature_stages import ml_feature_vectors, similar_games_hashed
-from kindred.plans import content_sql, features_sql, model_sql, similar_sql, tag_patterns_sql
-from kindred.plans.estimates import (
+from gamekin.learning.feature_stages import ml_feature_vectors, similar_games_hashed
+from gamekin.plans import content_sql, features_sql, model_sql, similar_sql, tag_patterns_sql
+from gamekin.plans.estimates import (
     PERCENTILES,
     distance_percentiles,
     distance_quantiles,
     embedding_neighbours_approx,
     similar_games_approx,
 )
-from kindred.plans.features import HASH_WIDTH, hash_width_report, hashed_tfidf_vectors, label_texts
-from kindred.plans.model import SimilarityModel
-from kindred.plans.tag_patterns import reskin_pairs_approx, tag_reach_approx
-from kindred.session import settings_applied
+from gamekin.plans.features import HASH_WIDTH, hash_width_report, hashed_tfidf_vectors, label_texts
+from gamekin.plans.model import SimilarityModel
+from gamekin.plans.tag_patterns import reskin_pairs_approx, tag_reach_approx
+from gamekin.session import settings_applied
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
 GAME = ["devicetype", "walletgameid"]
 APPROXIMATE_EVEN_IF_SMALL = {
-    "spark.kindred.search.scanRows": "0",
-    "spark.kindred.search.tileRows": "200",
+    "spark.gamekin.search.scanRows": "0",
+    "spark.gamekin.search.tileRows": "200",
 }
 
 

@@ -7,13 +7,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kindred.learning.classes import classification_model
-from kindred.learning.feature_stages import ml_feature_vectors
-from kindred.learning.structure import compact_game_vectors, game_clusters, tag_topics
-from kindred.learning.tags import tag_completion_model, tag_embeddings
-from kindred.operators.projection import fit_projection, project
-from kindred.plans.model_sql import CLASSES, WITH_FEATURES
-from kindred.plans.tag_patterns_sql import WITH_TAG_SETS
+from gamekin.learning.classes import classification_model
+from gamekin.learning.feature_stages import ml_feature_vectors
+from gamekin.learning.structure import compact_game_vectors, game_clusters, tag_topics
+from gamekin.learning.tags import tag_completion_model, tag_embeddings
+from gamekin.operators.projection import fit_projection, project
+from gamekin.plans.model_sql import CLASSES, WITH_FEATURES
+from gamekin.plans.tag_patterns_sql import WITH_TAG_SETS
 from tests.support import rows_of, run_sql, write_tables
 
 N_THEMES = 4
@@ -89,7 +89,7 @@ def test_directions_that_the_data_lacks_are_zero_and_new_terms_count_in_the_norm
 
 
 def test_the_classifier_beats_guessing_the_commonest_class(spark, sample_dir, caplog):
-    with caplog.at_level(logging.INFO, "kindred"):
+    with caplog.at_level(logging.INFO, "gamekin"):
         result = classification_model(spark, sample_dir).toArrow().to_pandas()
     training, held_out = result[result.split == "train"], result[result.split == "test"]
     errors = (held_out.predicted != held_out.actual).sum()

@@ -5,10 +5,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from kindred.plans.model import Damping, SimilarityModel
-from kindred.plans.ranking import rank_all_listings
-from kindred.settings import PRODUCTION, STRICT, Rules
-from tests.support import rows_of, source
+from gamekin.plans.labels import game_labels
+from gamekin.plans.model import Damping, SimilarityModel
+from gamekin.plans.ranking import rank_all_listings
+from gamekin.session import settings_applied
+from gamekin.settings import PRODUCTION, STRICT, TRIAL, Rules
+from gamekin.sources.catalogue import Catalogue
+from tests.support import assert_same_rows, executed_plan, rows_of, source
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +98,23 @@ def test_ranking_fans_out_over_listings_and_keeps_unlisted_games(model):
     assert {row.providername for row in desktop if row.g1 == 101} == {"Nyx"}
 
 
+def test_scans_read_only_the_needed_columns_and_get_the_filters(spark, awkward_dir):
+    with settings_applied(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(game_labels(Catalogue.read(spark, awkward_dir)))
+    assert plan.count("Or(StringContains(channel,Desktop),StringContains(channel,Mobile))") == 2
+    assert not any(column in plan for column in ("description", "gametagid", "taggedat"))
+
+
+def test_a_search_from_a_few_games_keeps_the_catch_all_id_short(spark, catalogue):
+    junk = [(-1, f"junk{number}", "Slots", "Desktop") for number in range(500)]
+    junk = source(spark, "game_tags", "walletgameid tagname classification channel", junk)
+    model = SimilarityModel(Catalogue(catalogue.tags.union(junk), catalogue.games), TRIAL)
+    asked = spark.createDataFrame([(3,)], "walletgameid bigint")
+    _, candidates = model.sides_for(asked)
+    assert len(candidates.where("id = -1").first().terms) == 2
+    assert_same_rows(model.neighbours_of(asked), model.neighbours().where("game1 = 3"))
+
+
 @pytest.mark.parametrize("channels", [(), ("",), ("Mobile", "Mobile")])
 def test_unusable_channel_lists_are_refused(channels):
     with pytest.raises(ValueError):

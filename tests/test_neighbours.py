@@ -5,19 +5,19 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kindred.functions.distances import Search
-from kindred.operators.lists import FAN_IN
-from kindred.operators.neighbours import nearest, within_radius
-from kindred.operators.term_index import TermIndex
-from kindred.operators.tiles import Grid
-from kindred.session import settings_applied
-from kindred.sources.workspace import materialize
+from gamekin.functions.distances import Search
+from gamekin.operators.lists import FAN_IN
+from gamekin.operators.neighbours import nearest, within_radius
+from gamekin.operators.term_index import TermIndex
+from gamekin.operators.tiles import Grid
+from gamekin.session import settings_applied
+from gamekin.sources.workspace import materialize
 from tests import brute_force
 from tests.support import LARGE_DATA_SETTINGS, rows_of
 from tests.vectors import ITEM_SCHEMA, SEARCHES, Item, random_items, themed_items, unit_length
 
 SPACE = ["space"]
-ROUTES = {"scan": {"spark.kindred.search.tileRows": "48"}, "index": LARGE_DATA_SETTINGS}
+ROUTES = {"scan": {"spark.gamekin.search.tileRows": "48"}, "index": LARGE_DATA_SETTINGS}
 
 
 def frame(spark, items):
@@ -45,7 +45,7 @@ def test_search_is_exact(spark, kind, route):
 
 def test_the_lists_from_very_many_tiles_are_merged_in_steps(spark):
     items = themed_items(600, seed=2)
-    with settings_applied(spark, {"spark.kindred.search.tileRows": "4"}):
+    with settings_applied(spark, {"spark.gamekin.search.tileRows": "4"}):
         grid = Grid.of_spaces(frame(spark, items[:3]), frame(spark, items), SPACE)
         assert grid.most_slots > 2 * FAN_IN
         assert_exact(spark, items[:3], items, SEARCHES["varied"])

@@ -7,10 +7,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from kindred.operators.graph import connected_components, fewest_hops, follow_links
-from kindred.operators.intervals import count_points
-from kindred.operators.itemsets import frequent_itemsets
-from kindred.operators.minhash import nearly_equal_sets
+from gamekin.operators.graph import connected_components, fewest_hops, follow_links
+from gamekin.operators.intervals import count_points
+from gamekin.operators.itemsets import frequent_itemsets
+from gamekin.operators.minhash import nearly_equal_sets
 from tests.support import assert_same_rows, rows_of
 
 LINKS = "space string, source bigint, target bigint"

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from kindred.plans.publishing import (
+from gamekin.plans.publishing import (
     add_customer_groups,
     publish_similar_games,
     published_table,
@@ -17,13 +17,13 @@ from kindred.plans.publishing import (
     withdraw_recommendations,
     write_trial_list,
 )
-from kindred.plans.ranking import PUBLISHED_COLUMNS
-from kindred.plans.releases import RunStopped, publish_run_log
-from kindred.plans.releases_sql import RUN_LOG_COUNTS
-from kindred.settings import PRODUCTION
-from kindred.sources.catalogue import SourceError
-from kindred.sources.tables import WriteError
-from kindred.sources.workspace import scratch_table
+from gamekin.plans.ranking import PUBLISHED_COLUMNS
+from gamekin.plans.releases import RunStopped, publish_run_log
+from gamekin.plans.releases_sql import RUN_LOG_COUNTS
+from gamekin.settings import PRODUCTION
+from gamekin.sources.catalogue import SourceError
+from gamekin.sources.tables import WriteError
+from gamekin.sources.workspace import scratch_table
 from tests.support import assert_same_rows, rows_of, run_sql, source
 
 OLD, NEW = "2023-12-31", "2024-01-01"
@@ -63,7 +63,7 @@ def files(spark, target, part=""):
 
 def test_a_run_replaces_everything_and_logs_its_steps(spark, catalogue, groups, target, caplog):
     rules = replace(PRODUCTION, channels=("Kiosk", "Mobile"))
-    with caplog.at_level(logging.INFO, "kindred"):
+    with caplog.at_level(logging.INFO, "gamekin"):
         publish_similar_games(*catalogue, groups, target, rules=rules)
     assert content(spark, target) == {("Mobile", date.today().isoformat()): 6}
     assert read_published(spark, target).columns == PUBLISHED_COLUMNS

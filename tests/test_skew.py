@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kindred.operators.skew import (
+from gamekin.operators.skew import (
     crowded_keys,
     first_rows,
     join_fanning_out,
@@ -13,7 +13,7 @@ from kindred.operators.skew import (
     repeat_for_each,
     running_total,
 )
-from kindred.session import settings_applied
+from gamekin.session import settings_applied
 from tests.support import assert_same_rows, executed_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -46,7 +46,7 @@ def test_more_hot_groups_than_can_be_picked_out_are_all_sliced(spark):
 
 def test_the_many_matches_of_one_key_are_joined_in_several_tasks(spark, skewed):
     rows = spark.createDataFrame([(0,), (0,), (1,), (999,), (None,)], "key bigint")
-    with settings_applied(spark, {"spark.kindred.hotGroupRows": "10000"}):
+    with settings_applied(spark, {"spark.gamekin.hotGroupRows": "10000"}):
         crowded = crowded_keys(skewed, "key")
     joined = join_fanning_out(rows, skewed, "key", crowded)
     assert crowded == [0]

@@ -5,12 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from kindred.plans.quality import sort_out_sources
-from kindred.plans.warehouse import query_sources
-from kindred.sources.catalogue import SourceError, check_sources, read_source
-from kindred.sources.tables import OrcTable
-from kindred.sources.upserts import UpsertTable
-from kindred.sources.workspace import materialize, scratch_database, scratch_table, shared_folder
+from gamekin.plans.quality import sort_out_sources
+from gamekin.plans.warehouse import query_sources
+from gamekin.sources.catalogue import SourceError, check_sources, read_source
+from gamekin.sources.tables import OrcTable
+from gamekin.sources.upserts import UpsertTable
+from gamekin.sources.workspace import materialize, scratch_database, scratch_table, shared_folder
 from tests.support import assert_same_rows, rows_of
 
 

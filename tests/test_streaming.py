@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from kindred.plans.model import SimilarityModel
-from kindred.streaming.live_model import LiveTermStatistics, NewGameNeighbours
-from kindred.streaming.tag_feed import EditSessions, TagIngest, TagState
-from kindred.streaming.tagging_delay import TaggingDelay
+from gamekin.plans.model import SimilarityModel
+from gamekin.streaming.live_model import LiveTermStatistics, NewGameNeighbours
+from gamekin.streaming.tag_feed import EditSessions, TagIngest, TagState
+from gamekin.streaming.tagging_delay import TaggingDelay
 from tests.support import assert_same_rows, instant, rows_of, source
 
 TAG_CHANGE = "changeid changetype walletgameid tagname classification channel changedat receivedat"
@@ -100,6 +100,17 @@ def test_term_statistics_count_a_game_once_across_batches(site, catalogue):
     assert (counts["wild"], counts["slots"]) == ((3, 2, 9), (8, 7, 9))
 
 
+def test_a_batch_that_compacted_its_table_can_be_repeated(site, catalogue, monkeypatch):
+    monkeypatch.setattr("gamekin.streaming.job.COMPACT_EVERY", 1)
+    where = {"table": "game_tags", "columns": "walletgameid tagname classification channel"}
+    for game in (98, 99):
+        site.deliver((game, "Wild", "Slots", "Desktop"), **where)
+        result = site.run(LiveTermStatistics, games=catalogue.games)
+        site.lose_last_commit()
+    assert rows_of(result.where("term = 'wild'").select("occurrences", "df")) == [(2, 2)]
+    assert len(list(Path(site.folder).glob("totals/*/seal"))) == 4
+
+
 def test_a_listing_is_recounted_when_its_tags_arrive_late(site):
     columns = "changeid changetype gameid walletgameid changedat"
     site.deliver((1, "upsert", 9, 500, at("02 12:00")), table="game_changes", columns=columns)

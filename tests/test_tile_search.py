@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kindred.functions.distances import Search
-from kindred.functions.tile_search import tile_neighbours
+from gamekin.functions.distances import Search
+from gamekin.functions.tile_search import tile_neighbours
 from tests import brute_force
 from tests.vectors import SEARCHES, Item, themed_items, unit_length
 

@@ -4,7 +4,7 @@ import math
 import random
 from typing import NamedTuple
 
-from kindred.functions.distances import Search
+from gamekin.functions.distances import Search
 
 ITEM_SCHEMA = """space string, id bigint, terms array<bigint>, weights array<double>,
     groups array<bigint>, owner string"""

@@ -1,6 +1,6 @@
 """A dozen made-up games whose weights and distances were worked out without Spark."""
 
-from kindred.sources.catalogue import Catalogue
+from gamekin.sources.catalogue import Catalogue
 from tests.support import source
 
 TAGS = [
