@@ -38,7 +38,8 @@ _COMMON_SHARE_OF_TILE = 0.1
 _SHARD_SHARE = 0.2
 # A vector may always go to this many shards.
 _FEW_SHARDS = 24
-# The first band is one tile and each later one this much larger, so that there are few.
+# The first band nearly fills a tile, and each later one is this much larger, so that there are few.
+_FIRST_BAND_SHARE = 0.9
 _BAND_GROWTH = 0.25
 
 
@@ -62,7 +63,7 @@ class TermIndex:
     ):
         self._search, self._space = search, list(space)
         self._item, self._term, self._list = (["id", *space], ["term", *space], ["group", *space])
-        self._tile_rows = max(Sizes.of(queries.sparkSession).tile_rows, (search.k or 0) + 1)
+        self._tile_rows = Sizes.of(queries.sparkSession).tile_rows
         self._most_shards = max(_FEW_SHARDS, scan_copies)
 
         self._common = materialize(self._common_terms(candidates))
@@ -84,7 +85,7 @@ class TermIndex:
 
     def first_band_visits(self) -> DataFrame:
         """Visits to the candidates with the shortest heads, at least k + 1 if there are so many."""
-        probes = _in_lists(self._queries)
+        probes = self._in_lists(self._queries)
         return probes.select(*self._item, "bulk", "groups", _band_cell(F.lit(0)))
 
     def shard_visits(self, radii: DataFrame | None = None) -> DataFrame:
@@ -107,8 +108,9 @@ class TermIndex:
 
         by_parts = F.sqrt(F.col("head") ** 2 + F.col("least_head") ** 2 + gap("tail") ** 2)
         least = F.when(F.col("sharded") & F.col("all_sharded"), by_parts)
+        probes = self._in_lists(self._with_radius(radii))
         return (
-            join_skewed(_in_lists(self._with_radius(radii)), bands.agg(*extremes), self._list)
+            join_skewed(probes, bands.agg(*extremes), self._list)
             .where(F.greatest(least, F.abs(gap("length"))) <= self._reach())
             .select(*self._item, "bulk", "groups", "radius", "band", "cell")
             .distinct()
@@ -147,6 +149,7 @@ class TermIndex:
         return self._entries(vectors).join(self._common, self._term, "left_anti")
 
     def _common_terms(self, candidates: DataFrame) -> DataFrame:
+        """The terms whose holders are too many to all meet each other."""
         always_rare = F.lit(_COMMON_SHARE_OF_TILE * self._tile_rows)
         most = F.greatest(_COMMON_SHARE * F.count("*"), always_rare)
         limits = candidates.groupBy(*self._space).agg(most.alias("most"))
@@ -179,11 +182,7 @@ class TermIndex:
             .agg(F.sqrt(F.sum("square")).alias("head"), F.collect_list("leader").alias("leaders"))
         )
         facts = with_optional_columns(vectors).select(
-            *self._item,
-            (F.col("groups") if self._search.bonus else no_groups()).alias("groups"),
-            bulk(),
-            F.expr(KIND),
-            vector_length().alias("length"),
+            *self._item, "groups", bulk(), F.expr(KIND), vector_length().alias("length")
         )
         leaders, head = F.coalesce("leaders", F.array()), F.coalesce("head", F.lit(0.0))
         sharded = F.size(leaders) <= self._most_shards
@@ -197,30 +196,34 @@ class TermIndex:
         )
 
     def _in_shards(self, outlines: DataFrame, *kept: str) -> DataFrame:
+        """A row for each `cell` into which one of a vector's leaders is hashed."""
         shards = F.transform("leaders", lambda term: F.pmod(F.xxhash64(term), F.col("n_shards")))
         return outlines.join(self._shard_counts, self._space).select(
             *self._item, "bulk", *kept, F.explode(F.array_distinct(shards)).alias("cell")
         )
 
     def _in_bands(self, outlines: DataFrame) -> DataFrame:
+        """Each candidate's `band` and `cell` on each of its lists."""
         head, length = rounded(F.col("head")), rounded(F.col("length"))
         order = [F.when(F.col("sharded"), head).otherwise(length), length, "id"]
-        placed = number_rows(_in_lists(outlines), self._list, order, "place")
-        grown = 1 + _BAND_GROWTH * (F.col("place") - 0.5) / self._tile_rows
+        placed = number_rows(self._in_lists(outlines), self._list, order, "place")
+        first_band = max(_FIRST_BAND_SHARE * self._tile_rows, (self._search.k or 0) + 1)
+        grown = 1 + _BAND_GROWTH * (F.col("place") - 0.5) / first_band
         band = F.floor(F.log(grown) / math.log(1 + _BAND_GROWTH))
         kept = ["id", *self._list, "bulk", "sharded", "head", "tail", "length"]
         return placed.select(*kept, band.alias("band"), _band_cell(band))
 
-
-def _in_lists(outlines: DataFrame) -> DataFrame:
-    """A row for the list of each own `group`, and one for that of everyone, where it is empty.
-
-    There a query does without its bonus: a pair that earns one also meets on the group's list.
-    """
-    own_lists = F.transform("groups", lambda group: F.array(group))
-    listed = outlines.withColumn("group", F.explode(F.array_prepend(own_lists, no_groups())))
-    in_effect = F.when(F.size("group") > 0, F.col("groups")).otherwise(no_groups())
-    return listed.withColumn("groups", in_effect)
+    def _in_lists(self, outlines: DataFrame) -> DataFrame:
+        """A row for the list of each own `group`, and one for that of everyone, where it is empty.
+
+        There a query does without its bonus: a pair that earns one also meets on the group's list.
+        """
+        if not self._search.bonus:
+            return outlines.withColumn("group", no_groups())
+        own_lists = F.transform("groups", lambda group: F.array(group))
+        listed = outlines.withColumn("group", F.explode(F.array_prepend(own_lists, no_groups())))
+        in_effect = F.when(F.size("group") > 0, F.col("groups")).otherwise(no_groups())
+        return listed.withColumn("groups", in_effect)
 
 
 def _band_cell(band: Column) -> Column:

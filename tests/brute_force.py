@@ -4,16 +4,20 @@ import math
 from collections import Counter
 
 
+def shared_groups(first, second):
+    return len(set(first.groups) & set(second.groups))
+
+
 def distance(first, second, search):
     a, b = dict(zip(first.terms, first.weights)), dict(zip(second.terms, second.weights))
     square = math.fsum((a.get(term, 0) - b.get(term, 0)) ** 2 for term in a | b)
-    shared = len(set(first.groups) & set(second.groups))
+    shared = shared_groups(first, second)
     bonus = search.bonus * (shared if search.additive else min(shared, 1))
     return round((square / 2 if search.cosine else math.sqrt(square)) - bonus, 6)
 
 
 def neighbours(queries, candidates, search):
-    """Rows of space, id, neighbour and distance, in the order of each query's list."""
+    """Rows of space, id, neighbour, distance and shared groups, in the order of each list."""
     rows, direction = [], -1 if search.larger_id_first else 1
     for query in queries:
         others = [item for item in candidates if item.space == query.space and item.id != query.id]
@@ -22,6 +26,6 @@ def neighbours(queries, candidates, search):
         for value, _, item in sorted(scored):
             taken[item.owner] += 1
             if value <= search.radius and taken[item.owner] <= (search.per_owner or math.inf):
-                kept.append((query.space, query.id, item.id, value))
+                kept.append((query.space, query.id, item.id, value, shared_groups(query, item)))
         rows += kept[: search.k]
     return rows

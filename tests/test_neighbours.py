@@ -30,7 +30,7 @@ def assert_exact(spark, queries, candidates, search):
     order = ["rn"] if search.k else ["distance", F.desc("neighbour")]
     found = found.repartition(1).sortWithinPartitions("id", *order)
     expected = brute_force.neighbours(queries, candidates, search)
-    assert rows_of(found.select("space", "id", "neighbour", "distance")) == expected
+    assert rows_of(found.select("space", "id", "neighbour", "distance", "shared")) == expected
 
 
 @pytest.mark.parametrize("route", ROUTES)

@@ -63,7 +63,7 @@ def run_tile(queries, candidates, search):
     ]
     batches = tile_neighbours(pa.Table.from_pylist(rows, TILE_SCHEMA), search, ["space"])
     return sorted(
-        (row["space"], row["id"], entry["neighbour"], entry["distance"])
+        (row["space"], row["id"], entry["neighbour"], entry["distance"], entry["shared"])
         for batch in batches
         for row in batch.to_pylist()
         for entry in row["found"]
@@ -95,13 +95,14 @@ def test_a_tile_with_one_side_empty_gives_nothing():
 def test_tiny_differences_between_long_vectors_are_not_lost():
     weights = [[1e7 / 3, 1e6 / 7, small] for small in (0.0, 0.0, 0.000004)]
     alike = [Item("s", n, [1, 2, 3], values, [], None) for n, values in enumerate(weights)]
-    assert run_tile(alike[:1], alike, Search(k=2)) == [("s", 0, 1, 0.0), ("s", 0, 2, 0.000004)]
+    expected = [("s", 0, 1, 0.0, 0), ("s", 0, 2, 0.000004, 0)]
+    assert run_tile(alike[:1], alike, Search(k=2)) == expected
 
 
 def test_distances_that_round_alike_are_a_tie():
     lengths = {0: 0.0, 1: 1.0000001, 2: 1.0000004}
     line = [Item("s", number, [1], [length], [], None) for number, length in lengths.items()]
-    assert run_tile(line[:1], line, Search(k=1)) == [("s", 0, 2, 1.0)]
+    assert run_tile(line[:1], line, Search(k=1)) == [("s", 0, 2, 1.0, 0)]
 
 
 @pytest.mark.parametrize("arguments", [{"k": 0}, {"bonus": -1.0}, {"per_owner": 2}])
