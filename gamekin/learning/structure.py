@@ -136,7 +136,10 @@ def compact_game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's mix of themes. Themes are learned over all channels, so they mean the same."""
+    """Each game's mix of themes. Themes are learned over all channels, so they mean the same.
+
+    A game that shares no weighted term with another has no themes.
+    """
     model = SimilarityModel.read(spark, data_dir)
     rarities = (
         model.weights.where((F.col("term") != "") & (F.col("df") > 1) & (F.col("weight") > 0))

@@ -16,12 +16,14 @@ HOT_GROUP_ROWS = 500_000
 _MOST_PICKED_GROUPS = 100
 # A row that others are joined to counts as this many rows of a window group.
 _FAN_OUT_COST = 100
+_HANDFUL_OF_FILES = 16
 
 
 def spread(source: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a source that has too few files to occupy all cores; else leave it alone."""
+    """Repartition a source of a handful of files, which would leave cores idle, and no other."""
     cores = source.sparkSession.sparkContext.defaultParallelism
-    return source.repartition(cores, *keys) if len(source.inputFiles()) < cores else source
+    has_few_files = 0 < len(source.inputFiles()) < min(cores, _HANDFUL_OF_FILES)
+    return source.repartition(cores, *keys) if has_few_files else source
 
 
 def join_skewed(

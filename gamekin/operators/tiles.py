@@ -47,7 +47,7 @@ class Sizes:
     """Limits that shape the work of a search. They never change an exact result.
 
     Attributes:
-        tile_rows: Most queries, and most candidates, per tile.
+        tile_rows: About the most queries, and the most candidates, in a tile.
         scan_rows: Up to this many queries or candidates per space, an index costs more than it
             saves.
     """
@@ -71,6 +71,7 @@ def bulk() -> Column:
 
 
 def no_groups() -> Column:
+    """The `groups` of a vector that earns no bonus."""
     return F.array().cast("array<bigint>")
 
 

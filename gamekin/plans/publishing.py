@@ -212,9 +212,9 @@ def _publish_channels(
         customer_groups = customer_groups.select(*CUSTOMER_GROUP).distinct()
     else:
         rank = partial(rank_all_listings, lists, games)
-    pairs_per_channel = lists.groupBy(*CHANNEL).agg(F.sum(F.size("found.shared")))
+    list_lengths = lists.groupBy(*CHANNEL).agg(F.sum(F.size("found.shared")))
     ranking, pairs_per_channel, no_audience = side_by_side(
-        table.spark, rank, pairs_per_channel.collect, customer_groups.isEmpty
+        table.spark, rank, list_lengths.collect, customer_groups.isEmpty
     )
     rows = for_customer_groups(ranking.withColumn("rundate", F.lit(run_date)), customer_groups)
 

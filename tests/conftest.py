@@ -7,9 +7,6 @@ from tests.awkward import awkward_tables
 from tests.support import LARGE_DATA_SETTINGS, write_tables
 from tests.worked_example import worked_catalogue
 
-# Test tables are tiny, so the JVM's optimizing compiler costs more than it saves.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +15,6 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -44,7 +44,14 @@ def test_on_the_sample_catalogue(spark, sample_dir, name):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    "name", ["similar_games_publish", "document_neighbours", "tag_history", "stream_tagging_delay"]
+    "name",
+    [
+        "similar_games_publish",
+        "top_game_distances",
+        "document_neighbours",
+        "tag_history",
+        "stream_tagging_delay",
+    ],
 )
 def test_with_the_index_and_sliced_groups(spark, awkward_dir, name):
     assert compare(spark, awkward_dir, name) > 0

@@ -21,10 +21,13 @@ from gamekin.session import settings_applied
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
 GAME = ["devicetype", "walletgameid"]
-APPROXIMATE_EVEN_IF_SMALL = {
-    "spark.gamekin.search.scanRows": "0",
-    "spark.gamekin.search.tileRows": "200",
-}
+
+
+@pytest.fixture
+def approximate_even_if_small(spark):
+    limits = {"spark.gamekin.search.scanRows": "0", "spark.gamekin.search.tileRows": "200"}
+    with settings_applied(spark, limits):
+        yield
 
 
 def exact(data_dir, text):
@@ -43,15 +46,15 @@ def hits(found, pairs, query, neighbour, k):
     return checked.assign(hit=checked.distance <= checked["last"])
 
 
+@pytest.mark.usefixtures("approximate_even_if_small")
 def test_approximate_games(spark, data_dir):
     pairs = exact(data_dir, f"{model_sql.WITH_LISTS} SELECT * FROM pairs")
-    with settings_applied(spark, APPROXIMATE_EVEN_IF_SMALL):
-        found = similar_games_approx(spark, data_dir).toArrow().to_pandas()
+    found = similar_games_approx(spark, data_dir).toArrow().to_pandas()
     marked = hits(found, pairs, ["devicetype", "game1"], "game2", 50)
     assert marked.groupby("devicetype").hit.mean().min() >= 0.9
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("approximate_even_if_small")
 def test_approximate_embeddings(spark, data_dir):
     text = "SELECT vec_id, neighbour_id, round(plain, 6) AS distance FROM pairs"
     pairs = exact(data_dir, f"{content_sql.WITH_EMBEDDING_PAIRS} {text}")
@@ -60,6 +63,11 @@ def test_approximate_embeddings(spark, data_dir):
     assert_same_rows(embedding_neighbours_approx(spark, data_dir), found)
 
 
+def test_a_small_catalogue_gets_exact_lists_from_the_approximate_search(spark, awkward_dir):
+    expected = run_sql(awkward_dir, similar_sql.SIMILAR_GAMES_TOP50)
+    assert_same_rows(similar_games_approx(spark, awkward_dir), expected)
+
+
 def assert_percentiles(found, data_dir, tolerance):
     text = "SELECT devicetype, round(plain, 6) AS distance FROM pairs WHERE game1 < game2"
     population = exact(data_dir, f"{model_sql.WITH_LISTS} {text}").groupby("devicetype").distance
