@@ -35,7 +35,7 @@ _BINS = 2**18
 _TASK_ROWS = 40_000
 _MOST_TASKS = 100_000
 # A vector with more terms than this takes up more than one row of a tile.
-_TERMS_PER_ROW = 48
+_TERMS_PER_ROW = 64
 # To occupy idle cores, lanes may shrink to this share of a tile.
 _NARROWEST_LANE = 1 / 40
 

@@ -70,7 +70,7 @@ def test_compaction_keeps_the_content_and_survives_a_failed_attempt(spark, tmp_p
         return UpsertTable(spark, str(tmp_path), versions().schema, ["key"], ["version"])
 
     opened().upsert(versions(("a", 1), ("a", 3), (None, 1)))
-    versions(("half written", 9)).write.parquet(f"{tmp_path}/00000001-unsealed/rows")
+    versions(("half written", 9)).write.parquet(f"{tmp_path}/rows/00000001-unsealed")
     reading = opened().read()
     opened().compact()
     assert spark.read.parquet(*opened().read().inputFiles()).count() == 2

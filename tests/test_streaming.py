@@ -108,7 +108,7 @@ def test_a_batch_that_compacted_its_table_can_be_repeated(site, catalogue, monke
         result = site.run(LiveTermStatistics, games=catalogue.games)
         site.lose_last_commit()
     assert rows_of(result.where("term = 'wild'").select("occurrences", "df")) == [(2, 2)]
-    assert len(list(Path(site.folder).glob("totals/*/seal"))) == 4
+    assert len(list(Path(site.folder).glob("totals/seals/*"))) == 4
 
 
 def test_a_listing_is_recounted_when_its_tags_arrive_late(site):
