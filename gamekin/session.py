@@ -3,17 +3,27 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+_SPLIT_HOT_JOINS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+# What holds in any session while the library computes a table: hot joins are split, and shuffle
+# files are given back as soon as the table is written.
+STEP_SETTINGS = {
+    **_SPLIT_HOT_JOINS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+SETTINGS = {
+    **_SPLIT_HOT_JOINS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -57,6 +67,8 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that the cluster need not idle between their stages."""
-    with ThreadPoolExecutor(len(steps)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    # The settings are held throughout, so that a step that ends does not take them from the others.
+    with settings_applied(spark, STEP_SETTINGS), ThreadPoolExecutor(len(steps)) as threads:
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [threads.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]

@@ -2,16 +2,21 @@
 
 import threading
 import uuid
-from functools import cache, partial
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, partial, wraps
 from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamekin.session import is_local, side_by_side
+from gamekin.session import STEP_SETTINGS, is_local, settings_applied, side_by_side
 
 FOLDER_SETTING = "spark.checkpoint.dir"
 
 _making_local_folder = threading.Lock()
+# The tables written so far in the innermost `temporary_tables` block.
+_temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +51,7 @@ def scratch_table(spark: SparkSession, name: str) -> str:
     return f"{scratch_database(spark)}.{name}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table that survives the loss of any executor.
 
     Unlike `DataFrame.checkpoint`, this gives the optimizer the true size to decide broadcasts by,
@@ -54,7 +59,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    _temporary.get([]).append((spark, path))
+    with settings_applied(spark, STEP_SETTINGS):
+        rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -63,6 +70,34 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
+@contextmanager
+def temporary_tables() -> Iterator[list[tuple[SparkSession, str]]]:
+    """Delete the tables that are materialized in a `with` block when it ends, however it ends."""
+    made: list[tuple[SparkSession, str]] = []
+    outer = _temporary.set(made)
+    try:
+        yield made
+    finally:
+        _temporary.reset(outer)
+        for spark, path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function materialize its result and delete the tables that it needed on the way."""
+
+    @wraps(compute)
+    def compute_and_store(*arguments, **options) -> DataFrame:
+        with temporary_tables() as made:
+            result = materialize(compute(*arguments, **options))
+            kept = made.pop()
+        _temporary.get([]).append(kept)
+        return result
+
+    return compute_and_store
+
+
 @cache
 def _local_folder() -> TemporaryDirectory:
     """A folder that lasts until the process ends."""
