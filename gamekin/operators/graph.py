@@ -111,8 +111,8 @@ def follow_links(links: DataFrame) -> DataFrame:
     any walk without a cycle can be.
     """
     walks = materialize(links.withColumns({"least": F.col("target"), "open": F.lit(True)}))
-    length = 1
-    while length <= walks.where("open").count():
+    length, n_links = 1, walks.count()
+    while length <= n_links and not walks.where("open").isEmpty():
         onward = walks.select(
             F.col("source").alias("target"), F.struct("target", "least", "open").alias("next")
         )
