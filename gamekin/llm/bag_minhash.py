@@ -60,7 +60,8 @@ def signatures(
     while len(processes.bag):
         ranges = processes
         while len(ranges.bag):
-            ranges = ranges.where((ranges.low < ranges.weight) & (ranges.time <= horizon[ranges.bag]))
+            is_early = ranges.time <= horizon[ranges.bag]
+            ranges = ranges.where(is_early & (ranges.low < ranges.weight))
             _play(ranges.where(ranges.width == 1), horizon, earliest)
             ranges = _halves(ranges.where(ranges.width > 1))
         has_gaps = (earliest == np.iinfo(np.uint64).max).any(axis=1)

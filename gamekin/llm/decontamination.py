@@ -80,8 +80,8 @@ def flag_contaminated(
     Odd rows are treated as in `benchmark_overlaps`. With an empty benchmark all rows are clean.
     """
     texts = keyed_texts(docs)
-    leaks = _overlaps(texts, benchmark, overlap).groupBy(*KEY)
-    leaks = leaks.agg(F.collect_set("item_id").alias("item_ids"), F.max("n_tokens").alias("longest"))
+    summary = F.collect_set("item_id").alias("item_ids"), F.max("n_tokens").alias("longest")
+    leaks = _overlaps(texts, benchmark, overlap).groupBy(*KEY).agg(*summary)
     return join_skewed(texts.select(*KEY), leaks, KEY, "left").select(
         doc_id_of().alias("doc_id"),
         F.col("longest").isNotNull().alias("contaminated"),

@@ -24,11 +24,12 @@ KINDS = {
 # The marks that an element can have, with the words in its class, id or role that give them.
 MARKS = {
     "content": "article articlebody body content entry main post prose story text",
-    "clutter": """ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs
-        complementary consent contentinfo cookie cookies copyright disclaimer foot footer gdpr legal
-        login masthead menu modal nav navbar navigation newsletter notice pager pagination paywall
-        popular popup promo recommended related search share sharing side sidebar signup social
-        sponsor sponsored subscribe tags teaser toolbar topbar trending widget""",
+    "clutter": """ad ads adsense advert advertisement advertising alert banner breadcrumb
+        breadcrumbs complementary consent contentinfo cookie cookies copyright disclaimer foot
+        footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager
+        pagination paywall popular popup promo recommended related search share sharing side
+        sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar trending
+        widget""",
     "top": "head header top",
     "discussion": "comment comments discussion disqus feedback replies reply responses",
 }

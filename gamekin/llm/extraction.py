@@ -96,8 +96,10 @@ def decode(nodes: list[Node], log_odds: Sequence[float]) -> Iterator[str]:
     worth, gains, best = list(log_odds), [0.0] * len(nodes), [None] * len(nodes)
     for number in reversed(range(len(nodes))):
         node = nodes[number]
-        if not node.text:
-            worth[number] += -np.inf if best[number] is None else gains[number] or worth[best[number]]
+        if best[number] is not None:
+            worth[number] += gains[number] or worth[best[number]]
+        elif not node.text:
+            worth[number] = -np.inf
         if number:
             gains[node.parent] += max(worth[number], 0.0)
             if best[node.parent] is None or worth[number] >= worth[best[node.parent]]:

@@ -31,7 +31,7 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, holding a fifth of the ids out to judge the model by.
 
-    `predicted` applies a threshold of 0.5, and `flagged` the `threshold` of the document's language.
+    `predicted` applies a threshold of 0.5, and `flagged` the `threshold` of the language.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
     labels = read_source(spark, data_dir, "labels").where(~held_out)

@@ -49,7 +49,8 @@ REPEATED_PASSAGE_REPORT = f"""
 WITH {_WORDS}, {_windows(13)},
 removed AS (
     SELECT DISTINCT doc_id, place + step AS place
-    FROM (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)), range(13) t(step)),
+    FROM (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
+        range(13) t(step)),
 kept AS (
     SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS rest
     FROM words ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)

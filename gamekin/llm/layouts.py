@@ -29,7 +29,7 @@ class PageWriter:
         column = maybe(0.4, self._notice) + maybe(0.97, self._article)
         column += maybe(0.3, self._related) + maybe(0.4, self._comments) + maybe(0.2, self._form)
         if self._chance(0.5):
-            column = self._box("main", "content", column) if self._chance(0.5) else self._plain(column)
+            column = self._pick(self._box("main", "content", column), self._plain(column))
         middle = before + column + maybe(0.4, self._sidebar)
         body = top + (self._plain(middle) if self._chance(0.4) else middle)
         body += maybe(0.2, self._notice) + maybe(0.85, self._footer) + maybe(0.2, self._notice)
@@ -44,7 +44,7 @@ class PageWriter:
             title = self._box("header", "top", title)
         groups = [self._run() for _ in range(self._pick(1, 1, 1, 2, 3))]
         if self._chance(0.35):
-            wrapper = self._pick("<div>{}</div>", "<section>{}</section>", '<div id="text">{}</div>')
+            wrapper = self._pick("<div>{}</div>", "<section>{}</section>", "<div id=text>{}</div>")
             groups = map(wrapper.format, groups)
         inner = title + "".join(groups) + self._maybe(0.15, self._related)
         if self._style != "bare":
@@ -85,7 +85,8 @@ class PageWriter:
 
     def _notice(self) -> str:
         inner = self._pick("{}", "{}", "<p>{}</p>").format(self._text(self._wordiness()))
-        return self._box(self._pick("div", "div", "p"), "clutter", inner + self._maybe(0.3, self._link))
+        inner += self._maybe(0.3, self._link)
+        return self._box(self._pick("div", "div", "p"), "clutter", inner)
 
     def _sidebar(self) -> str:
         def teaser() -> str:
@@ -112,7 +113,8 @@ class PageWriter:
 
     def _footer(self) -> str:
         small_print = self._pick("{}", "<p>{}</p>").format(self._text(self._wordiness()))
-        return self._box("footer", "clutter", self._maybe(0.5, lambda: self._links(2)) + small_print)
+        links = self._maybe(0.5, lambda: self._links(2))
+        return self._box("footer", "clutter", links + small_print)
 
     def _box(self, tag: str, mark: str, inner: str) -> str:
         """An element that shows its role by its tag, by its class, by both or not at all."""

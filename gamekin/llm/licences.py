@@ -42,9 +42,9 @@ def scan_licences(
 ) -> DataFrame:
     """For each row (`doc_id`, `path`, `text`): its `licence`, `similarity` and `stated_in` path.
 
-    `templates` are pairs of a licence and one of its texts. Of several matches in a file, or licence
-    files in a directory, a grant goes before "all rights reserved", then the more similar, then the
-    first by name. A licence file that matches nothing is `UNKNOWN`, and still hides those above it.
+    `templates` are pairs of a licence and one of its texts. Of several matches in a file, or
+    licence files in a directory, a grant goes before "all rights reserved", then the more similar,
+    then the first by name. A licence file that matches nothing is `UNKNOWN` and hides those above.
     `inherited` says that the licence is a directory's. All four are null without a licence.
 
     Paths have "/" between their parts, and empty parts are ignored. A row with a null path neither
@@ -52,8 +52,8 @@ def scan_licences(
     each get a result, other columns are ignored, and an empty table gives an empty result.
     """
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
-    is_licence_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENCE_FILE), F.lit(False))
-    text = whole_text()
+    name, text = F.try_element_at(parts, F.lit(-1)), whole_text()
+    is_licence_file = F.coalesce(name.rlike(_LICENCE_FILE), F.lit(False))
     notices = F.concat(
         F.when(is_licence_file, F.array(text)).otherwise(F.array()),
         F.when(text.rlike(_CUE), let(F.split(text, "\n"), _notices)).otherwise(F.array()),
@@ -71,7 +71,8 @@ def scan_licences(
     held = scanned.select("holder", F.explode("notices").alias("terms")).distinct()
     held = materialize(held.withColumn("notice", F.xxhash64("terms")))
     matches = _matches(held.select("notice", "terms").distinct(), templates, min_similarity)
-    best = join_skewed(held, matches, ["notice"]).groupBy("holder").agg(F.min("match").alias("match"))
+    best = join_skewed(held, matches, ["notice"]).groupBy("holder")
+    best = best.agg(F.min("match").alias("match"))
     unknown = F.when(F.col("is_licence_file"), _match(F.lit(UNKNOWN), F.lit(None).cast("double")))
     stating = materialize(
         join_skewed(scanned.drop("notices"), best, ["holder"], "left").withColumn(

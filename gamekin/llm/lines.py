@@ -183,8 +183,8 @@ def _lines_sharing_a_segment(distinct: DataFrame, texts: DataFrame) -> DataFrame
             "line_numbers", lambda at: F.struct(at.alias("line_number"), lines[at].alias("line"))
         )
 
-    holders = join_few(texts, wanted, KEY)
-    return materialize(holders.select(*KEY, F.inline(let(F.split("text", "\n"), picked))).distinct())
+    lines = F.inline(let(F.split("text", "\n"), picked))
+    return materialize(join_few(texts, wanted, KEY).select(*KEY, lines).distinct())
 
 
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Temperature mixing: a training order in which each source has a chosen share of the tokens.
 
 A source's weight is its share of the tokens to the power of an exponent, normalised. An exponent of
-1 leaves the corpus as it is, and 0 makes all sources equal. The exponent is lowered until the mix is
-even enough, or until the smallest source would have to be repeated too often.
+1 leaves the corpus as it is, and 0 makes all sources equal. The exponent is lowered until the mix
+is even enough, or until the smallest source would have to be repeated too often.
 """
 
 import logging
@@ -52,9 +52,8 @@ def mixing_order(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     as one document with the tokens of all its copies. The order depends on `mix.seed`, not on the
     partitioning.
     """
-    return _uses(docs, mix).select(
-        doc_id_of().alias("doc_id"), "origin.source", "weight", "epoch", "block", "n_tokens", "position"
-    )
+    facts = ["origin.source", "weight", "epoch", "block", "n_tokens", "position"]
+    return _uses(docs, mix).select(doc_id_of().alias("doc_id"), *facts)
 
 
 def mix_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -64,7 +63,7 @@ def mix_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 
 def source_weights(sources: DataFrame, mix: Mix) -> DataFrame:
-    """Add the `weight` and the `budget` to a materialized table of sources with positive `tokens`."""
+    """Add `weight` and `budget` to a materialized table of sources with positive `tokens`."""
     n_sources, total = sources.select(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
     budget = total if mix.budget_tokens is None else mix.budget_tokens
     if n_sources and budget > mix.max_epochs * total:
@@ -75,7 +74,8 @@ def source_weights(sources: DataFrame, mix: Mix) -> DataFrame:
     log.info("Mixing %d sources with an exponent of %.4f", n_sources, exponent)
     power = F.pow("tokens", F.lit(exponent))
     weight = power / F.lit(sources.select(F.sum(power)).first()[0])
-    return sources.withColumns({"weight": weight, "budget": F.round(weight * budget).cast("bigint")})
+    own_budget = F.round(weight * budget).cast("bigint")
+    return sources.withColumns({"weight": weight, "budget": own_budget})
 
 
 def _bisect(sources: DataFrame, entropy: float, tokens_per_epoch: float) -> float:
@@ -134,7 +134,8 @@ def _uses(docs: DataFrame, mix: Mix) -> DataFrame:
         .where(F.col("before") < F.col("budget"))
     )
 
-    in_block = Window.partitionBy("origin", "block", "epoch").orderBy(F.xxhash64(*KEY, "epoch"), *KEY)
+    shuffled = [F.xxhash64(*KEY, "epoch", seed), *KEY]
+    in_block = Window.partitionBy("origin", "block", "epoch").orderBy(*shuffled)
     return (
         blocked.join(chosen, ["origin", "block"])
         .withColumn("end", F.col("before") + F.sum(n_tokens).over(in_block))

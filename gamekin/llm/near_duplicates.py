@@ -33,7 +33,7 @@ from gamekin.llm.words import (
 )
 from gamekin.operators.graph import connected_components
 from gamekin.operators.skew import first_rows, join_skewed
-from gamekin.sources.workspace import materialize, materialize_all, stored
+from gamekin.sources.workspace import materialize, stored
 
 # The bits of a shingle's hash that are kept; while a piece is sorted, the others hold its row.
 _SHINGLE_BITS = 50
@@ -59,16 +59,17 @@ class Similarity:
         """Each row's `KEY`, a 128-bit digest of its `bag`, and the hashes of its `bands`."""
         for piece in pieces(batches, n_bytes=PIECE_BYTES // 4):
             row, shingles = self._shingles(piece)
-            sums = [np.add.reduceat(part, run_starts(row)) for part in (shingles, scramble(shingles))]
+            sums = np.add.reduceat(np.stack([shingles, scramble(shingles)]), run_starts(row), 1)
             size = self.bands * self.band_size
             components = signatures(*_counted(row, shingles), len(piece), size)
             placed = scramble(components | np.arange(size, dtype=np.uint64) << 32)
             bands = placed.reshape(-1, self.band_size).sum(axis=1).view(np.int64)
+            offsets = np.arange(len(piece) + 1) * self.bands
             yield pa.record_batch(
                 {
                     **{name: piece[name] for name in KEY},
-                    "bag": pa.array(map(bytes, np.stack(sums, axis=1)), pa.binary()),
-                    "bands": pa.ListArray.from_arrays(np.arange(len(piece) + 1) * self.bands, bands),
+                    "bag": pa.array(map(bytes, sums.T.copy()), pa.binary()),
+                    "bands": pa.ListArray.from_arrays(offsets, bands),
                 }
             )
 
@@ -170,7 +171,7 @@ def _bucket_members(distinct: DataFrame) -> DataFrame:
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
     centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "bag")).alias("centre"))
-    return join_skewed(members, centres, ["bucket"]).select("bag", F.col("centre.bag").alias("other"))
+    return join_skewed(members, centres, ["bucket"]).selectExpr("bag", "centre.bag AS other")
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:

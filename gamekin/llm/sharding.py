@@ -136,9 +136,10 @@ def _assigned(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, _Summary]:
     )
     for level in summary.levels:
         entry = F.struct("depth", "bytes", "largest").alias("entry")
+        entries = directory.where(F.col("level") == level).select("prefix", entry)
         rows = (
             rows.withColumn("prefix", _prefix(F.col("hash"), HASH_BITS, F.lit(level)))
-            .join(directory.where(F.col("level") == level).select("prefix", entry), "prefix", "left")
+            .join(entries, "prefix", "left")
             .withColumn("bucket", F.coalesce("bucket", "entry"))
             .drop("entry")
         )

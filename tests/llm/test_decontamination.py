@@ -46,14 +46,16 @@ def test_equals_brute_force_on_a_tiny_vocabulary(spark):
 def test_odd_rows_on_both_sides(spark):
     item, short = prose(40, 1), prose(8, 2)
     items = [(1, item), (1, item), (None, short), (2, "too short"), (3, None), (4, "")]
-    clean = [(1, None), (2, ""), (3, "too short"), (4, edited(short, [7])), *[(5, prose(50, 3))] * 2]
+    clean = [(1, None), (2, ""), (3, "too short"), (4, edited(short, [7]))]
+    clean += [(5, prose(50, 3))] * 2
     leaks = [
         (5, f"{prose(30_000, 4)}: {edited(item, [20]).upper().replace(' ', ', ')}."),
         *[(None, short, None, None)] * 2,
     ]
     docs = with_clashing_columns(documents(spark, clean + leaks))
     items = with_clashing_columns(benchmark(spark, items))
-    assert_same_rows(benchmark_overlaps(docs, items), [(5, 1, 30_000, 0, 40), (None, None, 0, 0, 8)])
+    expected = [(5, 1, 30_000, 0, 40), (None, None, 0, 0, 8)]
+    assert_same_rows(benchmark_overlaps(docs, items), expected)
     assert_same_rows(drop_contaminated(docs, items), with_clashing_columns(documents(spark, clean)))
 
 

@@ -87,7 +87,7 @@ def test_boosting_learns_an_interaction():
 
 
 def test_known_answers_teach_a_site_of_its_own(spark):
-    rows = [(f"<p>{prose(30, n)}</p><footer>{prose(9, n)}</footer>", prose(9, n)) for n in range(40)]
+    rows = [(f"<p>{prose(30, n)}</p><footer>{prose(9, n)}", prose(9, n)) for n in range(40)]
     own = fit_extractor(spark.createDataFrame(rows, ["html", "gold"]), "gold", layout_pages=0)
     assert main_texts([f"<p>{A}</p><footer>{prose(9, 99)}</footer>"], own) == [prose(9, 99)]
 

@@ -15,8 +15,8 @@ def files(spark, rows):
 
 def header(licence):
     # The copyright holder is made up for the test.
-    notice = textwrap.fill(NOTICES[licence], 72)
-    return textwrap.indent(f"Copyright (c) 2019 Ada Example. All rights reserved.\n\n{notice}", "# ")
+    holder = "Copyright (c) 2019 Ada Example. All rights reserved."
+    return textwrap.indent(f"{holder}\n\n{textwrap.fill(NOTICES[licence], 72)}", "# ")
 
 
 def test_notices_are_recognised_wherever_they_stand(spark):

@@ -68,7 +68,8 @@ def test_classes_equal_brute_force(spark):
 
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long = prose(40_000, 1)
-    kept = [(1, long), (1, prose(30, 2)), (2, None, None, None), (5, "twice", "de"), (None, "alone")]
+    kept = [(1, long), (1, prose(30, 2)), (2, None, None, None), (5, "twice", "de")]
+    kept.append((None, "alone"))
     gone = [(None, long), (9, edited(long, [7])), (3, ""), (4, " \n"), (5, "twice"), (1, long)]
     docs = with_clashing_columns(documents(spark, gone + kept))
     assert_same_rows(drop_near_duplicates(docs), with_clashing_columns(documents(spark, kept)))

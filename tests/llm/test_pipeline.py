@@ -9,7 +9,8 @@ ITEM = prose(30, "item")
 
 def folder_with(spark, folder, docs):
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, ITEM)], ["item_id", "text"]).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, ITEM)], ["item_id", "text"])
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -27,7 +27,8 @@ def test_equals_splitting_one_bucket_at_a_time(spark):
     # Rows of nearly a shard each force splits far beyond the directory's first level.
     rows = ROWS + [(1000 + n, "x" * (1_500 + 20 * n)) for n in range(60)]
     docs = documents(spark, rows)
-    bits = {n: f"{h % 2**64:064b}" for n, h in docs.select("doc_id", F.xxhash64("doc_id")).collect()}
+    hashes = docs.select("doc_id", F.xxhash64("doc_id")).collect()
+    bits = {doc_id: f"{value % 2**64:064b}" for doc_id, value in hashes}
 
     def split(prefix):
         held = [row for row in rows if bits[row[0]].startswith(prefix)]

@@ -57,7 +57,9 @@ def test_only_nodes_that_cannot_be_extended_are_repeats():
     assert_same_rows(maximal_repeats(table, 2), [(2, 3, 1), (3, 2, 1)])
 
 
-@pytest.mark.parametrize("width, vocabulary, group_suffixes", [(3, 9, 8), (7, 3, 100), (13, 2, 9999)])
+@pytest.mark.parametrize(
+    "width, vocabulary, group_suffixes", [(3, 9, 8), (7, 3, 100), (13, 2, 9999)]
+)
 def test_equals_brute_force_however_small_the_groups(spark, width, vocabulary, group_suffixes):
     hot = prose(width, "hot")
     rows = [(7 * n % 61 - 9, prose(5 + 2 * n, n, vocabulary)) for n in range(60)]

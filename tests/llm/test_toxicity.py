@@ -24,7 +24,7 @@ def fitted(texts, toxic, training):
 def test_gradients_equal_finite_differences():
     texts, toxic = pa.array([prose(12, n, 9) for n in range(6)]), np.array([0, 1] * 3)
     model = fitted(texts, toxic, Training(steps=3))
-    model = model._replace(**{name: getattr(model, name).astype(float) for name in model._fields[2:]})
+    model = model._make([*model[:2], *(weights.astype(float) for weights in model[2:])])
     slots, bounds = Encoded.of(texts, model.training)
     gradients = model.gradients(Encoded(model.slot_rows()[slots], bounds), toxic)
 
@@ -52,7 +52,8 @@ def test_an_insult_is_found_anywhere_among_odd_rows(spark):
     known = [(n, prose(40, n, 300) + (" Turnip!" if n % 5 == 0 else "")) for n in range(300)]
     marks = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 0), (1, None), (None, 1), (999, 1)]
     long = prose(60_000, 1, 300)
-    odd = [(500, long), (501, f"{long} turnip"), *[(None, "TURNIP", None)] * 2, (502, None), (503, "")]
+    odd = [(500, long), (501, f"{long} turnip"), (502, None), (503, "")]
+    odd += [(None, "TURNIP", None)] * 2
     docs = with_clashing_columns(documents(spark, known + odd))
     result = flag_toxic(docs, labels(spark, marks), QUICK).where("doc_id >= 500 OR doc_id IS NULL")
     expected = [(500, False), (501, True), (None, True), (None, True), (502, False), (503, False)]
