@@ -27,6 +27,7 @@ counts AS (
     SELECT doc_id, text, len(words) AS n_words, coalesce(n, 0) AS n_repeat_words,
         length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+        len([pair FOR pair IN list_zip(words, words[2:]) IF pair[1] = pair[2]]) AS n_echoes,
         [line FOR line IN string_split(text, chr(10))
             IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM split LEFT JOIN repeats USING (doc_id))
@@ -37,6 +38,7 @@ SELECT doc_id, n_words, word_chars, n_symbols,
         OR n_symbols > 0.1::DOUBLE * n_words
         OR len(regexp_extract_all(text, '\p{{Lu}}')) > 0.3::DOUBLE * length(text)
         OR len(regexp_extract_all(text, '[0-9]')) > 0.3::DOUBLE * length(text)
+        OR n_echoes > 0.3::DOUBLE * n_words
         OR word_chars / n_words NOT BETWEEN 2 AND 15
         OR length(array_to_string(lines, '')) - length(array_to_string(list_distinct(lines), ''))
             > 0.3::DOUBLE * length(text)

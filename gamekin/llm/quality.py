@@ -109,6 +109,11 @@ def _odd_word_length(text: Column, words: Column) -> Column:
     return let(mean, lambda length: ~length.between(2, 15))
 
 
+def _stutters(text: Column, words: Column) -> Column:
+    echoes = F.filter(words, lambda word, at: word == F.get(words, at - 1))
+    return F.size(echoes) > 0.3 * F.size(words)
+
+
 def _mostly_duplicate_lines(text: Column, words: Column) -> Column:
     return word_characters(duplicate_lines(lines_with_words(text))) > 0.3 * F.length(text)
 
@@ -127,6 +132,7 @@ STYLE_RULES = (
     Rule("capitals", lambda text, words: count_characters(text, r"\p{Lu}") > 0.3 * F.length(text)),
     Rule("digits", lambda text, words: count_characters(text, "0-9") > 0.3 * F.length(text)),
     Rule("word length", _odd_word_length),
+    Rule("stutter", _stutters),
     Rule("duplicate lines", _mostly_duplicate_lines),
     Rule("teasers", _mostly_teasers),
     Rule("placeholder", lambda text, words: text.rlike("(?i)lorem ipsum")),

@@ -23,6 +23,7 @@ JUNK = {
     "capitals": prose(80, 5).upper(),
     "digits": " ".join(str(1000 + 37 * n) for n in range(80)),
     "word length": " ".join(prose(5, n).replace(" ", "") for n in range(30)),
+    "stutter": " ".join(f"{word} {word}" for word in prose(20, 8).split()),
     "duplicate lines": "\n".join(f"{prose(6, 6)}\n{prose(3, n + 10)}" for n in range(9)),
     "teasers": "\n".join(f"{prose(8, n)}..." for n in range(5)),
     "placeholder": f"Lorem ipsum {prose(50, 7)}",
