@@ -1,16 +1,19 @@
 """The similarity model: the chain from a catalogue to each game's nearest games."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamekin.functions.distances import Search
+from gamekin.functions.numbers import rounded
 from gamekin.functions.text import split_at_whitespace
 from gamekin.operators import tfidf
 from gamekin.operators.neighbours import nearest, nearest_lists
-from gamekin.operators.skew import spread
+from gamekin.operators.skew import first_rows, spread
+from gamekin.operators.term_join import distances_by_terms
 from gamekin.plans.labels import (
     CHANNEL,
     GAME,
@@ -20,6 +23,7 @@ from gamekin.plans.labels import (
     label_terms,
     recommendable,
 )
+from gamekin.session import side_by_side
 from gamekin.settings import NOT_A_GAME_ID, PRODUCTION, Rules
 from gamekin.sources.catalogue import Catalogue
 from gamekin.sources.workspace import materialize, materialize_all
@@ -144,23 +148,27 @@ class SimilarityModel:
         """A materialized vector frame of rows per channel and game, which keep their columns."""
         return materialize(game_vectors(self.weights, games))
 
-    def sides_for(self, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Queries and candidates for a search from a few `walletgameid`s, candidates or not.
+    def damped(self, damping: Damping) -> "SimilarityModel":
+        """The same catalogue under other weights, without counting its terms again."""
+        model = SimilarityModel(self.catalogue, self.rules, damping)
+        model._counted = self._counted
+        return model
 
-        Vectors spell out only the terms of these games, so even a catch-all id that has most of
-        the vocabulary stays short.
+    def distances_from(self, asked: DataFrame) -> DataFrame:
+        """From a few `walletgameid`s, candidates or not, to every candidate.
+
+        `plain` is the distance without bonus or rounding, and `shared` counts common special tags.
         """
-        asked = asked.select("walletgameid").distinct().withColumn("is_query", F.lit(True))
-        terms = self.term_counts.join(asked, "walletgameid").select(*TERM, "is_query").distinct()
-        weights = self.weights.join(materialize(terms), TERM, "left")
-        games = (
-            self.roster.select(*GAME, "groups")
-            .join(asked, "walletgameid", "left")
-            .join(self.candidate_ids.withColumn("is_candidate", F.lit(True)), GAME, "left")
+        queries = self.roster.join(asked, "walletgameid", "left_semi")
+        sides = (games.select(*GAME, "groups") for games in (queries, self.candidates))
+        tables = (rows.withColumnRenamed("walletgameid", "id") for rows in (self.weights, *sides))
+        return distances_by_terms(*tables, CHANNEL).select(
+            *CHANNEL,
+            F.col("query.id").alias("game1"),
+            F.col("candidate.id").alias("game2"),
+            F.col("distance").alias("plain"),
+            F.size(F.array_intersect("query.groups", "candidate.groups")).alias("shared"),
         )
-        vectors = materialize(game_vectors(weights, games, is_private=F.col("is_query").isNull()))
-        roles = ("is_query", "is_candidate")
-        return tuple(vectors.where(F.col(role)).drop(*roles) for role in roles)
 
     def weigh_unseen(self, term_counts: DataFrame) -> DataFrame:
         """Weigh games from outside the catalogue without letting them change the statistics."""
@@ -182,17 +190,34 @@ class SimilarityModel:
 
     def neighbours_of(self, asked: DataFrame, k: int | None = None) -> DataFrame:
         """The exact `k` nearest candidates of a few `walletgameid`s wherever they have labels."""
-        return _list_rows(nearest(*self.sides_for(asked), self.search(k), CHANNEL))
+        search, shared = self.search(k), F.col("shared")
+        bonus = search.bonus * (shared if search.additive else F.signum(shared))
+        pairs = self.distances_from(asked).withColumn("distance", rounded(F.col("plain") - bonus))
+        order = ["distance", F.desc("game2")]
+        return first_rows(pairs, [*CHANNEL, "game1"], order, search.k).select(*LIST_COLUMNS)
 
 
-def game_vectors(
-    weights: DataFrame, games: DataFrame, is_private: Column | None = None
-) -> DataFrame:
+def game_vectors(weights: DataFrame, games: DataFrame) -> DataFrame:
     """The vector frame of those `games`, rows per channel and game, that have `weights`."""
-    vectors = tfidf.to_vectors(weights, CHANNEL, "walletgameid", is_private)
+    vectors = tfidf.to_vectors(weights, CHANNEL, "walletgameid")
     return vectors.join(games.withColumnRenamed("walletgameid", "id"), ["id", *CHANNEL])
 
 
+def of_channel(rows: DataFrame, channel: str) -> DataFrame:
+    """The rows of one channel, without the channel column."""
+    return rows.where(F.col("devicetype") == channel).drop(*CHANNEL)
+
+
+def for_each_channel(model: SimilarityModel, build: Callable[[str], DataFrame]) -> DataFrame:
+    """Run `build` for all channels side by side; its results together, after a channel column."""
+
+    def labelled(channel: str) -> DataFrame:
+        return build(channel).select(F.lit(channel).alias("devicetype"), "*")
+
+    steps = (partial(labelled, channel) for channel in model.rules.channels)
+    return reduce(DataFrame.unionByName, side_by_side(model.spark, *steps))
+
+
 def as_games(pairs: DataFrame) -> DataFrame:
     """Name the two sides of a search result `game1` and `game2`."""
     return pairs.withColumnsRenamed({"id": "game1", "neighbour": "game2"})

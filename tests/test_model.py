@@ -105,13 +105,13 @@ def test_scans_read_only_the_needed_columns_and_get_the_filters(spark, awkward_d
     assert not any(column in plan for column in ("description", "gametagid", "taggedat"))
 
 
-def test_a_search_from_a_few_games_keeps_the_catch_all_id_short(spark, catalogue):
+def test_a_search_from_a_few_games_never_gathers_the_catch_all_id(spark, catalogue):
     junk = [(-1, f"junk{number}", "Slots", "Desktop") for number in range(500)]
     junk = source(spark, "game_tags", "walletgameid tagname classification channel", junk)
     model = SimilarityModel(Catalogue(catalogue.tags.union(junk), catalogue.games), TRIAL)
     asked = spark.createDataFrame([(3,)], "walletgameid bigint")
-    _, candidates = model.sides_for(asked)
-    assert len(candidates.where("id = -1").first().terms) == 2
+    plan = executed_plan(model.neighbours_of(asked))
+    assert "partial_sum" in plan and "collect_list" not in plan and "Arrow" not in plan
     assert_same_rows(model.neighbours_of(asked), model.neighbours().where("game1 = 3"))
 
 
