@@ -12,7 +12,7 @@ from gamekin.sources.workspace import materialize
 HOT_GROUP_SETTING = "spark.gamekin.hotGroupRows"
 HOT_GROUP_ROWS = 500_000
 
-# At most this many hot keys are collected to be treated apart.
+# With more hot groups than this, all groups are sliced instead of picking those out.
 _MOST_PICKED_GROUPS = 100
 # A row that others are joined to counts as this many rows of a window group.
 _FAN_OUT_COST = 100
@@ -38,25 +38,30 @@ def join_skewed(
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 
 
-def crowded_keys(rows: DataFrame, key: str) -> list:
-    """The few values of `key` with so many rows that one task should not join them all."""
+def crowded_keys(rows: DataFrame, key: str) -> DataFrame:
+    """A table of the values of `key` with so many rows that one task should not join them all."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     crowded = counts.where(F.col("count") * _FAN_OUT_COST > _hot_group_rows(rows))
-    return [row[key] for row in crowded.orderBy(F.desc("count")).take(_MOST_PICKED_GROUPS)]
+    return materialize(crowded.select(key))
 
 
-def join_fanning_out(rows: DataFrame, matches: DataFrame, key: str, crowded: list) -> DataFrame:
+def join_fanning_out(
+    rows: DataFrame, matches: DataFrame, key: str, crowded: DataFrame
+) -> DataFrame:
     """A left join in which the `matches` of the `crowded` keys are salted over all tasks.
 
     Adaptive execution cannot help here: it never splits the right side of a left join.
     """
-    if not crowded:
+    if crowded.isEmpty():
         return rows.join(matches, key, "left")
-    is_crowded = F.coalesce(F.col(key).isin(crowded), F.lit(False))
-    salted, copies = _salted(matches.where(is_crowded), rows.where(is_crowded))
+
+    def picked(side: DataFrame, how: str) -> DataFrame:
+        return side.join(crowded.toDF(key), key, how)
+
+    salted, copies = _salted(picked(matches, "left_semi"), picked(rows, "left_semi"))
     copies = copies.repartition(task_count(rows.sparkSession), key, "_salt")
     spread_out = copies.join(salted.hint("merge"), [key, "_salt"]).drop("_salt")
-    others = rows.where(~is_crowded).join(matches.where(~is_crowded), key, "left")
+    others = picked(rows, "left_anti").join(picked(matches, "left_anti"), key, "left")
     return others.unionByName(spread_out)
 
 

@@ -1,6 +1,8 @@
 """Operators that must cope with a key that holds a large share of the rows."""
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from gamekin.operators.skew import (
     running_total,
 )
 from gamekin.session import settings_applied
+from gamekin.sources.workspace import materialize
 from tests.support import assert_same_rows, executed_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -49,11 +52,32 @@ def test_the_many_matches_of_one_key_are_joined_in_several_tasks(spark, skewed):
     with settings_applied(spark, {"spark.gamekin.hotGroupRows": "10000"}):
         crowded = crowded_keys(skewed, "key")
     joined = join_fanning_out(rows, skewed, "key", crowded)
-    assert crowded == [0]
+    assert_same_rows(crowded, [(0,)])
     assert_same_rows(joined, rows.join(skewed, "key", "left"))
     assert joined.where("key = 0").groupBy(F.spark_partition_id()).count().count() > 1
 
 
+def test_any_number_of_crowded_keys_is_salted(spark):
+    matches = spark.range(200 * 40).withColumn("key", F.col("id") % 200)
+    limits = {"spark.gamekin.hotGroupRows": "1000", "spark.sql.shuffle.partitions": "16"}
+    with settings_applied(spark, limits):
+        crowded = crowded_keys(matches, "key")
+        joined = join_fanning_out(spark.range(200).toDF("key"), matches, "key", crowded)
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert joined.count() == 200 * 40 and tasks.where("count > 1").count() == 200
+
+
+def test_stored_steps_split_hot_joins_in_a_plain_session(spark):
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+    def in_effect(batches):
+        yield pa.record_batch({"value": [TaskContext.get().getLocalProperty(setting)]})
+
+    with settings_applied(spark, {setting: "false"}):
+        seen = materialize(spark.range(0, 1, 1, 1).mapInArrow(in_effect, "value string"))
+        assert (seen.first().value, spark.conf.get(setting)) == ("true", "false")
+
+
 def test_a_hot_key_is_split_when_the_lookup_cannot_be_broadcast(spark, skewed):
     tiny_limits = {
         "spark.sql.shuffle.partitions": "16",
