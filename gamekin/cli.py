@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gamekin import learning, plans, streaming
 from gamekin.plans import publishing
 from gamekin.plans.labels import games_on_list
-from gamekin.plans.model import SimilarityModel
+from gamekin.plans.model import Damping, SimilarityModel
 from gamekin.plans.quality import sort_out_sources
 from gamekin.plans.upkeep import backfill_lists
 from gamekin.session import build_session
 from gamekin.settings import PRODUCTION, STRICT
 from gamekin.sources.catalogue import Catalogue, SourceError, check_sources, find_table
 from gamekin.sources.tables import WriteError
+from gamekin.sources.workspace import temporary_tables
 from gamekin.streaming.live_model import LiveTermStatistics, NewGameNeighbours
 from gamekin.streaming.tag_feed import EditSessions, TagActivity, TagIngest, TagState
 from gamekin.streaming.tagging_delay import TaggingDelay
@@ -68,7 +69,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return 0
     try:
-        options.command(SparkSession.getActiveSession() or build_session(), options)
+        with temporary_tables():
+            options.command(SparkSession.getActiveSession() or build_session(), options)
     except (SourceError, WriteError) as error:
         log.error("Stopped: %s", error)
         return 1
@@ -102,6 +104,9 @@ def _parser() -> argparse.ArgumentParser:
 
     trial = command("trial", _trial, "write a few games' lists", *both, "lists", target="table")
     trial.add_argument("--list-name", default="top")
+    trial.add_argument("--damped-labels", default="damped_labels", help="default: %(default)s")
+    for kind in ("provider", "tag"):
+        trial.add_argument(f"--{kind}-documents", type=int, default=0, help="pseudo-documents")
 
     backfill = command("backfill", _backfill, "rebuild past dates' lists", *both, target="table")
     backfill.add_argument("run_dates", nargs="+", metavar="yyyy-mm-dd")
@@ -142,7 +147,12 @@ def _trial(spark: SparkSession, options: argparse.Namespace) -> None:
     names = (options.tags, options.games, options.lists)
     tags, games, lists = (find_table(spark, name) for name in names)
     query_games = None if lists is None else games_on_list(lists, options.list_name)
-    publishing.write_trial_list(tags, games, query_games, options.target)
+    damping, counts = None, (options.provider_documents, options.tag_documents)
+    if any(counts):
+        labels = find_table(spark, options.damped_labels)
+        check_sources({"damped_labels": labels})
+        damping = Damping(labels, *counts)
+    publishing.write_trial_list(tags, games, query_games, options.target, damping=damping)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,17 +1,16 @@
 """The entry points that write recommendation tables."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import replace
-from datetime import date, datetime, timezone
-from functools import partial
-from typing import NamedTuple
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamekin.plans.labels import CHANNEL
-from gamekin.plans.model import SimilarityModel
+from gamekin.plans.model import Damping, SimilarityModel
 from gamekin.plans.ranking import (
     CUSTOMER_GROUP,
     for_customer_groups,
@@ -19,11 +18,12 @@ from gamekin.plans.ranking import (
     rank_all_listings,
     rank_main_listings,
 )
+from gamekin.plans.run_log import WHOLE_RUN, Outcome, RunLog
 from gamekin.session import side_by_side
 from gamekin.settings import PRODUCTION, TRIAL, Rules
 from gamekin.sources.catalogue import Catalogue, SourceError, check_sources
-from gamekin.sources.tables import OrcTable, UnpartitionedOrcTable
-from gamekin.sources.workspace import materialize
+from gamekin.sources.tables import DatedOrcTable, OrcTable, UnpartitionedOrcTable, WriteError
+from gamekin.sources.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -35,15 +35,6 @@ NEEDED_COLUMNS = {
 }
 
 
-class ChannelOutcome(NamedTuple):
-    """How publishing one channel went."""
-
-    devicetype: str
-    n_pairs: int
-    started_at: datetime
-    ended_at: datetime
-
-
 def publish_similar_games(
     tags: DataFrame | None,
     games: DataFrame | None,
@@ -55,7 +46,8 @@ def publish_similar_games(
     keep_other_channels: bool = False,
     resume: bool = False,
     log_table: str | None = None,
-    after_channel: Callable[[ChannelOutcome], None] | None = None,
+    guard: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    after_channel: Callable[[Outcome], None] = lambda outcome: None,
 ) -> DataFrame:
     """Rank similar games for every channel and customer group and publish them.
 
@@ -67,39 +59,37 @@ def publish_similar_games(
         run_date: 'yyyy-mm-dd' for the `rundate` column; today by default.
         keep_other_channels: Leave the rows of channels outside `rules.channels` in the table.
         resume: Keep the channels that already hold this run date instead of computing them again.
-        log_table: Name of a table to which the log of a completed run is appended.
+        log_table: Name of a table that gets each outcome as soon as it is known, also failures.
+        guard: Applied to the rows on their way into the table, where it may make the write fail.
         after_channel: Called as each channel ends. It may raise to stop the run.
 
     Returns:
-        The run's log, one row per computed channel. It is only counted if it is read.
+        The run's log: an `Outcome` for each computed channel and one for the whole run.
 
     Raises:
         SourceError: A table or column is missing. The target has not been touched.
-        WriteError: The target could not be written.
+        WriteError: A channel could not be written and keeps its old rows. The others were tried.
     """
     run_date = (date.fromisoformat(run_date) if run_date else date.today()).isoformat()
+    table = published_table(SparkSession.active() if tags is None else tags.sparkSession, target)
+    run_log = RunLog(table, run_date, log_table)
     log.info("Publishing to %s for %s started", target, run_date)
-    _require(game_tags=tags, games=games, customer_groups=customer_groups)
-
-    table = published_table(tags.sparkSession, target)
-    finished = _channels_dated(table, run_date) if resume else []
-    pending = tuple(channel for channel in rules.channels if channel not in finished)
-    pending_rules = replace(rules, channels=pending) if pending else rules
-    model = SimilarityModel(Catalogue(tags, games), pending_rules)
-    outcomes = []
-    if pending:
-        for outcome in _publish_channels(model, customer_groups, table, run_date):
-            outcomes.append(outcome)
-            if after_channel:
-                after_channel(outcome)
-    if not keep_other_channels:
-        for channel in set(table.parts()) - set(rules.channels):
-            table.drop_part(channel)
+    try:
+        _require(game_tags=tags, games=games, customer_groups=customer_groups)
+        finished = _channels_dated(table, run_date) if resume else []
+        if pending := tuple(channel for channel in rules.channels if channel not in finished):
+            model = SimilarityModel(Catalogue(tags, games), replace(rules, channels=pending))
+            with temporary_tables():
+                _publish_channels(model, customer_groups, run_log, guard, after_channel)
+        if not keep_other_channels:
+            for channel in set(table.parts()) - set(rules.channels):
+                table.drop_part(channel)
+    except Exception as error:
+        run_log.record(WHOLE_RUN, f"{type(error).__name__}: {error}")
+        raise
+    run_log.record(WHOLE_RUN)
     log.info("Publishing to %s for %s ended", target, run_date)
-    run_log = _run_log(outcomes, model, table)
-    if log_table:
-        OrcTable(table.spark, log_table).append(run_log.withColumn("rundate", F.lit(run_date)))
-    return run_log
+    return run_log.rows()
 
 
 def republish_channel(
@@ -117,6 +107,7 @@ def republish_channel(
     )
 
 
+@temporary_tables()
 def add_customer_groups(customer_groups: DataFrame | None, target: str) -> None:
     """Append the ranking already in `target` for the customer groups that it does not serve yet."""
     _require(customer_groups=customer_groups)
@@ -148,30 +139,34 @@ def withdraw_recommendations(spark: SparkSession, target: str) -> None:
     log.info("Emptied %s", target)
 
 
+@temporary_tables()
 def write_trial_list(
     tags: DataFrame | None,
     games: DataFrame | None,
     query_games: DataFrame | None,
     target: str,
     rules: Rules = TRIAL,
+    damping: Damping | None = None,
 ) -> None:
     """Overwrite `target` with the neighbours of a few games, to try out rules before production.
 
-    A trial covers one channel and only the rows that name exactly that channel.
+    A trial covers one channel and only the rows that name exactly that channel. Without `damping`
+    there are no pseudo-documents.
     """
     _require(game_tags=tags, games=games, listed_games=query_games)
     (channel,) = rules.channels
     named = F.col("channel") == channel
-    model = SimilarityModel(Catalogue(tags.where(named), games.where(named)), rules)
+    model = SimilarityModel(Catalogue(tags.where(named), games.where(named)), rules, damping)
     lists = model.neighbours_of(query_games)
     OrcTable(tags.sparkSession, target).overwrite(lists.drop(*CHANNEL))
 
 
 def published_table(spark: SparkSession, name: str) -> OrcTable:
-    """The recommendation table of that name. One that exists without partitions stays that way."""
-    table = OrcTable(spark, name, part_column="devicetype")
-    if table.exists() and not table.partition_columns():
-        return UnpartitionedOrcTable(spark, name, part_column="devicetype")
+    """The recommendation table of that name. One with fewer partition columns stays that way."""
+    table = DatedOrcTable(spark, name, part_column="devicetype")
+    layouts = {(): UnpartitionedOrcTable, ("devicetype",): OrcTable}
+    if table.exists() and (layout := layouts.get(tuple(table.partition_columns()))):
+        return layout(spark, name, part_column="devicetype")
     return table
 
 
@@ -199,11 +194,14 @@ def _channels_dated(table: OrcTable, run_date: str) -> list[str]:
 
 
 def _publish_channels(
-    model: SimilarityModel, customer_groups: DataFrame, table: OrcTable, run_date: str
-) -> Iterator[ChannelOutcome]:
+    model: SimilarityModel,
+    customer_groups: DataFrame,
+    run_log: RunLog,
+    guard: Callable[[DataFrame], DataFrame],
+    after_channel: Callable[[Outcome], None],
+) -> None:
     """Search all of the model's channels at once, then write them one by one."""
-    rules, games = model.rules, model.catalogue.games
-    started_at = datetime.now(timezone.utc)
+    rules, games, table, run_date = model.rules, model.catalogue.games, run_log.target, run_log.date
     for channel in rules.channels:
         log.info("Channel %s started", channel)
     lists = materialize(model.lists())
@@ -212,47 +210,41 @@ def _publish_channels(
         customer_groups = customer_groups.select(*CUSTOMER_GROUP).distinct()
     else:
         rank = partial(rank_all_listings, lists, games)
-    list_lengths = lists.groupBy(*CHANNEL).agg(F.sum(F.size("found.shared")))
-    ranking, pairs_per_channel, no_audience = side_by_side(
-        table.spark, rank, list_lengths.collect, customer_groups.isEmpty
+    ranking, counts, no_audience = side_by_side(
+        table.spark, rank, partial(_counts, model, lists), customer_groups.isEmpty
     )
     rows = for_customer_groups(ranking.withColumn("rundate", F.lit(run_date)), customer_groups)
 
     table.prepare_for(rows)
+    failures = []
     for channel in rules.channels:
-        n_pairs = dict(pairs_per_channel).get(channel, 0)
-        if n_pairs == 0:
+        problem = None if counts[channel]["n_pairs"] else "The results are empty"
+        if problem:
             log.error("Channel %s is skipped: its results are empty", channel)
-        if n_pairs == 0 or no_audience:
-            table.drop_part(channel)
-        else:
-            table.replace_parts(rows.where(F.col("devicetype") == channel))
-        log.info("Channel %s ended with %d pairs", channel, n_pairs)
-        ended_at = max(started_at, datetime.now(timezone.utc))
-        yield ChannelOutcome(channel, n_pairs, started_at, ended_at)
-
-
-def _run_log(outcomes: list[ChannelOutcome], model: SimilarityModel, table: OrcTable) -> DataFrame:
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*CHANNEL).agg(F.count("*").alias(name))
-
-    schema = "devicetype string, n_pairs bigint, started_at timestamp, ended_at timestamp"
-    failed = F.col("n_pairs") == 0
-    return (
-        table.spark.createDataFrame(outcomes, schema)
-        .join(model.sizes.withColumnRenamed("m", "n_labelled"), CHANNEL, "left")
-        .join(counted(model.candidates, "n_candidates"), CHANNEL, "left")
-        .join(counted(table.read(), "n_published"), CHANNEL, "left")
-        .fillna(0)
-        .select(
-            *CHANNEL,
-            F.when(failed, "error").otherwise("ok").alias("status"),
-            "n_labelled",
-            "n_candidates",
-            "n_pairs",
-            "n_published",
-            F.when(failed, "The results are empty").alias("message"),
-            "started_at",
-            "ended_at",
-        )
-    )
+        try:
+            if problem or no_audience:
+                table.drop_part(channel)
+            else:
+                own_rows = guard(rows.where(F.col("devicetype") == channel))
+                table.replace_part(channel, run_date, own_rows)
+        except WriteError as error:
+            failures.append(error)
+            problem = str(error)
+        log.info("Channel %s ended with %d pairs", channel, counts[channel]["n_pairs"])
+        after_channel(run_log.record(channel, problem, **counts[channel]))
+    if failures:
+        raise failures[0]
+
+
+def _counts(model: SimilarityModel, lists: DataFrame) -> dict[str, dict[str, int]]:
+    """For each channel, its numbers of labelled games, candidates and pairs."""
+    amounts = {
+        "n_labelled": model.roster.select(*CHANNEL, F.lit(1)),
+        "n_candidates": model.candidates.select(*CHANNEL, F.lit(1)),
+        "n_pairs": lists.select(*CHANNEL, F.size("found.shared")),
+    }
+    named = (rows.toDF(*CHANNEL, "n").withColumn("of", F.lit(of)) for of, rows in amounts.items())
+    counts = {channel: dict.fromkeys(amounts, 0) for channel in model.rules.channels}
+    for channel, of, n in reduce(DataFrame.union, named).groupBy(*CHANNEL, "of").sum().collect():
+        counts[channel][of] = n
+    return counts

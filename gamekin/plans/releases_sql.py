@@ -1,6 +1,7 @@
 """What the publishing runs must return, as DuckDB SQL."""
 
 from gamekin.plans.changes_sql import MERGED_SOURCES
+from gamekin.plans.features_sql import DAMPED_STATISTICS
 from gamekin.plans.model_sql import (
     CHANNELS,
     FEATURES,
@@ -66,11 +67,13 @@ JOIN main_listings a(devicetype, game1, g1, providername) USING (devicetype, gam
 JOIN main_listings b(devicetype, game2, g2, other_provider) USING (devicetype, game2),
 (SELECT DISTINCT * FROM customer_groups)"""
 
-SIMILAR_GAMES_TRIAL_LIST = f"""
+
+def _trial_list(statistics: str) -> str:
+    return f"""
 WITH channels(devicetype) AS (VALUES ('Desktop')),
 tag_rows AS (FROM game_tags WHERE channel = 'Desktop'),
 game_rows AS (FROM games WHERE channel = 'Desktop'),
-{LABELS}, {term_statistics()}, {weights_from()},
+{LABELS}, {term_statistics()}, {DAMPED_STATISTICS}, {weights_from(statistics)},
 specials AS (
     SELECT DISTINCT channel AS devicetype, walletgameid, tagname FROM tag_rows
     WHERE tagname IN {SPECIAL_TAGS}),
@@ -81,6 +84,14 @@ candidates AS (
 additive AS (SELECT * REPLACE (round(plain - 3 * shared, 6) AS distance) FROM pairs)
 SELECT game1, game2, distance, rn FROM {top(20, "additive")}"""
 
+
+SIMILAR_GAMES_TRIAL_LIST = _trial_list("stats")
+
+TRIAL_WEIGHT_TUNING = f"""
+SELECT tuned.*, plain.distance AS undamped_distance, plain.rn AS undamped_rn
+FROM ({_trial_list("damped")}) tuned
+LEFT JOIN ({SIMILAR_GAMES_TRIAL_LIST}) plain USING (game1, game2)"""
+
 LISTING_RANKING = f"""{WITH_LISTS}, {RANKING}
 SELECT g1, g2, providername, rn, devicetype FROM ranking"""
 

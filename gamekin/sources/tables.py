@@ -9,8 +9,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from gamekin.session import settings_applied
-from gamekin.sources.workspace import materialize
+from gamekin.session import STEP_SETTINGS, settings_applied
+from gamekin.sources.workspace import materialize_all, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +34,23 @@ class OrcTable:
         return self.spark.table(self.name)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table, whatever it held, by `rows`."""
-        with self._reporting("overwrite"):
-            self._writer(rows).saveAsTable(self.name, mode="overwrite")
+        """Replace the table, whatever it held, by `rows`, which may be read from it.
+
+        The table is not touched until all the rows are computed and stored. If copying them into it
+        fails after all, its old rows are put back.
+        """
+        with self._reporting("overwrite"), temporary_tables() as copies:
+            if not self.exists():
+                self._writer(rows).saveAsTable(self.name)
+                return
+            (staged, old), layout = materialize_all(rows, self.read()), self.partition_columns()
+            try:
+                self._writer(staged).saveAsTable(self.name, mode="overwrite")
+            except Exception:
+                log.error("The old and new rows stay in %s", [path for _, path in copies])
+                copies.clear()
+                old.write.saveAsTable(self.name, "orc", "overwrite", layout)
+                raise
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as new files, creating the table if need be."""
@@ -65,8 +79,7 @@ class OrcTable:
 
     def parts(self) -> list[str]:
         """The parts that have been written completely."""
-        listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.name})
-        return [unquote(row.partition.partition("=")[2]) for row in listed.collect()]
+        return sorted({values[0] for values in self._partitions()})
 
     def replace_parts(self, rows: DataFrame) -> None:
         """Replace the parts that occur in `rows`. They keep their content if the job fails."""
@@ -74,22 +87,36 @@ class OrcTable:
         with self._reporting("write to"), settings_applied(self.spark, staged):
             rows.select(*self.read().columns).write.insertInto(self.name, overwrite=True)
 
+    def replace_part(self, value: str, date: str, rows: DataFrame) -> None:
+        """Replace the part `value` by `rows`, which all belong to it and are as of `date`."""
+        self.replace_parts(rows)
+
     def add_part(self, value: str) -> None:
         """Record a part as written even if it has no rows."""
-        self._alter_part("ADD IF NOT EXISTS", value)
+        self._alter(f"ADD IF NOT EXISTS {self._partition(value)}")
 
     def drop_part(self, value: str) -> None:
         """Take a part out of the table."""
-        self._alter_part("DROP IF EXISTS", value)
+        for values in self._partitions():
+            if values[0] == value:
+                self._alter(f"DROP {self._partition(*values)}")
 
     def _wanted_partition_columns(self) -> list[str]:
         return [self.part_column] if self.part_column else []
 
-    def _alter_part(self, action: str, value: str) -> None:
-        quoted = value.replace("\\", "\\\\").replace("'", "\\'")
-        part = f"PARTITION ({self.part_column} = '{quoted}')"
+    def _partitions(self) -> list[list[str]]:
+        """The values of the partition columns in each partition."""
+        listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", {"name": self.name}).collect()
+        return [[unquote(pair.partition("=")[2]) for pair in row[0].split("/")] for row in listed]
+
+    def _partition(self, *values: str) -> str:
+        quoted = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+        pairs = map("{} = '{}'".format, self._wanted_partition_columns(), quoted)
+        return f"PARTITION ({', '.join(pairs)})"
+
+    def _alter(self, change: str) -> None:
         with self._reporting("alter"):
-            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) {action} {part}", {"name": self.name})
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) {change}", {"name": self.name})
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Repeated texts compress as well without ORC's dictionaries, which are slow to build.
@@ -100,12 +127,36 @@ class OrcTable:
     @contextmanager
     def _reporting(self, action: str) -> Iterator[None]:
         try:
-            yield
+            with settings_applied(self.spark, STEP_SETTINGS):
+                yield
         except Exception as error:
             log.error("Could not %s table %s: %s", action, self.name, error)
             raise WriteError(f"could not {action} table {self.name}: {error}") from error
 
 
+@dataclass(frozen=True)
+class DatedOrcTable(OrcTable):
+    """A table that ends in `part_column` and then `date_column`, with one date for each part.
+
+    Spark stores partition columns last, so the date has to be one as well.
+    """
+
+    date_column: str = "rundate"
+
+    def replace_part(self, value: str, date: str, rows: DataFrame) -> None:
+        """Write under the part's old date and then rename it, so that it never has two dates."""
+        dates = [stored for part, stored in self._partitions() if part == value]
+        old = date if date in dates or not dates else dates[0]
+        self.replace_parts(rows.withColumn(self.date_column, F.lit(old)))
+        for surplus in set(dates) - {old}:
+            self._alter(f"DROP {self._partition(value, surplus)}")
+        if old != date:
+            self._alter(f"{self._partition(value, old)} RENAME TO {self._partition(value, date)}")
+
+    def _wanted_partition_columns(self) -> list[str]:
+        return [self.part_column, self.date_column]
+
+
 class UnpartitionedOrcTable(OrcTable):
     """A table that keeps `part_column` as an ordinary column, so that any change rewrites it."""
 
@@ -114,15 +165,11 @@ class UnpartitionedOrcTable(OrcTable):
 
     def replace_parts(self, rows: DataFrame) -> None:
         new_parts = rows.select(self.part_column).distinct()
-        self._rewrite(self.read().join(new_parts, self.part_column, "left_anti").unionByName(rows))
+        others = self.read().join(new_parts, self.part_column, "left_anti")
+        self.overwrite(others.unionByName(rows).select(*self.read().columns))
 
     def drop_part(self, value: str) -> None:
-        self._rewrite(self.read().where(~F.col(self.part_column).eqNullSafe(value)))
+        self.overwrite(self.read().where(~F.col(self.part_column).eqNullSafe(value)))
 
     def _wanted_partition_columns(self) -> list[str]:
         return []
-
-    def _rewrite(self, rows: DataFrame) -> None:
-        with self._reporting("write to"):
-            staged = materialize(rows.select(*self.read().columns))
-            staged.write.insertInto(self.name, overwrite=True)

@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,12 +19,12 @@ from gamekin.plans.publishing import (
     write_trial_list,
 )
 from gamekin.plans.ranking import PUBLISHED_COLUMNS
-from gamekin.plans.releases import RunStopped, publish_run_log
+from gamekin.plans.releases import RunStopped, publish_failure_log, publish_run_log
 from gamekin.plans.releases_sql import RUN_LOG_COUNTS
 from gamekin.settings import PRODUCTION
 from gamekin.sources.catalogue import SourceError
 from gamekin.sources.tables import WriteError
-from gamekin.sources.workspace import scratch_table
+from gamekin.sources.workspace import scratch_table, shared_folder
 from tests.support import assert_same_rows, rows_of, run_sql, source
 
 OLD, NEW = "2023-12-31", "2024-01-01"
@@ -66,7 +67,7 @@ def test_a_run_replaces_everything_and_logs_its_steps(spark, catalogue, groups,
     with caplog.at_level(logging.INFO, "gamekin"):
         publish_similar_games(*catalogue, groups, target, rules=rules)
     assert content(spark, target) == {("Mobile", date.today().isoformat()): 6}
-    assert read_published(spark, target).columns == PUBLISHED_COLUMNS
+    assert spark.table(target).columns == PUBLISHED_COLUMNS
     assert all(path.endswith(".orc") for path in files(spark, target))
     errors = [record.getMessage() for record in caplog.records if record.levelname == "ERROR"]
     assert errors == ["Channel Kiosk is skipped: its results are empty"]
@@ -94,7 +95,7 @@ def test_a_failed_write_is_reported_and_keeps_the_old_rows(spark, old_rows, targ
 @pytest.mark.parametrize("resume", [False, True])
 def test_a_stopped_run_is_completed_by_the_next(spark, catalogue, groups, old_rows, target, resume):
     def stop(outcome):
-        raise RunStopped(outcome.devicetype)
+        raise RunStopped(outcome.scope)
 
     with pytest.raises(RunStopped):
         publish_similar_games(*catalogue, groups, target, NEW, after_channel=stop)
@@ -107,7 +108,8 @@ def test_a_stopped_run_is_completed_by_the_next(spark, catalogue, groups, old_ro
 
 def test_resuming_a_finished_run_does_nothing(spark, catalogue, groups, target):
     before = files(spark, target)
-    assert publish_similar_games(*catalogue, groups, target, OLD, resume=True).isEmpty()
+    run_log = publish_similar_games(*catalogue, groups, target, OLD, resume=True)
+    assert rows_of(run_log.select("scope", "n_published", "n_served")) == [("run", 0, 46)]
     assert files(spark, target) == before
 
 
@@ -169,3 +171,28 @@ def test_the_run_log_has_a_row_for_every_channel(spark, awkward_dir):
     for entry in run_log.to_pylist():
         assert entry["started_at"] <= entry["ended_at"]
         assert (entry["message"] is not None) == (entry["devicetype"] == "Kiosk")
+
+
+def test_failures_are_logged_and_leave_the_last_good_lists_in_service(spark, awkward_dir):
+    counts = run_sql(awkward_dir, f"SELECT devicetype, n_published FROM ({RUN_LOG_COUNTS})")
+    desktop, mobile = map(dict(rows_of(counts)).get, ["Desktop", "Mobile"])
+    entries = publish_failure_log(spark, awkward_dir)
+    assert entries.where("(status = 'ok') != (message IS NULL)").isEmpty()
+    assert_same_rows(
+        entries.drop("message"),
+        [
+            ("2024-01-01", "Desktop", "ok", desktop, desktop),
+            ("2024-01-01", "Mobile", "ok", mobile, mobile),
+            ("2024-01-01", "run", "ok", desktop + mobile, desktop + mobile),
+            ("2024-01-02", "run", "error", 0, desktop + mobile),
+            ("2024-01-03", "Desktop", "ok", desktop, desktop),
+            ("2024-01-03", "Mobile", "error", 0, mobile),
+            ("2024-01-03", "run", "error", desktop, desktop + mobile),
+        ],
+    )
+
+
+def test_a_run_leaves_no_intermediate_tables(spark, catalogue, groups, target):
+    before = set(Path(shared_folder(spark)).iterdir())
+    publish_similar_games(*catalogue, groups, target, NEW)
+    assert set(Path(shared_folder(spark)).iterdir()) == before
