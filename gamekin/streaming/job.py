@@ -17,8 +17,9 @@ from gamekin.sources.workspace import scratch_folder
 # The column that tells when a row of each streamed table arrived.
 ARRIVAL = {"game_tag_changes": "receivedat", "game_changes": "receivedat", "game_tags": "taggedat"}
 
-# Batches after which a job's tables are rewritten without their outdated rows.
-COMPACT_EVERY = 100
+# A backlog is worked off in batches of about this many bytes of files per table.
+BATCH_BYTES_SETTING = "spark.gamekin.stream.batchBytes"
+BATCH_BYTES = 8 << 30
 
 # A row counts however late it is, so no watermark may evict state. It lives on disk instead.
 _STATE_ON_DISK = {
@@ -75,7 +76,9 @@ class StreamJob(ABC):
                 query.stop()
 
     def stream(self, table: str) -> DataFrame:
-        return self.spark.readStream.schema(declared_schema(table)).parquet(f"{self.inbox}/{table}")
+        batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return reader.schema(declared_schema(table)).parquet(f"{self.inbox}/{table}")
 
     def table(self, name: str, like: DataFrame, key: Sequence[str]) -> UpsertTable:
         """A table of the job with the columns of `like`, where a later `batch` wins."""
@@ -105,8 +108,7 @@ class AggregatingJob(StreamJob):
 def store_batch(table: UpsertTable, rows: DataFrame, batch: int) -> None:
     """Upsert a batch's rows, stamped with its number, and now and then compact the table."""
     table.upsert(_with_batch(rows, batch))
-    if batch % COMPACT_EVERY == COMPACT_EVERY - 1:
-        table.compact()
+    table.compact_if_scattered()
 
 
 def replay(

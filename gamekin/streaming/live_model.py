@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from gamekin.functions.text import split_at_whitespace
 from gamekin.operators import tfidf
+from gamekin.operators.neighbours import nearest
 from gamekin.plans.changes import CHANGE_ORDER, TAG_FEED, TAG_KEY
 from gamekin.plans.labels import (
     CHANNEL,
@@ -19,28 +20,30 @@ from gamekin.plans.labels import (
     tag_labels,
     tag_markers,
 )
-from gamekin.plans.model import SimilarityModel, game_vectors
+from gamekin.plans.model import SimilarityModel, as_games, game_vectors
 from gamekin.plans.upkeep import known_games
 from gamekin.settings import PRODUCTION, SHOWN, Rules
 from gamekin.sources.catalogue import declared_schema, read_source
 from gamekin.sources.upserts import UpsertTable
-from gamekin.sources.workspace import materialize
+from gamekin.sources.workspace import materialize, temporary_tables
 from gamekin.streaming.job import StreamJob, replay, store_batch
 
 # No real term holds a blank. Every label gets this one too, so that its `df` is the channel's `m`.
 _ANY_LABEL = " "
+_HELD = [*GAME, "term"]
 
 
 class LiveTermStatistics(StreamJob):
     """Keeps each term's statistics current while tag rows arrive; the listings are fixed.
 
-    The state counts each term per game, and once more over all games. It is an aggregation instead
-    of `dropDuplicates` so that the many rows of a catch-all id are combined before the shuffle.
+    One table holds the totals per term. Another holds each game's terms with the batch that first
+    brought them, which tells a new holder from an old one, also when a batch is run again.
     """
 
     tables = ("game_tags",)
 
     _TOTALS = "devicetype string, term string, occurrences bigint, df bigint, batch bigint"
+    _HOLDERS = "devicetype string, walletgameid bigint, term string, batch bigint"
 
     def __init__(
         self,
@@ -54,34 +57,33 @@ class LiveTermStatistics(StreamJob):
         self._rules = rules
         listed = _occurrences(listing_labels(games, rules))
         self._listed = materialize(listed.groupBy(*GAME, "term").count())
-        totals = StructType.fromDDL(self._TOTALS)
-        self._totals = UpsertTable(spark, f"{folder}/totals", totals, TERM, ["batch"])
+        totals, holders = map(StructType.fromDDL, (self._TOTALS, self._HOLDERS))
+        self._totals = UpsertTable(spark, f"{folder}/totals", totals, TERM, ["batch"], TERM)
+        self._holders = UpsertTable(spark, f"{folder}/holders", holders, _HELD, ["batch"], _HELD)
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
-        counts = (
-            _occurrences(tag_labels(self.stream("game_tags"), self._rules))
-            .withColumn("walletgameid", F.explode(F.array("walletgameid", F.lit(None))))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*GAME, "term")
-            .agg(
-                F.count("*").alias("occurrences"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-        )
-        return {"totals": counts.writeStream.outputMode("update").foreachBatch(self.apply_batch)}
-
-    def apply_batch(self, counts: DataFrame, batch: int) -> None:
-        """Add the games that are new to a term to its stored `df`, once per batch."""
-        is_new_holder = F.col("is_new") & F.col("walletgameid").isNotNull()
+        return {"totals": self.stream("game_tags").writeStream.foreachBatch(self.apply_batch)}
+
+    @temporary_tables()
+    def apply_batch(self, tags: DataFrame, batch: int) -> None:
+        """Add the batch's occurrences, and the games that are new to a term, once per batch."""
+        counts = materialize(_occurrences(tag_labels(tags, self._rules)).groupBy(*_HELD).count())
+        earlier = self._holders.read(matching=counts.select(*_HELD)).where(F.col("batch") < batch)
+        new = counts.join(self._listed, _HELD, "left_anti").join(earlier, _HELD, "left_anti")
+        new = materialize(new.select(*_HELD, F.lit(1).alias("df")))
         totals = (
-            counts.join(self._listed, ["walletgameid", *TERM], "left_anti")
+            self._totals.read(matching=counts.select(*TERM))
+            .unionByName(counts.withColumnRenamed("count", "occurrences"), allowMissingColumns=True)
+            .unionByName(new, allowMissingColumns=True)
             .groupBy(*TERM)
-            .agg(F.max("occurrences").alias("occurrences"), F.count_if(is_new_holder).alias("new"))
-            .join(self._totals.read().drop("occurrences"), TERM, "left")
-            .where(~F.col("batch").eqNullSafe(batch))
-            .withColumn("df", F.zeroifnull("df") + F.col("new"))
+            .agg(
+                F.sum("occurrences").alias("occurrences"),
+                F.zeroifnull(F.sum("df")).alias("df"),
+                F.max("batch").alias("batch"),
+            )
         )
-        store_batch(self._totals, totals, batch)
+        store_batch(self._totals, totals.where(~F.col("batch").eqNullSafe(batch)), batch)
+        store_batch(self._holders, new, batch)
 
     def result(self) -> DataFrame:
         from_tags = self._totals.read().drop("batch")
@@ -111,16 +113,21 @@ class NewGameNeighbours(StreamJob):
         self, spark: SparkSession, inbox: str, folder: str, model: SimilarityModel, k: int = SHOWN
     ):
         super().__init__(spark, inbox, folder)
-        self._model, self._k = model, k
+        self._model, self._search = model, model.search(k)
+        # The model's tables are built here, as those that a batch makes are deleted after it.
+        self._candidates = model.vectors
         self._known = materialize(known_games(model.catalogue))
         changes, lists = map(StructType.fromDDL, (declared_schema(TAG_FEED.name), self._LISTS))
-        self._changes = UpsertTable(spark, f"{folder}/changes", changes, TAG_KEY, CHANGE_ORDER)
+        self._changes = UpsertTable(
+            spark, f"{folder}/changes", changes, TAG_KEY, CHANGE_ORDER, found_by=["walletgameid"]
+        )
         self._lists = UpsertTable(spark, f"{folder}/lists", lists, ["game1"], ["batch"])
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
         changes = TAG_FEED.valid(self.stream(TAG_FEED.name))
         return {"lists": changes.writeStream.foreachBatch(self.apply_batch)}
 
+    @temporary_tables()
     def apply_batch(self, changes: DataFrame, batch: int) -> None:
         """Store the changes that concern new games and replace those games' lists."""
         fresh = materialize(TAG_FEED.latest(changes).join(self._known, "walletgameid", "left_anti"))
@@ -135,7 +142,7 @@ class NewGameNeighbours(StreamJob):
         games = tag_markers(tags, rules).select(*GAME, "groups")
         queries = materialize(game_vectors(weights, games))
         lists = (
-            self._model.neighbours(self._k, queries)
+            as_games(nearest(queries, self._candidates, self._search, CHANNEL))
             .groupBy("game1")
             .agg(F.collect_list(F.struct(*CHANNEL, "game2", "distance", "rn")).alias("entries"))
         )

@@ -14,7 +14,7 @@ from gamekin.operators.intervals import count_points
 from gamekin.plans.changes import LISTING_FEED, TAG_FEED
 from gamekin.plans.labels import is_real_game
 from gamekin.sources.upserts import UpsertTable
-from gamekin.sources.workspace import materialize
+from gamekin.sources.workspace import materialize, temporary_tables
 from gamekin.streaming.job import StreamJob, replay, store_batch
 
 TAGGING_TIME = timedelta(hours=24)
@@ -39,7 +39,9 @@ class TaggingDelay(StreamJob):
             f"{self._LISTING}, n_adds bigint, first_add_at timestamp, batch bigint"
         )
         event_key = ["walletgameid", "period", "is_tag", "changeid"]
-        self._events = UpsertTable(spark, f"{folder}/events", events, event_key, ["changedat"])
+        self._events = UpsertTable(
+            spark, f"{folder}/events", events, event_key, ["changedat"], found_by=["period"]
+        )
         self._delays = UpsertTable(spark, f"{folder}/delays", delays, ["changeid"], ["batch"])
 
     def writers(self) -> Mapping[str, DataStreamWriter]:
@@ -57,6 +59,7 @@ class TaggingDelay(StreamJob):
         )
         return {"delays": events.writeStream.foreachBatch(self.apply_batch)}
 
+    @temporary_tables()
     def apply_batch(self, events: DataFrame, batch: int) -> None:
         """Store the events and recount the listing changes of their periods and the ones before."""
         events = materialize(events)

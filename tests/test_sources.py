@@ -1,16 +1,25 @@
 """Reading, checking and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gamekin.plans.quality import sort_out_sources
 from gamekin.plans.warehouse import query_sources
 from gamekin.sources.catalogue import SourceError, check_sources, read_source
-from gamekin.sources.tables import OrcTable
+from gamekin.sources.tables import OrcTable, WriteError
 from gamekin.sources.upserts import UpsertTable
-from gamekin.sources.workspace import materialize, scratch_database, scratch_table, shared_folder
+from gamekin.sources.workspace import (
+    materialize,
+    scratch_database,
+    scratch_table,
+    shared_folder,
+    stored,
+    temporary_tables,
+)
 from tests.support import assert_same_rows, rows_of
 
 
@@ -70,7 +79,7 @@ def test_compaction_keeps_the_content_and_survives_a_failed_attempt(spark, tmp_p
         return UpsertTable(spark, str(tmp_path), versions().schema, ["key"], ["version"])
 
     opened().upsert(versions(("a", 1), ("a", 3), (None, 1)))
-    versions(("half written", 9)).write.parquet(f"{tmp_path}/rows/00000001-unsealed")
+    versions(("half written", 9)).write.parquet(f"{tmp_path}/rows/00000001-8-unsealed")
     reading = opened().read()
     opened().compact()
     assert spark.read.parquet(*opened().read().inputFiles()).count() == 2
@@ -79,6 +88,45 @@ def test_compaction_keeps_the_content_and_survives_a_failed_attempt(spark, tmp_p
     assert_same_rows(reading, [("a", 3), (None, 1)])
 
 
+def test_a_lookup_reads_only_the_parts_that_it_touches(spark, tmp_path):
+    rows = spark.range(2_000).withColumn("version", F.lit(1))
+    table = UpsertTable(spark, str(tmp_path), rows.schema, ["id"], ["version"], found_by=["id"])
+    table.upsert(rows)
+    table.compact(part_rows=100)
+    files = list(tmp_path.glob("rows/00000001-*/*/*.parquet"))
+    assert len({path.parent for path in files}) == 20
+    for path in files:
+        if 7 not in pq.read_table(path)["id"].to_pylist():
+            path.write_text("corrupted for the test, so that reading it fails")
+    assert_same_rows(table.read(matching=spark.range(7, 8)), [(7, 1)])
+
+
+@pytest.mark.parametrize("part_column", [None, "part"])
+def test_a_failed_overwrite_keeps_the_old_table(spark, part_column):
+    database = scratch_database(spark)
+    table = OrcTable(spark, f"{database}.lists", part_column)
+    rows = spark.range(0, 8, 1, 4).withColumn("part", F.lit("a"))
+    table.overwrite(rows)
+    failing = F.when(F.col("id") < 7, -1).otherwise(F.raise_error(F.lit("a made-up failure")))
+    with pytest.raises(WriteError, match="a made-up failure"):
+        table.overwrite(rows.withColumn("id", failing))
+    with pytest.raises(WriteError, match="ORC"):
+        table.overwrite(rows.withColumn("id", F.parse_json(F.lit("1"))))
+    assert_same_rows(table.read(), rows)
+    table.overwrite(table.read().where("id = 3"))
+    assert_same_rows(table.read(), [(3, "a")])
+    assert [found.name for found in spark.catalog.listTables(database)] == ["lists"]
+
+
+def test_only_the_result_of_a_stored_function_outlives_it(spark):
+    folder = Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file:")).parents[1]
+    before = set(folder.iterdir())
+    with temporary_tables():
+        result = stored(lambda: materialize(spark.range(5)).where("id > 2"))()
+        assert result.count() == 2 and len(set(folder.iterdir()) - before) == 1
+    assert set(folder.iterdir()) == before
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())

@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from gamekin.plans.model import SimilarityModel
+from gamekin.session import settings_applied
+from gamekin.streaming.job import BATCH_BYTES_SETTING
 from gamekin.streaming.live_model import LiveTermStatistics, NewGameNeighbours
 from gamekin.streaming.tag_feed import EditSessions, TagIngest, TagState
 from gamekin.streaming.tagging_delay import TaggingDelay
@@ -100,8 +102,18 @@ def test_term_statistics_count_a_game_once_across_batches(site, catalogue):
     assert (counts["wild"], counts["slots"]) == ((3, 2, 9), (8, 7, 9))
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, site, catalogue):
+    where = {"table": "game_tags", "columns": "walletgameid tagname classification channel"}
+    for _ in range(2):
+        site.deliver((99, "Wild", "Slots", "Desktop"), **where)
+    with settings_applied(spark, {BATCH_BYTES_SETTING: "1"}):
+        result = site.run(LiveTermStatistics, games=catalogue.games)
+    assert rows_of(result.where("term = 'wild'").select("occurrences", "df")) == [(2, 1)]
+    assert len(list(Path(site.folder).glob("progress/totals/commits/[0-9]*"))) == 2
+
+
 def test_a_batch_that_compacted_its_table_can_be_repeated(site, catalogue, monkeypatch):
-    monkeypatch.setattr("gamekin.streaming.job.COMPACT_EVERY", 1)
+    monkeypatch.setattr("gamekin.sources.upserts._FILES_PER_PART", 0)
     where = {"table": "game_tags", "columns": "walletgameid tagname classification channel"}
     for game in (98, 99):
         site.deliver((game, "Wild", "Slots", "Desktop"), **where)
