@@ -16,7 +16,7 @@ from gamekin.functions.numbers import DECIMALS, rounded
 from gamekin.operators.lists import as_pairs, merge_lists, once_each
 from gamekin.operators.skew import first_rows
 from gamekin.operators.term_index import TermIndex
-from gamekin.operators.tiles import Grid, Sizes
+from gamekin.operators.tiles import KIND, Grid, Sizes, with_optional_columns
 from gamekin.sources.workspace import materialize
 
 # Queries per space whose exact lists tell an approximate search how far it has to look.
@@ -24,46 +24,30 @@ _CALIBRATION_QUERIES = 512
 
 
 def nearest_lists(
-    queries: DataFrame,
-    candidates: DataFrame,
-    search: Search,
-    space: Sequence[str],
-    recall: float = 1.0,
+    queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
 ) -> DataFrame:
     """The list of the `search.k` nearest candidates of each query that has any.
 
     With an index, a query first meets the candidates that are close to everyone, then those that
     share a rare term with it, and last the bands of others that could still beat what it has found.
-
-    With a `recall` below 1, that last step ends at the band by which a sample of queries has found
-    this share of its true neighbours. Lists are as long as the exact ones and distances are true.
     """
     scan = Grid.of_spaces(queries, candidates, space)
     if scan.smaller_side <= Sizes.of(queries.sparkSession).scan_rows:
-        return _scanned_lists(scan, search, space)
+        return scanned_lists(scan, search, space)
 
     index = TermIndex(queries, candidates, search, space, scan.most_slots)
     visit = partial(_visit, (queries, candidates), search, space)
     lists = materialize(visit(index.first_band_visits(), index.bands))
     lists = lists.unionByName(materialize(visit(index.shard_visits(lists), index.shards)))
-    visits = index.later_band_visits(lists)
-    if recall < 1:
-        sample, truth = sampled_truth(queries, candidates, search, space)
-        found = as_pairs(lists.join(sample, ["id", *space], "left_semi"))
-        visits = visits.where(F.col("band") <= index.last_band_needed(truth, found, recall))
-    lists = lists.unionByName(visit(visits, index.bands))
+    lists = lists.unionByName(visit(index.later_band_visits(lists), index.bands))
     return merge_lists(lists, search, space, scan.most_slots)
 
 
 def nearest(
-    queries: DataFrame,
-    candidates: DataFrame,
-    search: Search,
-    space: Sequence[str],
-    recall: float = 1.0,
+    queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
 ) -> DataFrame:
     """Like `nearest_lists`, with one row per `id` and `neighbour`, numbered in `rn`."""
-    return as_pairs(nearest_lists(queries, candidates, search, space, recall))
+    return as_pairs(nearest_lists(queries, candidates, search, space))
 
 
 def within_radius(
@@ -99,11 +83,21 @@ def sampled_truth(
     """A bounded sample of each space's queries, the same in every run, and its exact neighbours."""
     sample = first_rows(queries, space, [F.xxhash64("id", F.lit(1)), "id"], _CALIBRATION_QUERIES)
     sample = materialize(sample.drop("rn"))
-    lists = _scanned_lists(Grid.of_spaces(sample, candidates, space), search, space)
+    lists = scanned_lists(Grid.of_spaces(sample, candidates, space), search, space)
     return sample, materialize(as_pairs(lists))
 
 
-def _scanned_lists(scan: Grid, search: Search, space: Sequence[str]) -> DataFrame:
+def without_surplus_copies(
+    candidates: DataFrame, search: Search, space: Sequence[str]
+) -> DataFrame:
+    """Leave out candidates that lose every tie against k + 1 copies, and so are in no list."""
+    kinds = with_optional_columns(candidates).select(*candidates.columns, F.expr(KIND))
+    ties = [F.desc("id") if search.larger_id_first else F.asc("id")]
+    return first_rows(kinds, ["kind", *space], ties, search.k + 1).select(*candidates.columns)
+
+
+def scanned_lists(scan: Grid, search: Search, space: Sequence[str]) -> DataFrame:
+    """Each query's one list from all the tiles of a grid in which it visits a single cell."""
     if scan.most_slots == 1:
         return scan.search(search).drop("radius")
     return merge_lists(scan.search(search), search, space, scan.most_slots)

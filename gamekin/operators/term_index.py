@@ -31,8 +31,9 @@ from gamekin.operators.skew import first_rows, join_skewed, number_rows
 from gamekin.operators.tiles import KIND, Sizes, bulk, no_groups, with_optional_columns
 from gamekin.sources.workspace import materialize
 
-# A term is common if more than this share of a space's candidates, and of a tile, have it.
-_COMMON_SHARE = 0.01
+# A term is common if its holders are more than this many times the square root of a space's
+# candidates, and more than this share of a tile. The holders of any other term all meet.
+_COMMON_ROOTS = 5
 _COMMON_SHARE_OF_TILE = 0.1
 # The usual size of a shard, as a share of a tile.
 _SHARD_SHARE = 0.2
@@ -116,15 +117,6 @@ class TermIndex:
             .distinct()
         )
 
-    def last_band_needed(self, truth: DataFrame, found: DataFrame, recall: float) -> int:
-        """The band by which this share of each space's true pairs is met or already `found`."""
-        pair = ["neighbour", *self._item]
-        homes = self.bands.where(F.size("group") == 0).withColumnRenamed("id", "neighbour")
-        missed = truth.join(found, pair, "left_anti").join(homes, ["neighbour", *self._space])
-        bands = truth.join(missed, pair, "left").select(*self._space, "band").fillna(0, "band")
-        needed = bands.groupBy(*self._space).agg(F.percentile("band", recall).alias("band"))
-        return math.ceil(needed.agg(F.max("band")).first()[0] or 0)
-
     def _with_radius(self, radii: DataFrame | None) -> DataFrame:
         greatest = float(self._search.radius)
         if radii is None:
@@ -151,7 +143,7 @@ class TermIndex:
     def _common_terms(self, candidates: DataFrame) -> DataFrame:
         """The terms whose holders are too many to all meet each other."""
         always_rare = F.lit(_COMMON_SHARE_OF_TILE * self._tile_rows)
-        most = F.greatest(_COMMON_SHARE * F.count("*"), always_rare)
+        most = F.greatest(_COMMON_ROOTS * F.sqrt(F.count("*")), always_rare)
         limits = candidates.groupBy(*self._space).agg(most.alias("most"))
         uses = self._entries(candidates).groupBy(*self._term).count()
         common = join_skewed(uses, limits, self._space).where(F.col("count") > F.col("most"))

@@ -14,6 +14,7 @@ A cell may hold any share of the rows. Its candidates are hashed into *slots* an
 *lanes*; a tile is one lane with one slot, and gives each query one list (see `lists`).
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from gamekin.functions.distances import Search
 from gamekin.functions.tile_search import tile_neighbours
 from gamekin.session import task_count
 
+log = logging.getLogger(__name__)
+
 # A hash that is equal for candidates that differ in nothing but their id.
 KIND = "xxhash64(terms, weights, groups, owner) AS kind"
 
@@ -89,6 +92,7 @@ class Grid:
     are read twice. A visit may have a `radius` and `groups` of its own.
 
     Attributes:
+        n_pairs: At most this many pairs meet in the tiles, where most are skipped in turn.
         most_slots: The greatest number of tiles that one visit takes.
         smaller_side: Every cell has at most this many queries or at most this many candidates.
     """
@@ -105,11 +109,13 @@ class Grid:
                 F.sum("visiting").alias("visiting"),
                 F.sum("held").alias("held"),
                 F.least(F.count("visiting"), F.count("held")).alias("smaller_side"),
+                (F.count("visiting").cast("double") * F.count("held")).alias("n_pairs"),
             )
             .where(F.col("smaller_side") > 0)
             .toArrow()
         )
-        bins, visiting, held, smaller_side = (column.to_numpy() for column in loads.columns)
+        bins, visiting, held, smaller_side, n_pairs = (part.to_numpy() for part in loads.columns)
+        self.n_pairs = int(n_pairs.sum())
 
         tile_rows, cores = Sizes.of(spark).tile_rows, spark.sparkContext.defaultParallelism
         slots = np.ceil(held / tile_rows).astype(int)
@@ -138,6 +144,7 @@ class Grid:
         Unless visits and members carry their vectors, the `vectors` of queries and of candidates
         are joined on here, so those in cells that nobody visits never reach a task.
         """
+        log.debug("%d pairs meet in %d tasks", self.n_pairs, self._n_tasks)
         visits, members, space = self._visits, self._members, self._space
         if vectors:
             visits, members = map(self._with_vectors, (visits, members), vectors)

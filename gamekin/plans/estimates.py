@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamekin.functions.distances import Search
+from gamekin.operators.cells import nearest_in_cells
+from gamekin.operators.champions import nearest_among_champions
 from gamekin.operators.lists import as_pairs
-from gamekin.operators.neighbours import nearest
-from gamekin.operators.pivots import nearest_by_pivots
 from gamekin.operators.skew import running_total
 from gamekin.operators.tiles import Grid, bulk
 from gamekin.plans.content import CORPUS, as_neighbour_rows, embedding_vectors
@@ -58,16 +58,16 @@ def distance_percentiles(
 
 
 def similar_games_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the production lists: on a large catalogue, 19 in 20 entries are the true nearest."""
+    """Nearly the production lists: from few comparisons, 19 in 20 entries are the true nearest."""
     model = SimilarityModel.read(spark, data_dir)
-    found = nearest(model.vectors, model.vectors, model.search(), CHANNEL, recall=0.95)
+    found = nearest_among_champions(model.vectors, model.search(), CHANNEL, recall=0.95)
     return as_games(found).select(*LIST_COLUMNS)
 
 
 def embedding_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty near vectors for each ready-made vector, nine in ten of them the true nearest."""
     vectors = embedding_vectors(read_source(spark, data_dir, "embeddings")).drop("groups", "label")
-    return as_neighbour_rows(nearest_by_pivots(vectors, 20, CORPUS), "vec_id")
+    return as_neighbour_rows(nearest_in_cells(vectors, 20, CORPUS), "vec_id")
 
 
 def distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,18 @@
 """Approximate and hashed results stay within their stated distance of the exact ones."""
 
+import logging
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from gamekin.functions.distances import Search
 from gamekin.learning.feature_stages import ml_feature_vectors, similar_games_hashed
+from gamekin.operators.cells import exact_lists_in_cells, nearest_in_cells
+from gamekin.operators.champions import nearest_among_champions
+from gamekin.operators.lists import as_pairs
+from gamekin.operators.neighbours import nearest
 from gamekin.plans import content_sql, features_sql, model_sql, similar_sql, tag_patterns_sql
 from gamekin.plans.estimates import (
     PERCENTILES,
@@ -18,18 +25,12 @@ from gamekin.plans.features import HASH_WIDTH, hash_width_report, hashed_tfidf_v
 from gamekin.plans.model import SimilarityModel
 from gamekin.plans.tag_patterns import reskin_pairs_approx, tag_reach_approx
 from gamekin.session import settings_applied
+from gamekin.sources.workspace import materialize
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
 GAME = ["devicetype", "walletgameid"]
 
 
-@pytest.fixture
-def approximate_even_if_small(spark):
-    limits = {"spark.gamekin.search.scanRows": "0", "spark.gamekin.search.tileRows": "200"}
-    with settings_applied(spark, limits):
-        yield
-
-
 def exact(data_dir, text):
     return run_sql(data_dir, text).to_pandas()
 
@@ -46,7 +47,6 @@ def hits(found, pairs, query, neighbour, k):
     return checked.assign(hit=checked.distance <= checked["last"])
 
 
-@pytest.mark.usefixtures("approximate_even_if_small")
 def test_approximate_games(spark, data_dir):
     pairs = exact(data_dir, f"{model_sql.WITH_LISTS} SELECT * FROM pairs")
     found = similar_games_approx(spark, data_dir).toArrow().to_pandas()
@@ -54,7 +54,6 @@ def test_approximate_games(spark, data_dir):
     assert marked.groupby("devicetype").hit.mean().min() >= 0.9
 
 
-@pytest.mark.usefixtures("approximate_even_if_small")
 def test_approximate_embeddings(spark, data_dir):
     text = "SELECT vec_id, neighbour_id, round(plain, 6) AS distance FROM pairs"
     pairs = exact(data_dir, f"{content_sql.WITH_EMBEDDING_PAIRS} {text}")
@@ -63,9 +62,43 @@ def test_approximate_embeddings(spark, data_dir):
     assert_same_rows(embedding_neighbours_approx(spark, data_dir), found)
 
 
-def test_a_small_catalogue_gets_exact_lists_from_the_approximate_search(spark, awkward_dir):
-    expected = run_sql(awkward_dir, similar_sql.SIMILAR_GAMES_TOP50)
-    assert_same_rows(similar_games_approx(spark, awkward_dir), expected)
+def in_families(spark, n_vectors, is_dense):
+    """Vectors in families of thirty. Sparse ones have terms of their family and of everyone."""
+    random, family = np.random.default_rng(0), np.arange(n_vectors) // 30
+    terms = np.tile(np.arange(8), (n_vectors, 1))
+    weights = random.uniform(1, 2, terms.shape)
+    if is_dense:
+        weights += random.normal(0, 3, terms.shape)[family]
+    else:
+        terms[:, 4:] += 4 * family[:, None]
+    columns = [0 * family, np.arange(n_vectors), list(terms), list(weights)]
+    return materialize(spark.createDataFrame(pa.table(columns, ["all", "id", "terms", "weights"])))
+
+
+@pytest.mark.parametrize("is_dense", [False, True])
+def test_comparisons_per_query_grow_far_more_slowly_than_the_data(spark, caplog, is_dense):
+    def comparisons(n_vectors):
+        vectors = in_families(spark, n_vectors, is_dense)
+        caplog.clear()
+        with caplog.at_level(logging.DEBUG, "gamekin.operators.tiles"):
+            if is_dense:
+                nearest_in_cells(vectors, 10, ["all"])
+            else:
+                nearest_among_champions(vectors, Search(10), ["all"], 0.95)
+        _calibration, *searches = (record.args[0] for record in caplog.records)
+        return sum(searches) / n_vectors
+
+    assert comparisons(9_600) < 5 * comparisons(600)
+
+
+def test_the_exact_search_in_cells_skips_most_of_clustered_data(spark, caplog):
+    vectors = in_families(spark, 1_200, True).selectExpr("*", "array(id div 45) AS groups")
+    search = Search(10, bonus=0.5)
+    limits = {"spark.gamekin.search.scanRows": "0", "spark.gamekin.search.tileRows": "100"}
+    with settings_applied(spark, limits), caplog.at_level(logging.DEBUG, "gamekin.operators.tiles"):
+        found = as_pairs(exact_lists_in_cells(vectors, vectors, search, ["all"]))
+    assert sum(record.args[0] for record in caplog.records) < 0.15 * 1_200**2
+    assert_same_rows(found, nearest(vectors, vectors, search, ["all"]))
 
 
 def assert_percentiles(found, data_dir, tolerance):
