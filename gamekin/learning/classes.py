@@ -5,12 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gamekin.operators.projection import MODEL_TERMS
+from gamekin.operators.projection import MODEL_COLUMNS
 from gamekin.plans.labels import CHANNEL, GAME, distinct_tags, main_classes
 from gamekin.plans.model import SimilarityModel
 from gamekin.settings import SHOWN
@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 TRIED_COUNTS = (1, 3, 5, 10, 20, 50)
 # Games whose id is a multiple of this are kept out of training.
 TEST_EVERY = 5
+# Hashed columns for each distinct tag, as far as `MODEL_COLUMNS` allows.
+_COLUMNS_PER_TAG = 8
 
 
 def vote_on_classes(catalogue: Catalogue, counts: Sequence[int]) -> DataFrame:
@@ -71,10 +73,12 @@ def class_examples(catalogue: Catalogue) -> DataFrame:
 
 
 def train_classifier(training: DataFrame, path: str) -> None:
-    """Fit a logistic regression from `tags` to `actual` and store it at `path`, which is new."""
+    """Fit a logistic regression from hashed `tags` to `actual` and store it at a new `path`."""
     classes = StringIndexer(inputCol="actual", outputCol="label").fit(training)
+    n_tags = training.select(F.explode("tags")).distinct().count()
+    width = min(_COLUMNS_PER_TAG * n_tags, MODEL_COLUMNS)
     stages = [
-        CountVectorizer(inputCol="tags", outputCol="features", vocabSize=MODEL_TERMS),
+        HashingTF(inputCol="tags", outputCol="features", numFeatures=width),
         LogisticRegression(family="multinomial", regParam=1e-3, standardization=False, maxIter=30),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels),
     ]

@@ -5,12 +5,18 @@ from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamekin.learning.inputs import for_each_channel, ml_vectors, of_channel
+from gamekin.learning.inputs import ml_vectors
 from gamekin.operators.neighbours import nearest
 from gamekin.operators.projection import sparse_rows
 from gamekin.plans.features import HASH_WIDTH, label_texts
 from gamekin.plans.labels import CHANNEL, GAME, game_labels, recommendable, tag_markers
-from gamekin.plans.model import LIST_COLUMNS, SimilarityModel, as_games
+from gamekin.plans.model import (
+    LIST_COLUMNS,
+    SimilarityModel,
+    as_games,
+    for_each_channel,
+    of_channel,
+)
 from gamekin.sources.workspace import materialize, scratch_folder
 
 
@@ -27,8 +33,7 @@ def fit_feature_stages(texts: DataFrame, path: str, width: int = HASH_WIDTH) ->
         hashing.transform(tokenizer.transform(texts))
         .select("id", F.unwrap_udt("counts").alias("counts"))
         .select("id", F.inline(F.arrays_zip("counts.indices", "counts.values")))
-        .groupBy("id", F.col("indices").alias("column"))
-        .agg(F.sum("values").alias("weight"))
+        .toDF("id", "column", "weight")
     )
     counts = ml_vectors(sparse_rows(entries), width).withColumnRenamed("features", "counts")
     weighting = IDF(inputCol="counts", outputCol="features").fit(counts)

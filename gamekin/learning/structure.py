@@ -2,14 +2,21 @@
 
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamekin.learning.inputs import for_each_channel, ml_vectors, of_channel, unit_weights
-from gamekin.operators.projection import fit_projection, project, sparse_rows, term_columns
+from gamekin.learning.inputs import ml_vectors, unit_weights
+from gamekin.operators.projection import (
+    MODEL_COLUMNS,
+    fit_projection,
+    folded_rows,
+    project,
+    term_columns,
+)
+from gamekin.operators.skew import first_rows
 from gamekin.operators.tfidf import to_length
 from gamekin.plans.labels import CHANNEL, GAME
-from gamekin.plans.model import SimilarityModel
+from gamekin.plans.model import SimilarityModel, for_each_channel, of_channel
 from gamekin.sources.tables import OrcTable
 from gamekin.sources.workspace import materialize, scratch_table
 
@@ -17,90 +24,74 @@ N_CLUSTERS = 20
 N_COORDINATES = 16
 N_THEMES = 24
 
-_CLUSTER = [*CHANNEL, "cluster_id"]
 _SEED = 7
+# Clustering ends once no more than this share of the games is nearer to another centre.
+_MISPLACED_SHARE = 0.02
 
-# Themes are learned in this many steps of this many games, or of enough for one whole pass.
-_THEME_STEPS = 20
-_THEME_BATCH_GAMES = 2048
+# Themes are learned in this many passes over all games.
+_THEME_PASSES = 15
 # Games are scaled to this length, that of 36 words, so that none can dominate a theme.
 _THEME_GAME_LENGTH = 6.0
 
 
-def assign_clusters(weights: DataFrame, n_clusters: int) -> DataFrame:
-    """A k-means `cluster_id` for each `id` of a long weight table."""
-    columns = term_columns(weights)
-    width = columns.count()
+def learn_clusters(weights: DataFrame, n_clusters: int, width: int = MODEL_COLUMNS) -> DataFrame:
+    """A k-means `cluster_id` and the `distance` to its centre for each `id` of a weight table.
+
+    Spark ML finds clusters among the vectors folded into `width` columns. Steps on the long table,
+    where every term counts in full, then move the games that this has misplaced.
+    """
+    columns = term_columns(weights, width)
+    width = min(columns.count(), width)
     if width == 0:
-        return weights.select("id", F.lit(0).alias("cluster_id"))
-    vectors = ml_vectors(sparse_rows(weights.join(columns, "term", "left")), width)
+        return weights.select("id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
+    vectors = ml_vectors(folded_rows(weights, columns), width)
     learner = KMeans(k=n_clusters, predictionCol="cluster_id", maxIter=30, tol=2e-3, seed=_SEED)
-    return learner.fit(vectors).transform(vectors).select("id", "cluster_id")
+    members = materialize(learner.fit(vectors).transform(vectors).select("id", "cluster_id"))
+
+    own, least = F.col("squares")[F.col("cluster_id")], F.array_min("squares")
+    while True:
+        centres = materialize(cluster_centres(weights, members))
+        placed = materialize(members.join(_squares_to_centres(weights, centres, n_clusters), "id"))
+        if placed.agg(F.avg((own > least + 1e-12).cast("int"))).first()[0] <= _MISPLACED_SHARE:
+            distance = F.sqrt(F.greatest(own, F.lit(0.0))).alias("distance")
+            return placed.select("id", "cluster_id", distance)
+        nearest = (F.array_position("squares", least) - 1).cast("int")
+        members = placed.select("id", nearest.alias("cluster_id"))
 
 
 def cluster_centres(weights: DataFrame, members: DataFrame) -> DataFrame:
-    """The mean weight, `centre`, of each term among the members of each channel's clusters."""
-    one_row_per_cluster = members.groupBy(*_CLUSTER).count()
+    """The mean weight, `centre`, of each term among the members of each cluster."""
+    one_row_per_cluster = members.groupBy("cluster_id").count()
     return (
-        weights.join(members, ["id", *CHANNEL])
-        .groupBy(*_CLUSTER, "term")
+        weights.join(members, "id")
+        .groupBy("cluster_id", "term")
         .agg(F.sum("weight").alias("total"))
-        .join(F.broadcast(one_row_per_cluster), _CLUSTER)
-        .select(*_CLUSTER, "term", (F.col("total") / F.col("count")).alias("centre"))
-    )
-
-
-def distances_to_centres(weights: DataFrame, members: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add each member's `distance` to the centre of its cluster, over all terms."""
-    one_row_per_cluster = centres.groupBy(*_CLUSTER).agg(F.sum(F.col("centre") ** 2).alias("base"))
-    return (
-        weights.join(members, ["id", *CHANNEL])
-        .join(centres, ["term", *_CLUSTER])
-        .groupBy(*CHANNEL, "id", "cluster_id")
-        .agg(F.sum(F.col("weight") * (F.col("weight") - 2 * F.col("centre"))).alias("own"))
-        .join(F.broadcast(one_row_per_cluster), _CLUSTER)
-        .withColumn("distance", F.sqrt(F.greatest(F.col("base") + F.col("own"), F.lit(0.0))))
-        .select(*CHANNEL, "id", "cluster_id", "distance")
+        .join(F.broadcast(one_row_per_cluster), "cluster_id")
+        .select("cluster_id", "term", (F.col("total") / F.col("count")).alias("centre"))
     )
 
 
-def theme_mixes(weights: DataFrame, n_themes: int, least_share: float = 0.05) -> DataFrame:
+def theme_mixes(weights: DataFrame, n_themes: int, width: int = MODEL_COLUMNS) -> DataFrame:
     """Learn themes from a materialized long weight table with latent Dirichlet allocation.
 
-    Returns each `id`'s themes of at least `least_share`, and always its strongest: the `topic`,
-    its `share` and the five `top_terms` that set it apart from the others.
+    Returns every `topic` for every `id`, with its `share` and the five `top_terms` that set it
+    apart from the others. An id's shares add up to 1, and are equal if it has no weight at all.
     """
-    columns = term_columns(weights)
-    width = columns.count()
-    if width == 0:
-        schema = "id bigint, topic int, share double, top_terms array<string>"
-        return weights.sparkSession.createDataFrame([], schema)
-    rows = sparse_rows(weights.join(columns, "term"))
-    rows = to_length(rows.withColumnRenamed("values", "weights"), _THEME_GAME_LENGTH)
-    vectors = ml_vectors(rows.withColumnRenamed("weights", "values"), width)
-    batch_share = max(1 / _THEME_STEPS, min(0.5, _THEME_BATCH_GAMES / vectors.count()))
-    learner = LDA(k=n_themes, maxIter=_THEME_STEPS, learningOffset=1.0, seed=_SEED)
-    themes = learner.setSubsamplingRate(batch_share).fit(vectors)
-
-    in_all_themes = F.sum("termWeights").over(Window.partitionBy("termIndices"))
-    one_row_per_theme = (
-        themes.describeTopics(200)
-        .select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
-        .withColumn("place", -F.pow("termWeights", 3) / in_all_themes**2)
-        .join(columns, F.col("termIndices") == F.col("column"))
-        .groupBy("topic")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "term"))).alias("ranked"))
-        .select("topic", F.slice("ranked.term", 1, 5).alias("top_terms"))
-    )
-    shares = vector_to_array(F.col("topicDistribution"))
+    columns, positive = term_columns(weights, width), weights.where(F.col("weight") > 0)
+    mixes, shares = weights.select("id").distinct(), F.lit([1 / n_themes] * n_themes)
+    if not positive.isEmpty():
+        rows = folded_rows(positive, columns).withColumnRenamed("values", "weights")
+        rows = to_length(rows, _THEME_GAME_LENGTH).withColumnRenamed("weights", "values")
+        vectors = ml_vectors(rows, min(columns.count(), width))
+        learner = LDA(k=n_themes, maxIter=_THEME_PASSES, learningOffset=1.0, seed=_SEED)
+        themes = learner.setSubsamplingRate(1.0).fit(vectors).transform(vectors)
+        learned = themes.select("id", vector_to_array(F.col("topicDistribution")).alias("learned"))
+        mixes, shares = mixes.join(learned, "id", "left"), F.coalesce("learned", shares)
+    mixes = materialize(mixes.select("id", shares.alias("shares")))
     return (
-        themes.transform(vectors)
-        .select("id", shares.alias("shares"))
-        .select("id", F.array_max("shares").alias("best"), F.posexplode("shares"))
-        .withColumnsRenamed({"pos": "topic", "col": "share"})
-        .where((F.col("share") >= F.least("best", F.lit(least_share))) & (F.col("share") > 0))
-        .join(F.broadcast(one_row_per_theme), "topic")
-        .select("id", "topic", "share", "top_terms")
+        mixes.select("id", F.posexplode("shares").alias("topic", "share"))
+        .join(F.broadcast(_theme_names(positive, mixes, n_themes)), "topic", "left")
+        .select("id", "topic", "share", F.coalesce("top_terms", F.array()).alias("top_terms"))
     )
 
 
@@ -109,13 +100,15 @@ def game_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     model = SimilarityModel.read(spark, data_dir)
     weights = unit_weights(model)
     members = for_each_channel(
-        model, lambda channel: assign_clusters(of_channel(weights, channel), N_CLUSTERS)
+        model, lambda channel: learn_clusters(of_channel(weights, channel), N_CLUSTERS)
     )
-    members = materialize(members)
-    centres = OrcTable(spark, scratch_table(spark, "cluster_centres"))
-    centres.overwrite(cluster_centres(weights, members))
-    placed = distances_to_centres(weights, members, centres.read())
-    return placed.withColumnRenamed("id", "walletgameid")
+
+    def centres(channel: str) -> DataFrame:
+        return cluster_centres(of_channel(weights, channel), of_channel(members, channel))
+
+    stored = OrcTable(spark, scratch_table(spark, "cluster_centres"))
+    stored.overwrite(for_each_channel(model, centres))
+    return members.withColumnRenamed("id", "walletgameid")
 
 
 def compact_game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,15 +129,37 @@ def compact_game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's mix of themes. Themes are learned over all channels, so they mean the same.
-
-    A game that shares no weighted term with another has no themes.
-    """
+    """Each candidate's mix of themes, which are learned over all channels to mean the same."""
     model = SimilarityModel.read(spark, data_dir)
+    rarity = F.when(F.col("term") != "", F.col("weight") / F.col("tf")).otherwise(0.0)
     rarities = (
-        model.weights.where((F.col("term") != "") & (F.col("df") > 1) & (F.col("weight") > 0))
-        .join(model.candidate_ids, GAME)
+        model.weights.join(model.candidate_ids, GAME)
         .groupBy(F.col("walletgameid").alias("id"), "term")
-        .agg(F.max(F.col("weight") / F.col("tf")).alias("weight"))
+        .agg(F.max(rarity).alias("weight"))
     )
     return theme_mixes(materialize(rarities), N_THEMES).withColumnRenamed("id", "walletgameid")
+
+
+def _squares_to_centres(weights: DataFrame, centres: DataFrame, n_clusters: int) -> DataFrame:
+    """Each `id`'s squared distances to all clusters as `squares`, with null for an empty one."""
+    weight, centre, clusters = F.col("weight"), F.col("centre"), list(range(n_clusters))
+    bases = dict(centres.groupBy("cluster_id").agg(F.sum(centre * centre)).collect())
+    per_term = centres.groupBy("term").pivot("cluster_id", clusters).sum("centre").fillna(0.0)
+    squares = [F.sum(weight * (weight - 2 * F.col(f"{n}"))) + bases.get(n) for n in clusters]
+    met = weights.join(materialize(per_term), "term")
+    return met.groupBy("id").agg(F.array(*squares).alias("squares"))
+
+
+def _theme_names(weights: DataFrame, mixes: DataFrame, n_themes: int) -> DataFrame:
+    """For each `topic`, the `top_terms` that weigh much in it and little in the others."""
+    masses = [F.sum(F.col("weight") * F.col("shares")[topic]) for topic in range(n_themes)]
+    per_theme = (
+        weights.join(mixes, "id")
+        .groupBy("term")
+        .agg(F.sum("weight").alias("total"), F.array(*masses).alias("masses"))
+        .select("term", "total", F.posexplode("masses").alias("topic", "mass"))
+    )
+    telling = F.round(F.pow("mass", 3) / F.pow("total", 2), 9)
+    in_order = F.sort_array(F.collect_list(F.struct("rn", "term")))["term"]
+    best = first_rows(per_theme, ["topic"], [telling.desc(), "term"], 5)
+    return best.groupBy("topic").agg(in_order.alias("top_terms"))

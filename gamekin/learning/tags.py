@@ -5,71 +5,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamekin.operators.neighbours import most_similar
+from gamekin.learning.completion import Completer, proposed_share
+from gamekin.operators.cells import nearest_in_cells
 from gamekin.operators.projection import fit_projection, project
-from gamekin.operators.skew import first_rows, join_skewed, number_rows
+from gamekin.operators.skew import join_skewed, number_rows
 from gamekin.operators.tfidf import to_length
 from gamekin.plans.content import CORPUS
 from gamekin.plans.labels import distinct_tags
 from gamekin.plans.tag_patterns import in_both_directions, tag_pairs
 from gamekin.sources.catalogue import read_source
-from gamekin.sources.tables import OrcTable
 from gamekin.sources.workspace import materialize, scratch_database
 
 log = logging.getLogger(__name__)
 
-
-class TagCompleter:
-    """Proposes the tags that usually come with those a game has, from two stored tables.
-
-    `associations` holds each tag's strongest companions with the chance of meeting them next to
-    it. `popularity` ranks all tags, and fills the lists for which associations are too few.
-    """
-
-    # Imagined games that have a tag and none of its companions; they mute rare tags.
-    _PRIOR_GAMES = 5
-
-    def __init__(self, spark: SparkSession, database: str):
-        self.associations = OrcTable(spark, f"{database}.tag_associations")
-        self.popularity = OrcTable(spark, f"{database}.tag_popularity")
-
-    def fit(self, tag_sets: DataFrame, companions: int = 30) -> None:
-        """Learn from one row per game and tag, replacing the stored model."""
-        pairs = in_both_directions(tag_pairs(tag_sets, least_games=2))
-        pairs = pairs.withColumn("chance", F.col("n_both") / (F.col("n1") + self._PRIOR_GAMES))
-        strongest = first_rows(pairs, ["tag1"], [F.desc("n_both"), "tag2"], companions)
-        self.associations.overwrite(strongest.select("tag1", "tag2", "chance"))
-
-        counts = materialize(tag_sets.groupBy("tagname").count().withColumn("corpus", F.lit(0)))
-        ranked = number_rows(counts, CORPUS, [F.desc("count"), "tagname"], "place")
-        self.popularity.overwrite(ranked.select("tagname", "place"))
-
-    def propose(self, tag_sets: DataFrame, count: int) -> DataFrame:
-        """The `count` likeliest tags that each game lacks, numbered in `rn` by falling `score`."""
-        tag = ["walletgameid", "tagname"]
-        order = [F.desc("score"), "tagname"]
-        # Squaring lets one strong hint outweigh many weak ones.
-        associated = (
-            tag_sets.join(self.associations.read(), F.col("tagname") == F.col("tag1"))
-            .groupBy("walletgameid", F.col("tag2").alias("tagname"))
-            .agg(F.round(F.sum(F.col("chance") ** 2), 9).alias("score"))
-            .join(tag_sets, tag, "left_anti")
-        )
-        associated = materialize(first_rows(associated, ["walletgameid"], order, count))
-
-        # A game with n tags lacks at least `count` of the n + `count` most popular ones.
-        popular = (
-            tag_sets.groupBy("walletgameid")
-            .count()
-            .join(associated.where(F.col("rn") == count), "walletgameid", "left_anti")
-            .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + count)))
-            .join(self.popularity.read(), "place")
-            .select(*tag, (-1.0 * F.col("place")).alias("score"))
-            .join(tag_sets.unionByName(associated.select(*tag)), tag, "left_anti")
-        )
-        offers = associated.drop("rn").unionByName(popular)
-        proposals = first_rows(offers, ["walletgameid"], order, count)
-        return proposals.select("walletgameid", "rn", "tagname", "score")
+# What a companion counts for that is no more frequent beside a tag than anywhere else.
+_LEAST_INFORMATION = 0.01
 
 
 def mark_held_out(tag_sets: DataFrame, least_tags: int = 5) -> DataFrame:
@@ -82,21 +32,16 @@ def mark_held_out(tag_sets: DataFrame, least_tags: int = 5) -> DataFrame:
     )
 
 
-def recovered_share(held_out: DataFrame, proposals: DataFrame) -> float | None:
-    """The share of the held-out tags that were proposed for their game; None without any."""
-    matched = held_out.join(proposals, ["walletgameid", "tagname"], "left")
-    return matched.agg(F.avg(F.col("rn").isNotNull().cast("int"))).first()[0]
-
-
 def embed_tags(tag_sets: DataFrame, dimensions: int, n_related: int) -> DataFrame:
     """Each tag's `embedding` of length 1, and the `related` tags whose embeddings are closest.
 
     A tag is described by its positive pointwise mutual information with the tags that share its
     games, and these descriptions are reduced to their principal components (Levy and Goldberg,
-    NIPS 2014). A tag that no two games share with the same other tag gets zeros.
+    NIPS 2014). Only a tag that never shares a game with another gets zeros. The search for
+    related tags is approximate.
     """
-    company = in_both_directions(tag_pairs(tag_sets, least_games=2).where(F.col("lift") > 1))
-    evidence = F.log("lift") * F.log("n_both")
+    company = in_both_directions(tag_pairs(tag_sets, least_games=1))
+    evidence = F.greatest(F.log("lift"), F.lit(_LEAST_INFORMATION)) * F.log1p("n_both")
     company = materialize(company.select("tag1", "tag2", evidence).toDF("id", "term", "weight"))
     lengths = company.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     scaled = join_skewed(company, lengths, ["id"])
@@ -108,9 +53,9 @@ def embed_tags(tag_sets: DataFrame, dimensions: int, n_related: int) -> DataFram
         F.sequence(F.lit(1), F.lit(dimensions)).cast("array<bigint>").alias("terms"),
         F.col("coordinates").alias("weights"),
     )
-    vectors = to_length(materialize(points))
+    vectors = materialize(to_length(points))
     in_order = F.sort_array(F.collect_list(F.struct("rn", "neighbour")))["neighbour"]
-    closest = most_similar(vectors, vectors, n_related, CORPUS)
+    closest = nearest_in_cells(vectors, n_related, CORPUS)
     related = closest.groupBy("id").agg(in_order.alias("related"))
     return (
         tag_sets.groupBy(F.col("tagname").alias("id"))
@@ -129,14 +74,14 @@ def embed_tags(tag_sets: DataFrame, dimensions: int, n_related: int) -> DataFram
 def tag_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten likely missing tags per game. One tag per game is hidden to log how well that works."""
     tag_sets = materialize(distinct_tags(read_source(spark, data_dir, "game_tags")))
-    marked = materialize(mark_held_out(tag_sets))
+    marked = materialize(mark_held_out(tag_sets)).toDF("basket", "item", "held_out")
     visible = marked.where(~F.col("held_out")).drop("held_out")
-    completer = TagCompleter(spark, scratch_database(spark))
+    completer = Completer(spark, scratch_database(spark))
     completer.fit(visible)
-    proposals = materialize(completer.propose(visible, 10))
-    share = recovered_share(marked.where("held_out"), proposals)
+    proposals = completer.propose(visible, 10, ties=F.asc("item"))
+    share = proposed_share(marked.where("held_out").drop("held_out"), proposals)
     log.info("Share of the held-out tags recovered: %s", share)
-    return proposals
+    return proposals.toDF("walletgameid", "rn", "tagname", "score")
 
 
 def tag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

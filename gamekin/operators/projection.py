@@ -8,42 +8,56 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamekin.operators.skew import join_skewed, number_rows
 from gamekin.session import task_count
 from gamekin.sources.workspace import materialize
 
-# The most terms that a dense model has parameters for. This bounds all that is collected and
-# broadcast; rarer terms still count in full in every length and distance.
-MODEL_TERMS = 65_536
+# The columns of a dense model, which bound all that is collected and broadcast. A larger vocabulary
+# is folded into them.
+MODEL_COLUMNS = 65_536
 
 _PASSES = 4
 
 
-def term_columns(weights: DataFrame, width: int = MODEL_TERMS) -> DataFrame:
-    """Number the `width` terms with the greatest total squared weight, from 0, in `column`."""
-    order = [F.desc("energy"), "term"]
-    energy = F.round(F.sum(F.col("weight") ** 2), 9).alias("energy")
-    strongest = weights.groupBy("term").agg(energy).orderBy(*order).limit(width)
-    column = F.row_number().over(Window.orderBy(*order)) - 1
-    return materialize(strongest.select("term", column.alias("column")))
+def term_columns(weights: DataFrame, width: int = MODEL_COLUMNS) -> DataFrame:
+    """Give every term a `column` below `width`, and the `scale` with which it counts there.
+
+    Terms are dealt out to the columns by falling total squared weight, so the strongest never share
+    one. A column's scales have length 1 and follow those totals, which makes folding an orthogonal
+    projection that loses least of the strong terms.
+    """
+    energy = F.sum(F.col("weight") ** 2).alias("energy")
+    terms = materialize(weights.groupBy("term").agg(energy).withColumn("all", F.lit(0)))
+    ranked = number_rows(terms, ["all"], [F.round("energy", 9).desc(), "term"], "place")
+    placed = ranked.withColumn("column", ((F.col("place") - 1) % width).cast("int"))
+    totals = placed.groupBy("column").agg(F.sum("energy").alias("total"))
+    scale = F.zeroifnull(F.sqrt(F.try_divide("energy", "total"))).alias("scale")
+    return materialize(join_skewed(placed, totals, ["column"]).select("term", "column", scale))
 
 
 def sparse_rows(weights: DataFrame) -> DataFrame:
-    """One row per `id` with the ascending `indices` and the `values` of its numbered `column`s."""
-    entry = F.when(F.col("column").isNotNull(), F.struct("column", "weight"))
+    """One row per `id` with the ascending `indices` and the summed `values` of its `column`s."""
     return (
         weights.repartition(task_count(weights.sparkSession), "id")
+        .groupBy("id", "column")
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(
-            "id", F.col("entries.column").alias("indices"), F.col("entries.weight").alias("values")
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("column", "weight"))).alias("entries"))
+        .select("id", "entries.column", "entries.weight")
+        .toDF("id", "indices", "values")
     )
 
 
-def fit_projection(weights: DataFrame, dimensions: int, width: int = MODEL_TERMS) -> DataFrame:
+def folded_rows(weights: DataFrame, columns: DataFrame) -> DataFrame:
+    """The `sparse_rows` of a weight table whose terms are folded into their `term_columns`."""
+    scaled = F.col("weight") * F.col("scale")
+    return sparse_rows(weights.join(columns, "term").withColumn("weight", scaled))
+
+
+def fit_projection(weights: DataFrame, dimensions: int, width: int = MODEL_COLUMNS) -> DataFrame:
     """Per term, its `mean` weight and its `loadings` on the directions of greatest variance.
 
     Directions are orthonormal and in order of falling variance; those that the data does not have
@@ -51,15 +65,14 @@ def fit_projection(weights: DataFrame, dimensions: int, width: int = MODEL_TERMS
     """
     n_rows = weights.select("id").distinct().count()
     means = weights.groupBy("term").agg((F.sum("weight") / max(n_rows, 1)).alias("mean"))
-    zeros = F.array_repeat(F.lit(0.0), dimensions)
     if n_rows == 0:
-        return means.withColumn("loadings", zeros)
+        return means.withColumn("loadings", F.array_repeat(F.lit(0.0), dimensions))
 
     columns = term_columns(weights, width)
-    terms = materialize(means.join(columns, "term", "left"))
-    numbered = terms.select("column", "mean").dropna().toArrow()
-    mean = numbered.sort_by("column")["mean"].to_numpy()
-    rows = materialize(sparse_rows(weights.join(columns, "term", "left")).drop("id"))
+    terms = materialize(means.join(columns, "term"))
+    folded_means = terms.groupBy("column").agg(F.sum(F.col("mean") * F.col("scale")).alias("mean"))
+    mean = folded_means.toArrow().sort_by("column")["mean"].to_numpy()
+    rows = materialize(folded_rows(weights, columns).drop("id"))
 
     image = np.random.default_rng(0).normal(size=(len(mean), min(3 * dimensions, len(mean))))
     for _ in range(_PASSES):
@@ -70,9 +83,9 @@ def fit_projection(weights: DataFrame, dimensions: int, width: int = MODEL_TERMS
     loadings = np.pad(basis @ rotation[:, leading], [(0, 0), (0, dimensions - len(leading))])
 
     learned = pa.table({"column": np.arange(len(mean), dtype=np.int32), "loadings": list(loadings)})
-    return terms.join(weights.sparkSession.createDataFrame(learned), "column", "left").select(
-        "term", "mean", F.coalesce("loadings", zeros).alias("loadings")
-    )
+    unfolded = F.transform("loadings", lambda loading: loading * F.col("scale")).alias("loadings")
+    per_term = terms.join(weights.sparkSession.createDataFrame(learned), "column")
+    return per_term.select("term", "mean", unfolded)
 
 
 def project(weights: DataFrame, projection: DataFrame, dimensions: int) -> DataFrame:

@@ -6,15 +6,24 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gamekin.learning.classes import classification_model
+from gamekin.learning.completion import Completer
 from gamekin.learning.feature_stages import ml_feature_vectors
-from gamekin.learning.structure import compact_game_vectors, game_clusters, tag_topics
+from gamekin.learning.structure import (
+    compact_game_vectors,
+    game_clusters,
+    learn_clusters,
+    tag_topics,
+    theme_mixes,
+)
 from gamekin.learning.tags import tag_completion_model, tag_embeddings
 from gamekin.operators.projection import fit_projection, project
 from gamekin.plans.model_sql import CLASSES, WITH_FEATURES
 from gamekin.plans.tag_patterns_sql import WITH_TAG_SETS
-from tests.support import rows_of, run_sql, write_tables
+from gamekin.sources.workspace import materialize, scratch_database
+from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
 N_THEMES = 4
 
@@ -88,6 +97,35 @@ def test_directions_that_the_data_lacks_are_zero_and_new_terms_count_in_the_norm
     assert row.full_norm == pytest.approx(4.5**0.5)
 
 
+def test_a_vocabulary_beyond_the_model_columns_loses_no_term_and_no_game(spark):
+    # Game 200 has nothing but the weakest of all terms, which it shares with game 1.
+    own = spark.range(70_000).selectExpr("id % 200 AS id", "string(id) AS term", "0.01D AS weight")
+    rows = [(n, f"kind {n % 2}", 1.0) for n in range(200)]
+    rows += [(1, "rare", 1e-3), (200, "rare", 1e-3)]
+    weights = materialize(own.union(spark.createDataFrame(rows, own.schema.simpleString())))
+
+    projection = fit_projection(weights, 2)
+    assert projection.where(F.exists("loadings", lambda value: value != 0)).count() == 70_003
+    clusters = dict(learn_clusters(weights, 2).select("id", "cluster_id").collect())
+    assert len(clusters) == 201 and all(clusters[n] != clusters[n + 1] for n in range(199))
+    shares = theme_mixes(weights, 2).toPandas().groupby("id").share
+    assert len(shares) == 201 and np.allclose(shares.sum(), 1) and shares.max()[200] > 0.5
+
+
+def test_proposals_count_every_companion(spark):
+    rng = np.random.default_rng(0)
+    holds = rng.random((60, 150)) < np.linspace(0.5, 0.02, 150)
+    baskets = spark.createDataFrame(np.argwhere(holds).tolist(), "basket bigint, item bigint")
+    completer = Completer(spark, scratch_database(spark))
+    completer.fit(baskets := materialize(baskets))
+
+    together = holds.T.astype(int) @ holds
+    scores = np.round(holds @ (together / (holds.sum(axis=0)[:, None] + 5)) ** 2 * ~holds, 9)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+    expected = [(basket, at + 1, int(item)) for (basket, at), item in np.ndenumerate(best)]
+    assert_same_rows(completer.propose(baskets, 10, F.asc("item")).drop("score"), expected)
+
+
 def test_the_classifier_beats_guessing_the_commonest_class(spark, sample_dir, caplog):
     with caplog.at_level(logging.INFO, "gamekin"):
         result = classification_model(spark, sample_dir).toArrow().to_pandas()
@@ -142,7 +180,7 @@ def test_tag_completion_fills_the_lists_of_odd_games(spark, awkward_dir):
 
 def test_themes_separate_games_that_share_no_tags(spark, themed_dir):
     mixes = tag_topics(spark, themed_dir).toArrow().to_pandas()
-    assert mixes.groupby("walletgameid").share.sum().between(0.5, 1 + 1e-9).all()
+    assert mixes.groupby("walletgameid").share.sum().between(1 - 1e-9, 1 + 1e-9).all()
     strongest = mixes.sort_values("share").groupby("walletgameid").tail(1)
     assert len(strongest) == 400
     described_as = strongest.top_terms.map(lambda terms: int(terms[0][0]))
@@ -152,7 +190,7 @@ def test_themes_separate_games_that_share_no_tags(spark, themed_dir):
 def test_tags_of_one_theme_are_embedded_next_to_each_other(spark, themed_dir):
     rows = {row.tagname: row for row in tag_embeddings(spark, themed_dir).collect()}
     everywhere = rows.pop("Autoplay")
-    assert (everywhere.n_games, everywhere.embedding, everywhere.related) == (400, [0.0] * 32, [])
+    assert (everywhere.n_games, np.linalg.norm(everywhere.embedding)) == (400, pytest.approx(1))
     for name, row in rows.items():
         assert np.linalg.norm(row.embedding) == pytest.approx(1)
         assert [other[0] for other in row.related] == [name[0]] * 5
