@@ -53,6 +53,25 @@ SCHEMAS = {
     "listed_games": {"walletgameid": "bigint", "listname": "string"},
     "damped_labels": {"label": "string", "listname": "string"},
     "provider_aliases": {"oldname": "string", "newname": "string"},
+    "list_impressions": {
+        "impressionid": "bigint",
+        "playerid": "bigint",
+        "devicetype": "string",
+        "g1": "bigint",
+        "g2": "bigint",
+        "rn": "int",
+        "shownat": "timestamp",
+        "receivedat": "timestamp",
+    },
+    "game_plays": {
+        "playid": "bigint",
+        "playerid": "bigint",
+        "devicetype": "string",
+        "gameid": "bigint",
+        "impressionid": "bigint",
+        "playedat": "timestamp",
+        "receivedat": "timestamp",
+    },
 }
 
 # Stored types that hold nothing the declared type cannot.

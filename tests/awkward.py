@@ -4,6 +4,7 @@ import math
 import random
 from datetime import timedelta
 
+from gamekin.sources.catalogue import SCHEMAS
 from tests.support import instant
 
 CHANNELS = (
@@ -50,6 +51,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "provider_aliases": _records("oldname newname", aliases),
         "documents": _documents(rng),
         "embeddings": _embeddings(rng),
+        **_logs(rng, games),
     }
 
 
@@ -156,3 +158,24 @@ def _embeddings(rng):
     points += [[bad] + [0.0] * 63 for bad in (None, math.nan, math.inf, -math.inf)]
     rows = [(n, point, rng.choice([1] * 6 + [2, 3, None])) for n, point in enumerate(points)]
     return _records("vec_id embedding label", rows)
+
+
+def _logs(rng, games):
+    """Impressions and plays around the day that ends training, with a robot, ties and copies."""
+    listings = [game["gameid"] for game in games] + [None, 9999]
+
+    def entries(count, *own_values):
+        rows = []
+        for number in range(count):
+            player = rng.choice([None, *[1] * 12, *range(2, 26)])
+            device = rng.choice(["Desktop", "Mobile"] * 9 + ["desktop", "", None])
+            at = instant("2024-01-24 18:00") + timedelta(minutes=15 * rng.randrange(40))
+            rows.append((number, player, device, *map(rng.choice, own_values), at, at))
+        return rows + rng.sample(rows, count // 10)
+
+    shown = entries(400, listings, listings, [1, 2, 3, None])
+    played = entries(1_500, listings, [None] * 900 + list(range(300, 420)))
+    return {
+        "list_impressions": _records(" ".join(SCHEMAS["list_impressions"]), shown),
+        "game_plays": _records(" ".join(SCHEMAS["game_plays"]), played),
+    }

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamekin.sources.catalogue import SCHEMAS
 
-ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 ARROW_SCHEMAS = {
     **{
         table: pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
