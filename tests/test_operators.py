@@ -55,6 +55,18 @@ def test_walks_end_at_a_dead_end_or_at_the_least_node_of_a_cycle(spark):
     assert_same_rows(follow_links(links), [(node, *walk(node)) for node in step])
 
 
+@pytest.mark.parametrize("n_links", [1, 2, 3, 4, 6, 9, 20])
+def test_a_lone_chain_is_followed_to_its_end(spark, n_links):
+    links = spark.range(n_links).selectExpr("id AS source", "id + 1 AS target")
+    assert_same_rows(follow_links(links), [(node, n_links, False) for node in range(n_links)])
+
+
+@pytest.mark.parametrize("entry", [0, 17])
+def test_a_lone_cycle_is_found_also_behind_a_long_tail(spark, entry):
+    links = spark.range(20).selectExpr("id AS source", f"if(id < 19, id + 1, {entry}) AS target")
+    assert_same_rows(follow_links(links), [(node, entry, True) for node in range(20)])
+
+
 def test_itemsets_are_whole_when_baskets_are_split_in_pieces(spark):
     rng = random.Random(5)
     baskets = [sorted(rng.sample(range(25), rng.choice([1, 4, 9, 25]))) for _ in range(24)]
