@@ -1,7 +1,8 @@
 """Toxicity scores from a convolutional network, with a threshold for each language.
 
 The network is fitted in one process on a bounded sample, and sees nothing but the text. Scoring is
-a scan without a shuffle. Thresholds come from a histogram of the scores of labelled documents.
+a scan without a shuffle. Thresholds come from a histogram of the scores of all other labelled
+documents.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from gamekin.llm.documents import bounded_sample, join_few, whole_text
 from gamekin.llm.text_cnn import Encoded, TextCnn, Training, train
 from gamekin.llm.words import PIECE_BYTES, pieces
-from gamekin.sources.workspace import materialize, temporary_tables
+from gamekin.sources.workspace import materialize, stored, temporary_tables
 
 # The bounds of the training sample, which also bound the broadcast network.
 MAX_DOCUMENTS = 10_000
@@ -21,10 +22,25 @@ MAX_BYTES = 32 << 20
 # A language with fewer labelled documents of either kind keeps the default threshold.
 MIN_EXAMPLES = 10
 DEFAULT_THRESHOLD = 0.5
-CALIBRATION_SHARE = 0.15
+# However few labels there are, this share of them is left for the thresholds.
+_LEAST_CALIBRATION_SHARE = 0.15
 _BINS = 200
 
 
+def split_labels(
+    labels: DataFrame, max_documents: int = MAX_DOCUMENTS
+) -> tuple[DataFrame, DataFrame]:
+    """A repeatable draw of about `max_documents` labels at most to train on, and all the others.
+
+    `labels` has `doc_id` and `toxic`. Values other than 0 and 1 are ignored, and an id with both is
+    toxic.
+    """
+    known = materialize(_usable(labels))
+    share = min(max_documents / max(known.count(), 1), 1 - _LEAST_CALIBRATION_SHARE)
+    is_drawn = F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share
+    return known.where(is_drawn), known.where(~is_drawn)
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -32,18 +48,15 @@ def fit_toxicity(
     max_documents: int = MAX_DOCUMENTS,
     max_bytes: int = MAX_BYTES,
 ) -> TextCnn:
-    """Train on a sample of at most `max_documents` whole texts, of `max_bytes` in all.
+    """Train on at most `max_documents` whole labelled texts, of `max_bytes` in all.
 
-    `labels` has `doc_id` and `toxic`. Values other than 0 and 1 are ignored, and an id with both is
-    toxic. Copies of a text count once.
+    Copies of a text count once.
     """
     with temporary_tables():
         known = materialize(_usable(labels))
-        share = max_documents / max(known.count(), 1)
-        drawn = materialize(known.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share))
-        examples = join_few(docs.select(_id(), whole_text().alias("text")), drawn, ["doc_id"])
+        examples = join_few(docs.select(_id(), whole_text().alias("text")), known, ["doc_id"])
         examples = examples.select("text", "toxic")
-        sample = bounded_sample(examples, max_documents, "text", max_documents, max_bytes).toArrow()
+        sample = bounded_sample(examples, known.count(), "text", max_documents, max_bytes).toArrow()
     parts = (Encoded.of(piece["text"], training) for piece in pieces(sample.to_batches()))
     texts = [text for part in parts for text in part.apart()]
     return train(texts, sample["toxic"].to_numpy(), training)
@@ -99,21 +112,21 @@ def calibrate_thresholds(
     )
 
 
+@stored
 def flag_toxic(
     docs: DataFrame,
     labels: DataFrame,
     training: Training = Training(),
-    calibration_share: float = CALIBRATION_SHARE,
+    max_documents: int = MAX_DOCUMENTS,
 ) -> DataFrame:
     """Each row's `doc_id`, `lang`, `score`, its language's `threshold`, and if it is `flagged`.
 
-    A `calibration_share` of the labelled ids sets the thresholds, and the rest train the network.
-    Repeated rows each get a result. Without usable labels nothing is flagged.
+    At most `max_documents` labels train the network, and all others set the thresholds. Repeated
+    rows each get a result. Without usable labels nothing is flagged.
     """
-    calibrates = F.pmod(F.hash(_id()), F.lit(1000)) < 1000 * calibration_share
-    model = fit_toxicity(docs, labels.where(~calibrates), training)
-    scores = materialize(score_toxicity(docs, model))
-    thresholds = materialize(calibrate_thresholds(scores, labels.where(calibrates)))
+    fitting, calibrating = split_labels(labels, max_documents)
+    scores = materialize(score_toxicity(docs, fit_toxicity(docs, fitting, training, max_documents)))
+    thresholds = materialize(calibrate_thresholds(scores, calibrating))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return scores.join(thresholds, scores["lang"].eqNullSafe(thresholds["lang"]), "left").select(
         scores["*"], threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged")
