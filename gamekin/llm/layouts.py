@@ -20,13 +20,18 @@ class PageWriter:
         self._random = Random(seed)
         self._style = self._random.choice(["tags", "tags", "names", "names", "both", "bare"])
         self._longest = self._random.choice([15, 40, 90, 90] if self._style != "bare" else [90])
+        # The chance that a part beside the article does not show its role, though the article does.
+        self._unmarked = self._random.choice([0, 0, 0.4, 0.9])
+        self._has_headline = self._chance(0.75)
         self.article_blocks: list[str] = []
 
     def page(self) -> str:
-        maybe = self._maybe
+        maybe, unmarked, self._unmarked = self._maybe, self._unmarked, 0
+        if article := maybe(0.97, self._article):
+            self._unmarked = unmarked
         top = maybe(0.3, self._notice) + maybe(0.6, self._site_header) + maybe(0.6, self._menu)
         before = maybe(0.3, self._sidebar)
-        column = maybe(0.4, self._notice) + maybe(0.97, self._article)
+        column = maybe(0.4, self._notice) + article
         column += maybe(0.3, self._related) + maybe(0.4, self._comments) + maybe(0.2, self._form)
         if self._chance(0.5):
             column = self._pick(self._box("main", "content", column), self._plain(column))
@@ -38,20 +43,22 @@ class PageWriter:
         return f"<html><body>{body}</body></html>" if self._chance(0.9) else body
 
     def _article(self) -> str:
-        level = self._pick(1, 1, 1, 1, 2)
-        title = f"<h{level}>{self._kept(12)}</h{level}>" if self._chance(0.9) else ""
+        level = 1 if self._has_headline else self._pick(2, 2, None)
+        title = f"<h{level}>{self._kept(12)}</h{level}>" if level else ""
         if title and self._chance(0.25):
             title = self._box("header", "top", title)
         groups = [self._run() for _ in range(self._pick(1, 1, 1, 2, 3))]
         if self._chance(0.35):
             wrapper = self._pick("<div>{}</div>", "<section>{}</section>", "<div id=text>{}</div>")
             groups = map(wrapper.format, groups)
-        inner = title + "".join(groups) + self._maybe(0.15, self._related)
+        body = "".join(groups) + self._maybe(0.15, self._related)
         if self._style != "bare":
-            inner += self._maybe(0.15, self._footer) + self._maybe(0.15, self._comments)
+            body += self._maybe(0.15, self._footer) + self._maybe(0.15, self._comments)
         elif self._chance(0.15):
-            return inner
-        return self._box(self._pick("article", "article", "main"), "content", inner)
+            return title + body
+        if self._chance(0.12):
+            return self._plain(title + self._box("div", "content", body))
+        return self._box(self._pick("article", "article", "main"), "content", title + body)
 
     def _run(self) -> str:
         """Paragraphs, among them other parts of an article and some clutter."""
@@ -102,8 +109,9 @@ class PageWriter:
     def _comments(self) -> str:
         author = self._pick("<b>{}</b>", '<a href="/u">{}</a>', "<h4>{}</h4>", "")
         tag = self._pick("div", "div", "li", "article") if self._style != "bare" else "div"
+        longest = self._pick(20, 60, 120) if self._has_headline else self._wordiness()
         posts = (
-            f"<{tag}>{author.format(self._text(2))}<p>{self._text(self._wordiness())}</p></{tag}>"
+            f"<{tag}>{author.format(self._text(2))}<p>{self._text(longest)}</p></{tag}>"
             for _ in range(self._pick(1, 2, 4, 7))
         )
         return self._box("section", "discussion", self._maybe(0.7, self._heading) + "".join(posts))
@@ -118,7 +126,7 @@ class PageWriter:
 
     def _box(self, tag: str, mark: str, inner: str) -> str:
         """An element that shows its role by its tag, by its class, by both or not at all."""
-        if self._style == "bare":
+        if self._style == "bare" or self._chance(self._unmarked):
             return self._plain(inner)
         if "<p>" in inner and tag == "p":
             tag = "div"

@@ -33,7 +33,9 @@ LAYOUTS = [
     f'<body class="has-sidebar"><form><div class="content">{STORY}</div><div class="sidebar">'
     f"<p>{C}</p></div></form></body>",
     f"<table><tr><td class=menu>{MENU}<td>{STORY}</table><div class=footer>{C}</div>",
-    f'<nav>{MENU}</nav>{STORY}<footer><p>{C}</p></footer>',
+    f"<nav>{MENU}</nav>{STORY}<footer><p>{C}</p></footer>",
+    f"<div>{C}</div><main><article>{STORY}</article></main><div><p>{C}</p><p>{D}</p></div>",
+    f"<div>{MENU}</div><div>{STORY}</div><div>{f'<div><b>Kim</b><p>{C} {D}</p></div>' * 3}</div>",
 ]
 
 
