@@ -65,7 +65,7 @@ def test_junk_goes_and_clean_rows_stay_unchanged(spark):
 def test_each_rule_is_measured_to_reject_its_own_junk(spark):
     steps = plan_cascade(documents(spark, enumerate([*JUNK.values(), prose(50, 0)])))
     assert {step.rule.name for step in steps} == JUNK.keys()
-    assert [step.rejected_share for step in steps] == [1 / n for n in range(10, 1, -1)]
+    assert [step.rejected_share for step in steps] == [1 / n for n in range(len(JUNK) + 1, 1, -1)]
 
 
 def test_rules_are_ordered_by_new_rejections_per_second():
