@@ -16,7 +16,7 @@ from gamekin.functions.numbers import DECIMALS, rounded
 from gamekin.operators.lists import as_pairs, merge_lists, once_each
 from gamekin.operators.skew import first_rows
 from gamekin.operators.term_index import TermIndex
-from gamekin.operators.tiles import KIND, Grid, Sizes, with_optional_columns
+from gamekin.operators.tiles import KIND, Grid, Sizes, search_in_place, with_optional_columns
 from gamekin.sources.workspace import materialize
 
 # Queries per space whose exact lists tell an approximate search how far it has to look.
@@ -50,6 +50,18 @@ def nearest(
     return as_pairs(nearest_lists(queries, candidates, search, space))
 
 
+def nearest_for_batch(
+    queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
+) -> DataFrame:
+    """Like `nearest`, for batch after batch of queries: few are sent to the stored candidates."""
+    lists = search_in_place(queries, candidates, search, space)
+    if lists is None:
+        return nearest(queries, candidates, search, space)
+    batch_rows = queries.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    n_batches = candidates.count() // max(int(batch_rows), 1) + 1
+    return as_pairs(merge_lists(lists, search, space, n_batches))
+
+
 def within_radius(
     queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
 ) -> DataFrame:

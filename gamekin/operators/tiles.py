@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ _TERMS_PER_ROW = 64
 _NARROWEST_LANE = 1 / 40
 
 _LAYOUT = ["bin", "lanes", "slots", "tasks_end"]
+_TILE_COLUMNS = ["id", "terms", "weights", "groups", "owner", "digest", "kind", "radius"]
 
 
 @dataclass(frozen=True)
@@ -153,18 +155,12 @@ class Grid:
         members = members.withColumn("radius", F.lit(0.0))
         rows = self._placed(visits, is_query=True).union(self._placed(members, is_query=False))
 
-        types = dict(rows.dtypes)
-        entry = f"distance: double, neighbour: {types['id']}, shared: int"
-        entry += ", owner: string" if search.per_owner else ""
-        schema = [f"{name} {types[name]}" for name in [*space, "id"]]
-        schema += ["radius double", f"found array<struct<{entry}>>"]
-
         def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from tile_neighbours(pa.Table.from_batches(batches), search, space)
 
         # Tiles are dealt out in turn: hashing would give some cores two and others none.
         tiles = rows.repartitionById(self._n_tasks, "task").groupBy("tile", "task", *space)
-        return tiles.applyInArrow(search_tile, ", ".join(schema))
+        return tiles.applyInArrow(search_tile, _list_schema(rows, search, space))
 
     def _with_vectors(self, side: DataFrame, vectors: DataFrame) -> DataFrame:
         item = ["id", *self._space]
@@ -178,8 +174,7 @@ class Grid:
         number = "lane * slots + slot"
         turn = f"pmod({number} + hash(cell, {', '.join(self._space)}), lanes * slots)"
         return (
-            with_optional_columns(side)
-            .selectExpr("*", "xxhash64(terms, weights) AS digest", KIND)
+            _with_hashes(side)
             .selectExpr(
                 "*",
                 f"pmod(xxhash64(id), {own}s) AS {own}",
@@ -190,6 +185,47 @@ class Grid:
                 f"int((tasks_end - {turn}) % {self._n_tasks}) AS task",
                 f"{is_query} AS is_query",
                 *self._space,
-                *("id", "terms", "weights", "groups", "owner", "digest", "kind", "radius"),
+                *_TILE_COLUMNS,
             )
         )
+
+
+def search_in_place(
+    queries: DataFrame, candidates: DataFrame, search: Search, space: Sequence[str]
+) -> DataFrame | None:
+    """Each query's list from each stored batch of candidates, which are not shuffled.
+
+    The queries are broadcast instead. None if they are more than fit one tile.
+    """
+    spark = queries.sparkSession
+    if queries.agg(F.zeroifnull(F.sum(bulk()))).first()[0] > Sizes.of(spark).tile_rows:
+        return None
+
+    def as_tile_rows(side: DataFrame, is_query: bool) -> DataFrame:
+        marks = F.xxhash64(*space).alias("tile"), F.lit(is_query).alias("is_query")
+        rows = _with_hashes(side).withColumn("radius", F.lit(float(search.radius)))
+        return rows.select(*marks, *space, *_TILE_COLUMNS)
+
+    asking = spark.sparkContext.broadcast(as_tile_rows(queries, is_query=True).toArrow())
+
+    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = pa.concat_tables([pa.table(batch), asking.value.cast(batch.schema)])
+            for tile in asking.value["tile"].unique():
+                yield from tile_neighbours(both.filter(pc.equal(both["tile"], tile)), search, space)
+
+    stored = as_tile_rows(candidates, is_query=False)
+    return stored.mapInArrow(search_batches, _list_schema(stored, search, space))
+
+
+def _with_hashes(vectors: DataFrame) -> DataFrame:
+    digest = "xxhash64(terms, weights) AS digest"
+    return with_optional_columns(vectors).selectExpr("*", digest, KIND)
+
+
+def _list_schema(vectors: DataFrame, search: Search, space: Sequence[str]) -> str:
+    types = dict(vectors.dtypes)
+    entry = f"distance: double, neighbour: {types['id']}, shared: int"
+    entry += ", owner: string" if search.per_owner else ""
+    item = (f"{name} {types[name]}" for name in [*space, "id"])
+    return ", ".join([*item, "radius double", f"found array<struct<{entry}>>"])

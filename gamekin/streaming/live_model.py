@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from gamekin.functions.text import split_at_whitespace
 from gamekin.operators import tfidf
-from gamekin.operators.neighbours import nearest
+from gamekin.operators.neighbours import nearest_for_batch
 from gamekin.plans.changes import CHANGE_ORDER, TAG_FEED, TAG_KEY
 from gamekin.plans.labels import (
     CHANNEL,
@@ -142,7 +142,7 @@ class NewGameNeighbours(StreamJob):
         games = tag_markers(tags, rules).select(*GAME, "groups")
         queries = materialize(game_vectors(weights, games))
         lists = (
-            as_games(nearest(queries, self._candidates, self._search, CHANNEL))
+            as_games(nearest_for_batch(queries, self._candidates, self._search, CHANNEL))
             .groupBy("game1")
             .agg(F.collect_list(F.struct(*CHANNEL, "game2", "distance", "rn")).alias("entries"))
         )
