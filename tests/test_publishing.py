@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gamekin.plans.features import StoredStatistics
+from gamekin.plans.model import SimilarityModel
 from gamekin.plans.publishing import (
     add_customer_groups,
     publish_similar_games,
@@ -19,7 +21,12 @@ from gamekin.plans.publishing import (
     write_trial_list,
 )
 from gamekin.plans.ranking import PUBLISHED_COLUMNS
-from gamekin.plans.releases import RunStopped, publish_failure_log, publish_run_log
+from gamekin.plans.releases import (
+    RunStopped,
+    export_serving_lists,
+    publish_failure_log,
+    publish_run_log,
+)
 from gamekin.plans.releases_sql import RUN_LOG_COUNTS
 from gamekin.settings import PRODUCTION
 from gamekin.sources.catalogue import SourceError
@@ -196,3 +203,26 @@ def test_a_run_leaves_no_intermediate_tables(spark, catalogue, groups, target):
     before = set(Path(shared_folder(spark)).iterdir())
     publish_similar_games(*catalogue, groups, target, NEW)
     assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
+def test_trial_lists_exports_and_models_outlive_a_failed_write(
+    spark, catalogue, old_rows, monkeypatch
+):
+    model = SimilarityModel(catalogue)
+
+    def write_trial(rows, name):
+        monkeypatch.setattr(SimilarityModel, "neighbours_of", lambda *_: rows)
+        write_trial_list(*catalogue, catalogue.games, name)
+
+    for write, rows, column in [
+        (write_trial, old_rows, "rn"),
+        (lambda rows, name: export_serving_lists(rows, name, OLD, 5), old_rows, "rn"),
+        (lambda rows, name: StoredStatistics(spark, name).save(rows), model.statistics, "df"),
+    ]:
+        name = scratch_table(spark, "kept")
+        write(rows, name)
+        before = spark.table(name).toArrow()
+        failing = F.when(F.col(column) < 2, F.col(column)).otherwise(F.raise_error("made up"))
+        with pytest.raises(WriteError, match="made up"):
+            write(rows.withColumn(column, failing), name)
+        assert_same_rows(spark.table(name), before)
