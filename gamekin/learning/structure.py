@@ -15,7 +15,7 @@ from gamekin.operators.projection import (
 )
 from gamekin.operators.skew import first_rows
 from gamekin.operators.tfidf import to_length
-from gamekin.plans.labels import CHANNEL, GAME
+from gamekin.plans.labels import GAME
 from gamekin.plans.model import SimilarityModel, for_each_channel, of_channel
 from gamekin.sources.tables import OrcTable
 from gamekin.sources.workspace import materialize, scratch_table
