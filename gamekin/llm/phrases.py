@@ -10,6 +10,7 @@ others, 2019). Copies of a passage thus give equal phrases, of which the tree ne
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamekin.llm.documents import KEY
-from gamekin.llm.words import Words, bounds_of, members_of, pieces, run_starts, window_hashes
-from gamekin.operators.skew import join_skewed
+from gamekin.llm.words import (
+    Words,
+    bounds_of,
+    members_of,
+    pieces,
+    run_starts,
+    scramble,
+    window_hashes,
+)
 from gamekin.session import task_count
 from gamekin.sources.workspace import materialize
 
@@ -30,6 +38,15 @@ _MEAN_WINDOWS, _MAX_WINDOWS = 8, 32
 # In place of the fingerprint of a window that is already known to repeat.
 _KNOWN = 0
 _ENTRY = np.dtype([("fingerprint", "<u4"), ("ordinal_step", "<i8"), ("start", "<i4")])
+_PACKED = "bucket bigint, packed binary"
+
+
+class _Windows(NamedTuple):
+    """Windows by their fingerprints, their documents and their first words there."""
+
+    fingerprint: np.ndarray
+    ordinal: np.ndarray
+    start: np.ndarray
 
 
 def shared_phrases(texts: DataFrame, width: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -39,16 +56,20 @@ def shared_phrases(texts: DataFrame, width: int, bucket_bytes: int = BUCKET_BYTE
     """
     n_bytes = texts.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     n_buckets = max(n_bytes // bucket_bytes, 2 * task_count(texts.sparkSession))
+    fingerprints = partial(_fingerprints, width=width, n_buckets=n_buckets)
+
+    def seen_twice(bucket: pa.Table) -> pa.Table:
+        return pa.table(_seen_twice(_unpacked(bucket), n_buckets))
+
     shared = materialize(
         texts.select("ordinal", "text")
-        .mapInArrow(
-            partial(_fingerprints, width=width, n_buckets=n_buckets), "bucket bigint, packed binary"
-        )
+        .mapInArrow(fingerprints, _PACKED)
+        .groupBy("bucket")
+        .applyInArrow(seen_twice, _PACKED)
         .groupBy("bucket")
-        .applyInArrow(_seen_twice, "ordinal bigint, starts array<int>")
+        .applyInArrow(_by_document, "ordinal bigint, starts array<int>")
     )
-    starts = F.array_distinct(F.flatten(F.collect_set("starts"))).alias("starts")
-    return join_skewed(texts, shared.groupBy("ordinal").agg(starts), ["ordinal"]).mapInArrow(
+    return texts.join(shared, "ordinal").mapInArrow(
         partial(_phrases, width=width),
         "ordinal bigint, text_hash bigint, start int, length int, phrase string",
     )
@@ -69,27 +90,42 @@ def _fingerprints(
         ordered = hashes[order]
         spare = order[1:-1][ordered[:-2] == ordered[2:]]
         fingerprint[spare], bucket[spare] = _KNOWN, ordinal[spare] + row[spare]
+        yield _packed(_Windows(fingerprint, ordinal, start), bucket, n_buckets)
 
-        bucket = (bucket % n_buckets).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(bucket, kind="stable")
-        firsts = run_starts(bucket[order])
-        packed = _pack(fingerprint[order], ordinal[order], start[order], firsts)
-        yield pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int64), "packed": packed})
+
+def _seen_twice(windows: _Windows, n_buckets: int) -> pa.RecordBatch:
+    """The windows of a bucket whose fingerprint is not unique, in buckets by document."""
+    numbered = windows.fingerprint.astype(np.int64) << 32 | np.arange(len(windows.start))
+    numbered.sort()
+    fingerprint = numbered >> 32
+    as_next = np.append(fingerprint[1:] == fingerprint[:-1], False)
+    found = np.sort(numbered[as_next | np.roll(as_next, 1) | (fingerprint == _KNOWN)] & 0xFFFFFFFF)
+    shared = _Windows(np.full(len(found), _KNOWN), windows.ordinal[found], windows.start[found])
+    return _packed(shared, scramble(shared.ordinal.view(np.uint64)), n_buckets)
+
+
+def _by_document(bucket: pa.Table) -> pa.Table:
+    _, ordinal, start = _unpacked(bucket)
+    windows = pa.table({"ordinal": ordinal, "start": start}).group_by(["ordinal", "start"], False)
+    lists = windows.aggregate([]).group_by("ordinal", False).aggregate([("start", "list")])
+    return lists.rename_columns(["ordinal", "starts"])
 
 
-def _pack(
-    fingerprint: np.ndarray, ordinal: np.ndarray, start: np.ndarray, firsts: np.ndarray
-) -> pa.Array:
-    """One value per bucket, laid out byte by byte so that the shuffle compresses its zeros away."""
-    entries = np.empty(len(start), _ENTRY)
-    entries["fingerprint"], entries["start"] = fingerprint, start
+def _packed(windows: _Windows, draw: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """One row per bucket, laid out byte by byte so that the shuffle compresses its zeros away."""
+    bucket = (draw % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(bucket, kind="stable")
+    firsts, ordinal = run_starts(bucket[order]), windows.ordinal[order]
+    entries = np.empty(len(order), _ENTRY)
+    entries["fingerprint"], entries["start"] = windows.fingerprint[order], windows.start[order]
     entries["ordinal_step"] = np.diff(ordinal, prepend=0)
     entries["ordinal_step"][firsts] = ordinal[firsts]
     parts = np.split(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize), firsts)[1:]
-    return pa.array([part.tobytes("F") for part in parts], pa.binary())
+    packed = pa.array([part.tobytes("F") for part in parts], pa.binary())
+    return pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int64), "packed": packed})
 
 
-def _seen_twice(bucket: pa.Table) -> pa.Table:
+def _unpacked(bucket: pa.Table) -> _Windows:
     parts = [
         np.frombuffer(packed.as_buffer(), np.uint8).reshape(_ENTRY.itemsize, -1)
         for packed in bucket["packed"]
@@ -98,16 +134,7 @@ def _seen_twice(bucket: pa.Table) -> pa.Table:
     sizes = np.array([part.shape[1] for part in parts])
     totals = bounds_of(entries["ordinal_step"])
     ordinal = totals[1:] - np.repeat(totals[bounds_of(sizes)[:-1]], sizes)
-
-    numbered = entries["fingerprint"].astype(np.int64) << 32 | np.arange(len(entries))
-    numbered.sort()
-    fingerprint = numbered >> 32
-    as_next = np.append(fingerprint[1:] == fingerprint[:-1], False)
-    found = numbered[as_next | np.roll(as_next, 1) | (fingerprint == _KNOWN)] & 0xFFFFFFFF
-    found = found[np.argsort(ordinal[found])]
-    firsts = run_starts(ordinal[found])
-    starts = pa.ListArray.from_arrays(np.append(firsts, len(found)), entries["start"][found])
-    return pa.table({"ordinal": ordinal[found[firsts]], "starts": starts})
+    return _Windows(entries["fingerprint"], ordinal, entries["start"])
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
