@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamekin.llm.documents import KEY
+from gamekin.llm.documents import KEY, join_few
 from gamekin.llm.words import (
     Words,
     bounds_of,
@@ -69,7 +69,7 @@ def shared_phrases(texts: DataFrame, width: int, bucket_bytes: int = BUCKET_BYTE
         .groupBy("bucket")
         .applyInArrow(_by_document, "ordinal bigint, starts array<int>")
     )
-    return texts.join(shared, "ordinal").mapInArrow(
+    return join_few(texts, shared, ["ordinal"]).mapInArrow(
         partial(_phrases, width=width),
         "ordinal bigint, text_hash bigint, start int, length int, phrase string",
     )
