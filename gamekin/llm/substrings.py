@@ -38,11 +38,13 @@ MIN_WORDS = 13
 GROUP_SUFFIXES = 150_000
 # So many of the largest subtrees fill a group. Smaller subtrees make more even groups.
 _SUBTREES_PER_GROUP = 2
+# Groups are built in so many waves, so that the disks hold only that part of the suffixes at once.
+_WAVES = 2
 
 _PLACE = "ordinal bigint, text_hash bigint, start int"
 _LEAF_COLUMNS = ["ordinal", "text_hash", "start", "before", "suffix", "source"]
 _GROUP_SCHEMA = (
-    "group bigint, ordinal array<bigint>, text_hash array<bigint>, start array<int>, "
+    "group int, ordinal array<bigint>, text_hash array<bigint>, start array<int>, "
     "before array<string>, suffix array<string>, source array<bigint>"
 )
 
@@ -121,20 +123,25 @@ def _repeated_spans(texts: DataFrame, min_words: int, group_suffixes: int) -> Da
     is_first = F.col("ordinal") == F.col("source")
     distinct = phrases.where(is_first)
     n_suffixes = distinct.select(F.sum(F.col("length") - min_words + 1)).first()[0] or 0
-    n_groups = max(n_suffixes // group_suffixes + 1, task_count(texts.sparkSession))
+    n_groups = max(n_suffixes // group_suffixes + 1, task_count(texts.sparkSession), _WAVES)
     distinct = distinct.select(*KEY, "start", "phrase")
     levels = frequent_prefixes(distinct, min_words, group_suffixes // _SUBTREES_PER_GROUP)
 
     def repeats_of(group: pa.Table) -> pa.Table:
         return _group_repeats(group, min_words)
 
-    grouped = partial(_grouped_suffixes, min_words=min_words, levels=levels, n_groups=n_groups)
-    repeats = (
-        distinct.mapInArrow(grouped, _GROUP_SCHEMA)
-        .groupBy("group")
-        .applyInArrow(repeats_of, f"{_PLACE}, length int, source bigint")
-    )
-    return _merged(repeats.unionByName(phrases.where(~is_first).drop("phrase")))
+    repeats = phrases.where(~is_first).drop("phrase")
+    for wave in range(_WAVES):
+        groups = range(wave, n_groups, _WAVES)
+        grouped = partial(_grouped_suffixes, min_words=min_words, levels=levels, groups=groups)
+        found = materialize(
+            distinct.mapInArrow(grouped, _GROUP_SCHEMA)
+            .repartitionById(len(groups), "group")
+            .groupBy("group")
+            .applyInArrow(repeats_of, f"{_PLACE}, length int, source bigint")
+        )
+        repeats = repeats.unionByName(found)
+    return _merged(repeats)
 
 
 @stored
@@ -178,9 +185,9 @@ def _prefix_counts(
 
 
 def _grouped_suffixes(
-    batches: Iterator[pa.RecordBatch], min_words: int, levels: list[Frequent], n_groups: int
+    batches: Iterator[pa.RecordBatch], min_words: int, levels: list[Frequent], groups: range
 ) -> Iterator[pa.RecordBatch]:
-    """For each piece of phrases, one row of leaves per group.
+    """For each piece of phrases, one row of leaves for each of `groups`, numbered from 0.
 
     A prefix that is still too frequent at `min_words` is a deep node itself, and counting it has
     shown its earliest document. Its leaves carry that `source` in place of their words, and are
@@ -194,8 +201,9 @@ def _grouped_suffixes(
             is_settled[crowded], prefix[crowded] = True, prefix[crowded] + crowded
         at_edge = (offset == 0) | np.roll(is_settled, 1)
 
-        group = prefix % n_groups
-        order = np.lexsort((prefix, group))
+        group, wave = np.divmod((prefix % groups.stop).astype(np.int32), groups.step)
+        order = np.flatnonzero(wave == groups.start)
+        order = order[np.lexsort((prefix[order], group[order]))]
         phrase, offset, is_settled = phrase[order], offset[order], is_settled[order]
         first = words.bounds[phrase] + offset
         stop = np.where(is_settled, first + 1, words.bounds[phrase + 1])
