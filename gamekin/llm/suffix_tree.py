@@ -66,7 +66,9 @@ def maximal_repeats(suffixes: pa.Table, min_words: int) -> pa.Table:
     too. Each leaf gets the `length` of the deepest such node that has a leaf of an earlier
     document, and that node's earliest document as `source`.
     """
-    suffixes = suffixes.sort_by("suffix").combine_chunks()
+    # With a blank after each word, also the last, the leaves of a node sort next to each other.
+    ended = pc.binary_join_element_wise(suffixes["suffix"], "", " ")
+    suffixes = suffixes.take(pc.sort_indices(ended)).combine_chunks()
     ordinals = suffixes["ordinal"].to_numpy()
     before = suffixes["before"].chunk(0)
     at_edge = pc.equal(before, NO_WORD).to_numpy(zero_copy_only=False)

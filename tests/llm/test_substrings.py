@@ -52,6 +52,7 @@ def test_only_nodes_that_cannot_be_extended_are_repeats():
         (1, "a", "b c d"),
         (2, "a", "b c dd"),
         (4, NO_WORD, "a bb c"),
+        (5, NO_WORD, "a b\x01 c"),
     ]
     table = pa.table(list(zip(*leaves)), ["ordinal", "before", "suffix"])
     assert_same_rows(maximal_repeats(table, 2), [(2, 3, 1), (3, 2, 1)])
