@@ -100,15 +100,21 @@ def _seen_twice(windows: _Windows, n_buckets: int) -> pa.RecordBatch:
     fingerprint = numbered >> 32
     as_next = np.append(fingerprint[1:] == fingerprint[:-1], False)
     found = np.sort(numbered[as_next | np.roll(as_next, 1) | (fingerprint == _KNOWN)] & 0xFFFFFFFF)
-    shared = _Windows(np.full(len(found), _KNOWN), windows.ordinal[found], windows.start[found])
-    return _packed(shared, scramble(shared.ordinal.view(np.uint64)), n_buckets)
+    ordinal, start = map(np.asarray, _distinct(windows.ordinal[found], windows.start[found]))
+    shared = _Windows(np.full(len(start), _KNOWN), ordinal, start)
+    return _packed(shared, scramble(ordinal.view(np.uint64)), n_buckets)
 
 
 def _by_document(bucket: pa.Table) -> pa.Table:
     _, ordinal, start = _unpacked(bucket)
-    windows = pa.table({"ordinal": ordinal, "start": start}).group_by(["ordinal", "start"], False)
-    lists = windows.aggregate([]).group_by("ordinal", False).aggregate([("start", "list")])
-    return lists.rename_columns(["ordinal", "starts"])
+    documents = _distinct(ordinal, start).group_by("ordinal", use_threads=False)
+    return documents.aggregate([("start", "list")]).rename_columns(["ordinal", "starts"])
+
+
+def _distinct(ordinal: np.ndarray, start: np.ndarray) -> pa.Table:
+    """Each place once, however many rows have its id."""
+    places = pa.table({"ordinal": ordinal, "start": start})
+    return places.group_by(places.column_names, use_threads=False).aggregate([])
 
 
 def _packed(windows: _Windows, draw: np.ndarray, n_buckets: int) -> pa.RecordBatch:
