@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gamekin.functions.distances import Search
+from gamekin.operators.champions import nearest_among_champions
 from gamekin.operators.lists import FAN_IN
 from gamekin.operators.neighbours import nearest, within_radius
 from gamekin.operators.term_index import TermIndex
@@ -61,7 +62,7 @@ def test_the_index_finds_neighbours_that_share_no_term(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_approximate_lists_are_complete_and_their_distances_true(spark):
     search, items = SEARCHES["bonus"], random_items(200, seed=1)
-    found = nearest(frame(spark, items), frame(spark, items), search, SPACE, recall=0.5).collect()
+    found = nearest_among_champions(frame(spark, items), search, SPACE, recall=0.5).collect()
     exact = brute_force.neighbours(items, items, search)
     assert Counter(row.id for row in found) == Counter(row[1] for row in exact)
     for row in found:
