@@ -1,9 +1,9 @@
 """A convolutional text classifier in numpy (Kim, "Convolutional neural networks for sentence
 classification", 2014): hashed word embeddings, filters of several widths, and max pooling."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -147,12 +147,11 @@ def train(
     if labels.all() or not labels.any():
         return model._replace(output=0 * model.output)
     slot_rows = model.slot_rows()
-    texts = [slot_rows[text] for text in texts]
     weights = model.embeddings, model.filters, model.filter_bias, model.output, model.output_bias
     means, squares = ([np.zeros_like(values) for values in weights] for _ in range(2))
     for step in range(1, training.steps + 1):
         chosen = random.integers(len(texts), size=training.batch_size)
-        rows = np.hstack([texts[number] for number in chosen])
+        rows = slot_rows[np.hstack([texts[number] for number in chosen])]
         rows[:, random.random(rows.shape[1]) < training.word_dropout] = _GAP
         batch = Encoded(rows, bounds_of([texts[number].shape[1] for number in chosen]))
 
@@ -176,11 +175,9 @@ def _initial_model(
     Max pooling passes a gradient only to the words that win it. Without such a start, two telling
     words in a long text would hardly ever win, and the network would learn the texts by heart.
     """
-    distinct = [np.unique(text) for text in texts]
-    slots, number, n_texts = np.unique(
-        np.concatenate([[_GAP], *distinct], dtype=np.int32), return_inverse=True, return_counts=True
-    )
-    n_ones = np.bincount(number[1:], np.repeat(labels, list(map(len, distinct))), len(slots))
+    slots, n_texts = _holders(texts)
+    n_ones, (in_ones, counts) = np.zeros(len(slots)), _holders(compress(texts, labels))
+    n_ones[np.searchsorted(slots, in_ones)] = counts
     share = (labels.sum() + 0.9) / (len(labels) + 2)
     odds = (n_ones + _PRIOR_TEXTS * share) / (n_texts - n_ones + _PRIOR_TEXTS * (1 - share))
     bias = np.log(share / (1 - share))
@@ -197,6 +194,12 @@ def _initial_model(
     return TextCnn(training, slots[is_known], *(np.array(part, np.float32) for part in weights))
 
 
+def _holders(texts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted slots that occur, always with the gap, and how many texts have each."""
+    distinct = np.concatenate([[_GAP], *map(np.unique, texts)], dtype=np.int32)
+    return np.unique(distinct, return_counts=True)
+
+
 def _taps(training: Training) -> np.ndarray:
     """For each filter, which values of the widest window it sees."""
     widths = np.repeat(training.widths, training.filters_per_width)

@@ -57,7 +57,8 @@ def fit_toxicity(
         examples = join_few(docs.select(_id(), whole_text().alias("text")), known, ["doc_id"])
         examples = examples.select("text", "toxic")
         sample = bounded_sample(examples, known.count(), "text", max_documents, max_bytes).toArrow()
-    parts = (Encoded.of(piece["text"], training) for piece in pieces(sample.to_batches()))
+    cut = pieces(sample.to_batches(), n_bytes=PIECE_BYTES // 4)
+    parts = (Encoded.of(piece["text"], training) for piece in cut)
     texts = [text for part in parts for text in part.apart()]
     return train(texts, sample["toxic"].to_numpy(), training)
 
