@@ -70,36 +70,49 @@ def repeated_words(words: Column, width: int = REPEAT_WINDOW) -> Column:
     """The number of words in windows of `width` words that the text has twice or more.
 
     Most texts have no such window, which hashes show cheaply. In the others, the windows
-    themselves are sorted and compared.
+    themselves are sorted and compared, each followed by a tab, which no word holds, and its start.
     """
 
-    def window(items: Column, start: Column) -> Column:
-        return F.slice(items, start + 1, width)
+    def spelt_out(start: Column) -> Column:
+        return F.concat_ws("\t", F.concat_ws(" ", F.slice(words, start + 1, width)), start)
 
     def repeated_starts(ordered: Column) -> Column:
-        def has_twin(item: Column, at: Column) -> Column:
-            return item["words"].isin(*(F.get(ordered, at + step)["words"] for step in (-1, 1)))
+        def with_twins(windows: Column) -> Column:
+            def has_twin(_: Column, at: Column) -> Column:
+                before, own, after = (F.get(windows, at + step) for step in (-1, 0, 1))
+                return (own == before) | (own == after)
+
+            return F.filter(ordered, has_twin)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        twins = let(F.transform(ordered, lambda item: F.substring_index(item, "\t", 1)), with_twins)
+        starts = F.transform(twins, lambda item: F.substring_index(item, "\t", -1).cast("int"))
+        return F.sort_array(starts)
 
     def covered(found: Column) -> Column:
         # `least` skips the null past the last start, so that window counts in full.
         own = F.transform(found, lambda at, n: F.least(F.get(found, n + 1) - at, F.lit(width)))
         return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
-    def spelt_out(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window(words, start)).alias("words"), start.alias("start"))
-
-    starts = indices(F.size(words) - width + 1)
-    hashes = let(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashed: F.transform(starts, lambda start: F.xxhash64(window(hashed, start))),
-    )
-    count = let(let(F.sort_array(F.transform(starts, spelt_out)), repeated_starts), covered)
-    has_repeats = F.size(F.array_distinct(hashes)) <= F.size(words) - width
+    ordered = F.sort_array(F.transform(indices(F.size(words) - width + 1), spelt_out))
+    count = let(let(ordered, repeated_starts), covered)
+    has_repeats = F.size(F.array_distinct(_window_hashes(words, width))) <= F.size(words) - width
     return F.when(has_repeats, count).otherwise(0).cast("bigint")
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of each window, made from those of its two halves, so in about log2(`width`) passes."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    step = width // 2
+
+    def paired(halves: Column) -> Column:
+        n_windows = F.greatest(F.size(halves) - step, F.lit(0))
+        left, right = (F.slice(halves, start, n_windows) for start in (1, step + 1))
+        return F.zip_with(left, right, lambda a, b: F.shiftleft(a, width - step).bitwiseXOR(b))
+
+    return let(_window_hashes(words, width - step), paired)
+
+
 def _repeats_too_much(n_repeat_words: Column, n_words: Column) -> Column:
     return 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words.cast("bigint")
 
@@ -119,8 +132,8 @@ def _mostly_duplicate_lines(text: Column, words: Column) -> Column:
 
 
 def _mostly_teasers(text: Column, words: Column) -> Column:
-    cut_off = F.regexp_count(text, F.lit(r"(?m)(\.\.\.|…)$"))
-    return cut_off > F.greatest(0.3 * F.size(lines_with_words(text)), F.lit(2))
+    cut_off = F.regexp_count(text, F.lit(r"(?m)[.…]$(?<=\.\.\.|…)"))
+    return let(cut_off, lambda n: (n > 2) & (n > 0.3 * F.size(lines_with_words(text))))
 
 
 BASE_RULES = (

@@ -1,5 +1,7 @@
 from collections import Counter
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from gamekin.llm import jobs, jobs_sql
@@ -11,6 +13,7 @@ from gamekin.llm.quality import (
     keep_good_documents,
     order_rules,
     plan_cascade,
+    repeated_words,
 )
 from tests.llm.corpus import documents, prose, uses_python, with_clashing_columns, words
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -31,12 +34,16 @@ JUNK = {
 ODD = [None, "", " \t\n", "a b\x0bc\r\nc\r\nc\r\n\n \n ", "é😀 " * 30, "a " * 8, "a " * 9]
 
 
+def repeated_places(found, width):
+    windows = [tuple(found[at : at + width]) for at in range(len(found) - width + 1)]
+    seen = Counter(windows)
+    return {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(width)}
+
+
 def counts(text):
     found, text = words(text), text or ""
     lines = [line for line in text.split("\n") if words(line)]
-    windows = [tuple(found[at : at + 8]) for at in range(len(found) - 7)]
-    seen = Counter(windows)
-    covered = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)}
+    covered = repeated_places(found, 8)
     return (
         len(found),
         sum(map(len, found)),
@@ -55,6 +62,16 @@ def test_counts_equal_brute_force(spark):
     assert not uses_python(report)
 
 
+@pytest.mark.parametrize("width", [1, 3, 5, 8])
+def test_repeats_of_any_width_among_words_that_begin_alike(spark, width):
+    # Made-up words that sort on either side of the tab that ends a window.
+    choices = ["a", "a\x01", "a1"]
+    texts = [Random(n_words).choices(choices, k=n_words) for n_words in range(0, 150, 3)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, words array<string>")
+    expected = [(n, len(repeated_places(found, width))) for n, found in enumerate(texts)]
+    assert_same_rows(rows.select("id", repeated_words(F.col("words"), width)), expected)
+
+
 def test_junk_goes_and_clean_rows_stay_unchanged(spark):
     clean = [(1, prose(20, 1)), (1, prose(20, 1)), (None, prose(30_000, 2), None, None)]
     docs = documents(spark, [*clean, *enumerate([*JUNK.values(), *ODD], 10)])
