@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gamekin.functions.distances import Search
 from gamekin.functions.numbers import DECIMALS, rounded
 from gamekin.operators.lists import as_pairs, merge_lists, once_each
-from gamekin.operators.skew import first_rows
+from gamekin.operators.skew import first_rows, join_skewed
 from gamekin.operators.term_index import TermIndex
 from gamekin.operators.tiles import KIND, Grid, Sizes, search_in_place, with_optional_columns
 from gamekin.sources.workspace import materialize
@@ -30,6 +30,7 @@ def nearest_lists(
 
     With an index, a query first meets the candidates that are close to everyone, then those that
     share a rare term with it, and last the bands of others that could still beat what it has found.
+    If a frame is searched against itself, only two of any number of identical vectors do so.
     """
     scan = Grid.of_spaces(queries, candidates, space)
     if scan.smaller_side <= Sizes.of(queries.sparkSession).scan_rows:
@@ -37,10 +38,18 @@ def nearest_lists(
 
     index = TermIndex(queries, candidates, search, space, scan.most_slots)
     visit = partial(_visit, (queries, candidates), search, space)
-    lists = materialize(visit(index.first_band_visits(), index.bands))
-    lists = lists.unionByName(materialize(visit(index.shard_visits(lists), index.shards)))
-    lists = lists.unionByName(visit(index.later_band_visits(lists), index.bands))
-    return merge_lists(lists, search, space, scan.most_slots)
+
+    def searched() -> DataFrame:
+        lists = materialize(visit(index.first_band_visits(), index.bands))
+        lists = lists.unionByName(materialize(visit(index.shard_visits(lists), index.shards)))
+        lists = lists.unionByName(visit(index.later_band_visits(lists), index.bands))
+        return merge_lists(lists, search, space, scan.most_slots)
+
+    if queries is not candidates or (copies := _later_copies(queries, search, space)).isEmpty():
+        return searched()
+    index.leave_out_queries(copies)
+    lists = materialize(searched())
+    return lists.unionByName(materialize(_borrowed_lists(copies, lists, search, space)))
 
 
 def nearest(
@@ -104,8 +113,7 @@ def without_surplus_copies(
 ) -> DataFrame:
     """Leave out candidates that lose every tie against k + 1 copies, and so are in no list."""
     kinds = with_optional_columns(candidates).select(*candidates.columns, F.expr(KIND))
-    ties = [F.desc("id") if search.larger_id_first else F.asc("id")]
-    return first_rows(kinds, ["kind", *space], ties, search.k + 1).select(*candidates.columns)
+    return _tie_winners(kinds, search, space, search.k + 1).select(*candidates.columns)
 
 
 def scanned_lists(scan: Grid, search: Search, space: Sequence[str]) -> DataFrame:
@@ -115,6 +123,35 @@ def scanned_lists(scan: Grid, search: Search, space: Sequence[str]) -> DataFrame
     return merge_lists(scan.search(search), search, space, scan.most_slots)
 
 
+def _tie_winners(kinds: DataFrame, search: Search, space: Sequence[str], count: int) -> DataFrame:
+    ties = [F.desc("id") if search.larger_id_first else F.asc("id")]
+    return first_rows(kinds, ["kind", *space], ties, count)
+
+
+def _later_copies(vectors: DataFrame, search: Search, space: Sequence[str]) -> DataFrame:
+    """Each `id` that loses ties against two identical vectors, once with each as its `lender`."""
+    kind = ["kind", *space]
+    kinds = with_optional_columns(vectors).select("id", *space, F.expr(KIND))
+    winners = _tie_winners(kinds, search, space, 2).groupBy(*kind)
+    return materialize(
+        join_skewed(kinds, winners.agg(F.collect_list("id").alias("lenders")), kind)
+        .where(~F.array_contains("lenders", F.col("id")))
+        .select("id", *space, F.explode("lenders").alias("lender"))
+    )
+
+
+def _borrowed_lists(
+    copies: DataFrame, lists: DataFrame, search: Search, space: Sequence[str]
+) -> DataFrame:
+    """The lists of `_later_copies`, from those of their lenders.
+
+    All that a lender's list can lack for a copy is the lender itself, and the other's list has it.
+    """
+    lent = join_skewed(copies, lists.withColumnRenamed("id", "lender"), ["lender", *space])
+    others = F.filter("found", lambda entry: entry["neighbour"] != F.col("id"))
+    return merge_lists(lent.withColumn("found", others), search, space, per_query=2)
+
+
 def _visit(
     vectors: tuple[DataFrame, DataFrame],
     search: Search,

@@ -84,6 +84,10 @@ class TermIndex:
         others = members.join(met_by_all, self._item, "left_anti")
         self.shards = materialize(self._in_shards(others))
 
+    def leave_out_queries(self, ids: DataFrame) -> None:
+        """Plan no visits for the queries with these rows' space and `id`."""
+        self._queries = materialize(self._queries.join(ids, self._item, "left_anti"))
+
     def first_band_visits(self) -> DataFrame:
         """Visits to the candidates with the shortest heads, at least k + 1 if there are so many."""
         probes = self._in_lists(self._queries)

@@ -1,5 +1,6 @@
 """The distributed search equals brute force, whichever way it goes."""
 
+import logging
 from collections import Counter
 
 import pytest
@@ -27,7 +28,9 @@ def frame(spark, items):
 
 def assert_exact(spark, queries, candidates, search):
     run = nearest if search.k else within_radius
-    found = run(frame(spark, queries), frame(spark, candidates), search, SPACE)
+    asking = frame(spark, queries)
+    offered = asking if candidates is queries else frame(spark, candidates)
+    found = run(asking, offered, search, SPACE)
     order = ["rn"] if search.k else ["distance", F.desc("neighbour")]
     found = found.repartition(1).sortWithinPartitions("id", *order)
     expected = brute_force.neighbours(queries, candidates, search)
@@ -44,6 +47,21 @@ def test_search_is_exact(spark, kind, route):
         assert_exact(spark, items[:170] + items[200:], items[20:], search)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("kind", ["additive", "varied"])
+def test_lists_that_copies_borrow_are_exact(spark, kind):
+    items = random_items(200, seed=kind)
+    assert_exact(spark, items, items, SEARCHES[kind])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_only_two_of_many_identical_queries_are_searched(spark, caplog):
+    copies = [Item("s", number, [1], [1.0], [], None) for number in range(300)]
+    with caplog.at_level(logging.DEBUG, "gamekin.operators.tiles"):
+        assert_exact(spark, copies, copies, Search(3))
+    assert sum(record.args[0] for record in caplog.records) == 2 * 4
+
+
 def test_the_lists_from_very_many_tiles_are_merged_in_steps(spark):
     items = themed_items(600, seed=2)
     with settings_applied(spark, {"spark.gamekin.search.tileRows": "4"}):
