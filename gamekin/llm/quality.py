@@ -100,7 +100,7 @@ def repeated_words(words: Column, width: int = REPEAT_WINDOW) -> Column:
 
 
 def _window_hashes(words: Column, width: int) -> Column:
-    """A hash of each window, made from those of its two halves, so in about log2(`width`) passes."""
+    """A hash of each window, made from those of its halves, so in about log2(`width`) passes."""
     if width == 1:
         return F.transform(words, lambda word: F.xxhash64(word))
     step = width // 2
