@@ -24,7 +24,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from each document the lines that equal an earlier line, or are one edit from it."""
+    """Remove the lines that equal an earlier line, or are one character or one word from it."""
     return drop_repeated_lines(read_source(spark, data_dir, "documents"))
 
 

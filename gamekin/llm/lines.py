@@ -1,17 +1,20 @@
 """Removal of lines that repeat an earlier line exactly or nearly, in built-in Spark functions.
 
-Two lines are within k edits only if deleting at most k characters from each makes them equal, so
-near copies are found by a join on hashed deletion variants (Bocek, Hunt and Stiller, "Fast
-similarity search in large dictionaries", 2007). Equal lines are reduced to one before that, so a
-line that a third of all documents have costs no more variants than any other.
+Lines are compared twice, with characters and with words as their tokens. Two lines are within k
+edits only if deleting at most k tokens from each makes them equal, so near copies are found by a
+join on hashed deletion variants (Bocek, Hunt and Stiller, "Fast similarity search in large
+dictionaries", 2007). Equal lines are reduced to one before that, so a line that a third of all
+documents have costs no more variants than any other.
 """
 
+from collections.abc import Callable
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamekin.llm.documents import KEY, doc_id_of, join_few, keyed_texts, let
+from gamekin.llm.documents import KEY, doc_id_of, join_few, keyed_texts, let, words_of
 from gamekin.operators.skew import join_skewed
 from gamekin.session import task_count
 from gamekin.sources.workspace import materialize, stored
@@ -19,23 +22,29 @@ from gamekin.sources.workspace import materialize, stored
 MAX_EDITS = 1
 # One edit turns a shorter line into an unrelated one, such as "Yes." into "Yet.".
 MIN_NEAR_CHARS = 20
+# In a shorter line one word carries much of the meaning, as in "The shop is closed on Mondays."
+MIN_NEAR_WORDS = 10
 
 # Where a line stands. A smaller place is earlier.
 _PLACE = [*KEY, "line_number"]
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_near_chars: int = MIN_NEAR_CHARS,
+    min_near_words: int = MIN_NEAR_WORDS,
 ) -> DataFrame:
     """Each row's `doc_id`, `n_lines`, `n_exact` and `n_near` removed lines, and remaining `text`.
 
     Lines end at line feeds. A line goes if an earlier one, in the same or an earlier document, is
-    equal to it, or if both have `min_near_chars` and are within `max_edits` inserted, deleted or
-    replaced characters. The earlier line counts even if it goes itself. Blank lines stay, so a null
-    or empty text gives one line and an empty text. Repeated rows get the same result, and the
-    hashes of their texts order different rows with one `doc_id`.
+    equal to it or within `max_edits` inserted, deleted or replaced characters or words. Characters
+    count if both lines have `min_near_chars`. Words count if either line has `min_near_words`,
+    whatever white space is between them. The earlier line counts even if it goes itself. Blank
+    lines stay, so a null or empty text gives one line and an empty text. Repeated rows get the same
+    result, and the hashes of their texts order different rows with one `doc_id`.
     """
-    removed = _removed_lines(keyed_texts(docs), max_edits, min_near_chars)
+    removed = _removed_lines(keyed_texts(docs), max_edits, min_near_chars, min_near_words)
     lines = F.split("text", "\n")
 
     def between_removed(all_lines: Column) -> Column:
@@ -60,24 +69,24 @@ def drop_repeated_lines(
     )
 
 
-def deletion_variants(lines: DataFrame, ids: list[str], max_edits: int) -> DataFrame:
-    """The hashed `variant` of each `line` for every choice of up to `max_edits` deletions.
+def deletion_variants(lines: DataFrame, ids: list[str], split: Column, max_edits: int) -> DataFrame:
+    """The hashed `variant` of each line, `split` into tokens, for up to `max_edits` deletions.
 
-    `gaps` are the positions in the variant at which characters are missing. A text's hash is the
-    exclusive or of the hashes of its characters with their positions. A deletion moves the rest of
+    `gaps` are the positions in the variant at which tokens are missing. A text's hash is the
+    exclusive or of the hashes of its tokens with their positions. A deletion moves the rest of
     the line by one, and a running total tells what that does to the hash, so a variant takes
     constant time however long the line is.
     """
 
     def moved_by(shift: int) -> Column:
-        return F.xxhash64("char", F.col("at") - shift)
+        return F.xxhash64("token", F.col("at") - shift)
 
     line = Window.partitionBy(*ids).orderBy(F.desc("at"))
     rest = line.rowsBetween(Window.unboundedPreceding, 0)
     whole = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    chars = (
+    tokens = (
         lines.repartition(task_count(lines.sparkSession), *ids)
-        .select(*ids, F.posexplode(F.split("line", "")).alias("at", "char"))
+        .select(*ids, F.posexplode(split).alias("at", "token"))
         .withColumn("variant", F.bit_xor(moved_by(0)).over(whole))
     )
 
@@ -85,17 +94,17 @@ def deletion_variants(lines: DataFrame, ids: list[str], max_edits: int) -> DataF
         shifted = F.bit_xor(moved_by(nth - 1).bitwiseXOR(moved_by(nth))).over(rest)
         return shifted.bitwiseXOR(moved_by(nth))
 
-    hashes = F.transform(F.split("line", ""), lambda char, at: F.xxhash64(char, at))
+    hashes = F.transform(split, lambda token, at: F.xxhash64(token, at))
     unchanged = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
     variants = lines.select(*ids, unchanged.alias("variant"), F.array().alias("gaps"))
-    latest = chars.select(
+    latest = tokens.select(
         *ids, F.col("variant").bitwiseXOR(change(1)).alias("variant"), F.array("at").alias("gaps")
     )
     for n_deleted in range(1, max_edits + 1):
         variants = variants.unionByName(latest)
         gap = (F.col("at") - n_deleted).alias("gap")
         latest = (
-            latest.join(chars.select(*ids, gap, change(n_deleted + 1).alias("change")), ids)
+            latest.join(tokens.select(*ids, gap, change(n_deleted + 1).alias("change")), ids)
             .where(F.col("gap") >= F.array_max("gaps"))
             .select(
                 *ids,
@@ -107,30 +116,37 @@ def deletion_variants(lines: DataFrame, ids: list[str], max_edits: int) -> DataF
 
 
 @stored
-def _removed_lines(texts: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
+def _removed_lines(
+    texts: DataFrame, max_edits: int, min_near_chars: int, min_near_words: int
+) -> DataFrame:
     """For each document that loses lines: their sorted `line_numbers`, `n_exact` and `n_near`."""
-    line, place = F.col("line"), F.struct(*_PLACE)
-    is_long = F.length(line) >= min_near_chars
+    line, words, place = F.col("line"), F.col("words"), F.struct(*_PLACE)
+    n_chars, n_words = F.length(line), F.size(words)
+    char_segments = _segment_hashes(n_chars, line.substr, max_edits)
+    word_segments = _segment_hashes(n_words, partial(F.slice, words), max_edits)
     lines = materialize(
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         .where(line.rlike(r"\S"))
+        .withColumn("words", words_of(line))
         .select(
             *_PLACE,
             F.xxhash64(line).alias("low"),
             F.xxhash64(F.lit(1), line).alias("high"),
-            F.when(is_long, _segment_hashes(line, max_edits)).alias("segments"),
+            F.when(n_chars >= min_near_chars, char_segments).alias("char_segments"),
+            F.when(n_words >= min_near_words - max_edits, word_segments).alias("word_segments"),
         )
     )
     distinct = materialize(
         lines.groupBy("low", "high").agg(
             F.min(place).alias("first"),
             F.count("*").alias("n_copies"),
-            F.first("segments").alias("segments"),
+            F.first("char_segments").alias("char_segments"),
+            F.first("word_segments").alias("word_segments"),
         )
     )
     repeated = distinct.where(F.col("n_copies") > 1).select("low", "high", "first")
     exact = join_few(lines, repeated, ["low", "high"]).where(place > F.col("first"))
-    near = _near_copies(_lines_sharing_a_segment(distinct, texts), max_edits)
+    near = _near_copies(_lines_sharing_a_segment(distinct, texts), max_edits, min_near_words)
     return (
         exact.select(*_PLACE, F.lit(True).alias("is_exact"))
         .unionByName(near.withColumn("is_exact", F.lit(False)))
@@ -144,17 +160,21 @@ def _removed_lines(texts: DataFrame, max_edits: int, min_near_chars: int) -> Dat
     )
 
 
-def _segment_hashes(line: Column, max_edits: int) -> Column:
+def _segment_hashes(
+    n_tokens: Column, cut: Callable[[Column, Column], Column], max_edits: int
+) -> Column:
     """A few hashes of which two lines within `max_edits` have at least one in common.
 
     If the shorter line is cut into `max_edits` + 1 segments, one is untouched, and stands nearly at
-    the same place in the longer line (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+    the same place in the longer line (Li, Deng, Wang and Feng, "Pass-Join", 2011). `cut` takes a
+    position, counted from 1, and a length, and gives those tokens of the line.
     """
 
     def segment(surplus: int, number: int, shift: int) -> Column:
-        shorter = F.length(line).cast("bigint") - surplus
+        shorter = F.greatest(n_tokens.cast("bigint") - surplus, F.lit(0))
         start, stop = ((shorter * n / (max_edits + 1)).cast("int") for n in (number, number + 1))
-        return F.xxhash64(shorter, F.lit(number), line.substr(start + shift + 1, stop - start))
+        position = F.greatest(start + shift + 1, F.lit(1))
+        return F.xxhash64(shorter, F.lit(number), cut(position, stop - start))
 
     edits = range(max_edits + 1)
     return F.array(
@@ -169,53 +189,76 @@ def _segment_hashes(line: Column, max_edits: int) -> Column:
 
 
 def _lines_sharing_a_segment(distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """The first place and the `line` of each distinct line that can have a near copy at all."""
-    segments = distinct.select("first.*", F.explode(F.array_distinct("segments")).alias("segment"))
-    shared = materialize(segments.groupBy("segment").count().where("count > 1").select("segment"))
+    """The first place and the `line` of each distinct line that can have a near copy at all.
+
+    `by_words` says whether in words or in characters. A line that can have both comes twice.
+    """
+
+    def exploded(column: str, by_words: bool) -> DataFrame:
+        segment = F.explode(F.array_distinct(column)).alias("segment")
+        return distinct.select("first.*", F.lit(by_words).alias("by_words"), segment)
+
+    segments = exploded("char_segments", False).unionByName(exploded("word_segments", True))
     wanted = materialize(
-        join_few(segments, shared, ["segment"])
+        _rows_sharing(segments, "segment")
         .groupBy(*KEY)
-        .agg(F.collect_set("line_number").alias("line_numbers"))
+        .agg(F.collect_set(F.struct("line_number", "by_words")).alias("picks"))
     )
 
     def picked(lines: Column) -> Column:
-        return F.transform(
-            "line_numbers", lambda at: F.struct(at.alias("line_number"), lines[at].alias("line"))
-        )
+        return F.transform("picks", lambda pick: pick.withField("line", lines[pick.line_number]))
 
     lines = F.inline(let(F.split("text", "\n"), picked))
     return materialize(join_few(texts, wanted, KEY).select(*KEY, lines).distinct())
 
 
-def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
+def _rows_sharing(rows: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` another row has too. A common key is not gathered in one task."""
+    shared = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    return join_few(rows, shared, [key])
+
+
+def _near_copies(lines: DataFrame, max_edits: int, min_near_words: int) -> DataFrame:
     """The places of the distinct `lines` that are within `max_edits` of an earlier one."""
-    # The lines are distinct, so the alphabet bounds how many have one variant, not the corpus.
-    n_holders = F.count("*").over(Window.partitionBy("variant"))
+    line, other_line, by_words = F.col("line"), F.col("other_line"), F.col("by_words")
+    split = F.when(by_words, words_of(line)).otherwise(F.split(line, ""))
+    # A line that lacks words is only near lines that are longer by at least as many.
+    n_lacking = F.when(by_words, min_near_words - F.size(words_of(line))).otherwise(0)
+    is_long_enough = F.greatest(F.col("n_other") - F.col("n_own"), F.lit(0)) >= F.col("n_lacking")
+    ids = [*_PLACE, "by_words", "n_lacking"]
+    variants = materialize(
+        deletion_variants(lines.withColumn("n_lacking", n_lacking), ids, split, max_edits)
+    )
+    # Any number of distinct lines can have one variant, such as a form with a name filled in.
+    place = F.struct(*_PLACE).alias("place")
+    meeting = ["by_words", "variant", "n_own", "n_other", "common"]
     meetings = materialize(
-        deletion_variants(lines, _PLACE, max_edits)
-        .withColumn("n_holders", n_holders)
-        .where(F.col("n_holders") > 1)
-        .select(F.struct(*_PLACE).alias("place"), "variant", "gaps", F.inline(_roles(max_edits)))
+        _rows_sharing(variants, "variant")
+        .select("*", F.inline(_roles(max_edits)))
+        .where(is_long_enough)
+        .select(place, "gaps", *meeting)
     )
-    meeting = ["variant", "n_own", "n_other", "common"]
     earliest = (
         meetings.groupBy(*meeting)
         .agg(F.min(F.struct("place", "gaps")).alias("other"))
-        .toDF("variant", "n_other", "n_own", "common", "other")
+        .toDF("by_words", "variant", "n_other", "n_own", "common", "other")
     )
-    match = F.struct("other.place", F.concat("gaps", "other.gaps").alias("gaps"))
+    match = F.struct("other.place", "gaps", F.col("other.gaps").alias("other_gaps"))
+    other = F.col("match.place").alias("other")
     pairs = (
         join_skewed(meetings, earliest, meeting)
         .where(F.col("other.place") < F.col("place"))
-        .groupBy("place")
+        .groupBy("place", "by_words")
         .agg(F.min(match).alias("match"))
-        .select("place", F.col("match.place").alias("other"), "match.gaps")
+        .select("place", "by_words", other, "match.gaps", "match.other_gaps")
     )
-    texts = lines.select(F.struct(*_PLACE).alias("place"), "line")
+    texts = lines.select(place, "by_words", "line")
+    same_words = _words_left(line, "gaps") == _words_left(other_line, "other_gaps")
+    near_chars = _within_edits(line, other_line, F.concat("gaps", "other_gaps"), max_edits)
     return (
-        pairs.join(texts, "place")
-        .join(texts.toDF("other", "other_line"), "other")
-        .where(_within_edits(F.col("line"), F.col("other_line"), F.col("gaps"), max_edits))
+        pairs.join(texts, ["place", "by_words"])
+        .join(texts.toDF("other", "by_words", "other_line"), ["other", "by_words"])
+        .where(F.when(by_words, same_words).otherwise(near_chars))
         .select("place.*")
     )
 
@@ -252,3 +295,9 @@ def _within_edits(line: Column, other: Column, gaps: Column, max_edits: int) ->
         & (F.right(line, n_tail) == F.right(other, n_tail))
         & (F.levenshtein(*middles, max_edits) >= 0)
     )
+
+
+def _words_left(line: Column, gaps: str) -> Column:
+    """The words of the variant with these `gaps`, to verify a match on more than its hash."""
+    deleted = F.transform(gaps, lambda gap, n_before: gap + n_before)
+    return F.filter(words_of(line), lambda _, at: ~F.array_contains(deleted, at))

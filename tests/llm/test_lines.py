@@ -3,7 +3,7 @@ from random import Random
 import pytest
 
 from gamekin.llm.lines import drop_repeated_lines
-from tests.llm.corpus import documents, prose, uses_python, with_clashing_columns, words
+from tests.llm.corpus import documents, edited, prose, uses_python, with_clashing_columns, words
 from tests.support import assert_same_rows
 
 
@@ -16,7 +16,10 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def brute_force(rows, max_edits, min_chars):
+def brute_force(rows, max_edits, min_chars, min_words=10):
+    def near_in_words(a, b):
+        return max(len(a), len(b)) >= min_words and edit_distance(a, b) <= max_edits
+
     seen = set()
     for doc_id, text in rows:
         lines, kept, n_exact = text.split("\n"), [], 0
@@ -28,7 +31,8 @@ def brute_force(rows, max_edits, min_chars):
             if line in seen:
                 n_exact += 1
             elif all(edit_distance(line, other) > max_edits for other in long):
-                kept.append(line)
+                if not any(near_in_words(words(line), words(other)) for other in seen):
+                    kept.append(line)
             seen.add(line)
         yield doc_id, len(lines), n_exact, len(lines) - len(kept) - n_exact, "\n".join(kept)
 
@@ -43,6 +47,48 @@ def test_equals_brute_force_on_a_tiny_alphabet(spark, max_edits, min_chars):
     assert not uses_python(result)
 
 
+@pytest.mark.parametrize("max_edits, min_words", [(0, 2), (1, 1), (1, 5), (2, 1), (2, 6)])
+def test_equals_brute_force_on_a_tiny_vocabulary(spark, max_edits, min_words):
+    random = Random(min_words)
+    lines = [
+        prose(random.randrange(10), n, vocabulary=3).replace(" ", random.choice([" ", " \t"]))
+        for n in range(240)
+    ]
+    rows = [(n, "\n".join(lines[n::40])) for n in range(40)]
+    result = drop_repeated_lines(documents(spark, rows[::-1]), max_edits, 20, min_words)
+    assert_same_rows(result, list(brute_force(rows, max_edits, 20, min_words)))
+
+
+def test_a_long_line_goes_if_one_word_differs(spark):
+    # All lines and their corrupted copies are made up for the test.
+    line, long, ten, nine = prose(79, 1), prose(3_000, 2), prose(10, 3), prose(9, 4)
+    first = "\n".join([line, long, ten, nine])
+    near = [
+        *(edited(line, [at]) for at in (0, 39, 78)),
+        f"inserted {line}",
+        line.partition(" ")[2],
+        line.replace(" ", "  "),
+        line.replace(" ", "", 1),
+        edited(long, [1_500]),
+        edited(ten, [4]),
+        ten.rpartition(" ")[0],
+        f"{nine} appended",
+    ]
+    apart = f"{edited(line, [5, 6])}\n{edited(nine, [4])}"
+    docs = documents(spark, [(1, first), (2, "\n".join(near)), (3, apart)])
+    assert_same_rows(
+        drop_repeated_lines(docs), [(1, 4, 0, 0, first), (2, 11, 0, 11, ""), (3, 2, 0, 0, apart)]
+    )
+
+
+def test_only_the_first_of_many_lines_that_differ_in_one_word_stays(spark):
+    rows = [(n, edited(prose(12, 1), [7], seed=n * n)) for n in range(2_000)]
+    assert_same_rows(
+        drop_repeated_lines(documents(spark, rows)),
+        [(0, 1, 0, 0, rows[0][1]), *((n, 1, 0, 1, "") for n in range(1, 2_000))],
+    )
+
+
 def test_odd_rows_and_very_long_lines(spark):
     line, long, ruler = prose(8, 1), prose(20_000, 2), "=" * 30_000
     rows = [
