@@ -1,12 +1,13 @@
 """Proposing the items that usually come with those in a basket, such as tags with a game's tags."""
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamekin.operators.itemsets import frequent_itemsets
 from gamekin.operators.skew import first_rows, number_rows
+from gamekin.session import settings_applied, task_count
 from gamekin.sources.tables import OrcTable
 from gamekin.sources.workspace import materialize, stored, temporary_tables
 
@@ -15,8 +16,13 @@ _PRIOR_BASKETS = 5
 # Companions per item that are read first, and the factor by which a further round reads more.
 _FIRST_DEPTH, _DEEPENING = 48, 8
 _DECIMALS = 9
+# Baskets are scored in chunks of about this many items.
+_CHUNK_ITEMS = 200_000
+# Lets two tables that are partitioned by chunk be joined on further keys without another shuffle.
+JOINS_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _ENTRY = ["basket", "item"]
+_BASKET, _HINT = ["chunk", "basket"], ["chunk", "known"]
 
 
 class Completer:
@@ -52,16 +58,27 @@ class Completer:
         """The `count` best items that each basket lacks, numbered in `rn` by falling `score`.
 
         A score is the sum of the strengths from all of the basket's items. `ties` orders the rest.
+        Each chunk of baskets is sent the associations that it needs once, and its task adds them
+        up, so no row per basket and companion is shuffled.
         """
-        order = [F.desc("score"), ties]
+        with settings_applied(baskets.sparkSession, JOINS_IN_PLACE):
+            return self._proposals(baskets, count, [F.desc("score"), ties])
+
+    def _proposals(self, baskets: DataFrame, count: int, order: list[Column]) -> DataFrame:
+        cores = baskets.sparkSession.sparkContext.defaultParallelism
+        n_chunks = (baskets.count() // (_CHUNK_ITEMS * cores) + 1) * cores
+        gathered, chunk = partial(_gathered, n_chunks), F.pmod(F.hash("basket"), F.lit(n_chunks))
+        hints = baskets.select(chunk, "basket", "item").toDF(*_BASKET, "known")
+        contenders = self._contenders(hints, count, n_chunks)
+        pairs = gathered(contenders).join(gathered(hints).hint("shuffle_hash"), _BASKET)
+        needed = pairs.select(*_HINT, "item").distinct()
+        needed = materialize(needed.join(self.associations.read().drop("place"), ["known", "item"]))
         associated = (
-            self._contenders(baskets, count)
-            .join(baskets.withColumnRenamed("item", "known"), "basket")
-            .join(self.associations.read(), ["known", "item"])
-            .groupBy(*_ENTRY)
+            pairs.join(gathered(needed).hint("shuffle_hash"), [*_HINT, "item"])
+            .groupBy(*_BASKET, "item")
             .agg(F.round(F.sum("strength"), _DECIMALS).alias("score"))
         )
-        associated = materialize(first_rows(associated, ["basket"], order, count))
+        associated = materialize(first_rows(associated, _BASKET, order, count).drop("chunk"))
 
         # A basket of n items lacks at least `count` of the n + `count` most popular ones.
         popular = (
@@ -76,7 +93,7 @@ class Completer:
         offers = associated.drop("rn").unionByName(popular)
         return first_rows(offers, ["basket"], order, count).select("basket", "rn", "item", "score")
 
-    def _contenders(self, baskets: DataFrame, count: int) -> DataFrame:
+    def _contenders(self, hints: DataFrame, count: int, n_chunks: int) -> DataFrame:
         """For each basket, a few items among which its `count` best are sure to be.
 
         Only the head of each item's companions is read. All further ones are weaker than the first
@@ -84,34 +101,54 @@ class Completer:
         aggregation algorithms for middleware", 2001). A basket that is still in doubt reads on.
         """
         associations, depth, found = self.associations.read(), _FIRST_DEPTH, []
-        while not found or not baskets.isEmpty():
-            left_out = associations.where(F.col("place") == depth + 1).select("known", "strength")
-            hints = materialize(
-                baskets.withColumnRenamed("item", "known")
-                .join(left_out.toDF("known", "rest"), "known", "left")
-                .fillna(0.0, "rest")
-            )
-            offers = materialize(
-                hints.join(associations.where(F.col("place") <= depth), "known")
-                .groupBy(*_ENTRY)
-                .agg(F.sum("strength").alias("least"), F.sum("rest").alias("counted"))
-                .join(baskets, _ENTRY, "left_anti")
-            )
-            last = first_rows(offers, ["basket"], [F.desc("least")], count).where(f"rn = {count}")
-            bars = materialize(
-                hints.groupBy("basket")
-                .agg(F.sum("rest").alias("unread"))
-                .join(last, "basket", "left")
-                .select("basket", "unread", (F.zeroifnull("least") - 10.0**-_DECIMALS).alias("bar"))
+        gathered, strength = partial(_gathered, n_chunks), F.col("strength")
+        while not found or not hints.isEmpty():
+            is_read, asked = F.col("place") <= depth, materialize(hints.select(*_HINT).distinct())
+            heads = materialize(
+                associations.where(F.col("place") <= depth + 1)
+                .join(asked.select("known").distinct(), "known")
+                .groupBy("known")
+                .agg(
+                    F.collect_list(F.when(is_read, F.struct("item", strength))).alias("head"),
+                    F.max(F.when(~is_read, strength)).alias("rest"),
+                )
             )
+            # An item also offers itself, without a strength, which marks it as one of the basket.
+            itself = F.expr("struct(known AS item, double(NULL) AS strength)")
+            offered = F.concat(F.array(itself), F.coalesce("head", F.array()))
+            rest, is_own = F.zeroifnull("rest"), F.col("own_rest").isNotNull()
+            least = F.when(~is_own, F.col("total"))
+            best_first = Window.partitionBy(*_BASKET).orderBy(F.desc("least"))
+            whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            bar = F.zeroifnull(F.nth_value("least", count).over(whole)) - 10.0**-_DECIMALS
             is_settled = (F.col("unread") == 0) | (F.col("unread") < F.col("bar"))
             can_win = F.col("least") + F.col("unread") - F.col("counted") >= F.col("bar")
-            found.append(offers.join(bars, "basket").where(is_settled & can_win).select(*_ENTRY))
-            baskets = materialize(baskets.join(bars.where(~is_settled), "basket", "left_semi"))
+            outcome = materialize(
+                gathered(hints)
+                .join(gathered(asked.join(heads, "known")).hint("shuffle_hash"), _HINT, "left")
+                .select(*_BASKET, "rest", F.inline(offered))
+                .groupBy(*_BASKET, "item")
+                .agg(
+                    F.sum(strength).alias("total"),
+                    F.sum(rest).alias("counted"),
+                    F.sum(F.when(strength.isNull(), rest)).alias("own_rest"),
+                )
+                .withColumn("least", least)
+                .withColumns({"unread": F.sum("own_rest").over(whole), "bar": bar})
+                .where(F.when(is_settled, can_win).otherwise(is_own))
+                .select(*_BASKET, "item", is_own.alias("is_own"))
+            )
+            found.append(outcome.where(~F.col("is_own")).drop("is_own"))
+            hints = outcome.where("is_own").select(*_BASKET, F.col("item").alias("known"))
             depth *= _DEEPENING
         return reduce(DataFrame.union, found)
 
 
+def _gathered(n_chunks: int, rows: DataFrame) -> DataFrame:
+    """Each `chunk` in one task, in which all joins and sums whose keys include it can stay."""
+    return rows.repartition(max(n_chunks, task_count(rows.sparkSession)), "chunk")
+
+
 def proposed_share(wanted: DataFrame, proposals: DataFrame) -> float | None:
     """The share of the `wanted` rows that are among the proposals; None without any."""
     matched = wanted.join(proposals, wanted.columns, "left")

@@ -9,11 +9,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamekin.learning.completion import Completer, proposed_share
+from gamekin.learning.completion import JOINS_IN_PLACE, Completer, proposed_share
 from gamekin.plans.clicks import measure_pairs, read_shown
 from gamekin.plans.labels import CHANNEL, main_classes, main_providers
 from gamekin.plans.model import SimilarityModel, for_each_channel, of_channel
 from gamekin.plans.plays import PAIR, PLAYER, is_for_training, played_games, read_plays
+from gamekin.session import settings_applied
 from gamekin.settings import SHOWN
 from gamekin.sources.workspace import materialize, scratch_database, scratch_folder
 
@@ -105,7 +106,9 @@ def player_taste_model(spark: SparkSession, data_dir: str) -> DataFrame:
         completer.fit(of_channel(known, channel))
         return completer.propose(of_channel(known, channel), SHOWN, ties=F.desc("item"))
 
-    proposals = for_each_channel(model, proposed)
+    # Held throughout, so that the channel that ends first does not take it from the other.
+    with settings_applied(spark, JOINS_IN_PLACE):
+        proposals = for_each_channel(model, proposed)
     discoveries = later.join(known.drop("basket").distinct(), [*CHANNEL, "item"], "left_semi")
     discoveries = discoveries.join(known, known.columns, "left_anti")
     log.info("Share of the discoveries proposed: %s", proposed_share(discoveries, proposals))

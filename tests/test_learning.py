@@ -2,7 +2,11 @@
 
 import logging
 import random
+import re
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -210,3 +214,20 @@ def test_tags_of_one_theme_are_embedded_next_to_each_other(spark, themed_dir):
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+def test_completion_shuffles_no_row_per_basket_and_companion(spark):
+    rows = [(basket, (basket + step) % 30) for basket in range(60) for step in range(5)]
+    baskets = materialize(spark.createDataFrame(rows, "basket bigint, item bigint"))
+    completer, plans = Completer(spark, scratch_database(spark)), StringIO()
+    completer.fit(baskets)
+
+    def explained(rows):
+        with redirect_stdout(plans):
+            rows.explain()
+        return materialize(rows)
+
+    with patch("gamekin.learning.completion.materialize", explained):
+        assert completer.propose(baskets, 3, F.asc("item")).count() == 180
+    assert "Exchange" in plans.getvalue()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*basket#[^)]*item#", plans.getvalue())
