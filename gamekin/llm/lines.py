@@ -8,8 +8,9 @@ documents have costs no more variants than any other.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,16 +121,19 @@ def _removed_lines(
     texts: DataFrame, max_edits: int, min_near_chars: int, min_near_words: int
 ) -> DataFrame:
     """For each document that loses lines: their sorted `line_numbers`, `n_exact` and `n_near`."""
-    line, words, place = F.col("line"), F.col("words"), F.struct(*_PLACE)
-    n_chars, n_words = F.length(line), F.size(words)
+    line, place = F.col("line"), F.struct(*_PLACE)
+    spaced, n_chars, n_words = map(F.col, ["spaced", "n_chars", "n_words"])
+    n_blanks = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
     char_segments = _segment_hashes(n_chars, line.substr, max_edits)
-    word_segments = _segment_hashes(n_words, partial(F.slice, words), max_edits)
+    word_segments = _segment_hashes(n_words, partial(_word_run, spaced), max_edits)
     lines = materialize(
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         .where(line.rlike(r"\S"))
-        .withColumn("words", words_of(line))
+        .withColumn("spaced", _single_spaced(line))
+        .withColumns({"n_chars": F.length(line), "n_words": n_blanks + 1})
         .select(
             *_PLACE,
+            n_words,
             F.xxhash64(line).alias("low"),
             F.xxhash64(F.lit(1), line).alias("high"),
             F.when(n_chars >= min_near_chars, char_segments).alias("char_segments"),
@@ -140,13 +144,15 @@ def _removed_lines(
         lines.groupBy("low", "high").agg(
             F.min(place).alias("first"),
             F.count("*").alias("n_copies"),
+            F.first("n_words").alias("n_words"),
             F.first("char_segments").alias("char_segments"),
             F.first("word_segments").alias("word_segments"),
         )
     )
     repeated = distinct.where(F.col("n_copies") > 1).select("low", "high", "first")
     exact = join_few(lines, repeated, ["low", "high"]).where(place > F.col("first"))
-    near = _near_copies(_lines_sharing_a_segment(distinct, texts), max_edits, min_near_words)
+    suspects = _lines_sharing_a_segment(distinct, texts, max_edits, min_near_words)
+    near = _near_copies(suspects, max_edits, min_near_words)
     return (
         exact.select(*_PLACE, F.lit(True).alias("is_exact"))
         .unionByName(near.withColumn("is_exact", F.lit(False)))
@@ -160,6 +166,19 @@ def _removed_lines(
     )
 
 
+def _single_spaced(line: Column) -> Column:
+    """A line's words with one blank between them. Most lines are that already and are not split."""
+    odd_gaps = [line.contains(gap) for gap in ("  ", "\t", "\v", "\f", "\r")]
+    rejoined = F.array_join(words_of(line), " ")
+    return F.when(reduce(or_, odd_gaps), rejoined).otherwise(F.trim(line))
+
+
+def _word_run(spaced: Column, position: Column, length: Column) -> Column:
+    """So many words of a single-spaced line, from a position that is counted from 1."""
+    start = F.call_function("substring_index", spaced, F.lit(" "), position + length - 1)
+    return F.call_function("substring_index", start, F.lit(" "), -length)
+
+
 def _segment_hashes(
     n_tokens: Column, cut: Callable[[Column, Column], Column], max_edits: int
 ) -> Column:
@@ -188,7 +207,9 @@ def _segment_hashes(
     )
 
 
-def _lines_sharing_a_segment(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+def _lines_sharing_a_segment(
+    distinct: DataFrame, texts: DataFrame, max_edits: int, min_near_words: int
+) -> DataFrame:
     """The first place and the `line` of each distinct line that can have a near copy at all.
 
     `by_words` says whether in words or in characters. A line that can have both comes twice.
@@ -196,11 +217,15 @@ def _lines_sharing_a_segment(distinct: DataFrame, texts: DataFrame) -> DataFrame
 
     def exploded(column: str, by_words: bool) -> DataFrame:
         segment = F.explode(F.array_distinct(column)).alias("segment")
-        return distinct.select("first.*", F.lit(by_words).alias("by_words"), segment)
+        return distinct.select("first.*", "n_words", F.lit(by_words).alias("by_words"), segment)
 
     segments = exploded("char_segments", False).unionByName(exploded("word_segments", True))
+    # Lines of equally many words that are one character apart are also within one word, which
+    # takes far fewer variants to find.
+    n_words = F.when(F.col("by_words"), 0).otherwise(F.col("n_words"))
+    left_to_words = F.min(n_words) >= F.greatest(F.max(n_words), F.lit(max(min_near_words, 1)))
     wanted = materialize(
-        _rows_sharing(segments, "segment")
+        _rows_sharing(segments, "segment", unless=left_to_words if max_edits == 1 else False)
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("line_number", "by_words")).alias("picks"))
     )
@@ -212,9 +237,13 @@ def _lines_sharing_a_segment(distinct: DataFrame, texts: DataFrame) -> DataFrame
     return materialize(join_few(texts, wanted, KEY).select(*KEY, lines).distinct())
 
 
-def _rows_sharing(rows: DataFrame, key: str) -> DataFrame:
-    """The `rows` whose `key` another row has too. A common key is not gathered in one task."""
-    shared = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+def _rows_sharing(rows: DataFrame, key: str, unless: Column | bool = False) -> DataFrame:
+    """The `rows` whose `key` another row has too, `unless` an aggregate of all those rows holds.
+
+    A common key is not gathered in one task.
+    """
+    is_wanted = ((F.count("*") > 1) & ~F.lit(unless)).alias("is_wanted")
+    shared = materialize(rows.groupBy(key).agg(is_wanted).where("is_wanted").select(key))
     return join_few(rows, shared, [key])
 
 

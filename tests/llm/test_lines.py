@@ -1,8 +1,9 @@
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
-from gamekin.llm.lines import drop_repeated_lines
+from gamekin.llm.lines import deletion_variants, drop_repeated_lines
 from tests.llm.corpus import documents, edited, prose, uses_python, with_clashing_columns, words
 from tests.support import assert_same_rows
 
@@ -115,3 +116,18 @@ def test_odd_rows_and_very_long_lines(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).isEmpty()
+
+
+def test_lines_that_the_word_rule_covers_get_no_character_variants(spark):
+    # The line and its misspelt copy are made up for the test.
+    line = prose(40, 1)
+    docs = documents(spark, [(1, line), (2, f"#{line[1:]}")])
+    by_words = []
+
+    def recorded(lines, *arguments):
+        by_words.extend(row.by_words for row in lines.collect())
+        return deletion_variants(lines, *arguments)
+
+    with patch("gamekin.llm.lines.deletion_variants", recorded):
+        assert_same_rows(drop_repeated_lines(docs), [(1, 1, 0, 0, line), (2, 1, 0, 1, "")])
+    assert by_words == [True, True]
