@@ -14,6 +14,9 @@ from gamekin.sources.workspace import materialize_all, temporary_tables
 
 log = logging.getLogger(__name__)
 
+# A task keeps a file open for each of a few parts. Otherwise Spark sorts all rows by their part.
+_WRITE_SETTINGS = {**STEP_SETTINGS, "spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 class WriteError(RuntimeError):
     """A table could not be written."""
@@ -127,7 +130,7 @@ class OrcTable:
     @contextmanager
     def _reporting(self, action: str) -> Iterator[None]:
         try:
-            with settings_applied(self.spark, STEP_SETTINGS):
+            with settings_applied(self.spark, _WRITE_SETTINGS):
                 yield
         except Exception as error:
             log.error("Could not %s table %s: %s", action, self.name, error)
