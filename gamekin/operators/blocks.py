@@ -35,8 +35,11 @@ from gamekin.sources.workspace import materialize
 
 # The usual number of candidates in a cell, as a share of a tile.
 _CELL_SHARE = 1 / 10
-# The centres of the cells are fitted on a sample, with the terms hashed into a few dimensions.
-_MOST_CELLS, _SAMPLED_PER_CELL, _DIMENSIONS, _STEPS = 2048, 32, 256, 6
+# The centres of the cells are fitted on a sample, with the terms hashed into so many dimensions.
+# In fewer, frequent terms collide with the telling ones, and cells mix unrelated vectors.
+_MOST_CELLS, _SAMPLED_PER_CELL, _DIMENSIONS, _STEPS = 2048, 32, 1024, 6
+# Rows that are made dense at a time.
+_PIECE = 512
 # A block has the rows of this many tiles. A vector with more terms than this takes up several.
 _TILES_PER_BLOCK, _TERMS_PER_ROW = 2, 32
 # The group that all are in, and the lots into which it is hashed to pick its shortest vectors.
@@ -85,22 +88,30 @@ def lists_from_blocks(
 
 
 def _directions(terms: pa.ListArray, weights: pa.ListArray) -> np.ndarray:
-    """Dense rows of length 1 or 0, with about the same angles between them as the vectors."""
+    """Dense rows of a byte per dimension, with about the same angles as the vectors."""
+    points = np.empty((len(terms), _DIMENSIONS), np.int8)
+    for start in range(0, len(terms), _PIECE):
+        piece = slice(start, start + _PIECE)
+        points[piece] = np.rint(127 * _unit_rows(_hashed(terms[piece], weights[piece])))
+    return points
+
+
+def _hashed(terms: pa.ListArray, weights: pa.ListArray) -> np.ndarray:
     hashes = terms.flatten().to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     hashes = (hashes >> 40).astype(np.int64)
     rows = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
     signed = weights.flatten().to_numpy() * (1 - 2 * (hashes >> 23))
     sums = np.bincount(rows * _DIMENSIONS + hashes % _DIMENSIONS, signed, len(terms) * _DIMENSIONS)
-    return _unit_rows(sums.reshape(-1, _DIMENSIONS))
+    return sums.reshape(-1, _DIMENSIONS)
 
 
 def _unit_rows(rows: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(rows, axis=1, keepdims=True)
+    lengths = np.sqrt(np.vecdot(rows, rows))[:, None]
     return (rows / np.where(lengths > 0, lengths, 1)).astype(np.float32)
 
 
 def _closest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    pieces = np.array_split(points, len(points) // 1024 + 1)
+    pieces = np.array_split(points, len(points) // _PIECE + 1)
     return np.concatenate([(piece @ centres.T).argmax(axis=1) for piece in pieces])
 
 
@@ -119,13 +130,13 @@ def _centres(vectors: DataFrame, space: Sequence[str]) -> np.ndarray:
     draw = F.xxhash64("id", *space)
     sample = vectors.where(draw / 2.0**64 + 0.5 <= n_sampled / n_rows)
     sample = sample.select(draw, direction("terms", "weights")).toDF("draw", "point").toArrow()
-    points = np.frombuffer(b"".join(sample.sort_by("draw")["point"].to_pylist()), np.float32)
+    points = np.frombuffer(b"".join(sample.sort_by("draw")["point"].to_pylist()), np.int8)
     points = points.reshape(-1, _DIMENSIONS) if len(points) else np.zeros((1, _DIMENSIONS))
-    centres = points[:n_cells].copy()
+    centres = _unit_rows(points[:n_cells].astype(float))
     for _ in range(_STEPS):
         cells = _closest(points, centres)
-        sums = [np.bincount(cells, values, len(centres)) for values in points.T]
-        centres = _unit_rows(centres + np.transpose(sums))
+        sums = [points[cells == cell].sum(axis=0) for cell in range(len(centres))]
+        centres = _unit_rows(centres + sums)
     return _chained(centres)
 
 
