@@ -8,8 +8,9 @@ import pytest
 
 from gamekin.functions.distances import Search
 from gamekin.functions.sieve import sieved_neighbours
+from gamekin.operators.blocks import _shortest
 from gamekin.session import settings_applied
-from tests.test_neighbours import assert_exact
+from tests.test_neighbours import assert_exact, frame
 from tests.test_tile_search import TILE_SCHEMA, run_tile
 from tests.vectors import SEARCHES, Item, random_items, themed_items, unit_length
 
@@ -59,3 +60,8 @@ def test_long_vectors_are_not_shuffled_to_every_tile(spark, caplog):
     with settings_applied(spark, SMALL_TILES), caplog.at_level(logging.DEBUG, "gamekin.operators"):
         assert_exact(spark, items, items, Search(3))
     assert sum(record.args[0] for record in caplog.records) < len(items) ** 2 / 3
+
+
+def test_unit_vectors_are_not_sent_to_every_cell_for_being_short(spark):
+    items, search = unit_length(themed_items(400, seed=1)), SEARCHES["cosine"]
+    assert _shortest(frame(spark, items), search, ["space"]).count() == 8 * (search.k + 1)
