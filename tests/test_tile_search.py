@@ -1,6 +1,7 @@
 """The computation inside one tile, without Spark."""
 
 import math
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gamekin.functions.distances import Search
-from gamekin.functions.tile_search import tile_neighbours
+from gamekin.functions.tile_search import Tile, tile_neighbours
 from tests import brute_force
 from tests.vectors import SEARCHES, Item, themed_items, unit_length
 
@@ -109,3 +110,12 @@ def test_distances_that_round_alike_are_a_tie():
 def test_senseless_searches_are_refused(arguments):
     with pytest.raises(ValueError):
         Search(**arguments)
+
+
+def test_the_bonus_widens_the_search_only_for_pairs_that_can_earn_it():
+    items = [Item("s", n, [1], [n / 128], [0] if n < 30 else [], None) for n in range(300)]
+    search = Search(3, bonus=3.0)
+    with patch.object(Tile, "ranked", autospec=True, side_effect=Tile.ranked) as ranked:
+        found = run_tile(items[:30], items, search)
+    assert sorted(found) == sorted(brute_force.neighbours(items[:30], items, search))
+    assert sum(len(call.args[1].query) for call in ranked.call_args_list) < 30 * 32
