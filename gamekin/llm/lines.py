@@ -11,6 +11,7 @@ from collections.abc import Callable
 from functools import partial, reduce
 from itertools import combinations
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,15 @@ MIN_NEAR_WORDS = 10
 _PLACE = [*KEY, "line_number"]
 
 
+class _Run(NamedTuple):
+    """So many tokens from a `position` that is counted from 1, which may start or end the line."""
+
+    position: Column
+    length: Column
+    is_first: bool
+    is_last: bool
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     max_edits: int = MAX_EDITS,
@@ -124,13 +134,14 @@ def _removed_lines(
     line, place = F.col("line"), F.struct(*_PLACE)
     spaced, n_chars, n_words = map(F.col, ["spaced", "n_chars", "n_words"])
     n_blanks = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
-    char_segments = _segment_hashes(n_chars, line.substr, max_edits)
-    word_segments = _segment_hashes(n_words, partial(_word_run, spaced), max_edits)
+    char_segments = _segment_hashes(n_chars, partial(_char_run, line, n_chars), max_edits)
+    word_segments = _segment_hashes(n_words, _word_run, max_edits)
     lines = materialize(
         texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
         .where(line.rlike(r"\S"))
         .withColumn("spaced", _single_spaced(line))
         .withColumns({"n_chars": F.length(line), "n_words": n_blanks + 1})
+        .transform(_with_halves)
         .select(
             *_PLACE,
             n_words,
@@ -173,27 +184,58 @@ def _single_spaced(line: Column) -> Column:
     return F.when(reduce(or_, odd_gaps), rejoined).otherwise(F.trim(line))
 
 
-def _word_run(spaced: Column, position: Column, length: Column) -> Column:
-    """So many words of a single-spaced line, from a position that is counted from 1."""
-    start = F.call_function("substring_index", spaced, F.lit(" "), position + length - 1)
-    return F.call_function("substring_index", start, F.lit(" "), -length)
+def _char_run(line: Column, n_chars: Column, run: _Run) -> Column:
+    """The bytes of a run of characters. In an ASCII line they are found without reading it."""
+    by_bytes = line.cast("binary").substr(run.position, run.length)
+    by_chars = line.substr(run.position, run.length).cast("binary")
+    return F.when(n_chars == F.octet_length(line), by_bytes).otherwise(by_chars)
+
+
+def _outer_words(spaced: Column, count: Column) -> Column:
+    """The first `count` words of a single-spaced text, or the last ones if that is negative."""
+    return F.call_function("substring_index", spaced, F.lit(" "), count)
+
+
+def _with_halves(lines: DataFrame) -> DataFrame:
+    """Cut each `spaced` line into a `front` of `n_front` words and a `back`."""
+    spaced, n_front = F.col("spaced"), F.col("n_front")
+    back = F.substr(spaced.cast("binary"), F.octet_length("front") + (n_front > 0).cast("int") + 1)
+    return (
+        lines.withColumn("n_front", F.shiftright("n_words", 1))
+        .withColumn("front", _outer_words(spaced, n_front))
+        .withColumn("back", back.cast("string"))
+    )
+
+
+def _word_run(run: _Run) -> Column:
+    """The bytes of a run of words. Counting words is slow, so it starts between the halves."""
+    n_bytes = F.octet_length("spaced")
+
+    def bytes_before(position: Column) -> Column:
+        steps = position - 1 - F.col("n_front")
+        half = F.when(steps < 0, F.col("front")).otherwise(F.col("back"))
+        passed = F.octet_length(_outer_words(half, steps)) + 1
+        return n_bytes - F.octet_length("back") + F.signum(steps).cast("int") * passed
+
+    start = F.lit(0) if run.is_first else bytes_before(run.position)
+    stop = n_bytes if run.is_last else bytes_before(run.position + run.length) - 1
+    return F.col("spaced").cast("binary").substr(start + 1, stop - start)
 
 
-def _segment_hashes(
-    n_tokens: Column, cut: Callable[[Column, Column], Column], max_edits: int
-) -> Column:
+def _segment_hashes(n_tokens: Column, cut: Callable[[_Run], Column], max_edits: int) -> Column:
     """A few hashes of which two lines within `max_edits` have at least one in common.
 
     If the shorter line is cut into `max_edits` + 1 segments, one is untouched, and stands nearly at
-    the same place in the longer line (Li, Deng, Wang and Feng, "Pass-Join", 2011). `cut` takes a
-    position, counted from 1, and a length, and gives those tokens of the line.
+    the same place in the longer line (Li, Deng, Wang and Feng, "Pass-Join", 2011). `cut` gives a
+    run of the line's tokens.
     """
 
     def segment(surplus: int, number: int, shift: int) -> Column:
         shorter = F.greatest(n_tokens.cast("bigint") - surplus, F.lit(0))
         start, stop = ((shorter * n / (max_edits + 1)).cast("int") for n in (number, number + 1))
         position = F.greatest(start + shift + 1, F.lit(1))
-        return F.xxhash64(shorter, F.lit(number), cut(position, stop - start))
+        run = _Run(position, stop - start, is_first=number == 0, is_last=number == max_edits)
+        return F.xxhash64(shorter, F.lit(number), cut(run))
 
     edits = range(max_edits + 1)
     return F.array(

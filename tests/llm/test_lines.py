@@ -4,6 +4,7 @@ from unittest.mock import patch
 import pytest
 
 from gamekin.llm.lines import deletion_variants, drop_repeated_lines
+from gamekin.sources.workspace import materialize
 from tests.llm.corpus import documents, edited, prose, uses_python, with_clashing_columns, words
 from tests.support import assert_same_rows
 
@@ -131,3 +132,15 @@ def test_lines_that_the_word_rule_covers_get_no_character_variants(spark):
     with patch("gamekin.llm.lines.deletion_variants", recorded):
         assert_same_rows(drop_repeated_lines(docs), [(1, 1, 0, 0, line), (2, 1, 0, 1, "")])
     assert by_words == [True, True]
+
+
+def test_a_line_is_read_once_for_all_its_word_segments(spark):
+    # The lines and their misspelt copies are made up for the test.
+    short, long = prose(8, 1), prose(41, 2)
+    first = f"{short}\n{long}"
+    docs = documents(spark, [(1, first), (2, f"é{short[1:]}\n{short}é\né {long}\n{long} é")])
+    with patch("gamekin.llm.lines.materialize", wraps=materialize) as store:
+        assert_same_rows(drop_repeated_lines(docs), [(1, 2, 0, 0, first), (2, 4, 0, 4, "")])
+    (hashed_lines,) = store.call_args_list[0].args
+    plan = hashed_lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("substring_index(spaced") == 1
