@@ -52,7 +52,8 @@ def publish_similar_games(
     """Rank similar games for every channel and customer group and publish them.
 
     A channel's old rows are replaced only once its new ones are fully written, so the site never
-    sees an empty table. A run that stopped for any reason is simply started again.
+    sees an empty table. Each channel is in the table before the next one is computed, so a run that
+    stopped for any reason loses the work on one channel at most, and is simply started again.
 
     Args:
         target: Name of the ORC table. If missing, it is created with a partition per channel.
@@ -77,10 +78,17 @@ def publish_similar_games(
     try:
         _require(game_tags=tags, games=games, customer_groups=customer_groups)
         finished = _channels_dated(table, run_date) if resume else []
-        if pending := tuple(channel for channel in rules.channels if channel not in finished):
-            model = SimilarityModel(Catalogue(tags, games), replace(rules, channels=pending))
-            with temporary_tables():
-                _publish_channels(model, customer_groups, run_log, guard, after_channel)
+        failures = []
+        for channel in rules.channels:
+            if channel in finished:
+                continue
+            model = SimilarityModel(Catalogue(tags, games), replace(rules, channels=(channel,)))
+            outcome, failure = _publish_channel(model, customer_groups, run_log, guard)
+            if failure:
+                failures.append(failure)
+            after_channel(outcome)
+        if failures:
+            raise failures[0]
         if not keep_other_channels:
             for channel in set(table.parts()) - set(rules.channels):
                 table.drop_part(channel)
@@ -193,17 +201,17 @@ def _channels_dated(table: OrcTable, run_date: str) -> list[str]:
     return list(filter(is_current, table.parts())) if table.exists() else []
 
 
-def _publish_channels(
+@temporary_tables()
+def _publish_channel(
     model: SimilarityModel,
     customer_groups: DataFrame,
     run_log: RunLog,
     guard: Callable[[DataFrame], DataFrame],
-    after_channel: Callable[[Outcome], None],
-) -> None:
-    """Search all of the model's channels at once, then write them one by one."""
+) -> tuple[Outcome, WriteError | None]:
+    """Search and write the model's one channel: the logged outcome, and why a write failed."""
     rules, games, table, run_date = model.rules, model.catalogue.games, run_log.target, run_log.date
-    for channel in rules.channels:
-        log.info("Channel %s started", channel)
+    (channel,) = rules.channels
+    log.info("Channel %s started", channel)
     lists = materialize(model.lists())
     if rules.one_listing:
         rank = partial(rank_main_listings, lists, games, rules)
@@ -216,35 +224,27 @@ def _publish_channels(
     rows = for_customer_groups(ranking.withColumn("rundate", F.lit(run_date)), customer_groups)
 
     table.prepare_for(rows)
-    failures = []
-    for channel in rules.channels:
-        problem = None if counts[channel]["n_pairs"] else "The results are empty"
-        if problem:
-            log.error("Channel %s is skipped: its results are empty", channel)
-        try:
-            if problem or no_audience:
-                table.drop_part(channel)
-            else:
-                own_rows = guard(rows.where(F.col("devicetype") == channel))
-                table.replace_part(channel, run_date, own_rows)
-        except WriteError as error:
-            failures.append(error)
-            problem = str(error)
-        log.info("Channel %s ended with %d pairs", channel, counts[channel]["n_pairs"])
-        after_channel(run_log.record(channel, problem, **counts[channel]))
-    if failures:
-        raise failures[0]
-
-
-def _counts(model: SimilarityModel, lists: DataFrame) -> dict[str, dict[str, int]]:
-    """For each channel, its numbers of labelled games, candidates and pairs."""
+    failure, problem = None, None if counts["n_pairs"] else "The results are empty"
+    if problem:
+        log.error("Channel %s is skipped: its results are empty", channel)
+    try:
+        if problem or no_audience:
+            table.drop_part(channel)
+        else:
+            table.replace_part(channel, run_date, guard(rows))
+    except WriteError as error:
+        failure, problem = error, str(error)
+    log.info("Channel %s ended with %d pairs", channel, counts["n_pairs"])
+    return run_log.record(channel, problem, **counts), failure
+
+
+def _counts(model: SimilarityModel, lists: DataFrame) -> dict[str, int]:
+    """The numbers of labelled games, candidates and pairs."""
     amounts = {
-        "n_labelled": model.roster.select(*CHANNEL, F.lit(1)),
-        "n_candidates": model.candidates.select(*CHANNEL, F.lit(1)),
-        "n_pairs": lists.select(*CHANNEL, F.size("found.shared")),
+        "n_labelled": model.roster.select(F.lit(1)),
+        "n_candidates": model.candidates.select(F.lit(1)),
+        "n_pairs": lists.select(F.size("found.shared")),
     }
-    named = (rows.toDF(*CHANNEL, "n").withColumn("of", F.lit(of)) for of, rows in amounts.items())
-    counts = {channel: dict.fromkeys(amounts, 0) for channel in model.rules.channels}
-    for channel, of, n in reduce(DataFrame.union, named).groupBy(*CHANNEL, "of").sum().collect():
-        counts[channel][of] = n
-    return counts
+    named = (rows.toDF("n").withColumn("of", F.lit(of)) for of, rows in amounts.items())
+    totals = reduce(DataFrame.union, named).groupBy("of").sum().collect()
+    return dict.fromkeys(amounts, 0) | dict(totals)

@@ -26,13 +26,14 @@ from gamekin.plans.releases import (
     export_serving_lists,
     publish_failure_log,
     publish_run_log,
+    summarise_published,
 )
 from gamekin.plans.releases_sql import RUN_LOG_COUNTS
 from gamekin.settings import PRODUCTION
 from gamekin.sources.catalogue import SourceError
 from gamekin.sources.tables import WriteError
 from gamekin.sources.workspace import scratch_table, shared_folder
-from tests.support import assert_same_rows, rows_of, run_sql, source
+from tests.support import assert_same_rows, executed_plan, rows_of, run_sql, source
 
 OLD, NEW = "2023-12-31", "2024-01-01"
 
@@ -113,6 +114,33 @@ def test_a_stopped_run_is_completed_by_the_next(spark, catalogue, groups, old_ro
     assert (files(spark, target, "=Desktop") == desktop) == resume
 
 
+def test_a_stopped_run_has_not_searched_later_channels(catalogue, groups, target, monkeypatch):
+    def stop(outcome):
+        raise RunStopped(outcome.scope)
+
+    def recorded(model):
+        searched.extend(model.rules.channels)
+        return lists(model)
+
+    searched, lists = [], SimilarityModel.lists
+    monkeypatch.setattr(SimilarityModel, "lists", recorded)
+    with pytest.raises(RunStopped):
+        publish_similar_games(*catalogue, groups, target, NEW, after_channel=stop)
+    assert searched == ["Desktop"]
+
+
+def test_the_summary_counts_any_ids_exactly_without_multiplying_rows(spark):
+    ids = [None, 0, 1, 63, 64, -1, -64, -65, 2**63 - 1, -(2**63), *range(128, 192)]
+    rows = [(g1, g2, n, "east") for n, g1 in enumerate(ids) for g2 in ids[:10]]
+    columns = "g1 bigint, g2 bigint, rn int, tablename string"
+    published = spark.createDataFrame([*rows, (None, None, 1, None)], columns).withColumns(
+        {name: F.lit("x") for name in ("devicetype", "brandid", "countrycode", "rundate")}
+    )
+    summary = summarise_published(published).select("tablename", "n_rows", "n_g1", "n_g2", "max_rn")
+    assert_same_rows(summary, [("east", 740, 73, 9, 73), (None, 1, 0, 0, 1)])
+    assert "Expand" not in executed_plan(summary)
+
+
 def test_resuming_a_finished_run_does_nothing(spark, catalogue, groups, target):
     before = files(spark, target)
     run_log = publish_similar_games(*catalogue, groups, target, OLD, resume=True)
