@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gamekin.llm.documents import KEY, doc_id_of, join_few, keyed_texts, let, words_of
 from gamekin.operators.skew import join_skewed
-from gamekin.session import task_count
+from gamekin.session import settings_applied, task_count
 from gamekin.sources.workspace import materialize, stored
 
 MAX_EDITS = 1
@@ -29,6 +29,12 @@ MIN_NEAR_WORDS = 10
 
 # Where a line stands. A smaller place is earlier.
 _PLACE = [*KEY, "line_number"]
+_HASHING_SETTINGS = {
+    # The JVM only interprets longer methods, so Spark is told not to generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The intermediate tables are mostly hashes, for which dictionaries are built in vain.
+    "parquet.enable.dictionary": "false",
+}
 
 
 class _Run(NamedTuple):
@@ -55,21 +61,20 @@ def drop_repeated_lines(
     lines stay, so a null or empty text gives one line and an empty text. Repeated rows get the same
     result, and the hashes of their texts order different rows with one `doc_id`.
     """
-    removed = _removed_lines(keyed_texts(docs), max_edits, min_near_chars, min_near_words)
-    lines = F.split("text", "\n")
+    with settings_applied(docs.sparkSession, _HASHING_SETTINGS):
+        removed = _removed_lines(keyed_texts(docs), max_edits, min_near_chars, min_near_words)
+    lines = F.col("lines")
 
-    def between_removed(all_lines: Column) -> Column:
-        def stretch(stop: Column, at: Column) -> Column:
-            start = F.coalesce(F.get("line_numbers", at - 1) + 1, F.lit(0))
-            return F.slice(all_lines, start + 1, stop - start)
+    def stretch(stop: Column, at: Column) -> Column:
+        start = F.coalesce(F.get("line_numbers", at - 1) + 1, F.lit(0))
+        return F.slice(lines, start + 1, stop - start)
 
-        stops = F.concat("line_numbers", F.array(F.size(all_lines)))
-        return F.array_join(F.flatten(F.transform(stops, stretch)), "\n")
-
-    text = F.when(F.isnull("line_numbers"), F.col("text")).otherwise(let(lines, between_removed))
+    kept = F.flatten(F.transform(F.concat("line_numbers", F.array(F.size(lines))), stretch))
+    text = F.when(F.isnull("line_numbers"), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return (
         keyed_texts(docs)
         .join(removed, KEY, "left")
+        .withColumn("lines", F.split("text", "\n"))
         .select(
             doc_id_of().alias("doc_id"),
             F.size(lines).cast("bigint").alias("n_lines"),
@@ -131,38 +136,20 @@ def _removed_lines(
     texts: DataFrame, max_edits: int, min_near_chars: int, min_near_words: int
 ) -> DataFrame:
     """For each document that loses lines: their sorted `line_numbers`, `n_exact` and `n_near`."""
-    line, place = F.col("line"), F.struct(*_PLACE)
-    spaced, n_chars, n_words = map(F.col, ["spaced", "n_chars", "n_words"])
-    n_blanks = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
-    char_segments = _segment_hashes(n_chars, partial(_char_run, line, n_chars), max_edits)
-    word_segments = _segment_hashes(n_words, _word_run, max_edits)
-    lines = materialize(
-        texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-        .where(line.rlike(r"\S"))
-        .withColumn("spaced", _single_spaced(line))
-        .withColumns({"n_chars": F.length(line), "n_words": n_blanks + 1})
-        .transform(_with_halves)
-        .select(
-            *_PLACE,
-            n_words,
-            F.xxhash64(line).alias("low"),
-            F.xxhash64(F.lit(1), line).alias("high"),
-            F.when(n_chars >= min_near_chars, char_segments).alias("char_segments"),
-            F.when(n_words >= min_near_words - max_edits, word_segments).alias("word_segments"),
-        )
-    )
+    place = F.struct(*_PLACE)
+    lines = materialize(_hashed_lines(texts, max_edits, min_near_chars, min_near_words))
     distinct = materialize(
         lines.groupBy("low", "high").agg(
             F.min(place).alias("first"),
             F.count("*").alias("n_copies"),
-            F.first("n_words").alias("n_words"),
+            F.first("word_bytes").alias("word_bytes"),
             F.first("char_segments").alias("char_segments"),
             F.first("word_segments").alias("word_segments"),
         )
     )
     repeated = distinct.where(F.col("n_copies") > 1).select("low", "high", "first")
     exact = join_few(lines, repeated, ["low", "high"]).where(place > F.col("first"))
-    suspects = _lines_sharing_a_segment(distinct, texts, max_edits, min_near_words)
+    suspects = _lines_sharing_a_segment(distinct, texts, max_edits, min_near_chars, min_near_words)
     near = _near_copies(suspects, max_edits, min_near_words)
     return (
         exact.select(*_PLACE, F.lit(True).alias("is_exact"))
@@ -177,6 +164,37 @@ def _removed_lines(
     )
 
 
+def _hashed_lines(
+    texts: DataFrame, max_edits: int, min_near_chars: int, min_near_words: int
+) -> DataFrame:
+    """The place of each line that is not blank, with its hashes and those of its segments.
+
+    One edited character touches one word at most of the line with fewer words. So lines that are
+    long enough for the word rule then share a word segment, and need none of characters.
+    """
+    line, spaced, n_chars, n_words = map(F.col, ["line", "spaced", "n_chars", "n_words"])
+    word_bytes = F.octet_length(F.replace(spaced, F.lit(" ")))
+    needs_chars = (n_words < min_near_words) | F.lit(max_edits > 1)
+    word_segments = _segment_hashes(n_words, _word_run, max_edits)
+    return (
+        texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
+        .where((line >= "!") | line.rlike(r"\S"))
+        .withColumn("spaced", _single_spaced(line))
+        .withColumn("word_bytes", word_bytes)
+        .withColumn("n_words", F.octet_length(spaced) - F.col("word_bytes") + 1)
+        .withColumn("n_chars", F.when(needs_chars, F.length(line)))
+        .transform(_with_halves)
+        .select(
+            *_PLACE,
+            "word_bytes",
+            F.xxhash64(line).alias("low"),
+            F.xxhash64(F.lit(1), line).alias("high"),
+            F.when(n_chars >= min_near_chars, _char_segments(max_edits)).alias("char_segments"),
+            F.when(n_words >= min_near_words - max_edits, word_segments).alias("word_segments"),
+        )
+    )
+
+
 def _single_spaced(line: Column) -> Column:
     """A line's words with one blank between them. Most lines are that already and are not split."""
     odd_gaps = [line.contains(gap) for gap in ("  ", "\t", "\v", "\f", "\r")]
@@ -184,6 +202,12 @@ def _single_spaced(line: Column) -> Column:
     return F.when(reduce(or_, odd_gaps), rejoined).otherwise(F.trim(line))
 
 
+def _char_segments(max_edits: int) -> Column:
+    """The `_segment_hashes` of a `line` of `n_chars` characters."""
+    n_chars = F.col("n_chars")
+    return _segment_hashes(n_chars, partial(_char_run, F.col("line"), n_chars), max_edits)
+
+
 def _char_run(line: Column, n_chars: Column, run: _Run) -> Column:
     """The bytes of a run of characters. In an ASCII line they are found without reading it."""
     by_bytes = line.cast("binary").substr(run.position, run.length)
@@ -227,7 +251,7 @@ def _segment_hashes(n_tokens: Column, cut: Callable[[_Run], Column], max_edits:
 
     If the shorter line is cut into `max_edits` + 1 segments, one is untouched, and stands nearly at
     the same place in the longer line (Li, Deng, Wang and Feng, "Pass-Join", 2011). `cut` gives a
-    run of the line's tokens.
+    run of the line's tokens. The hashes for which the line is the shorter one come first.
     """
 
     def segment(surplus: int, number: int, shift: int) -> Column:
@@ -250,24 +274,28 @@ def _segment_hashes(n_tokens: Column, cut: Callable[[_Run], Column], max_edits:
 
 
 def _lines_sharing_a_segment(
-    distinct: DataFrame, texts: DataFrame, max_edits: int, min_near_words: int
+    distinct: DataFrame, texts: DataFrame, max_edits: int, min_near_chars: int, min_near_words: int
 ) -> DataFrame:
     """The first place and the `line` of each distinct line that can have a near copy at all.
 
     `by_words` says whether in words or in characters. A line that can have both comes twice.
     """
 
-    def exploded(column: str, by_words: bool) -> DataFrame:
-        segment = F.explode(F.array_distinct(column)).alias("segment")
-        return distinct.select("first.*", "n_words", F.lit(by_words).alias("by_words"), segment)
+    def exploded(column: str, of_words: bool) -> DataFrame:
+        hashes = F.array_distinct(column) if max_edits > 1 else column
+        segment, kind = F.posexplode(hashes).alias("at", "segment"), F.lit(of_words)
+        return distinct.select("first.*", "word_bytes", kind.alias("of_words"), segment)
 
     segments = exploded("char_segments", False).unionByName(exploded("word_segments", True))
-    # Lines of equally many words that are one character apart are also within one word, which
-    # takes far fewer variants to find.
-    n_words = F.when(F.col("by_words"), 0).otherwise(F.col("n_words"))
-    left_to_words = F.min(n_words) >= F.greatest(F.max(n_words), F.lit(max(min_near_words, 1)))
+    # One edited character is also one edited word, which takes far fewer variants to find, unless
+    # it splits a word. Then the line with more words has no more bytes in them than the other.
+    is_longer, word_bytes = F.col("at") > max_edits, F.col("word_bytes")
+    may_split = F.min(F.when(is_longer, word_bytes)) <= F.max(F.when(~is_longer, word_bytes))
+    may_split = (may_split & F.lit(max_edits == 1)).alias("may_split")
+    rules = F.when(F.col("of_words") & F.col("may_split"), F.lit([True, False]))
     wanted = materialize(
-        _rows_sharing(segments, "segment", unless=left_to_words if max_edits == 1 else False)
+        _rows_sharing(segments, "segment", may_split)
+        .withColumn("by_words", F.explode(rules.otherwise(F.array("of_words"))))
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("line_number", "by_words")).alias("picks"))
     )
@@ -276,17 +304,25 @@ def _lines_sharing_a_segment(
         return F.transform("picks", lambda pick: pick.withField("line", lines[pick.line_number]))
 
     lines = F.inline(let(F.split("text", "\n"), picked))
-    return materialize(join_few(texts, wanted, KEY).select(*KEY, lines).distinct())
+    suspects = materialize(join_few(texts, wanted, KEY).select(*KEY, lines).distinct())
+    by_chars = suspects.where(~F.col("by_words") & (F.length("line") >= min_near_chars))
+    return suspects.where("by_words").unionByName(_sharing_characters(by_chars, max_edits))
+
+
+def _sharing_characters(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Those of the distinct `lines` that have a segment of characters in common with another."""
+    segment = F.explode(F.array_distinct(_char_segments(max_edits))).alias("segment")
+    segments = lines.withColumn("n_chars", F.length("line")).select(*_PLACE, segment)
+    return materialize(lines.join(_rows_sharing(segments, "segment"), _PLACE, "left_semi"))
 
 
-def _rows_sharing(rows: DataFrame, key: str, unless: Column | bool = False) -> DataFrame:
-    """The `rows` whose `key` another row has too, `unless` an aggregate of all those rows holds.
+def _rows_sharing(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The `rows` whose `key` another row has too, with some `aggregates` of all those rows.
 
     A common key is not gathered in one task.
     """
-    is_wanted = ((F.count("*") > 1) & ~F.lit(unless)).alias("is_wanted")
-    shared = materialize(rows.groupBy(key).agg(is_wanted).where("is_wanted").select(key))
-    return join_few(rows, shared, [key])
+    groups = rows.groupBy(key).agg((F.count("*") > 1).alias("is_shared"), *aggregates)
+    return join_few(rows, materialize(groups.where("is_shared").drop("is_shared")), [key])
 
 
 def _near_copies(lines: DataFrame, max_edits: int, min_near_words: int) -> DataFrame:

@@ -144,3 +144,28 @@ def test_a_line_is_read_once_for_all_its_word_segments(spark):
     (hashed_lines,) = store.call_args_list[0].args
     plan = hashed_lines._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("substring_index(spaced") == 1
+
+
+def test_long_lines_need_no_character_segments_to_find_a_split_word(spark):
+    # The lines and their corrupted copies are made up for the test.
+    lines, copies, n_by_chars = [], [], []
+    for n_words in (8, 9, 10, 11, 30):
+        for at in range(n_words):
+            for damage in (" ", " 😀", "\t"):
+                parts = prose(n_words, f"{n_words} {at} {damage}").split(" ")
+                whole = " ".join([*parts[:at], f"a😀{parts[at]}", *parts[at + 1 :]])
+                pair = [whole, whole.replace("😀", damage)]
+                lines.append(pair[at % 2])
+                copies.append(pair[1 - at % 2])
+
+    def recorded(rows):
+        table = materialize(rows)
+        if "char_segments" in table.columns:
+            n_by_chars.append(table.where("char_segments IS NOT NULL").count())
+        return table
+
+    first, n = "\n".join(lines), len(lines)
+    with patch("gamekin.llm.lines.materialize", recorded):
+        result = drop_repeated_lines(documents(spark, [(1, first), (2, "\n".join(copies))]))
+    assert_same_rows(result, [(1, n, 0, 0, first), (2, n, 0, n, "")])
+    assert set(n_by_chars) == {sum(len(words(line)) < 10 for line in lines + copies)}
