@@ -1,6 +1,7 @@
 """Sparse rows in flat numpy arrays, for the arithmetic inside one task."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -84,9 +85,9 @@ class SparseRows:
 
     def dots(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Dot products of the given pairs of rows, in which equal `left` rows stand together."""
-        starts, step = run_starts(left), max(_MOST_LOOKED_UP // max(self.width, 1), 1)
+        starts, table = run_starts(left), self._blank_table
         bounds, dots = np.append(starts, len(left)), np.empty(len(left))
-        table = np.zeros(min(step, len(starts)) * self.width)
+        step = len(table) // max(self.width, 1)
         for first in range(0, len(starts), step):
             edges = bounds[first : first + step + 1]
             own, theirs = self.take(left[edges[:-1]]), self.take(right[edges[0] : edges[-1]])
@@ -106,6 +107,11 @@ class SparseRows:
         places, place = np.unique(places, return_inverse=True)
         return np.bincount(places // self.width, np.bincount(place, signed) ** 2, len(left))
 
+    @cached_property
+    def _blank_table(self) -> np.ndarray:
+        """Zeros that `dots` fills and clears again, which is cheaper than getting new ones."""
+        return np.zeros(max(_MOST_LOOKED_UP, self.width))
+
 
 def _sums_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, which are small and not negative, and the sum of each one's amounts."""

@@ -119,6 +119,11 @@ class Tile:
 
     def ranked(self, shortlist: Pairs) -> Pairs:
         """The entries of the lists, in order, with their rounded distance."""
+        best, distances = self.best_of(shortlist)
+        return Pairs(shortlist.query[best], shortlist.candidate[best], distances)
+
+    def best_of(self, shortlist: Pairs) -> tuple[np.ndarray, np.ndarray]:
+        """Where the `ranked` entries are in the shortlist, and their distances."""
         query, candidate, squares = shortlist
         unsure = np.flatnonzero(squares < _CANCELLATION * self.squares[query])
         squares[unsure] = 0
@@ -127,11 +132,11 @@ class Tile:
             squares[unsure] = self.vectors.squared_differences(query[unsure], candidate[unsure])
         distance = self.search.distances(squares, self.shared_groups(query, candidate))
         distance = np.round(distance, DECIMALS) + 0.0
-        near = distance <= np.minimum(self.radii, self.limits)[query]
-        pairs = Pairs(query, candidate, distance).take(near & (candidate != self.itself[query]))
-        order = list_order(pairs.query, pairs.value, pairs.candidate)
-        owners = self.owners[pairs.candidate]
-        return pairs.take(within_quotas(order, pairs.query, owners, self.search))
+        is_near = distance <= np.minimum(self.radii[query], self.limits[query])
+        near = np.flatnonzero(is_near & (candidate != self.itself[query]))
+        order = near[list_order(query[near], distance[near], candidate[near])]
+        best = within_quotas(order, query, self.owners[candidate], self.search)
+        return best, distance[best]
 
     def limit(self, query: np.ndarray, limits: np.ndarray) -> None:
         # The margin is more than rounding and lost digits can move a distance.

@@ -87,6 +87,19 @@ def lists_from_blocks(
     return merge_lists(lists.unionByName(further), search, space, nearby.most_slots + n_blocks)
 
 
+def block_bulk() -> Column:
+    """How many of a block's rows a vector takes up."""
+    return F.greatest(F.size("terms") / _TERMS_PER_ROW, F.lit(1.0))
+
+
+def packed(rows: pa.Table) -> bytes:
+    """The rows as one compressed Arrow stream."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
 def _directions(terms: pa.ListArray, weights: pa.ListArray) -> np.ndarray:
     """Dense rows of a byte per dimension, with about the same angles as the vectors."""
     points = np.empty((len(terms), _DIMENSIONS), np.int8)
@@ -195,7 +208,7 @@ def _blocks(
 ) -> tuple[DataFrame, int]:
     """A table with the space and packed vectors of each block, and the most blocks of a space."""
     spark, cell = vectors.sparkSession, [*space, "cell"]
-    rows_taken = F.ceil(F.sum(F.greatest(F.size("terms") / _TERMS_PER_ROW, F.lit(1.0))))
+    rows_taken = F.ceil(F.sum(block_bulk()))
     loads = materialize(vectors.groupBy(*cell).agg(rows_taken.alias("load")))
     ends = materialize(running_total(loads, space, ["cell"], F.col("load"), "end"))
     largest, total = ends.agg(*(F.zeroifnull(n) for n in (F.max("end"), F.sum("load")))).first()
@@ -205,10 +218,7 @@ def _blocks(
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.drop_columns("block").sort_by([("id", search.tie_order)])
-        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-            writer.write_table(rows)
-        return rows.select(space)[:1].append_column("packed", [[sink.getvalue().to_pybytes()]])
+        return rows.select(space)[:1].append_column("packed", [[packed(rows)]])
 
     # A cell of any size is spread evenly over its stretch of the blocks.
     place = F.col("end") - 1 - F.pmod(F.xxhash64("id"), F.col("load"))

@@ -1,8 +1,8 @@
 """Nearest-neighbour and radius search on vector frames (see `gamekin.operators.tiles`).
 
 Queries meet only candidates of the same space, and never themselves. If every space has a side of
-a few tiles, the other side is scanned against it. Larger ones are searched in `blocks`, and where
-even those are too many to all meet, a `TermIndex` tells who has to.
+a few tiles, the other side is scanned against it. Larger ones are searched in `blocks`, or in
+those of `self_search`. Where even blocks are too many to all meet, a `TermIndex` tells who has to.
 Both inputs are read several times and should be materialized.
 """
 
@@ -16,6 +16,7 @@ from gamekin.functions.distances import Search
 from gamekin.functions.numbers import DECIMALS, rounded
 from gamekin.operators.blocks import lists_from_blocks
 from gamekin.operators.lists import as_pairs, merge_lists, once_each
+from gamekin.operators.self_search import lists_among
 from gamekin.operators.skew import first_rows, join_skewed
 from gamekin.operators.term_index import TermIndex
 from gamekin.operators.tiles import KIND, Grid, Sizes, search_in_place, with_optional_columns
@@ -27,6 +28,8 @@ _CALIBRATION_QUERIES = 512
 _SCANNED_TILES = 2
 # Blocks do without an index for this many times as many rows as a scan.
 _BLOCK_ADVANTAGE = 64
+# Vectors have few terms if on average they take up at most this many rows of a tile.
+_LIGHT_BULK = 1.1
 
 
 def nearest_lists(
@@ -43,6 +46,9 @@ def nearest_lists(
     if is_small and scan.smaller_side <= sizes.scan_rows:
         return scanned_lists(scan, search, space)
     if scan.smaller_side <= _BLOCK_ADVANTAGE * sizes.scan_rows:
+        has_few_terms = scan.smaller_bulk <= _LIGHT_BULK * scan.smaller_side
+        if queries is candidates and has_few_terms and not search.cosine:
+            return lists_among(queries, search, space)
         return lists_from_blocks(queries, candidates, search, space)
 
     index = TermIndex(queries, candidates, search, space, scan.most_slots)
