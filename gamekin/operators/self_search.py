@@ -1,4 +1,4 @@
-"""Exact Euclidean search of many vectors with few terms against each other, shuffling them once.
+"""Exact Euclidean search of many vectors with few terms against each other, in stored blocks.
 
 1. A vector's *anchor* is its rarest term that enough others hold to fill half a list. Vectors are
    stored in blocks of bounded size by a hash of it, so close relatives mostly share a block.
@@ -64,8 +64,10 @@ def lists_among(vectors: DataFrame, search: Search, space: Sequence[str]) -> Dat
             yield from swept_neighbours(tile, search, space)
 
     shortest = materialize(blocks.groupBy(*space).agg(F.collect_list("short").alias("shortest")))
+    # A block is little to read and much to search, so a scan would give some tasks several.
+    own = blocks.repartitionById(blocks.count(), "block")
     # With this hint tasks read the stored blocks themselves, so no copy is shuffled or broadcast.
-    own = blocks.hint("shuffle_replicate_nl").join(shortest, space)
+    own = own.hint("shuffle_replicate_nl").join(shortest, space)
     first = materialize(own.mapInArrow(search_own, lists_or_block))
     asking = first.where(F.isnotnull("block")).select(*space, "block", "asking")
     held = blocks.select(*space, F.col("block").alias("other"), "long")

@@ -11,8 +11,10 @@ from hypothesis import given, settings
 from gamekin.functions import term_sweep
 from gamekin.functions.distances import Search
 from gamekin.functions.sparse import SparseRows
+from gamekin.operators import self_search
 from gamekin.operators.self_search import _blocks, _tile, _unpacked
 from gamekin.session import settings_applied
+from gamekin.sources.workspace import materialize
 from tests import brute_force, test_tile_search
 from tests.test_blocks import SMALL_TILES
 from tests.test_neighbours import SPACE, assert_exact, frame
@@ -87,3 +89,12 @@ def test_close_relatives_share_a_block_and_a_crowd_is_spread(spark):
     assert sorted(n for block in blocks for n in block) == list(range(1000))
     assert sum(len({n // 8 for n in block if n < 400}) for block in blocks) == 50
     assert max(map(len, blocks)) < 300
+
+
+def test_each_block_gets_its_first_lists_in_a_task_of_its_own(spark):
+    storing = patch.object(self_search, "materialize", side_effect=materialize)
+    with settings_applied(spark, SMALL_TILES), storing as stored:
+        self_search.lists_among(frame(spark, themed_items(1200, seed=1)), Search(3), SPACE)
+    first = stored.call_args.args[0].selectExpr("block", "spark_partition_id() AS task").collect()
+    tasks = [row.task for row in first if row.block is not None]
+    assert len(set(tasks)) == len(tasks) == 10
